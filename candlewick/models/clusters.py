@@ -24,8 +24,8 @@ def risk_clusters(
     tickers = checkpoint(profiles.where(F.col("feature_rows") >= min_rows).select("ticker", *HABITS))
     scales = [scale_of(F.col(name)).alias(name) for name in HABITS]
     totals = tickers.agg(F.count("*").alias("tickers"), *scales).first()
-    if not totals.tickers:
-        return tickers.withColumn("cluster_no", F.lit(None).cast("int"))
+    if not any(totals[name].stddev for name in HABITS):
+        return tickers.withColumn("cluster_no", F.lit(1))
 
     point = array_to_vector(F.array([standardised(F.col(name), totals[name]) for name in HABITS]))
     points = in_fixed_layout(tickers, ["ticker"], totals.tickers).withColumn("features", point)

@@ -5,6 +5,7 @@ table with those three columns. A location that ends in ``.parquet`` is taken to
 job that reads a folder accepts both forms.
 """
 
+import re
 from functools import partial
 
 from pyspark import cloudpickle
@@ -30,7 +31,7 @@ def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     if is_packed(folder):
         return spark.read.schema(BINARY_FILES).parquet(folder)
     uri = full_uri(spark, folder)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    scan = spark.read.load(_without_globs(folder), "binaryFile", recursiveFileLookup=True)
     overlooked = spark.range(1, numPartitions=1).mapInArrow(
         partial(task_files.list_overlooked, uri), "path string, modified_at timestamp_ntz"
     )
@@ -52,7 +53,7 @@ def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     if is_packed(folder):
         return reader.schema(TEXT_FILES).parquet(folder)
     scan_schema = "path string, modificationTime timestamp, length bigint, content binary"
-    scan = reader.format("binaryFile").schema(scan_schema).load(folder)
+    scan = reader.load(_without_globs(folder), "binaryFile", scan_schema)
     return _as_text(_as_files(scan, full_uri(spark, folder)))
 
 
@@ -71,6 +72,10 @@ def writing_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("content").schema)
 
 
+def _without_globs(folder: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+
+
 def _as_files(scan: DataFrame, uri: str) -> DataFrame:
     # Paths arrive percent-encoded, but with "+" left as it is, which url_decode reads as a space.
     depth = len([part for part in uri.split("/") if part])

@@ -77,15 +77,19 @@ class MarkerLog:
         numbers = (re.fullmatch(r"(\d+)\.json", name) for name in list_names(spark, folder))
         self.length = max((int(number[1]) for number in numbers if number), default=0)
 
-    def entry(self, number: int) -> dict | None:
-        """The marker with this number, or None."""
-        return read_marker(self._spark, f"{self._folder}/{number:09d}.json")
-
     def last(self) -> dict | None:
         """The current marker, or None while the log is empty."""
-        return self.entry(self.length)
+        return read_marker(self._spark, self._location(self.length))
 
     def append(self, content: dict) -> None:
         """Make ``content`` current. Fails if another writer has appended in the meantime."""
-        write_marker(self._spark, f"{self._folder}/{self.length + 1:09d}.json", content)
+        write_marker(self._spark, self._location(self.length + 1), content)
         self.length += 1
+
+    def check_unchanged(self) -> None:
+        """Fail now, before any work is done, if ``append`` would."""
+        if exists(self._spark, self._location(self.length + 1)):
+            raise FileExistsError(f"another run has written to {self._folder}")
+
+    def _location(self, number: int) -> str:
+        return f"{self._folder}/{number:09d}.json"

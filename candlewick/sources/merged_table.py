@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.runtime import literal_table
-from candlewick.sources.markers import MarkerLog, list_names
+from candlewick.sources.markers import MarkerLog, exists, list_names, read_marker, write_marker
+
+_LAYOUT = "_layout.json"
 
 
 def by_period(date_column: str, unit: str = "quarter") -> str:
@@ -39,16 +41,16 @@ class MergedTable:
         self._spark = spark
         self._folder = folder
         self._commits = MarkerLog(spark, f"{folder}/_commits")
-        layout = {"schema": schema, "key": key, "partitioning": partitioning}
-        empty = {"layout": layout, "slots": {}, "touched": [], "notes": {}}
-        self._state = self._commits.last() or empty
+        self._state = self._commits.last() or {"slots": {}, "touched": [], "notes": {}}
+        wanted = {"schema": schema, "key": key, "partitioning": partitioning}
+        self._layout = read_marker(spark, f"{folder}/{_LAYOUT}") or wanted
         self.key = key
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self | None:
         """The merged table in ``folder``, or None if there is none."""
-        state = MarkerLog(spark, f"{folder}/_commits").last()
-        return cls(spark, folder, **state["layout"]) if state else None
+        layout = read_marker(spark, f"{folder}/{_LAYOUT}")
+        return cls(spark, folder, **layout) if layout else None
 
     @property
     def version(self) -> int:
@@ -67,7 +69,7 @@ class MergedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. They stay readable during the next merge."""
-        schema = self._state["layout"]["schema"]
+        schema = self._layout["schema"]
         folders = [
             self._slot_folder(name, slot)
             for name, slot in self._state["slots"].items()
@@ -108,6 +110,9 @@ class MergedTable:
         """Make ``rows`` the whole content of the named partitions, outside which they have none."""
         if not partitions:
             return
+        self._commits.check_unchanged()
+        if not exists(self._spark, f"{self._folder}/{_LAYOUT}"):
+            write_marker(self._spark, f"{self._folder}/{_LAYOUT}", self._layout)
         slots = self._state["slots"]
         spare = {name: 1 - slots.get(name, 1) for name in partitions}
         in_slot_1 = F.col("part").isin([name for name in partitions if spare[name]])
@@ -137,4 +142,4 @@ class MergedTable:
         return list_names(self._spark, self._slot_folder(partition, slot))
 
     def _partition(self) -> Column:
-        return F.expr(self._state["layout"]["partitioning"]).cast("string").alias("part")
+        return F.expr(self._layout["partitioning"]).cast("string").alias("part")

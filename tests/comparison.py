@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -57,3 +58,12 @@ def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
+
+
+def pairwise_auc(targets: Iterable[int], scores: Iterable[float]) -> float:
+    """The ROC AUC by its definition: every up against every down, ties counting half."""
+    targets, scores = np.array(list(targets)), np.array(list(scores))
+    ups, downs = scores[targets == 1], scores[targets == 0]
+    if not len(ups) or not len(downs):
+        return 0.5
+    return float(np.mean([np.mean(up > downs) + np.mean(up == downs) / 2 for up in ups]))
