@@ -1,17 +1,17 @@
 """Build the feature table, and keep it up to date."""
 
-from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.prices import open_price_folder
-from candlewick.operators.bars import current_bars
+from candlewick.operators.bars import current_bars, received_before
 from candlewick.operators.features import feature_rows, feature_rows_from_averages
-from candlewick.operators.joins import changes_between
+from candlewick.operators.joins import changes_between, matching
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
-from candlewick.sources.merged_table import MergedTable, by_period
+from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import beside, replace_table
 
 
@@ -68,44 +68,30 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
     return replace_table(features, f"{features_folder}/year={year}")
 
 
-def changes_for_tickers(
-    table: MergedTable,
-    bars: DataFrame,
-    tickers: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """How a table's rows for some tickers differ from those that ``derive`` makes of their bars."""
-    tickers = tickers.select("ticker").distinct()
-    fresh = derive(bars.join(tickers, "ticker", "left_semi"))
-    return changes_between(table.read().join(tickers, "ticker", "left_semi"), fresh, table.key)
-
-
-def refreshable_table(spark: SparkSession, folder: str, period: str = "quarter") -> MergedTable:
-    """A feature table that changes are merged into. Training and the dashboard read it too."""
-    return MergedTable(spark, folder, schema_of(FEATURES), BAR_KEY, by_period("trade_date", period))
-
-
-def refresh(deliveries: DataFrame, features_folder: str, period: str = "quarter") -> DataFrame:
-    """Bring a ``refreshable_table`` up to date with the whole feed, and return what changed.
+def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
+    """Bring a merged feature table up to date with the whole feed, and return what changed.
 
-    Only tickers with deliveries since the last refresh are rebuilt, and only periods with changes
-    are rewritten. ``change`` is 'insert', 'delete', 'update', or 'averages' if nothing but the
-    moving averages moved. The list is stored in ``<features_folder>_changes`` before it is
-    applied, so a stop loses neither the list nor the changes.
+    The first run creates the table. Later ones rebuild only the tickers with deliveries since,
+    and write only the rows that differ. ``change`` is 'insert', 'delete', 'update', or 'averages'
+    if nothing but the moving averages moved. The list is stored in ``<features_folder>_changes``
+    before it is merged, so a stop loses neither the list nor the changes.
     """
-    table = refreshable_table(deliveries.sparkSession, features_folder, period)
-    news = deliveries
+    table = MergedTable(deliveries.sparkSession, features_folder, schema_of(FEATURES), BAR_KEY)
+    newest = deliveries.agg(F.max("received_at").cast("string")).first()[0]
+    stored, bars = table.read(), current_bars(deliveries)
     if seen_until := table.notes.get("seen_until"):
-        news = deliveries.where(F.col("received_at") >= F.lit(seen_until).cast("timestamp_ntz"))
-    newest = news.agg(F.max("received_at").cast("string")).first()[0]
+        news = deliveries.where(~received_before(datetime.fromisoformat(seen_until)))
+        tickers = matching(news, "ticker")
+        stored, bars = table.read(tickers), tickers(bars)
 
-    changes = changes_for_tickers(table, current_bars(deliveries), news, bar_features)
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])
-    change = F.when(unmoved, "averages").otherwise(F.col("change"))
-    listed = replace_table(
-        changes.withColumn("change", change).drop("before"),
-        f"{beside(features_folder, 'changes')}/version={table.version + 1}",
+    changes = replace_table(
+        changes_between(stored, bar_features(bars), BAR_KEY)
+        .withColumn("change", F.when(unmoved, "averages").otherwise(F.col("change")))
+        .drop("before"),
+        f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}",
     )
-    table.apply(listed, seen_until=newest)
-    return listed
+    table.merge(changes, delete=F.col("change") == "delete", seen_until=newest)
+    table.compact_if_due()
+    return changes

@@ -1,12 +1,13 @@
 """Load bars from price files and workbooks, and merge all price sources into one history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.runtime import cached, checkpoint
+from candlewick.operators.ordering import latest
+from candlewick.runtime import checkpoint
 from candlewick.schemas import BAR_KEY, BAR_VALUES, schema_of
 from candlewick.sources import folders, price_file_checks, price_files, workbooks
-from candlewick.sources.merged_table import MergedTable, by_period
+from candlewick.sources.merged_table import MERGE_NO, MergedTable
 from candlewick.sources.tables import beside, replace_table, report_rejects
 
 
@@ -58,17 +59,17 @@ class PriceHistory:
     # From the least to the most trusted. The most trusted source of a bar gives all its values.
     SOURCES = ("workbook", "file", "feed")
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "quarter"):
+    def __init__(self, spark: SparkSession, folder: str):
         # `sources` has one bit for each source that offered the bar.
         schema = f"{schema_of([*BAR_KEY, *BAR_VALUES])}, trust int, sources int"
-        self._table = MergedTable(spark, folder, schema, BAR_KEY, by_period("trade_date", period))
+        self._table = MergedTable(spark, folder, schema, BAR_KEY, _most_trusted)
 
-    def merge(self, source: str, bars: DataFrame) -> None:
-        """Merge in one source's bars. They replace what that source offered for them before."""
-        trust = self.SOURCES.index(source)
-        offers = bars.withColumns({"trust": F.lit(trust), "sources": F.lit(1 << trust)})
-        with cached(offers.select(*BAR_KEY, *BAR_VALUES, "trust", "sources")) as rows:
-            self._table.merge(rows, _most_trusted)
+    def merge(self, **sources: DataFrame) -> None:
+        """Merge in the bars of the named sources. They replace what a source offered before."""
+        for source, bars in sources.items():
+            trust = self.SOURCES.index(source)
+            self._table.merge(bars.withColumns({"trust": F.lit(trust), "sources": F.lit(1 << trust)}))
+        self._table.compact_if_due()
 
     def read(self) -> DataFrame:
         """The stored bars, each with the ``source`` that won and the ``source_count``."""
@@ -81,6 +82,6 @@ class PriceHistory:
 
 
 def _most_trusted(offers: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct(*BAR_VALUES, "trust"), F.struct("trust", "incoming"))
-    merged = offers.groupBy(BAR_KEY).agg(winner.alias("winner"), F.bit_or("sources").alias("sources"))
-    return merged.select(*BAR_KEY, "winner.*", "sources")
+    # A bar has at most one offer per merge, so this window is small.
+    all_sources = F.bit_or("sources").over(Window.partitionBy(BAR_KEY))
+    return latest(offers.withColumn("sources", all_sources), BAR_KEY, ["trust", MERGE_NO])

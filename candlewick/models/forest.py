@@ -58,7 +58,8 @@ class DirectionForest:
         train_rows = features.count()
         if not train_rows:
             return [cls(inputs, 0, None) for _ in candidates]
-        examples = in_fixed_layout(features, BAR_KEY, train_rows).select(
+        # Rows that are alike in an input take like paths through the trees, which is faster.
+        examples = in_fixed_layout(features, [inputs[-1], *BAR_KEY], train_rows).select(
             _input_vector(inputs).alias("input_vector"),
             F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES),
         )

@@ -57,12 +57,12 @@ def standardised(value: Column, scale: Row) -> Column:
     return (value - scale.mean) / scale.stddev if scale.stddev else F.lit(0.0)
 
 
-def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Partition and order the rows in a way that depends on nothing but the rows.
+def in_fixed_layout(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Partition and sort the rows by the unique ``order``, and by nothing else.
 
     MLlib seeds its random draws by partition. With a fixed layout, the same rows give the same
     model on any cluster, and a partition lost in mid-fit is rebuilt exactly as it was.
     """
     for_small_input = min(8, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
     partitions = max(1, for_small_input, math.ceil(row_count / _MOST_ROWS_PER_TASK))
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+    return rows.repartition(partitions, *order).sortWithinPartitions(*order)

@@ -78,9 +78,31 @@ def with_signals(bars: DataFrame) -> DataFrame:
     return with_risk(with_trend(with_moving_averages(with_label(bars))))
 
 
+def with_reach_of_news(bars: DataFrame) -> DataFrame:
+    """Add ``label_revised`` and ``averages_revised``: whether they draw on a bar that ``is_new``."""
+    is_new, position = F.col("is_new"), F.col("position")
+    so_far = history().rowsBetween(Window.unboundedPreceding, 0)
+    bars_since_news = position - F.max(F.when(is_new, position)).over(so_far)
+    return (
+        bars.withColumn("position", F.row_number().over(history()))
+        .withColumns(
+            {
+                "label_revised": is_new | F.lead(is_new, default=False).over(history()),
+                "averages_revised": (bars_since_news < max(AVERAGE_PERIODS)).eqNullSafe(True),
+            }
+        )
+        .drop("position")
+    )
+
+
+def is_complete() -> Column:
+    """Whether a bar has a risk score and a label, which a ticker's last bar never has."""
+    return F.isnotnull("risk_score") & F.isnotnull("target")
+
+
 def drop_incomplete(bars: DataFrame) -> DataFrame:
-    """Keep the bars that have a risk score and a label, which a ticker's last bar never has."""
-    return bars.where(F.col("risk_score").isNotNull() & F.col("target").isNotNull())
+    """Keep the bars that are complete."""
+    return bars.where(is_complete())
 
 
 def feature_rows(bars: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Joins that plain ``DataFrame.join`` doesn't cover."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_VALUES = 100
+
 
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -21,6 +23,26 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def matching(
+    batch: DataFrame, column: str, calendar: bool = False, spread_by: str | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose ``column`` has one of its non-null values in ``batch``.
+
+    A few values become a predicate, which lets a scan skip files. More are joined: by broadcast if
+    they are days or hours of the ``calendar``, and salted by ``spread_by`` if one can be hot.
+    """
+    values = batch.select(column).dropna().distinct()
+    # As text, timestamps come back without passing through a time zone.
+    listed = values.select(F.col(column).cast("string")).take(_MOST_LISTED_VALUES + 1)
+    if len(listed) <= _MOST_LISTED_VALUES:
+        literals = [F.lit(row[0]).cast(values.schema[column].dataType) for row in listed]
+        return lambda rows: rows.where(F.col(column).isin(literals))
+    if spread_by:
+        return lambda rows: salted_join(rows, values, [column], spread_by).select(rows.columns)
+    partner = F.broadcast(values) if calendar else values
+    return lambda rows: rows.join(partner, column, "left_semi").select(rows.columns)
+
+
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that differ between two versions of a table with one row per non-null key.
 

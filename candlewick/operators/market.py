@@ -61,17 +61,13 @@ def breadth(features: DataFrame) -> DataFrame:
     )
 
 
-def _risk_scores(bars: DataFrame) -> DataFrame:
-    return with_risk(bars).where(F.col("risk_score").isNotNull()).select(*BAR_KEY, "risk_score")
-
-
 def daily_risk(bars: DataFrame) -> DataFrame:
     """Per day, the count, sum and maximum of the risk scores, which longer periods can add up."""
     return (
-        _risk_scores(bars)
+        with_risk(bars)
         .groupBy("trade_date")
         .agg(
-            F.count("*").alias("bars"),
+            F.count("risk_score").alias("bars"),
             F.sum("risk_score").alias("total_risk"),
             F.max("risk_score").alias("max_risk"),
         )
@@ -83,7 +79,7 @@ def sliding_risk(days: DataFrame, length: int = 7) -> DataFrame:
     offsets = days.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
     return offsets.groupBy(F.date_sub("trade_date", "offset").alias("window_start")).agg(
         F.sum("bars").alias("bars"),
-        (F.sum("total_risk") / F.sum("bars")).alias("avg_risk"),
+        F.try_divide(F.sum("total_risk"), F.sum("bars")).alias("avg_risk"),
         F.max("max_risk").alias("max_risk"),
     )
 
@@ -91,9 +87,10 @@ def sliding_risk(days: DataFrame, length: int = 7) -> DataFrame:
 def riskiest_tickers(bars: DataFrame, count: int = 5) -> DataFrame:
     """Each day's riskiest tickers beside the day's mean risk."""
     order = [F.desc("risk_score"), "ticker"]
-    market_risk = (F.col("total_risk") / F.col("bars")).alias("market_risk")
+    market_risk = F.try_divide("total_risk", "bars").alias("market_risk")
+    scored = with_risk(bars).where(F.isnotnull("risk_score"))
     return (
-        first_rows(_risk_scores(bars), ["trade_date"], order, count, "place")
+        first_rows(scored, ["trade_date"], order, count, "place")
         .join(daily_risk(bars), "trade_date")
         .select("trade_date", "place", "ticker", "risk_score", market_risk)
     )

@@ -72,9 +72,10 @@ def rule_violations(deliveries: DataFrame) -> DataFrame:
 
 def delivery_checks(deliveries: DataFrame) -> DataFrame:
     """What ``hourly_health`` needs to know of each delivery."""
+    hour = [part("received_at") for part in (F.year, F.month, F.day, F.hour)]
     return deliveries.select(
+        F.make_timestamp_ntz(*hour, F.lit(0), F.lit(0)).alias("hour_start"),
         "row_id",
-        "received_at",
         (~has_key()).alias("keyless"),
         lacks_price().alias("unpriced"),
         delay_days().alias("delay_days"),
@@ -83,9 +84,7 @@ def delivery_checks(deliveries: DataFrame) -> DataFrame:
 
 def hourly_health(checks: DataFrame) -> DataFrame:
     """Count checked deliveries, and the late and unusable ones, per clock hour of arrival."""
-    parts = [part("received_at") for part in (F.year, F.month, F.day, F.hour)]
-    hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
-    return checks.groupBy(hour_start.alias("hour_start")).agg(
+    return checks.groupBy("hour_start").agg(
         F.count("*").alias("deliveries"),
         F.count_if("keyless").alias("keyless"),
         F.count_if(F.col("delay_days") > 0).alias("late"),

@@ -14,27 +14,23 @@ def latest_deliveries(score_deliveries: DataFrame) -> DataFrame:
     return latest(score_deliveries.dropna(subset=BAR_KEY), SCORE_KEY, ["scored_at", "score_id"])
 
 
-def valid_scores(score_deliveries: DataFrame) -> DataFrame:
-    """The deliveries whose probability is within 0..1, with the class that it predicts."""
+def with_prediction(score_deliveries: DataFrame) -> DataFrame:
+    """Add the class that each probability predicts; null unless it is within 0..1."""
     probability = F.col("probability")
-    return score_deliveries.where(probability.between(0, 1)).select(
-        *SCORE_KEY, probability, predicted_class(probability).alias("prediction")
-    )
+    prediction = F.when(probability.between(0, 1), predicted_class(probability))
+    return score_deliveries.withColumn("prediction", prediction)
 
 
 def current_scores(score_deliveries: DataFrame) -> DataFrame:
     """One score per model and bar. An invalid rescoring withdraws the score it replaces."""
-    return valid_scores(latest_deliveries(score_deliveries))
-
-
-def labels(bars: DataFrame) -> DataFrame:
-    """The key and ``target`` of each bar that has one, with or without a risk score."""
-    return with_label(bars).where(F.col("target").isNotNull()).select(*BAR_KEY, "target")
+    predicted = with_prediction(latest_deliveries(score_deliveries))
+    return predicted.where(F.isnotnull("prediction")).select(*SCORE_KEY, "probability", "prediction")
 
 
 def outcomes(scores: DataFrame, bars: DataFrame) -> DataFrame:
     """The scores whose bar has a label, with that ``target``."""
-    return scores.join(labels(bars), BAR_KEY)
+    labels = with_label(bars).where(F.isnotnull("target")).select(*BAR_KEY, "target")
+    return scores.join(labels, BAR_KEY)
 
 
 def prediction_table(scores: DataFrame, features: DataFrame) -> DataFrame:

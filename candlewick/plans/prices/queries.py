@@ -84,9 +84,11 @@ def supplied_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge workbooks, price files and the feed into one stored history."""
     history = prices.PriceHistory(spark, scratch_folder(spark, "price-history"))
-    history.merge("workbook", price_files.sheet_bars(_sheets(spark, data_dir)))
-    history.merge("file", price_files.bars(_files(spark, data_dir)))
-    history.merge("feed", inputs.bars(spark, data_dir))
+    history.merge(
+        workbook=price_files.sheet_bars(_sheets(spark, data_dir)),
+        file=price_files.bars(_files(spark, data_dir)),
+        feed=inputs.bars(spark, data_dir),
+    )
     return history.read()
 
 

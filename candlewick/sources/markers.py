@@ -41,6 +41,12 @@ def modification_time(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder's files."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_marker(spark: SparkSession, location: str) -> dict | None:
     """The content of a marker, or None if it hasn't been written."""
     file_system, path = _locate(spark, location)

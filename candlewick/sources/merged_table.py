@@ -1,145 +1,138 @@
-"""A partitioned Parquet table that batches are merged into, each wholly or not at all.
+"""A keyed Parquet table that batches are merged into, each wholly or not at all.
 
-Overwriting a partition in place loses it if the job stops between clearing and refilling it. So
-each partition has two folders, ``slot=0`` and ``slot=1``. A merge writes the partitions it
-touches to their spare slots, by dynamic partition overwrite, and then one marker switches them
-all over. Other partitions are neither read nor written. There is one writer at a time.
+Corrections touch all years and tickers, so rewriting the touched partitions would rewrite the
+table for every batch. Instead, a merge writes only its own rows, to a folder of their own, and
+reading keeps one row per key. Now and then the folders are compacted into one, sorted by key.
+
+A marker names the folders that count, so a write that stops halfway is never seen. Folders that
+no longer count are written over later. There is one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.ordering import latest
 from candlewick.runtime import literal_table
-from candlewick.sources.markers import MarkerLog, exists, list_names, read_marker, write_marker
-
-_LAYOUT = "_layout.json"
-
-
-def by_period(date_column: str, unit: str = "quarter") -> str:
-    """A partitioning by 'week', 'month', 'quarter' or 'year'."""
-    return f"trunc(cast({date_column} as date), '{unit}')"
+from candlewick.sources.markers import MarkerLog, exists, read_marker, size_of, write_marker
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def by_hash(column: str, buckets: int = 8) -> str:
-    """A partitioning into a fixed number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
+MERGE_NO = "merge_no"
+MOST_FOLDERS = 32
 
 
 class MergedTable:
     """The table in ``folder``, which is empty until the first merge.
 
-    ``partitioning`` is an SQL expression that gives all versions of a row the same date or
-    number. An existing table keeps the one it was created with.
+    By default a row replaces the one that an earlier merge gave its key. ``combine`` sets another
+    rule: it reduces rows, which carry the number of their merge in ``MERGE_NO``, to one per key.
+    If neither their order nor repeats sway it, batches can come in any order and more than once.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: list[str], partitioning: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: list[str],
+        combine: Transform | None = None,
     ):
         self._spark = spark
         self._folder = folder
+        self._schema = schema
+        self._combine = combine
         self._commits = MarkerLog(spark, f"{folder}/_commits")
-        self._state = self._commits.last() or {"slots": {}, "touched": [], "notes": {}}
-        wanted = {"schema": schema, "key": key, "partitioning": partitioning}
-        self._layout = read_marker(spark, f"{folder}/{_LAYOUT}") or wanted
+        self._state = self._commits.last() or {"slots": [], "retired": [], "merges": 0, "notes": {}}
         self.key = key
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self | None:
         """The merged table in ``folder``, or None if there is none."""
-        layout = read_marker(spark, f"{folder}/{_LAYOUT}")
-        return cls(spark, folder, **layout) if layout else None
+        layout = read_marker(spark, f"{folder}/_layout.json")
+        if layout and layout["own_rule"]:
+            raise ValueError(f"only the job that keeps {folder} knows how to combine its rows")
+        return cls(spark, folder, layout["schema"], layout["key"]) if layout else None
 
     @property
-    def version(self) -> int:
+    def merges(self) -> int:
         """How many merges the table has seen."""
-        return self._commits.length
-
-    @property
-    def last_touched(self) -> set[str]:
-        """The names of the partitions that the latest merge rewrote, be it in an earlier run."""
-        return set(self._state["touched"])
+        return self._state["merges"]
 
     @property
     def notes(self) -> dict:
         """What the writers have recorded along with their merges."""
         return self._state["notes"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. They stay readable during the next merge."""
-        schema = self._layout["schema"]
-        folders = [
-            self._slot_folder(name, slot)
-            for name, slot in self._state["slots"].items()
-            if partitions is None or name in partitions
-        ]
-        if not folders:
-            return literal_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+    def read(self, scope: Transform | None = None) -> DataFrame:
+        """The current rows. ``scope`` narrows them by key columns before they are combined."""
+        return self.read_marked(scope).drop("is_new")
+
+    def read_marked(self, scope: Transform | None = None) -> DataFrame:
+        """Like ``read``, with ``is_new`` on the rows that the latest merge supplied."""
+        rows = scope(self._stored()) if scope else self._stored()
+        is_new = F.col(MERGE_NO) == self.merges
+        return self._current(rows).withColumn("is_new", is_new).drop(MERGE_NO, "deleted")
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that ``rows`` belong in."""
-        return {row.part for row in rows.select(self._partition()).distinct().collect()}
+    def last_merged_keys(self) -> DataFrame:
+        """The keys that the latest merge wrote or deleted."""
+        return self._stored().where(F.col(MERGE_NO) == self.merges).select(self.key)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Insert ``rows``, or let them update the stored rows that have their key.
+    def merge(self, rows: DataFrame, delete: Column | bool = False, **notes: str) -> None:
+        """Insert or update ``rows``, except that those for which ``delete`` holds are removed.
 
-        ``combine`` gets the stored and the new rows, told apart by the flag ``incoming``, and
-        leaves one row per key. If repeated rows don't sway it, repeated merges change nothing.
+        Without a ``combine`` rule, ``rows`` must not repeat a key.
         """
-        touched = self.partitions_of(rows)
-        stored = self.read(touched)
-        incoming = rows.select(*stored.columns, F.lit(True).alias("incoming"))
-        both = stored.withColumn("incoming", F.lit(False)).unionByName(incoming)
-        self.replace(touched, combine(both).select(stored.columns))
+        if len(self._state["slots"]) >= MOST_FOLDERS:
+            self.compact()
+        stamps = {MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)}
+        stamped = rows.withColumns(stamps)
+        slot = self._write(self._combine(stamped) if self._combine else stamped)
+        self._commit([*self._state["slots"], slot], merges=self.merges + 1, notes=self.notes | notes)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, sorted so that a filter on the key skips most of it."""
+        current = self._current(self._stored().repartitionByRange(*self.key))
+        self._commit([self._write(current.sortWithinPartitions(self.key))])
+
+    def compact_if_due(self) -> None:
+        """Compact if later merges have added a quarter to the table, which bounds the rewriting."""
+        sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._state["slots"]]
+        if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] / 4:
+            self.compact()
+
+    def _stored(self) -> DataFrame:
+        schema = f"{self._schema}, {MERGE_NO} int, deleted boolean"
+        folders = [self._slot_folder(slot) for slot in self._state["slots"]]
+        if not folders:
+            return literal_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*folders)
 
-    def apply(self, changes: DataFrame, **notes: str) -> None:
-        """Carry out the inserts, updates and deletes that ``changes_between`` has found.
+    def _current(self, rows: DataFrame) -> DataFrame:
+        columns = rows.columns
+        if len(self._state["slots"]) > 1:
+            rows = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])
+        return rows.where(~F.col("deleted")).select(columns)
 
-        ``changes`` is read three times, so it should be stored or cached.
-        """
-        touched = self.partitions_of(changes)
-        stored = self.read(touched)
-        fresh = changes.where(F.col("change") != "delete").select(stored.columns)
-        kept = stored.join(changes, self.key, "left_anti")
-        self.replace(touched, fresh.unionByName(kept), **notes)
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, **notes: str) -> None:
-        """Make ``rows`` the whole content of the named partitions, outside which they have none."""
-        if not partitions:
-            return
+    def _write(self, rows: DataFrame) -> int:
         self._commits.check_unchanged()
-        if not exists(self._spark, f"{self._folder}/{_LAYOUT}"):
-            write_marker(self._spark, f"{self._folder}/{_LAYOUT}", self._layout)
-        slots = self._state["slots"]
-        spare = {name: 1 - slots.get(name, 1) for name in partitions}
-        in_slot_1 = F.col("part").isin([name for name in partitions if spare[name]])
-        leftovers = {name: self._files(name, slot) for name, slot in spare.items()}
-        (
-            rows.select("*", self._partition())
-            .hint("rebalance", "part")
-            .withColumn("slot", in_slot_1.cast("int"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder, mode="overwrite", partitionBy=["part", "slot"])
-        )
-        untouched = {name: slot for name, slot in slots.items() if name not in partitions}
-        # Spark leaves a slot as it was if no row goes there; that partition is empty now.
-        filled = {n: slot for n, slot in spare.items() if self._files(n, slot) != leftovers[n]}
-        state = self._state | {
-            "slots": untouched | filled,
-            "touched": sorted(partitions),
-            "notes": self.notes | notes,
-        }
+        if not exists(self._spark, f"{self._folder}/_layout.json"):
+            layout = {"schema": self._schema, "key": self.key, "own_rule": bool(self._combine)}
+            write_marker(self._spark, f"{self._folder}/_layout.json", layout)
+        # Folders that the last commit retired are spared too, for readers that began before it.
+        taken = self._state["slots"] + self._state["retired"]
+        slot = next(number for number in count() if number not in taken)
+        rows.select(self._stored().columns).write.parquet(self._slot_folder(slot), mode="overwrite")
+        return slot
+
+    def _commit(self, slots: list[int], **changes: object) -> None:
+        retired = [slot for slot in self._state["slots"] if slot not in slots]
+        state = self._state | changes | {"slots": slots, "retired": retired}
         self._commits.append(state)
         self._state = state
 
-    def _slot_folder(self, partition: str, slot: int) -> str:
-        return f"{self._folder}/part={partition}/slot={slot}"
-
-    def _files(self, partition: str, slot: int) -> set[str]:
-        return list_names(self._spark, self._slot_folder(partition, slot))
-
-    def _partition(self) -> Column:
-        return F.expr(self._layout["partitioning"]).cast("string").alias("part")
+    def _slot_folder(self, slot: int) -> str:
+        return f"{self._folder}/slot-{slot}"

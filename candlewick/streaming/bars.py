@@ -1,171 +1,150 @@
 """Live tables over the feed of bars."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.jobs.features import bar_features, changes_for_tickers
-from candlewick.operators import market, quality
+from candlewick.operators import features, market, quality
 from candlewick.operators.bars import ARRIVAL, current_bars, has_key, usable_deliveries
-from candlewick.operators.features import with_risk
+from candlewick.operators.joins import matching
 from candlewick.operators.ordering import first_rows, latest
-from candlewick.runtime import cached, concurrently
+from candlewick.runtime import concurrently
 from candlewick.schemas import BAR_KEY, BAR_VALUES, DELIVERIES, FEATURES, schema_of
-from candlewick.sources.merged_table import MergedTable
+from candlewick.sources.merged_table import MERGE_NO
 from candlewick.streaming.live_table import LiveTable
 
 
-def _each_delivery_once(rows: DataFrame) -> DataFrame:
-    return rows.drop("incoming").distinct()
-
-
-class BarFollower(LiveTable):
-    """A live table that is derived from the current bars, which it stores for that purpose."""
-
-    @cached_property
-    def bars(self) -> MergedTable:
-        """The latest delivery of every bar seen so far."""
-        return self._dated_table("bars", DELIVERIES, BAR_KEY)
-
-    def merge_bars(self, deliveries: DataFrame) -> None:
-        """Merge in deliveries. An older one never replaces a newer one."""
-        self.bars.merge(deliveries.where(has_key()), current_bars)
-
+class CurrentBars(LiveTable):
+    """The latest delivery of every bar, and a ``quarantine`` for those without ticker or date."""
 
-class CurrentBars(BarFollower):
-    """The current bars, and a quarantine for deliveries without a ticker or date."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.result = self._table("bars", DELIVERIES, BAR_KEY, current_bars)
+        self.quarantine = self._table("quarantine", DELIVERIES, ["row_id"])
 
-    @cached_property
-    def quarantine(self) -> MergedTable:
-        """The deliveries that belong to no bar."""
-        return self._dated_table("quarantine", DELIVERIES, ["row_id"], "received_at")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            self.spark,
-            [
-                lambda: self.merge_bars(batch),
-                lambda: self.quarantine.merge(batch.where(~has_key()), _each_delivery_once),
-            ],
-        )
+    def update(self, batch: DataFrame) -> None:
+        keyless = batch.where(~has_key()).distinct()
+        merges = [lambda: self.result.merge(batch), lambda: self.quarantine.merge(keyless)]
+        concurrently(self.spark, merges)
 
     def read(self) -> DataFrame:
-        return self.bars.read().select(*BAR_KEY, "row_id", *BAR_VALUES)
+        return super().read().select(*BAR_KEY, "row_id", *BAR_VALUES)
 
 
 class Board(LiveTable):
     """Each ticker's newest bar and its risk. A late bar of an older date never replaces it."""
 
-    @cached_property
-    def _board(self) -> MergedTable:
-        columns = [*BAR_KEY, *ARRIVAL, *BAR_VALUES, "risk_score"]
-        return self._bucketed_table("board", schema_of(columns), ["ticker"])
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._board.merge(
-            with_risk(usable_deliveries(batch)),
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.result = self._table(
+            "board",
+            schema_of([*BAR_KEY, *ARRIVAL, *BAR_VALUES, "risk_score"]),
+            ["ticker"],
             lambda rows: latest(rows, ["ticker"], ["trade_date", *ARRIVAL]),
         )
 
+    def update(self, batch: DataFrame) -> None:
+        self.result.merge(features.with_risk(usable_deliveries(batch)))
+
     def read(self) -> DataFrame:
-        return self._board.read().drop("received_at")
+        return super().read().drop("received_at")
 
 
-@dataclass
 class RiskAlerts(LiveTable):
     """One alert per bar, from its first delivery whose risk score exceeds ``threshold``.
 
     Provisional deliveries count too, and a later correction doesn't withdraw the alert.
     """
 
-    threshold: float = 8.0
-
-    @cached_property
-    def _alerts(self) -> MergedTable:
-        columns = [*BAR_KEY, "row_id", "risk_score", "received_at"]
-        return self._dated_table("alerts", schema_of(columns), BAR_KEY)
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = 8.0):
+        super().__init__(spark, folder)
+        self._threshold = threshold
+        self.result = self._table(
+            "alerts",
+            schema_of([*BAR_KEY, "row_id", "risk_score", "received_at"]),
+            BAR_KEY,
+            lambda rows: first_rows(rows, BAR_KEY, ARRIVAL, 1, "place"),
+        )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        risky = with_risk(usable_deliveries(batch)).where(F.col("risk_score") > self.threshold)
-        self._alerts.merge(risky, lambda rows: first_rows(rows, BAR_KEY, ARRIVAL, 1, "place"))
+    def update(self, batch: DataFrame) -> None:
+        judged = features.with_risk(usable_deliveries(batch))
+        self.result.merge(judged.where(F.col("risk_score") > self._threshold))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().withColumnRenamed("received_at", "alerted_at")
+        return super().read().withColumnRenamed("received_at", "alerted_at")
 
 
 class FeedHealth(LiveTable):
     """Per hour of arrival, the feed's deliveries and the late and unusable ones among them.
 
-    A replayed delivery repeats its arrival time, so it meets its original in one partition.
+    A replayed delivery repeats its arrival time, so it is looked for only in its own hour.
     """
 
-    @cached_property
-    def _checks(self) -> MergedTable:
-        schema = (
-            "row_id bigint, received_at timestamp_ntz, keyless boolean, unpriced boolean, "
-            "delay_days int"
-        )
-        return self._dated_table("checks", schema, ["row_id"], "received_at")
-
-    @cached_property
-    def _hours(self) -> MergedTable:
-        schema = (
-            "hour_start timestamp_ntz, deliveries bigint, keyless bigint, late bigint, "
-            "unpriced bigint, max_delay_days int"
-        )
-        return self._dated_table("hours", schema, ["hour_start"], "hour_start")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        checks = "row_id bigint, keyless boolean, unpriced boolean, delay_days int"
+        counts = "deliveries bigint, keyless bigint, late bigint, unpriced bigint, max_delay_days int"
+        hour = "hour_start timestamp_ntz"
+        self._checks = self._table("checks", f"{hour}, {checks}", ["hour_start", "row_id"])
+        self.result = self._table("hours", f"{hour}, {counts}", ["hour_start"])
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._checks.merge(quality.delivery_checks(batch), _each_delivery_once)
-        touched = self._checks.last_touched
-        self._hours.replace(touched, quality.hourly_health(self._checks.read(touched)))
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
+    def update(self, batch: DataFrame) -> None:
+        checks = quality.delivery_checks(batch)
+        self._checks.merge(checks.distinct())
+        hours = matching(checks, "hour_start", calendar=True)
+        self.result.merge(quality.hourly_health(self._checks.read(hours)))
 
 
-class MarketRisk(BarFollower):
+class MarketRisk(LiveTable):
     """The market's mean and highest risk over sliding windows of seven days.
 
-    A correction can take a maximum away, so the touched periods' days are counted afresh from
-    their bars. The windows then follow from the days alone.
+    A correction can take a maximum away, so a batch's days are counted afresh from their bars.
+    The windows then follow from the days alone, of which there is one row per calendar day.
     """
 
-    @cached_property
-    def _days(self) -> MergedTable:
-        schema = "trade_date date, bars bigint, total_risk double, max_risk double"
-        return self._dated_table("days", schema, ["trade_date"])
-
-    @cached_property
-    def _windows(self) -> MergedTable:
-        schema = "window_start date, bars bigint, avg_risk double, max_risk double"
-        # One row per calendar day needs no more than one partition.
-        return MergedTable(self.spark, f"{self.folder}/windows", schema, ["window_start"], "0")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge_bars(batch)
-        touched = self.bars.last_touched
-        self._days.replace(touched, market.daily_risk(self.bars.read(touched)))
-        self._windows.replace({"0"}, market.sliding_risk(self._days.read()))
-
-    def read(self) -> DataFrame:
-        return self._windows.read()
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        days = "trade_date date, bars bigint, total_risk double, max_risk double"
+        windows = "window_start date, bars bigint, avg_risk double, max_risk double"
+        self._bars = self._table("bars", DELIVERIES, ["trade_date", "ticker"], current_bars)
+        self._days = self._table("days", days, ["trade_date"])
+        self.result = self._table("windows", windows, ["window_start"])
+
+    def update(self, batch: DataFrame) -> None:
+        self._bars.merge(batch)
+        dates = matching(batch, "trade_date", calendar=True)
+        self._days.merge(market.daily_risk(self._bars.read(dates)))
+        self.result.merge(market.sliding_risk(self._days.read()), delete=F.col("bars") == 0)
+
+
+class HistoryFollower(LiveTable):
+    """A live table whose rows depend on a ticker's other bars, which it therefore stores."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        # Of equal deliveries the later merge wins, so a batch repeated after a stop is new again.
+        self._bars = self._table(
+            "bars",
+            DELIVERIES,
+            BAR_KEY,
+            lambda rows: latest(usable_deliveries(rows), BAR_KEY, [*ARRIVAL, MERGE_NO]),
+        )
 
+    def _updated_histories(self, deliveries: DataFrame) -> DataFrame:
+        """Merge in deliveries; gives all bars of their tickers, with ``is_new`` where they won."""
+        self._bars.merge(deliveries)
+        tickers = matching(deliveries, "ticker")
+        # Stored rows are already reduced per merge, so one shuffle serves combining and windows.
+        return self._bars.read_marked(lambda rows: tickers(rows).repartition("ticker"))
 
-class Features(BarFollower):
-    """The feature table. A batch rebuilds the tickers that it names and stores what differs."""
 
-    @cached_property
-    def _features(self) -> MergedTable:
-        return self._dated_table("features", schema_of(FEATURES), BAR_KEY)
+class Features(HistoryFollower):
+    """The feature table. A batch revises the label before each of its bars, and averages after."""
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge_bars(batch)
-        changes = changes_for_tickers(self._features, self.bars.read(), batch, bar_features)
-        with cached(changes):
-            self._features.apply(changes)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.result = self._table("features", schema_of(FEATURES), BAR_KEY)
 
-    def read(self) -> DataFrame:
-        return self._features.read()
+    def update(self, batch: DataFrame) -> None:
+        bars = features.with_reach_of_news(features.with_signals(self._updated_histories(batch)))
+        revised = bars.where(F.col("label_revised") | F.col("averages_revised"))
+        self.result.merge(revised, delete=~features.is_complete())

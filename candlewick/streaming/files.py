@@ -1,45 +1,37 @@
 """Live tables over folders in which price files or statement files arrive."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs.features import file_features
-from candlewick.operators.ordering import latest
+from candlewick.operators.joins import matching
 from candlewick.operators.statements import restated_history
-from candlewick.runtime import cached, concurrently
-from candlewick.schemas import BASIC_FEATURES, FEATURES, schema_of
+from candlewick.runtime import concurrently
+from candlewick.schemas import BAR_KEY, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files, statement_files
-from candlewick.sources.merged_table import MergedTable
-from candlewick.sources.tables import read_table_or_empty, replace_table, report_rejects
 from candlewick.streaming.live_table import LiveTable
 
+_REJECTS = "path string, reason string"
+
 
-@dataclass
 class FileFeatures(LiveTable):
-    """The features of every price file that has arrived.
+    """The features of every price file that has arrived, and the files that were ``rejected``.
 
-    A file is a ticker's whole history, so batches don't depend on each other. Each has a folder of
-    its own, which a repeated batch overwrites. Rejected files are listed under ``rejected``.
+    A file is a ticker's whole history, so a batch needs nothing from earlier ones.
     """
 
-    compute_averages: bool = False
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        features = file_features(batch, self.compute_averages)
-        rejects = price_files.rejected(batch)
-        concurrently(
-            self.spark,
-            [
-                lambda: replace_table(features, f"{self.folder}/features/batch={batch_id}"),
-                lambda: report_rejects(rejects, f"{self.folder}/rejected/batch={batch_id}"),
-            ],
-        )
+    def __init__(self, spark: SparkSession, folder: str, compute_averages: bool = False):
+        super().__init__(spark, folder)
+        self._compute_averages = compute_averages
+        columns = FEATURES if compute_averages else BASIC_FEATURES
+        self.result = self._table("features", schema_of(columns), BAR_KEY)
+        self.rejected = self._table("rejected", _REJECTS, ["path"])
 
-    def read(self) -> DataFrame:
-        schema = schema_of(FEATURES if self.compute_averages else BASIC_FEATURES)
-        return read_table_or_empty(self.spark, f"{self.folder}/features", schema).drop("batch")
+    def update(self, batch: DataFrame) -> None:
+        merges = [
+            lambda: self.result.merge(file_features(batch, self._compute_averages)),
+            lambda: self.rejected.merge(price_files.rejected(batch)),
+        ]
+        concurrently(self.spark, merges)
 
 
 class StatementHistory(LiveTable):
@@ -49,29 +41,17 @@ class StatementHistory(LiveTable):
     anew the figures of the companies that it names.
     """
 
-    @cached_property
-    def _downloads(self) -> MergedTable:
-        key = ["company", "path", "modified_at"]
-        return self._bucketed_table("downloads", statement_files.STATEMENTS, key)
-
-    @cached_property
-    def _figures(self) -> MergedTable:
-        schema = (
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        figures = (
             "company string, line_no int, period_end date, section string, item string, "
             "amount decimal(20,2), path string, versions int, restated boolean"
         )
-        return self._bucketed_table("figures", schema, ["company", "line_no", "period_end"])
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(statement_files.statements(batch).drop("text_hash")) as arrived:
-            self._downloads.merge(
-                arrived, lambda rows: latest(rows, self._downloads.key, ["incoming"])
-            )
-            touched = self._downloads.last_touched
-            companies = arrived.select("company").distinct()
-            downloads = self._downloads.read(touched).join(companies, "company", "left_semi")
-            others = self._figures.read(touched).join(companies, "company", "left_anti")
-            self._figures.replace(touched, others.unionByName(restated_history(downloads)))
-
-    def read(self) -> DataFrame:
-        return self._figures.read()
+        download_key = ["company", "path", "modified_at"]
+        self._downloads = self._table("downloads", statement_files.STATEMENTS, download_key)
+        self.result = self._table("figures", figures, ["company", "line_no", "period_end"])
+
+    def update(self, batch: DataFrame) -> None:
+        self._downloads.merge(statement_files.statements(batch))
+        companies = matching(self._downloads.last_merged_keys(), "company", spread_by="path")
+        self.result.merge(restated_history(self._downloads.read(companies)))

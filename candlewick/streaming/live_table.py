@@ -1,34 +1,29 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlewick.sources.merged_table import MergedTable, by_hash, by_period
+from candlewick.sources.merged_table import MergedTable, Transform
 
 
-@dataclass
 class LiveTable(ABC):
-    """A result that is kept current in ``folder``, with its state and the stream's progress.
+    """A ``result`` that is kept current in ``folder``, with its state and the stream's progress."""
 
-    Tables with a date are partitioned by ``period`` and others into ``buckets``. A batch rewrites
-    the partitions that it touches, so choose them finer the larger the tables are.
-    """
+    result: MergedTable
 
-    spark: SparkSession
-    folder: str
-    period: str = field(default="quarter", kw_only=True)
-    buckets: int = field(default=8, kw_only=True)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame) -> None:
         """Take in one batch of the stream."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as it is stored now."""
+        return self.result.read()
 
     def follow(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Start following a stream from where the last run stopped."""
@@ -37,18 +32,15 @@ class LiveTable(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, batch by batch, and ``read``."""
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.result.compact_if_due()
         return self.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.foreachBatch(self.update)
+        return writer.foreachBatch(lambda batch, _: self.update(batch))
 
-    def _dated_table(
-        self, name: str, schema: str, key: list[str], date_column: str = "trade_date"
+    def _table(
+        self, name: str, schema: str, key: list[str], combine: Transform | None = None
     ) -> MergedTable:
-        partitioning = by_period(date_column, self.period)
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, key, partitioning)
-
-    def _bucketed_table(self, name: str, schema: str, key: list[str]) -> MergedTable:
-        partitioning = by_hash(key[0], self.buckets)
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, key, partitioning)
+        """A table in the job's folder. Its key starts with the column that it is searched by."""
+        return MergedTable(self.spark, f"{self.folder}/{name}", schema, key, combine)

@@ -1,103 +1,77 @@
 """Live tables of predictions: the forest's own, and the hits and misses of outside models."""
 
-from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.jobs.features import changes_for_tickers
 from candlewick.models.forest import DirectionForest
 from candlewick.operators import metrics, scores
-from candlewick.operators.features import with_signals
-from candlewick.runtime import cached, concurrently
-from candlewick.schemas import BAR_KEY, MODEL_INPUTS, SCORE_DELIVERIES, SCORE_KEY, schema_of
-from candlewick.sources.merged_table import MergedTable
-from candlewick.streaming.bars import BarFollower
+from candlewick.operators.features import with_label, with_reach_of_news, with_signals
+from candlewick.operators.joins import matching
+from candlewick.runtime import concurrently
+from candlewick.schemas import BAR_KEY, MODEL_INPUTS, SCORE_DELIVERIES, schema_of
+from candlewick.streaming.bars import HistoryFollower
 
-_DAY = ["model_name", "trade_date"]
+_MODEL_DAY = ["model_name", "trade_date"]
 
 
-@dataclass
-class Predictions(BarFollower):
+class Predictions(HistoryFollower):
     """The saved forest's prediction for every bar from ``first_date`` on that has a risk score.
 
-    Predictions are stored with their inputs, and a bar is scored again only if those change.
+    A bar is scored again when it is corrected, or when a bar is that its averages include.
     """
 
-    model_folder: str
-    first_date: date
-
-    @cached_property
-    def _forest(self) -> DirectionForest:
-        return DirectionForest.load(self.spark, self.model_folder)
-
-    @cached_property
-    def _predictions(self) -> MergedTable:
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str, first_date: date):
+        super().__init__(spark, folder)
+        self._forest = DirectionForest.load(spark, model_folder)
+        self._first_date = first_date
         columns = [*BAR_KEY, *MODEL_INPUTS, "prediction", "probability"]
-        return self._dated_table("predictions", schema_of(columns), BAR_KEY)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge_bars(batch)
-        if self._forest.model is None:
-            return
-        changes = changes_for_tickers(self._predictions, self.bars.read(), batch, self._inputs)
-        with cached(changes):
-            self._predictions.apply(self._forest.score(changes))
+        self.result = self._table("predictions", schema_of(columns), BAR_KEY)
 
-    def _inputs(self, bars: DataFrame) -> DataFrame:
-        wanted = (F.col("trade_date") >= self.first_date) & F.col("risk_score").isNotNull()
-        return with_signals(bars).where(wanted).select(*BAR_KEY, *MODEL_INPUTS)
+    def update(self, batch: DataFrame) -> None:
+        bars = with_reach_of_news(with_signals(self._updated_histories(batch)))
+        revised = bars.where(F.col("averages_revised") & (F.col("trade_date") >= self._first_date))
+        if self._forest.model:
+            self.result.merge(self._forest.score(revised), delete=F.isnull("risk_score"))
 
-    def read(self) -> DataFrame:
-        return self._predictions.read()
 
-
-class ScoreOutcomes(BarFollower):
+class ScoreOutcomes(HistoryFollower):
     """Each outside model's right and wrong predictions per trading day.
 
     It follows ``both_feeds``. A score may come before or after the bars that settle it, so scores
-    and labels are stored, and the periods in which either changed are counted afresh.
+    and labels are stored, and the days on which either changed are counted afresh.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        by_date = ["trade_date", "ticker"]
+        counts = ", ".join(f"{name} bigint" for name in metrics.CONFUSION)
+        self._labels = self._table("labels", schema_of([*BAR_KEY, "target"]), by_date)
+        self._scores = self._table(
+            "scores", SCORE_DELIVERIES, [*by_date, "model_name"], scores.latest_deliveries
+        )
+        self.result = self._table("counts", f"{schema_of(_MODEL_DAY)}, {counts}", _MODEL_DAY)
+
     @staticmethod
     def both_feeds(deliveries: DataFrame, score_deliveries: DataFrame) -> DataFrame:
         """The streams of bars and of scores as one, so that one checkpoint covers both."""
         return deliveries.unionByName(score_deliveries, allowMissingColumns=True)
 
-    @cached_property
-    def _labels(self) -> MergedTable:
-        return self._dated_table("labels", schema_of([*BAR_KEY, "target"]), BAR_KEY)
-
-    @cached_property
-    def _scores(self) -> MergedTable:
-        return self._dated_table("scores", SCORE_DELIVERIES, SCORE_KEY)
-
-    @cached_property
-    def _counts(self) -> MergedTable:
-        counts = ", ".join(f"{name} bigint" for name in metrics.CONFUSION)
-        return self._dated_table("counts", f"{schema_of(_DAY)}, {counts}", _DAY)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        new_scores = batch.dropna(subset=["score_id", *BAR_KEY])
-        concurrently(
-            self.spark,
-            [
-                lambda: self._update_labels(batch.dropna(subset="row_id")),
-                lambda: self._scores.merge(new_scores, scores.latest_deliveries),
-            ],
-        )
-        touched = self._labels.last_touched | self._scores.last_touched
-        valid = scores.valid_scores(self._scores.read(touched))
-        outcomes = valid.join(self._labels.read(touched), BAR_KEY)
-        self._counts.replace(touched, metrics.confusion_counts(outcomes, _DAY))
+    def update(self, batch: DataFrame) -> None:
+        merges = [
+            lambda: self._update_labels(batch.dropna(subset="row_id")),
+            lambda: self._scores.merge(batch.dropna(subset="score_id")),
+        ]
+        concurrently(self.spark, merges)
+        changed = self._labels.last_merged_keys().unionByName(batch.select(BAR_KEY))
+        dates = matching(changed, "trade_date", calendar=True)
+        # Invalid and unsettled scores count nowhere, but keep a day in view that they empty.
+        predicted = scores.with_prediction(self._scores.read(dates))
+        outcomes = predicted.join(self._labels.read(dates), BAR_KEY, "left")
+        counts = metrics.confusion_counts(outcomes, _MODEL_DAY)
+        self.result.merge(counts, delete=F.greatest(*metrics.CONFUSION) == 0)
 
     def _update_labels(self, deliveries: DataFrame) -> None:
-        self.merge_bars(deliveries)
-        changes = changes_for_tickers(self._labels, self.bars.read(), deliveries, scores.labels)
-        with cached(changes):
-            self._labels.apply(changes)
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
+        bars = with_reach_of_news(with_label(self._updated_histories(deliveries)))
+        self._labels.merge(bars.where("label_revised"), delete=F.isnull("target"))

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_market import write_awkward_market
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -15,6 +17,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Thousands of tiny jobs gain more from quick compiling than from optimised code.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and with summer time, so that nothing can rely on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -124,5 +124,5 @@ def test_the_most_trusted_source_wins(spark, tmp_path):
 def test_sources_can_be_merged_in_any_order_and_again(spark, tmp_path):
     history = PriceHistory(spark, str(tmp_path))
     for source, close in [("file", 1.0), ("workbook", 2.0), ("file", 3.0), ("workbook", 2.0)]:
-        history.merge(source, frame(spark, [Delivery(1, "A", day(1), close)], DELIVERIES))
+        history.merge(**{source: frame(spark, [Delivery(1, "A", day(1), close)], DELIVERIES)})
     assert_same_rows(history.read().select("close", "source", "source_count"), [(3.0, "file", 2)])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.components import component_roots
-from candlewick.operators.joins import changes_between, salted_join
+from candlewick.operators.joins import changes_between, matching, salted_join
 from candlewick.operators.ordering import with_running_totals
 from candlewick.operators.revisions import revision_history
 from candlewick.plans.dashboard.queries import dashboard_overview, dashboard_preview
@@ -65,6 +65,15 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, like_a_cluster,
     assert max(per_task.values()) < 4000 / 3
 
 
+@pytest.mark.parametrize("count", [0, 3, 500])
+@pytest.mark.parametrize("options", [{}, {"calendar": True}, {"spread_by": "id"}], ids=str)
+def test_matching_keeps_the_same_rows_however_it_is_done(spark, count, options):
+    rows = [(number, day(number // 2)) for number in range(1200)] + [(-1, None)]
+    batch = frame(spark, [[None], *[[day(n)] for n in range(count)]] * 2, "trade_date date")
+    kept = matching(batch, "trade_date", **options)(frame(spark, rows, "id int, trade_date date"))
+    assert_same_rows(kept, rows[: 2 * count])
+
+
 @pytest.mark.parametrize("change_rate", [0.0, 0.01, 0.5])
 def test_revisions_of_a_bar_that_spans_many_slices(spark, like_a_cluster, change_rate):
     chance, rows, close = random.Random(11), [], 1.0

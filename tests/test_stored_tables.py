@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from candlewick.jobs import features
 from candlewick.operators.bars import current_bars
-from candlewick.operators.ordering import latest
 from candlewick.schemas import DELIVERIES
+from candlewick.sources import merged_table
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import read_table, read_table_or_empty
 from tests.builders import day, frame, random_feed
@@ -17,12 +17,12 @@ from tests.stops import stopping_before
 SCHEMA = "id int, value string"
 
 
-def open_table(spark, folder: Path, partitioning: str = "id div 10") -> MergedTable:
-    return MergedTable(spark, str(folder), SCHEMA, ["id"], partitioning)
+def open_table(spark, folder: Path) -> MergedTable:
+    return MergedTable(spark, str(folder), SCHEMA, ["id"])
 
 
 def upsert(spark, table: MergedTable, *rows: tuple) -> None:
-    table.merge(frame(spark, rows, SCHEMA), lambda both: latest(both, ["id"], ["incoming"]))
+    table.merge(frame(spark, rows, SCHEMA), delete=F.col("value").eqNullSafe("gone"))
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -35,22 +35,40 @@ def test_a_missing_table_is_an_error_or_empty(spark, tmp_path):
     assert read_table_or_empty(spark, str(tmp_path / "none"), SCHEMA).collect() == []
 
 
-def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
-    upsert(spark, open_table(spark, tmp_path), (1, "a"), (2, "b"), (11, "c"))
-    untouched = data_files(tmp_path / "part=1")
-    upsert(spark, open_table(spark, tmp_path, partitioning="id"), (2, None), (3, "d"))
-    assert_same_rows(read_table(spark, str(tmp_path)), [(1, "a"), (2, None), (3, "d"), (11, "c")])
-    assert data_files(tmp_path / "part=1") == untouched
+def test_a_merge_inserts_updates_and_deletes_without_rewriting(spark, tmp_path):
+    upsert(spark, open_table(spark, tmp_path), (1, "a"), (2, "b"), (4, "c"))
+    earlier_files = data_files(tmp_path)
+    upsert(spark, open_table(spark, tmp_path), (2, None), (3, "d"), (4, "gone"), (5, "gone"))
+    assert_same_rows(read_table(spark, str(tmp_path)), [(1, "a"), (2, None), (3, "d")])
+    assert data_files(tmp_path) > earlier_files
 
 
-def test_an_emptied_partition_stays_empty(spark, tmp_path):
+def test_many_merges_need_only_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MOST_FOLDERS", 3)
+    table, expected = open_table(spark, tmp_path), {}
+    for number in range(10):
+        earlier_read, earlier_rows = table.read(), list(expected.items())
+        upsert(spark, table, (number % 4, str(number)), ((number + 1) % 4, "gone"))
+        expected[number % 4] = str(number)
+        expected.pop((number + 1) % 4, None)
+        assert_same_rows(earlier_read, earlier_rows)
+    assert_same_rows(table.read(), expected.items())
+    assert len(list(tmp_path.glob("slot-*"))) <= 5
+
+
+def test_compaction_waits_until_it_is_worth_it(spark, tmp_path):
     table = open_table(spark, tmp_path)
-    upsert(spark, table, (1, "a"), (11, "b"))
-    upsert(spark, table, (1, "c"))
-    table.apply(frame(spark, [(1, None, "delete")], f"{SCHEMA}, change string"))
-    assert_same_rows(table.read(), [(11, "b")])
-    upsert(spark, table, (2, "d"))
-    assert_same_rows(table.read(), [(2, "d"), (11, "b")])
+    for ids, folders in [(range(20_000), 1), (range(3), 2), (range(15_000, 30_000), 1)]:
+        upsert(spark, table, *[(number, str(number)) for number in ids])
+        table.compact_if_due()
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+    assert table.read().count() == 30_000
+
+
+def test_a_table_with_its_own_rule_is_not_misread(spark, tmp_path):
+    upsert(spark, MergedTable(spark, str(tmp_path), SCHEMA, ["id"], lambda rows: rows), (1, "a"))
+    with pytest.raises(ValueError, match="combine"):
+        read_table(spark, str(tmp_path))
 
 
 def test_a_stopped_merge_leaves_no_trace(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Live tables survive a stop in mid-batch, and don't care in which order rows arrive."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from candlewick.operators.features import with_signals
 from candlewick.plans import inputs
 from candlewick.plans.sql import duckdb_sql
 from candlewick.plans.streams.queries import stream_predictions
-from candlewick.schemas import DELIVERIES, TEXT_FILES
+from candlewick.schemas import DELIVERIES, SCORE_DELIVERIES, TEXT_FILES
 from candlewick.sources.folders import stream_text_files
 from candlewick.streaming import bars, feeds
 from candlewick.streaming.files import FileFeatures, StatementHistory
@@ -67,18 +67,44 @@ def test_resumes_after_a_stop(
         stream = ScoreOutcomes.both_feeds(stream, scores)
 
     def run():
-        return live_table(spark, str(tmp_path / "live"), period="year", buckets=2).catch_up(stream)
+        return live_table(spark, str(tmp_path / "live")).catch_up(stream)
 
     with stopping_before(f"{last_written}/_commits/000000002"):
         run()
     assert_matches_sql(run().toArrow(), duckdb_sql(statement), awkward_market)
 
 
+@pytest.mark.parametrize(
+    ("live_table", "statement"),
+    [
+        (bars.Features, "stream_features"),
+        (bars.MarketRisk, "stream_market_risk"),
+        (ScoreOutcomes, "stream_score_outcomes"),
+    ],
+)
+def test_a_few_corrections_reach_all_that_depends_on_them(spark, tmp_path, live_table, statement):
+    history = random_feed(["A", "B"], [day(10 * number) for number in range(240)])
+    late = history.pop(21)
+    corrected = [history[10], *history[-2:]]
+    unpriced = [row._replace(row_id=-row.row_id, close=None, open=None) for row in corrected]
+    news = [row._replace(received_at=datetime(2040, 1, 1)) for row in [late, *unpriced]]
+    scores = [(bar.row_id, "m", *bar[1:3], 0.9, bar.received_at) for bar in [*history, late]]
+    data_dir = write_market(tmp_path / "all", daily_bars=history + news, model_scores=scores)
+
+    table = live_table(spark, str(tmp_path / "live"))
+    for deliveries, new_scores in [(history, scores), (news, [])]:
+        batch = frame(spark, deliveries, DELIVERIES)
+        if live_table is ScoreOutcomes:
+            batch = ScoreOutcomes.both_feeds(batch, frame(spark, new_scores, SCORE_DELIVERIES))
+        table.update(batch)
+    assert_matches_sql(table.read().toArrow(), duckdb_sql(statement), data_dir)
+
+
 def test_keyless_deliveries_are_quarantined_once(spark, tmp_path):
     keyless = [Delivery(1, None, day(1)), Delivery(2, "A", None)]
     table = bars.CurrentBars(spark, str(tmp_path))
-    for batch_id in range(2):
-        table.update(frame(spark, keyless * 2, DELIVERIES), batch_id)
+    for _ in range(2):
+        table.update(frame(spark, keyless * 2, DELIVERIES))
     assert_same_rows(table.quarantine.read(), keyless)
     assert table.read().isEmpty()
 
@@ -86,8 +112,8 @@ def test_keyless_deliveries_are_quarantined_once(spark, tmp_path):
 def test_a_statement_loaded_again_changes_nothing(spark, tmp_path):
     files = frame(spark, file_rows({"A.csv": statement_file(statement_rows(1.0))}), TEXT_FILES)
     history = StatementHistory(spark, str(tmp_path))
-    for batch_id in range(2):
-        history.update(files, batch_id)
+    for _ in range(2):
+        history.update(files)
     assert_same_rows(history.read().groupBy("versions", "restated").count(), [(1, False, 370)])
 
 
@@ -101,10 +127,10 @@ def test_a_watched_price_folder_adds_each_file_once(spark, tmp_path):
         stream = stream_text_files(spark, write_folder(folder, files), files_per_batch=5)
         stored = FileFeatures(spark, live).catch_up(stream)
     assert_same_rows(stored.select("ticker", "target"), [("A B", 1), ("C", 0)])
-    rejected = spark.read.parquet(f"{live}/rejected").select("path", "reason")
+    rejected = FileFeatures(spark, live).rejected.read()
     assert_same_rows(rejected, [("BAD_technicals.csv", "bad_header")])
 
-    FileFeatures(spark, live).update(frame(spark, file_rows(arrivals[1]), TEXT_FILES), batch_id=1)
+    FileFeatures(spark, live).update(frame(spark, file_rows(arrivals[1]), TEXT_FILES))
     assert FileFeatures(spark, live).read().count() == 2
 
 
@@ -142,7 +168,7 @@ def test_streamed_predictions_equal_those_for_the_final_bars(spark, awkward_mark
     stream = in_two_batches(spark, awkward_market, "daily_bars", tmp_path)
 
     def run():
-        return Predictions(spark, str(tmp_path), model, day(3), period="year").catch_up(stream)
+        return Predictions(spark, str(tmp_path), model, day(3)).catch_up(stream)
 
     with stopping_before("predictions/_commits/000000002"):
         run()
