@@ -15,14 +15,16 @@ from candlewick.jobs.stages import Stages
 from candlewick.models.forest import ForestSettings
 from candlewick.operators import dashboard
 from candlewick.operators.bars import current_bars
-from candlewick.sources.tables import read_table_or_empty
+from candlewick.plans.catalog import all_queries
+from candlewick.sources.tables import read_table_or_empty, replace_table
+from candlewick.sources.workbooks import DATA_SHEET
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERIES).parquet(folder)
 
 
-def convert(spark: SparkSession, workbooks: str, output: str, sheet: str = "All Data") -> DataFrame:
+def convert(spark: SparkSession, workbooks: str, output: str, sheet: str = DATA_SHEET) -> DataFrame:
     """Convert one sheet of every workbook in a folder to a CSV file."""
     return conversion.convert_workbooks(spark, workbooks, output, sheet)
 
@@ -105,6 +107,15 @@ def run_all(spark: SparkSession, workbooks: str, price_files: str, output: str)
     return Stages(spark, workbooks, price_files, output).run()
 
 
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
+    """Run a ready-made query over a folder of market tables, and store its result if asked to."""
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
+    rows = queries[name](spark, data_dir)
+    return replace_table(rows, output) if output else rows
+
+
 COMMANDS = [
     convert,
     check_prices,
@@ -119,6 +130,7 @@ COMMANDS = [
     retrain,
     overview,
     run_all,
+    query,
 ]
 
 

@@ -23,7 +23,8 @@ def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame
     """
     bars = price_files.bars(files)
     if compute_averages:
-        return feature_rows_from_averages(price_files.compute_absent_averages(bars)).select(FEATURES)
+        computed = price_files.compute_absent_averages(bars)
+        return feature_rows_from_averages(computed).select(FEATURES)
     defaulted = price_files.default_absent_averages(bars)
     return feature_rows_from_averages(defaulted).select(BASIC_FEATURES)
 
@@ -40,7 +41,10 @@ def build_from_files(
     compute_averages: bool = False,
     files: int | None = None,
 ) -> DataFrame:
-    """Replace the feature table with the ``file_features`` of a price folder, in ``files`` files."""
+    """Replace the feature table with the ``file_features`` of a price folder.
+
+    ``files`` sets the number of Parquet files.
+    """
     price_table = open_price_folder(spark, price_folder, features_folder)
     return replace_table(file_features(price_table, compute_averages), features_folder, files)
 
@@ -78,18 +82,18 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     """
     table = MergedTable(deliveries.sparkSession, features_folder, schema_of(FEATURES), BAR_KEY)
     newest = deliveries.agg(F.max("received_at").cast("string")).first()[0]
-    stored, bars = table.read(), current_bars(deliveries)
-    if seen_until := table.notes.get("seen_until"):
-        news = deliveries.where(~received_before(datetime.fromisoformat(seen_until)))
-        tickers = matching(news, "ticker")
-        stored, bars = table.read(tickers), tickers(bars)
+    if not table.notes.get("seen_until"):
+        table.merge(bar_features(current_bars(deliveries)), seen_until=newest)
+        return table.read().withColumn("change", F.lit("insert"))
 
+    news = deliveries.where(~received_before(datetime.fromisoformat(table.notes["seen_until"])))
+    tickers = matching(news, "ticker")
+    rebuilt = bar_features(tickers(current_bars(deliveries)))
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])
+    change = F.when(unmoved, "averages").otherwise(F.col("change")).alias("change")
     changes = replace_table(
-        changes_between(stored, bar_features(bars), BAR_KEY)
-        .withColumn("change", F.when(unmoved, "averages").otherwise(F.col("change")))
-        .drop("before"),
+        changes_between(table.read(tickers), rebuilt, BAR_KEY).select(*FEATURES, change),
         f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}",
     )
     table.merge(changes, delete=F.col("change") == "delete", seen_until=newest)

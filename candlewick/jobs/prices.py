@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.ordering import latest
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BAR_VALUES, schema_of
 from candlewick.sources import folders, price_file_checks, price_files, workbooks
 from candlewick.sources.merged_table import MERGE_NO, MergedTable
@@ -22,7 +22,8 @@ def open_workbook_folder(
     spark: SparkSession, workbook_folder: str, output_folder: str, sheet: str
 ) -> DataFrame:
     """The sheets of a workbook folder, decoded once, after reporting the workbooks that fail."""
-    sheets = checkpoint(workbooks.sheets(folders.read_binary_files(spark, workbook_folder), sheet))
+    files = folders.read_binary_files(spark, workbook_folder)
+    sheets = materialized(workbooks.sheets(files, sheet))
     report_rejects(workbooks.failures(sheets), beside(output_folder, "rejected"))
     return sheets
 
@@ -68,7 +69,8 @@ class PriceHistory:
         """Merge in the bars of the named sources. They replace what a source offered before."""
         for source, bars in sources.items():
             trust = self.SOURCES.index(source)
-            self._table.merge(bars.withColumns({"trust": F.lit(trust), "sources": F.lit(1 << trust)}))
+            origin = {"trust": F.lit(trust), "sources": F.lit(1 << trust)}
+            self._table.merge(bars.withColumns(origin))
         self._table.compact_if_due()
 
     def read(self) -> DataFrame:

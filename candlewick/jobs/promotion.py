@@ -77,7 +77,8 @@ class ModelRegistry:
         challenger = DirectionForest.fit(rows.where(is_train()), settings)
         challenger.save(self._spark, self._part(version, "model"))
         rivals = [self.serving_forest()] if self.serving_version else []
-        auc, *rival_aucs = (r.get("roc_auc") for r in validation_scores([challenger, *rivals], held_out))
+        results = validation_scores([challenger, *rivals], held_out)
+        auc, *rival_aucs = (result.roc_auc for result in results)
         promoted = auc is not None and all(auc > rival + margin for rival in rival_aucs)
         if promoted:
             predict_next_day(challenger, bars, self._part(version, "predictions"))

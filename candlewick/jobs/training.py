@@ -10,7 +10,7 @@ from candlewick.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSe
 from candlewick.operators import metrics, scores
 from candlewick.operators.features import feature_rows, newest_signals
 from candlewick.operators.splits import is_test, is_train, random_split
-from candlewick.runtime import checkpoint, concurrently
+from candlewick.runtime import concurrently, materialized
 from candlewick.schemas import BAR_KEY, MODEL_INPUTS
 from candlewick.sources.tables import read_table, replace_table
 
@@ -62,7 +62,7 @@ def _shown(name: str, value: object) -> str:
 
 def training_rows(bars: DataFrame) -> DataFrame:
     """The feature rows of ``bars`` with their labels' dates, computed once for repeated reading."""
-    return checkpoint(feature_rows(bars).select(*BAR_KEY, "next_date", *MODEL_INPUTS, "target"))
+    return materialized(feature_rows(bars).select(*BAR_KEY, "next_date", *MODEL_INPUTS, "target"))
 
 
 def fit_and_score(
@@ -89,7 +89,8 @@ def train_direction_model(
 
     A missing table is an error. A missing feature column is only warned of.
     """
-    run = fit_and_score(read_table(spark, features_folder), predictions_folder, settings, test_share)
+    features = read_table(spark, features_folder)
+    run = fit_and_score(features, predictions_folder, settings, test_share)
     run.log_report()
     return run
 

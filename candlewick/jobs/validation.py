@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,18 @@ from candlewick.jobs.training import training_rows
 from candlewick.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSettings
 from candlewick.operators import metrics
 from candlewick.operators.splits import is_test, is_train, time_split
-from candlewick.runtime import checkpoint, concurrently, literal_table
+from candlewick.runtime import concurrently, literal_table, materialized
 from candlewick.schemas import PREDICTIONS
 from candlewick.sources.tables import replace_table
 
 
+class Validation(NamedTuple):
+    """The ROC AUC of the risk score and of a forest; None without a forest or test rows."""
+
+    baseline_auc: float | None = None
+    roc_auc: float | None = None
+
+
 def against_baseline(predictions: Sequence[DataFrame]) -> DataFrame:
     """``accuracy``, ``roc_auc`` and ``baseline_auc`` of sets of predictions, by their ``set_no``.
 
@@ -40,13 +48,13 @@ def against_baseline(predictions: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def validation_scores(forests: Sequence[DirectionForest], test_rows: DataFrame) -> list[dict]:
-    """``against_baseline`` for each forest on the same rows; empty if it can't be judged."""
+def validation_scores(forests: Sequence[DirectionForest], test_rows: DataFrame) -> list[Validation]:
+    """How each forest does on the same rows."""
     needed = ["risk_score", "target", "prediction", "probability"]
-    scoring = [partial(checkpoint, forest.score(test_rows).select(needed)) for forest in forests]
+    scoring = [partial(materialized, forest.score(test_rows).select(needed)) for forest in forests]
     judged = against_baseline(concurrently(test_rows.sparkSession, scoring)).collect()
-    by_number = {row.set_no: row.asDict() for row in judged}
-    return [by_number.get(number, {}) for number in range(len(forests))]
+    by_number = {row.set_no: Validation(row.baseline_auc, row.roc_auc) for row in judged}
+    return [by_number.get(number, Validation()) for number in range(len(forests))]
 
 
 def walk_forward(
@@ -67,7 +75,8 @@ def walk_forward(
         rows = time_split(features, start)
         forest = DirectionForest.fit(rows.where(is_train()), settings)
         scored = forest.score(rows.where(is_test() & (F.col("trade_date") < end)))
-        stored = replace_table(scored.select(PREDICTIONS), f"{predictions_folder}/fold_start={start}")
+        folder = f"{predictions_folder}/fold_start={start}"
+        stored = replace_table(scored.select(PREDICTIONS), folder)
         return (number, start, forest.train_rows, stored.count()), stored
 
     runs = [partial(run_fold, number, *span) for number, span in enumerate(pairwise(boundaries))]
@@ -91,13 +100,13 @@ def tune(
     validation = rows.where(is_test())
     forests = DirectionForest.fit_each(rows.where(is_train()), candidates)
     results = validation_scores(forests, validation)
-    best = max(range(len(forests)), key=lambda number: results[number].get("roc_auc", 0))
+    best = max(range(len(forests)), key=lambda number: results[number].roc_auc or 0)
     forests[best].save(spark, model_folder)
 
     sizes = (forests[best].train_rows, validation.count())
     table = [
-        (each.trees, each.max_depth, *sizes, r.get("baseline_auc"), r.get("roc_auc"), n == best)
-        for n, (each, r) in enumerate(zip(candidates, results))
+        (settings.trees, settings.max_depth, *sizes, *result, number == best)
+        for number, (settings, result) in enumerate(zip(candidates, results))
     ]
     schema = (
         "trees int, max_depth int, train_rows bigint, test_rows bigint, baseline_auc double, "

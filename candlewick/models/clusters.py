@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.models.inputs import in_fixed_layout, scale_of, standardised
-from candlewick.runtime import checkpoint, concurrently
+from candlewick.runtime import concurrently, materialized
 
 HABITS = ["avg_risk", "up_share"]
 
@@ -21,7 +21,8 @@ def risk_clusters(
     This is k-means on the standardised ``HABITS``, run until no point moves. It can settle in a
     poor optimum, so the best of several ``starts`` is kept.
     """
-    tickers = checkpoint(profiles.where(F.col("feature_rows") >= min_rows).select("ticker", *HABITS))
+    long_enough = profiles.where(F.col("feature_rows") >= min_rows)
+    tickers = materialized(long_enough.select("ticker", *HABITS))
     scales = [scale_of(F.col(name)).alias(name) for name in HABITS]
     totals = tickers.agg(F.count("*").alias("tickers"), *scales).first()
     if not any(totals[name].stddev for name in HABITS):

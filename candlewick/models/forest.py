@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import predicted_class
 from candlewick.models.inputs import available_inputs, encoded, in_fixed_layout
-from candlewick.runtime import cached, concurrently, literal_table
+from candlewick.runtime import concurrently, literal_table
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.markers import MarkerLog
 
@@ -63,9 +63,12 @@ class DirectionForest:
             _input_vector(inputs).alias("input_vector"),
             F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES),
         )
-        with cached(examples):
-            fits = [partial(_classifier(each, inputs).fit, examples) for each in candidates]
+        fits = [partial(_classifier(each, inputs).fit, examples) for each in candidates]
+        examples.persist()
+        try:
             models = concurrently(features.sparkSession, fits)
+        finally:
+            examples.unpersist()
         # A copy leaves the training summary behind, which would be sent along with every task.
         return [cls(inputs, train_rows, model.copy()) for model in models]
 
@@ -74,7 +77,8 @@ class DirectionForest:
         if self.model is None:
             scored, probability = rows, F.lit(None).cast("double")
         else:
-            scored = self.model.transform(rows.withColumn("input_vector", _input_vector(self.inputs)))
+            vectors = rows.withColumn("input_vector", _input_vector(self.inputs))
+            scored = self.model.transform(vectors)
             probability = vector_to_array(F.col("class_probabilities"))[1]
         return (
             scored.withColumn("probability", probability)
@@ -83,14 +87,14 @@ class DirectionForest:
         )
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each ``feature`` with its share of the fall in Gini impurity and its ``place`` by that."""
+        """Each ``feature`` with its share of the fall in Gini impurity, and its ``place``."""
         shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.inputs)
         ranked = sorted(zip(self.inputs, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(name, float(share), place) for place, (name, share) in enumerate(ranked, 1)]
         return literal_table(spark, rows, "feature string, importance double, place int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Make this the forest saved in ``folder``. Readers get the earlier one until it is whole."""
+        """Make this the forest saved in ``folder``. Until it is whole, the earlier one counts."""
         name = f"trees-{uuid.uuid4().hex}" if self.model else None
         if self.model:
             self.model.save(f"{folder}/{name}")
@@ -161,6 +165,6 @@ def _classifier(settings: ForestSettings, inputs: Sequence[str]) -> RandomForest
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
-        # Each split chooses among the square root of the inputs, rounded down; 'sqrt' rounds up.
+        # Each split chooses among the square root of the inputs, rounded down, not up.
         featureSubsetStrategy=str(math.isqrt(len(inputs))),
     )

@@ -32,6 +32,7 @@ def up_probabilities(
     (row_count, input_count), train = values.shape, len(labels)
     edges = np.quantile(values[:train], np.arange(1, _BINS) / _BINS, axis=0, method="lower")
     bins = np.column_stack([np.searchsorted(*column) for column in zip(edges.T, values.T)])
+    row_start = np.arange(row_count) * input_count
     draws = random.multinomial(train, np.full(train, 1 / train), size=trees)
 
     # Nodes are numbered across all trees; those below node k are 2k and 2k + 1 of the next level.
@@ -43,8 +44,9 @@ def up_probabilities(
         shuffled = random.random((trees << level, input_count)).argsort(axis=1)
         candidates = shuffled[:, : math.isqrt(input_count)]
         at = node[drawn_tree, drawn_row]
-        feature, last_left = _best_splits(candidates, at, bins[drawn_row], weights, up_weights)
-        node = 2 * node + (bins[np.arange(row_count), feature[node]] > last_left[node])
+        offered = bins.take(row_start[drawn_row, None] + candidates.take(at, axis=0))
+        feature, last_left = _best_splits(candidates, at, offered, weights, up_weights)
+        node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left.take(node))
 
     leaf = node[drawn_tree, drawn_row]
     return (np.bincount(leaf, up_weights)[node] / np.bincount(leaf, weights)[node]).mean(axis=0)
@@ -53,20 +55,20 @@ def up_probabilities(
 def _best_splits(
     candidates: np.ndarray,
     node: np.ndarray,
-    bins: np.ndarray,
+    offered: np.ndarray,
     weights: np.ndarray,
     up_weights: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the candidate input and last left-hand bin that leave the least Gini impurity.
 
-    A node that can't be split sends all rows to the left.
+    Each drawn row has its ``node`` and the bins that it has ``offered`` for that node's
+    ``candidates``. A node that can't be split sends all rows to the left.
     """
     nodes, choices = candidates.shape
-    chosen_bins = np.take_along_axis(bins, candidates[node], axis=1)
-    cell = ((node[:, None] * choices + np.arange(choices)) * _BINS + chosen_bins).ravel()
+    cell = ((node * choices + np.arange(choices)[:, None]) * _BINS + offered.T).ravel()
 
     def left_and_right(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        histogram = np.bincount(cell, np.repeat(amounts, choices), nodes * choices * _BINS)
+        histogram = np.bincount(cell, np.tile(amounts, choices), nodes * choices * _BINS)
         running = histogram.reshape(nodes, choices, _BINS).cumsum(axis=2)
         return running, running[:, :, -1:] - running
 

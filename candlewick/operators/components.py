@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.joins import salted_join
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,10 +18,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = checkpoint(ordered.where(F.col("high") != F.col("low")).distinct())
+    edges = materialized(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_large_star(edges))
-        edges = checkpoint(_small_star(edges))
+        edges = materialized(_large_star(edges))
+        edges = materialized(_small_star(edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

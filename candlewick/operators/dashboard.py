@@ -15,7 +15,7 @@ from candlewick.functions.values import bin_number, fixed_decimals
 from candlewick.operators.features import history
 from candlewick.operators.joins import salted_join
 from candlewick.operators.ordering import first_rows, sum_before
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BASIC_FEATURES, SCORE_KEY
 
 DEFAULT_TICKERS = 5
@@ -45,7 +45,7 @@ def default_tickers(rows: DataFrame) -> DataFrame:
 
 def ticker_catalog(features: DataFrame) -> DataFrame:
     """Every ticker with the span of its feature rows, and whether it is selected by default."""
-    spans = checkpoint(
+    spans = materialized(
         features.groupBy("ticker").agg(
             F.count("*").alias("feature_rows"),
             F.min("trade_date").alias("first_date"),
@@ -137,7 +137,7 @@ def preview_per_selection(
     # Every ticker has a row, so a preview of the market ends within its first `rows` tickers.
     per_choice = _by_choice(counts, market=counts.orderBy("ticker").limit(rows))
     earlier_rows = sum_before("rows", Window.partitionBy("selection_id").orderBy("ticker"))
-    shown = checkpoint(
+    shown = materialized(
         salted_join(_choices(selections), per_choice, _CHOICE, "selection_id")
         .select("selection_id", "ticker", earlier_rows.alias("earlier_rows"))
         .where(F.col("earlier_rows") < rows)

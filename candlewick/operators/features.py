@@ -79,7 +79,7 @@ def with_signals(bars: DataFrame) -> DataFrame:
 
 
 def with_reach_of_news(bars: DataFrame) -> DataFrame:
-    """Add ``label_revised`` and ``averages_revised``: whether they draw on a bar that ``is_new``."""
+    """Add ``label_revised`` and ``averages_revised``: do they draw on a bar that ``is_new``?"""
     is_new, position = F.col("is_new"), F.col("position")
     so_far = history().rowsBetween(Window.unboundedPreceding, 0)
     bars_since_news = position - F.max(F.when(is_new, position)).over(so_far)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.runtime import shuffle_partitions
+
 _MOST_LISTED_VALUES = 100
 
 
@@ -17,8 +19,8 @@ def salted_join(
     ``few`` are copied only to the salts that their key really has, so rare keys cost nothing
     extra. ``many`` is read twice.
     """
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = many.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts * 4)))
+    salts = 4 * shuffle_partitions(many.sparkSession)
+    salted = many.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "salt").distinct().join(few, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

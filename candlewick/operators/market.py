@@ -12,7 +12,7 @@ from candlewick.operators.bars import has_key
 from candlewick.operators.features import newest_signals, with_risk
 from candlewick.operators.joins import salted_join
 from candlewick.operators.ordering import first_rows, with_running_totals
-from candlewick.runtime import checkpoint, literal_table
+from candlewick.runtime import literal_table, materialized
 from candlewick.schemas import AVERAGES, BAR_KEY
 
 
@@ -22,7 +22,7 @@ def _month_start() -> Column:
 
 def latest_signals(bars: DataFrame) -> DataFrame:
     """Each ticker's newest bar, and by how many days it lags the newest bar of any ticker."""
-    newest = checkpoint(
+    newest = materialized(
         newest_signals(bars).select(*BAR_KEY, "close", "risk_score", *AVERAGES, "bullish_ma")
     )
     market_date = newest.agg(F.max("trade_date")).scalar()
@@ -42,7 +42,7 @@ def risk_profiles(features: DataFrame) -> DataFrame:
 
 def with_risk_rank(profiles: DataFrame) -> DataFrame:
     """Add ``risk_rank``, 1 for the highest ``avg_risk``. Risks equal to six decimals tie."""
-    levelled = checkpoint(profiles.withColumn("level", F.round("avg_risk", 6)))
+    levelled = materialized(profiles.withColumn("level", F.round("avg_risk", 6)))
     levels = levelled.groupBy("level").agg(F.count("*").alias("tickers"))
     ranks = with_running_totals(levels, [], F.desc("level"), ["tickers"]).select(
         "level", (F.col("tickers_before") + 1).alias("risk_rank")
@@ -159,7 +159,7 @@ def risk_drift(features: DataFrame, baseline_end: date, bins: int = 10) -> DataF
 def risk_quantiles(
     features: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Sketched percentiles of each month's risk scores, off by at most rows / ``accuracy`` ranks."""
+    """Sketched percentiles of each month's risk, off by at most rows / ``accuracy`` ranks."""
     estimates = F.percentile_approx("risk_score", [p / 100 for p in percentiles], accuracy)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (

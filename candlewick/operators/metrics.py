@@ -217,7 +217,8 @@ def rolling_accuracy(outcomes: DataFrame, groups: Sequence[str] = (), days: int
     daily = outcomes.groupBy(*groups, "trade_date").agg(
         F.count("*").alias("outcomes"), F.count_if(is_right()).alias("hits")
     )
-    recent = Window.partitionBy(*groups).orderBy(F.unix_date("trade_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy(*groups).orderBy(F.unix_date("trade_date"))
+    recent = by_day.rangeBetween(1 - days, 0)
     recent_outcomes = F.sum("outcomes").over(recent)
     return daily.select(
         *groups,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized, shuffle_partitions
 
 SLICE = "slice_no"
 
@@ -30,10 +30,12 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in this order, into slices of about equal size, numbered in ``SLICE``.
 
-    The cuts come from a sample and can differ between executions, so checkpoint the result
-    before using it twice.
+    Each slice gets a partition of its own, so windows and groupings by ``SLICE`` are balanced and
+    need no further shuffle. The cuts come from a sample and can differ between executions, so
+    store the result before using it twice.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    numbered = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
 def sum_before(name: str, window: WindowSpec) -> Column:
@@ -50,18 +52,19 @@ def with_running_totals(
     ``order`` must be unique within a group. Each slice adds up its own rows and starts from the
     totals of the slices before it, so no window sees more than one slice, or one row per slice.
     """
-    sliced = checkpoint(in_slices(rows, [*groups, order]))
     slice_key = [*groups, SLICE]
+    within = Window.partitionBy(slice_key).orderBy(order)
+    local_sums = {f"{name}_before": sum_before(name, within) for name in counts}
+    sliced = materialized(in_slices(rows, [*groups, order]).withColumns(local_sums))
+
     group = Window.partitionBy(*groups)
-    starts = (
-        sliced.groupBy(slice_key)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            *slice_key,
-            *[sum_before(name, group.orderBy(SLICE)).alias(f"{name}_before") for name in counts],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
-        )
+    slice_sums = sliced.groupBy(slice_key).agg(*[F.sum(name).alias(name) for name in counts])
+    starts = slice_sums.select(
+        *slice_key,
+        *[sum_before(name, group.orderBy(SLICE)).alias(f"{name}_start") for name in counts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
     )
-    within = Window.partitionBy(slice_key).orderBy(order)
-    running = {f"{n}_before": F.col(f"{n}_before") + sum_before(n, within) for n in counts}
-    return sliced.join(starts, slice_key).withColumns(running).drop(SLICE)
+    running = {f"{n}_before": F.col(f"{n}_start") + F.col(f"{n}_before") for n in counts}
+    # Stored, the starts have a known size, and Spark broadcasts them if that is small.
+    joined = sliced.join(materialized(starts), slice_key)
+    return joined.withColumns(running).drop(SLICE, *[f"{name}_start" for name in counts])

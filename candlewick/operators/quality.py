@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from candlewick.functions.values import finite
 from candlewick.operators.bars import ARRIVAL, has_key
 from candlewick.operators.features import history, with_label, with_risk
-from candlewick.operators.ordering import with_running_totals
 from candlewick.schemas import BAR_KEY, PRICES
 
 
@@ -95,13 +94,14 @@ def hourly_health(checks: DataFrame) -> DataFrame:
 
 def missing_trading_days(deliveries: DataFrame) -> DataFrame:
     """The gaps inside each ticker's history, measured in days on which any ticker traded."""
-    dates = deliveries.where(has_key()).select(BAR_KEY).distinct()
-    days = deliveries.where(has_key()).select("trade_date", F.lit(1).alias("days")).distinct()
-    calendar = with_running_totals(days, [], "trade_date", ["days"])
-    day_no = F.col("days_before")
-    # The calendar has one row per day, however many tickers trade.
+    dates = deliveries.where(has_key()).select(BAR_KEY)
+    # However many tickers trade, the calendar has one row per day: it fits a task and a broadcast.
+    days = dates.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+    calendar = days.select(F.posexplode("days").alias("day_no", "trade_date"))
+    day_no = F.col("day_no")
     return (
-        dates.join(F.broadcast(calendar.select("trade_date", day_no)), "trade_date")
+        dates.distinct()
+        .join(F.broadcast(calendar), "trade_date")
         .select(
             "ticker",
             F.lag("trade_date").over(history()).alias("last_before"),

@@ -5,47 +5,44 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ARRIVAL, usable_deliveries
 from candlewick.operators.ordering import SLICE, in_slices, sum_before
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BAR_VALUES
 
+_COLUMNS = [*BAR_KEY, "version_no", "row_id", "figures.*", "valid_from", "valid_to"]
+# The deliveries of one bar that fall in one slice.
 _STRETCH = [*BAR_KEY, SLICE]
+_MOST_LISTED_TICKERS = 100
 
 
-def revision_history(deliveries: DataFrame) -> DataFrame:
+def revision_history(deliveries: DataFrame, busy_from: int = 20_000) -> DataFrame:
     """One row per version of a bar, with ``version_no``, ``valid_from`` and ``valid_to``.
 
     A delivery starts a version if its values differ from those of the delivery before it, so a
     resent bar starts none. The last version is open: its ``valid_to`` is null.
 
-    A bar that is polled all day can have any number of deliveries. They are therefore cut into
-    slices, versioned within each slice, and then mended where a bar runs across a cut.
+    A bar that is polled all day can have any number of deliveries. Those of tickers with
+    ``busy_from`` or more are therefore cut into slices, versioned within each slice, and mended
+    where a bar runs across a cut. If many tickers are busy, all are treated that way.
     """
-    versions = checkpoint(_versions_within_slices(usable_deliveries(deliveries).distinct()))
-    version_no = F.col("version_no") + F.coalesce("shift", F.lit(0))
-    return (
-        versions.join(_seams(versions), _STRETCH, "left")
-        .where((F.col("version_no") > 1) | ~F.col("continues").eqNullSafe(True))
-        .select(
-            *BAR_KEY,
-            version_no.cast("int").alias("version_no"),
-            "row_id",
-            "figures.*",
-            "valid_from",
-            F.coalesce("valid_to", "next_start").alias("valid_to"),
-        )
-    )
+    rows = usable_deliveries(deliveries)
+    counts = rows.groupBy("ticker").count()
+    busy = counts.where(F.col("count") >= busy_from).take(_MOST_LISTED_TICKERS + 1)
+    if len(busy) > _MOST_LISTED_TICKERS:
+        return _sliced_history(rows)
+    is_busy = F.col("ticker").isin([row.ticker for row in busy])
+    history = _versions(rows.where(~is_busy), BAR_KEY).select(_COLUMNS)
+    return history.unionByName(_sliced_history(rows.where(is_busy))) if busy else history
 
 
-def _versions_within_slices(deliveries: DataFrame) -> DataFrame:
-    arrival = Window.partitionBy(_STRETCH).orderBy(ARRIVAL)
+def _versions(deliveries: DataFrame, group: list[str]) -> DataFrame:
+    arrival = Window.partitionBy(group).orderBy(ARRIVAL)
     figures = F.col("figures")
     return (
-        in_slices(deliveries, [*BAR_KEY, *ARRIVAL])
-        .withColumn("figures", F.struct(BAR_VALUES))
+        deliveries.withColumn("figures", F.struct(BAR_VALUES))
         .withColumn("resent", figures.eqNullSafe(F.lag(figures).over(arrival)))
         .where(~F.col("resent"))
         .select(
-            *_STRETCH,
+            *group,
             "row_id",
             "figures",
             F.row_number().over(arrival).alias("version_no"),
@@ -55,11 +52,28 @@ def _versions_within_slices(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _sliced_history(deliveries: DataFrame) -> DataFrame:
+    # No cut could divide the copies of one delivery, so they go first.
+    sliced = in_slices(deliveries.distinct(), [*BAR_KEY, *ARRIVAL])
+    versions = materialized(_versions(sliced, _STRETCH))
+    mended = {
+        "version_no": (F.col("version_no") + F.zeroifnull("shift")).cast("int"),
+        "valid_to": F.coalesce("valid_to", "next_start"),
+    }
+    return (
+        versions.join(F.broadcast(_seams(versions)), _STRETCH, "left")
+        .where((F.col("version_no") > 1) | ~F.col("continues").eqNullSafe(True))
+        .withColumns(mended)
+        .select(_COLUMNS)
+    )
+
+
 def _seams(versions: DataFrame) -> DataFrame:
-    """How to mend the first and last bar of each slice, the only ones that a cut can divide.
+    """How to mend each slice's first and last bar, the only ones that a cut can divide.
 
-    ``continues``: the slice's first version merely repeats the previous slice's last one.
-    ``shift``: what to add to its version numbers. ``next_start``: when its last version ends.
+    That makes at most two rows per slice. ``continues``: the stretch's first version merely
+    repeats the previous stretch's last one. ``shift``: what to add to its version numbers.
+    ``next_start``: when its last version ends.
     """
     key = F.struct(BAR_KEY)
     outer_bars = (
@@ -68,7 +82,7 @@ def _seams(versions: DataFrame) -> DataFrame:
         .select(SLICE, F.inline("ends"))
     )
     stretches = (
-        versions.join(outer_bars, _STRETCH, "left_semi")
+        versions.join(F.broadcast(outer_bars), _STRETCH, "left_semi")
         .groupBy(_STRETCH)
         .agg(
             F.count("*").alias("found"),
@@ -83,7 +97,7 @@ def _seams(versions: DataFrame) -> DataFrame:
     continues = F.col("continues")
     true_start = F.when(continues, F.col("second_start")).otherwise(F.col("first_start"))
     return (
-        stretches.withColumn("continues", F.lag("closing").over(slices).eqNullSafe(F.col("opening")))
+        stretches.withColumn("continues", F.equal_null(F.lag("closing").over(slices), "opening"))
         .withColumn("started", F.col("found") - continues.cast("int"))
         .select(
             *_STRETCH,

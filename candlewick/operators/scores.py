@@ -23,8 +23,8 @@ def with_prediction(score_deliveries: DataFrame) -> DataFrame:
 
 def current_scores(score_deliveries: DataFrame) -> DataFrame:
     """One score per model and bar. An invalid rescoring withdraws the score it replaces."""
-    predicted = with_prediction(latest_deliveries(score_deliveries))
-    return predicted.where(F.isnotnull("prediction")).select(*SCORE_KEY, "probability", "prediction")
+    valid = with_prediction(latest_deliveries(score_deliveries)).where(F.isnotnull("prediction"))
+    return valid.select(*SCORE_KEY, "probability", "prediction")
 
 
 def outcomes(scores: DataFrame, bars: DataFrame) -> DataFrame:

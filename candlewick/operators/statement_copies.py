@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.components import component_roots
 from candlewick.operators.joins import salted_join
 from candlewick.operators.statements import amounts_in
-from candlewick.runtime import checkpoint
+from candlewick.runtime import materialized
 
 
 def _fingerprint() -> Column:
@@ -28,7 +28,7 @@ def duplicates(statements: DataFrame) -> DataFrame:
     ``same_text`` tells whether a file is a literal copy of ``first_path``, the group's smallest
     path, going by the statements' ``text_hash``.
     """
-    files = checkpoint(statements.select("path", "company", "text_hash", _fingerprint()))
+    files = materialized(statements.select("path", "company", "text_hash", _fingerprint()))
     groups = (
         files.groupBy("fingerprint")
         .agg(F.min(F.struct("path", "text_hash")).alias("first"), *_group_sizes())
@@ -50,7 +50,7 @@ def linked_groups(statements: DataFrame) -> DataFrame:
     The graph is one of companies. Each is linked to the first company that has the same figures,
     which takes at most one edge per file.
     """
-    files = checkpoint(statements.select("path", "company", _fingerprint()))
+    files = materialized(statements.select("path", "company", _fingerprint()))
     shared = (
         files.groupBy("fingerprint")
         .agg(F.min("company").alias("first"), F.max("company").alias("last"))
@@ -58,7 +58,7 @@ def linked_groups(statements: DataFrame) -> DataFrame:
     )
     links = salted_join(files, shared, ["fingerprint"], "path").select("company", "first")
     roots = component_roots(links).withColumnRenamed("node", "company")
-    members = checkpoint(
+    members = materialized(
         salted_join(files, roots, ["company"], "path", "left").select(
             "path", "company", F.coalesce("root", "company").alias("root")
         )

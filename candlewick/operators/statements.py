@@ -73,7 +73,8 @@ def _with_line_names(rows: DataFrame) -> DataFrame:
 def statement_lines(statements: DataFrame) -> DataFrame:
     """One row per statement and line, with ``line_no``, ``section``, ``item`` and ``cells``."""
     lines = statements.select("*", F.posexplode("lines").alias("line_no", "cells"))
-    return _with_line_names(lines.withColumn("line_no", F.col("line_no") + FIRST_LINE)).drop("lines")
+    numbered = lines.withColumn("line_no", F.col("line_no") + FIRST_LINE)
+    return _with_line_names(numbered).drop("lines")
 
 
 def _statement_cells(statements: DataFrame) -> DataFrame:
@@ -125,9 +126,12 @@ def broken_totals(statements: DataFrame) -> DataFrame:
     def comparison(rule: str, total: Line, parts: Sequence[Line]) -> Column:
         amounts = [F.col(f"line_{line.number}") for line in parts]
         computed = reduce(operator.add, [F.zeroifnull(amount) for amount in amounts])
-        computed = F.when(F.coalesce(*amounts).isNotNull(), computed.cast("decimal(22,2)"))
-        stated = F.col(f"line_{total.number}")
-        return F.struct(F.lit(rule).alias("rule"), stated.alias("stated"), computed.alias("computed"))
+        any_part = F.coalesce(*amounts).isNotNull()
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.col(f"line_{total.number}").alias("stated"),
+            F.when(any_part, computed.cast("decimal(22,2)")).alias("computed"),
+        )
 
     comparisons = F.array([comparison(rule, *lines) for rule, lines in rules.items()])
     return (

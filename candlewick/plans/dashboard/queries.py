@@ -49,8 +49,8 @@ def dashboard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_risk_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of risk against predicted probability, for the chosen tickers."""
     board = _empty_dashboard(spark)
-    scores, features = inputs.table(spark, data_dir, "model_scores"), inputs.features(spark, data_dir)
-    store_outside_predictions(scores, features, board.predictions_folder)
+    scores = inputs.table(spark, data_dir, "model_scores")
+    store_outside_predictions(scores, inputs.features(spark, data_dir), board.predictions_folder)
     return board.risk_probability(_selections(spark, data_dir))
 
 

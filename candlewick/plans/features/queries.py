@@ -10,12 +10,12 @@ from candlewick.models.inputs import design_matrix
 from candlewick.operators import features, splits
 from candlewick.operators.bars import current_bars, received_before
 from candlewick.plans import inputs
-from candlewick.runtime import scratch_folder
+from candlewick.runtime import scratch_folder, shuffle_partitions
 from candlewick.schemas import AVERAGES, BAR_KEY, BASIC_FEATURES, MODEL_INPUTS
 from candlewick.sources.tables import read_table
 
 # A wish list for the model's inputs. No table has `age` yet, so it is warned of and skipped.
-REQUESTED_INPUTS = ["open", "high", "low", "volume", "age", "risk_score", "bullish_ma", "volatility"]
+WANTED_INPUTS = ["open", "high", "low", "volume", "age", "risk_score", "bullish_ma", "volatility"]
 
 
 def _signals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -30,7 +30,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table in a chosen number of files, here one per shuffle partition."""
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = shuffle_partitions(spark)
     folder = scratch_folder(spark, "features")
     stored = jobs.build_from_feed(inputs.deliveries(spark, data_dir), folder, files)
     return stored.select(BASIC_FEATURES)
@@ -69,8 +69,8 @@ def backfill_feature_year(spark: SparkSession, data_dir: str, year: int = 2024)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``REQUESTED_INPUTS`` that the feature rows have, as one array per row."""
-    return design_matrix(inputs.features(spark, data_dir), REQUESTED_INPUTS)
+    """The ``WANTED_INPUTS`` that the feature rows have, as one array per row."""
+    return design_matrix(inputs.features(spark, data_dir), WANTED_INPUTS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

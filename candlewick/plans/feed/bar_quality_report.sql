@@ -12,7 +12,8 @@ WITH judged AS (
         received_at::DATE > trade_date AS late,
         row_number() OVER (PARTITION BY row_id) > 1 AS repeated,
         NOT missing_key AND rank() OVER (
-            PARTITION BY ticker, trade_date ORDER BY received_at DESC, row_id DESC) > 1 AS superseded
+            PARTITION BY ticker, trade_date ORDER BY received_at DESC, row_id DESC) > 1
+            AS superseded
     FROM daily_bars),
 verdicts AS (FROM judged UNPIVOT (broken FOR rule IN (COLUMNS(* EXCLUDE (ticker))))),
 rules AS (

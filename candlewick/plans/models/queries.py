@@ -15,7 +15,13 @@ from candlewick.runtime import scratch_folder
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.markers import modification_time
 
-HALF_YEARS = [date(year, month, 1) for year in (2024, 2025) for month in (1, 7)] + [date(2026, 1, 1)]
+HALF_YEARS = [
+    date(2024, 1, 1),
+    date(2024, 7, 1),
+    date(2025, 1, 1),
+    date(2025, 7, 1),
+    date(2026, 1, 1),
+]
 CANDIDATES = [forest.ForestSettings(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 
 

@@ -6,6 +6,7 @@ SELECT path, line_no, line,
 FROM (
     SELECT path, unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no
     FROM (
-        SELECT path, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+        SELECT path,
+            regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
         FROM price_files
         WHERE NOT contains(path, '/') AND ends_with(path, '.csv')))

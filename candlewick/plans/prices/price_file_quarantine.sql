@@ -3,8 +3,8 @@ WITH judged AS (
     SELECT path, line_no,
         CASE WHEN b.trade_date IS NULL THEN 'bad_date'
             WHEN line_no < max(line_no) OVER (PARTITION BY path, b.trade_date) THEN 'superseded'
-            WHEN len([cell FOR cell IN [t.close, t.high, t.low, t.open, t.volume, t.sma_20, t.sma_50,
-                    t.sma_200] IF cell <> ''])
+            WHEN len([cell FOR cell IN [t.close, t.high, t.low, t.open, t.volume, t.sma_20,
+                    t.sma_50, t.sma_200] IF cell <> ''])
                 > list_count([b.close, b.high, b.low, b.open, b.volume, b.sma_20, b.sma_50,
                     b.sma_200]) THEN 'bad_number'
             WHEN '' IN (t.close, t.high, t.low, t.open) THEN 'missing_price'

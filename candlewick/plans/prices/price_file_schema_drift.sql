@@ -20,6 +20,7 @@ SELECT column_name, column_no, count(DISTINCT path) AS files,
     count(*) FILTER (kind = 'number') AS number_cells,
     count(*) FILTER (kind = 'string') AS other_cells,
     CASE count(DISTINCT nullif(kind, 'empty'))
-        WHEN 0 THEN 'empty' WHEN 1 THEN min(nullif(kind, 'empty')) ELSE 'string' END AS inferred_type
+        WHEN 0 THEN 'empty' WHEN 1 THEN min(nullif(kind, 'empty')) ELSE 'string'
+        END AS inferred_type
 FROM kinds
 GROUP BY column_name, column_no

@@ -20,7 +20,8 @@ def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_workbook_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statement workbooks as the same long table."""
     workbook_folder = inputs.location(data_dir, "workbooks")
-    return jobs.load_workbook_statements(spark, workbook_folder, scratch_folder(spark, "statements"))
+    folder = scratch_folder(spark, "statements")
+    return jobs.load_workbook_statements(spark, workbook_folder, folder)
 
 
 def statement_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""What jobs need from the Spark session: shared scratch space, caching and concurrent actions."""
+"""What jobs need from the Spark session: shared scratch space and ways to use all cores."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,12 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlewick-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str, identity: str | None = None) -> str:
@@ -34,20 +34,19 @@ def scratch_folder(spark: SparkSession, purpose: str, identity: str | None = Non
     return f"{shared_folder(spark)}/candlewick/{purpose}-{suffix.hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, this lets later steps skip columns and know the true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -69,5 +68,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of rows as part of the plan. Unlike ``createDataFrame``, it runs no Python task."""
     structs = F.array([F.struct([F.lit(value) for value in row]) for row in rows])
-    table = spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    typed = structs.cast(f"array<struct<{schema}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(typed))
     return table if rows else table.limit(0)

@@ -86,12 +86,12 @@ class MergedTable:
 
         Without a ``combine`` rule, ``rows`` must not repeat a key.
         """
-        if len(self._state["slots"]) >= MOST_FOLDERS:
+        if len(self._slots) >= MOST_FOLDERS:
             self.compact()
         stamps = {MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)}
         stamped = rows.withColumns(stamps)
         slot = self._write(self._combine(stamped) if self._combine else stamped)
-        self._commit([*self._state["slots"], slot], merges=self.merges + 1, notes=self.notes | notes)
+        self._commit([*self._slots, slot], merges=self.merges + 1, notes=self.notes | notes)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, sorted so that a filter on the key skips most of it."""
@@ -100,20 +100,25 @@ class MergedTable:
 
     def compact_if_due(self) -> None:
         """Compact if later merges have added a quarter to the table, which bounds the rewriting."""
-        sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._state["slots"]]
+        sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._slots]
         if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] / 4:
             self.compact()
 
+    @property
+    def _slots(self) -> list[int]:
+        """The numbers of the folders that count, oldest first."""
+        return self._state["slots"]
+
     def _stored(self) -> DataFrame:
         schema = f"{self._schema}, {MERGE_NO} int, deleted boolean"
-        folders = [self._slot_folder(slot) for slot in self._state["slots"]]
+        folders = [self._slot_folder(slot) for slot in self._slots]
         if not folders:
             return literal_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         columns = rows.columns
-        if len(self._state["slots"]) > 1:
+        if len(self._slots) > 1:
             rows = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])
         return rows.where(~F.col("deleted")).select(columns)
 
@@ -123,13 +128,13 @@ class MergedTable:
             layout = {"schema": self._schema, "key": self.key, "own_rule": bool(self._combine)}
             write_marker(self._spark, f"{self._folder}/_layout.json", layout)
         # Folders that the last commit retired are spared too, for readers that began before it.
-        taken = self._state["slots"] + self._state["retired"]
+        taken = self._slots + self._state["retired"]
         slot = next(number for number in count() if number not in taken)
         rows.select(self._stored().columns).write.parquet(self._slot_folder(slot), mode="overwrite")
         return slot
 
     def _commit(self, slots: list[int], **changes: object) -> None:
-        retired = [slot for slot in self._state["slots"] if slot not in slots]
+        retired = [slot for slot in self._slots if slot not in slots]
         state = self._state | changes | {"slots": slots, "retired": retired}
         self._commits.append(state)
         self._state = state

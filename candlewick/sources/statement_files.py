@@ -84,20 +84,20 @@ def file_report(files: DataFrame) -> DataFrame:
     The status is 'skipped' (no top-level CSV file), 'bad_header', 'bad_layout' or 'ok'.
     """
 
-    def if_ok(count: Column) -> Column:
-        return F.when(F.col("status") == "ok", count)
+    def only_if(status: str, figure: Column) -> Column:
+        return F.when(F.col("status") == status, figure)
 
     filled = F.array_remove(F.flatten(F.transform("lines", _period_cells)), "")
     amounts = F.size(F.filter("filled", lambda text: values.amount(text).isNotNull()))
     return (
         _validated_files(files)
         .withColumn("filled", filled)
-        .withColumn("amounts", if_ok(amounts))
+        .withColumn("amounts", only_if("ok", amounts))
         .select(
             "path",
             "status",
-            F.when(F.col("status") == "bad_layout", F.col("first_bad_line")).alias("first_bad_line"),
-            if_ok(F.size(F.array_compact("periods"))).alias("periods"),
+            only_if("bad_layout", F.col("first_bad_line")).alias("first_bad_line"),
+            only_if("ok", F.size(F.array_compact("periods"))).alias("periods"),
             "amounts",
             (F.size("filled") - F.col("amounts")).alias("bad_cells"),
         )

@@ -81,11 +81,16 @@ class FeedHealth(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        checks = "row_id bigint, keyless boolean, unpriced boolean, delay_days int"
-        counts = "deliveries bigint, keyless bigint, late bigint, unpriced bigint, max_delay_days int"
-        hour = "hour_start timestamp_ntz"
-        self._checks = self._table("checks", f"{hour}, {checks}", ["hour_start", "row_id"])
-        self.result = self._table("hours", f"{hour}, {counts}", ["hour_start"])
+        checks = (
+            "hour_start timestamp_ntz, row_id bigint, keyless boolean, unpriced boolean, "
+            "delay_days int"
+        )
+        hours = (
+            "hour_start timestamp_ntz, deliveries bigint, keyless bigint, late bigint, "
+            "unpriced bigint, max_delay_days int"
+        )
+        self._checks = self._table("checks", checks, ["hour_start", "row_id"])
+        self.result = self._table("hours", hours, ["hour_start"])
 
     def update(self, batch: DataFrame) -> None:
         checks = quality.delivery_checks(batch)

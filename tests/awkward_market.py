@@ -21,8 +21,9 @@ from tests.builders import (
     write_market,
 )
 
-# By code point the last two sort in this order; by UTF-16 unit they wouldn't.
-ODD_TICKERS = ["", " AAA", "aaa", "A&B+C", "A/B", ".DOT", "_BAR", "A:B", 'Q"1,2', "%41", "\uff21", "\U0001d400"]
+ODD_TICKERS = ["", " AAA", "aaa", "A&B+C", "A/B", ".DOT", "_BAR", "A:B", 'Q"1,2', "%41"]
+# By code point these two sort in this order; by UTF-16 unit they wouldn't.
+ODD_TICKERS += ["\uff21", "\U0001d400"]
 
 
 def _deliveries(chance: random.Random) -> list[Delivery]:
@@ -173,7 +174,7 @@ def write_awkward_market(folder: Path) -> None:
         (ODD_TICKERS, "nobody"),
         ([None, "GAP"], "ODD"),
     ]
-    listings = [("AAA", "Alpha"), ("BBB", "Delta"), ("GAP", "Delta"), ("ODD", "ALPHA"), ("ONE", None)]
+    listings = {"AAA": "Alpha", "BBB": "Delta", "GAP": "Delta", "ODD": "ALPHA", "ONE": None}
     write_market(
         folder,
         daily_bars=deliveries,
@@ -182,5 +183,5 @@ def write_awkward_market(folder: Path) -> None:
         statement_files=file_rows(_statement_files()),
         workbooks=file_rows(workbooks),
         selections=[(number, *selection) for number, selection in enumerate(selections)],
-        listings=listings,
+        listings=listings.items(),
     )

@@ -169,7 +169,8 @@ _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 _STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 
@@ -210,7 +211,8 @@ def workbook(rows: Sequence[Sequence], sheet: str = "All Data", properties: str
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "worksheets/notes.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row><c><v>7</v></c></row>'
         "</sheetData></worksheet>",
-        "worksheets/data.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>',
+        "worksheets/data.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData>'
+        "</worksheet>",
         "styles.xml": f'<styleSheet xmlns="{_MAIN}">{_STYLES}</styleSheet>',
         "sharedStrings.xml": f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>',
     }

@@ -44,9 +44,10 @@ def written_at(folder: Path) -> dict[Path, int]:
 
 
 def test_stages_resume_where_they_stopped(spark, tmp_path, monkeypatch):
-    folders = write_folder(tmp_path / "xlsx", WORKBOOKS), write_folder(tmp_path / "csv", PRICE_FILES)
+    workbooks = write_folder(tmp_path / "xlsx", WORKBOOKS)
+    prices = write_folder(tmp_path / "csv", PRICE_FILES)
     output = tmp_path / "out"
-    stages = Stages(spark, *folders, str(output), ForestSettings(trees=3, max_depth=2))
+    stages = Stages(spark, workbooks, prices, str(output), ForestSettings(trees=3, max_depth=2))
 
     def stop(run) -> None:
         raise RuntimeError("stopped on purpose")
@@ -95,7 +96,8 @@ def test_command_line_from_workbooks_to_overview(spark, tmp_path, capsys):
     cli.main(["file-features", csv, features, "--compute-averages", "--files", "1"])
     cli.main(["train", features, f"{tmp_path}/predictions", "--trees", "2", "--max-depth", "1"])
     assert "probability" in capsys.readouterr().out
-    for tickers, figures in [("A,B", "|29|4.0|4.00|"), ("", "|29|4.0|4.00|"), ("B", "|0|NULL|NULL|")]:
+    shown = {"A,B": "|29|4.0|4.00|", "": "|29|4.0|4.00|", "B": "|0|NULL|NULL|"}
+    for tickers, figures in shown.items():
         cli.main(["overview", features, "--tickers", tickers])
         assert figures in capsys.readouterr().out.replace(" ", "")
 
@@ -112,5 +114,6 @@ def test_command_line_export_feeds_the_feature_job(spark, small_market, tmp_path
 def test_command_line_loads_statements(spark, tmp_path):
     files = {"M & M.csv": statement_file(statement_rows(1.0)), "Empty.csv": ""}
     cli.main(["load-statements", write_folder(tmp_path / "in", files), f"{tmp_path}/out"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").groupBy("company").count(), [("M & M", 460)])
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(stored.groupBy("company").count(), [("M & M", 460)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out_rejected"), [("Empty.csv", "bad_header")])

@@ -16,7 +16,8 @@ CASES = {
         "-.5": -0.5,
         "+7.": 7.0,
         "1E-3": 0.001,
-        **dict.fromkeys(["", ".", "NaN", "inf", "Infinity", "1e999", "12.3.4", "1d", "0x1p2", "1\n"]),
+        **dict.fromkeys(["", ".", "NaN", "inf", "Infinity", "1e999"]),
+        **dict.fromkeys(["12.3.4", "1d", "0x1p2", "1\n"]),
     },
     values.whole_number: {
         "0": 0,

@@ -1,6 +1,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -80,7 +81,7 @@ def test_estimated_quantiles_are_scores_of_nearly_the_right_rank(request, spark,
     for row in run_sql(duckdb_sql("drop_incomplete"), data_dir).sort_by("risk_score").to_pylist():
         months[row["trade_date"].replace(day=1)].append(row["risk_score"])
     estimates = approx_risk_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == [(m, p) for m in sorted(months) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in estimates) == sorted(product(months, (50, 90, 99)))
     for month, percentile, count, score in estimates:
         scores, slack = months[month], 0.0005 * count + 1
         lowest, highest = bisect_left(scores, score) + 1, bisect_right(scores, score)
@@ -122,8 +123,9 @@ def test_scatter_sample_is_fair_and_repeatable(request, spark, data):
         sample = samples.get_group(key)
         assert len(sample) == min(500, len(group)) and set(sample["group_points"]) == {len(group)}
         for column in ("risk_score", "probability", "trade_date"):
-            shares = [np.sort(x[column]).searchsorted(group[column]) / len(x) for x in (sample, group)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.12
+            in_sample = np.sort(sample[column]).searchsorted(group[column]) / len(sample)
+            in_group = np.sort(group[column]).searchsorted(group[column]) / len(group)
+            assert np.abs(in_sample - in_group).max() <= 0.12
 
     reshuffled = spark.createDataFrame(all_points).repartition(3)
     assert_same_rows(dashboard.scatter_sample(reshuffled), drawn)

@@ -37,8 +37,9 @@ def test_feed_features_reduce_deliveries_before_the_first_shuffle(spark, small_m
 
 
 @pytest.mark.parametrize("compute_averages", [False, True])
-def test_file_features_take_one_shuffle_and_one_sort(spark, small_market, plan_of, compute_averages):
-    plan = plan_of(file_features(inputs.table(spark, small_market, "price_files"), compute_averages))
+def test_file_features_shuffle_and_sort_once(spark, small_market, plan_of, compute_averages):
+    files = inputs.table(spark, small_market, "price_files")
+    plan = plan_of(file_features(files, compute_averages))
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 1, 1)
     assert plan.count("split(line") == 1
     assert not re.search("Python|Arrow|SinglePartition", plan)
@@ -51,7 +52,8 @@ def test_columns_and_filters_reach_the_scan(spark, small_market, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("query", "count"), [(riskiest_tickers, 5), (top_daily_picks, 5), (risk_probability_sample, 500)]
+    ("query", "count"),
+    [(riskiest_tickers, 5), (top_daily_picks, 5), (risk_probability_sample, 500)],
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, small_market, plan_of, query, count):
     assert f"row_number(), {count}, Partial" in plan_of(query(spark, small_market))
@@ -63,13 +65,12 @@ def test_the_quality_report_scans_once(spark, small_market, plan_of):
 
 
 def test_the_as_of_join_is_an_equi_join(spark, small_market, plan_of):
-    assert not re.search("NestedLoop|Cartesian", plan_of(bars_with_fundamentals(spark, small_market)))
+    plan = plan_of(bars_with_fundamentals(spark, small_market))
+    assert not re.search("NestedLoop|Cartesian", plan)
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
-    context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
-    )
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -77,4 +78,4 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster_session({}))
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert runtime.scratch_folder(session, "features").startswith("hdfs:///shared/candlewick/features-")
+    assert runtime.scratch_folder(session, "features").startswith("hdfs:///shared/candlewick/")

@@ -105,7 +105,11 @@ def test_the_most_trusted_source_wins(spark, tmp_path):
         tmp_path,
         workbooks=file_rows({"A_technicals.xlsx": price_workbook([1, 1, 1])}),
         price_files=file_rows({"A_technicals.csv": price_file([9, 2], 2) + f"{day(2)},2\n"}),
-        daily_bars=[Delivery(1, "A", day(3), None), Delivery(2, "a", day(3)), Delivery(3, "A", None)],
+        daily_bars=[
+            Delivery(1, "A", day(3), close=None),
+            Delivery(2, "a", day(3)),
+            Delivery(3, "A", None),
+        ],
     )
     merged = queries.merge_price_sources(spark, data_dir)
     assert_same_rows(

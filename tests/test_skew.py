@@ -74,10 +74,11 @@ def test_matching_keeps_the_same_rows_however_it_is_done(spark, count, options):
     assert_same_rows(kept, rows[: 2 * count])
 
 
-@pytest.mark.parametrize("change_rate", [0.0, 0.01, 0.5])
-def test_revisions_of_a_bar_that_spans_many_slices(spark, like_a_cluster, change_rate):
+@pytest.mark.parametrize(("change_rate", "busy_from"), [(0, 50), (0.01, 50), (0.5, 50), (0.5, 1)])
+def test_revisions_of_a_bar_that_spans_many_slices(spark, like_a_cluster, change_rate, busy_from):
     chance, rows, close = random.Random(11), [], 1.0
-    for row_id, ticker in enumerate(["A"] * 5 + ["HOT"] * 300 + ["WARM"] * 90 + ["Z"] * 5):
+    tickers = ["A"] * 5 + ["HOT"] * 300 + ["WARM"] * 90 + ["Z"] * 5 + [*map(str, range(101))]
+    for row_id, ticker in enumerate(tickers):
         close = chance.choice([1.0, 2.0, None]) if chance.random() < change_rate else close
         arrival = datetime(2024, 1, 1) + timedelta(minutes=row_id // 4)
         rows.append(Delivery(row_id, ticker, day(1), close, received_at=arrival))
@@ -87,7 +88,7 @@ def test_revisions_of_a_bar_that_spans_many_slices(spark, like_a_cluster, change
         starts = [next(run) for _, run in groupby(history, lambda row: row.close)]
         for number, (row, following) in enumerate(pairwise([*starts, None]), 1):
             expected.append((ticker, number, row.row_id, following and following.received_at))
-    versions = revision_history(frame(spark, rows + rows[::3], DELIVERIES))
+    versions = revision_history(frame(spark, rows + rows[::3], DELIVERIES), busy_from)
     assert_same_rows(versions.select("ticker", "version_no", "row_id", "valid_to"), expected)
 
 

@@ -1,28 +1,16 @@
 """Every query that has a DuckDB statement beside it gives that statement's rows."""
 
-import importlib
-import pkgutil
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-from candlewick import plans
+from candlewick.plans.catalog import all_queries
 from candlewick.plans.sql import duckdb_sql, has_sql
 from tests.comparison import assert_matches_sql
 
-MODULES = [
-    importlib.import_module(f"{plans.__name__}.{package.name}.queries")
-    for package in pkgutil.iter_modules(plans.__path__)
-    if package.ispkg
-]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in vars(module).items()
-    if has_sql(name) and getattr(query, "__module__", None) == module.__name__
-}
+QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +20,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["data"]): pool.submit(

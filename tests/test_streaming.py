@@ -137,7 +137,7 @@ def test_a_watched_price_folder_adds_each_file_once(spark, tmp_path):
 def test_following_picks_up_new_deliveries(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     alerts = bars.RiskAlerts(spark, str(tmp_path / "live"), threshold=50)
-    query = alerts.follow(feeds.watch(spark, str(tmp_path / "feed"), DELIVERIES), "100 milliseconds")
+    query = alerts.follow(feeds.watch(spark, f"{tmp_path}/feed", DELIVERIES), "100 milliseconds")
     try:
         rows = [Delivery(1, "CALM", day(1)), Delivery(2, "WILD", day(1), high=20.0)]
         write_rows(tmp_path / "new.parquet", "daily_bars", rows)
@@ -152,7 +152,8 @@ def test_following_picks_up_new_deliveries(spark, tmp_path):
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, archive_files):
     rows = random_feed(["A"], [day(number) for number in range(40)])
     for number in range(archive_files):
-        write_rows(tmp_path / "archive" / f"{number}.parquet", "daily_bars", rows[number::archive_files])
+        file = tmp_path / "archive" / f"{number}.parquet"
+        write_rows(file, "daily_bars", rows[number::archive_files])
     stream = feeds.replay(spark, f"{tmp_path}/archive", DELIVERIES, "row_id", f"{tmp_path}/landing")
     batches = []
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
@@ -173,13 +174,15 @@ def test_streamed_predictions_equal_those_for_the_final_bars(spark, awkward_mark
     with stopping_before("predictions/_commits/000000002"):
         run()
     stored = run()
-    wanted = with_signals(final_bars).where(F.col("trade_date") >= day(3)).dropna(subset="risk_score")
+    scorable = with_signals(final_bars).dropna(subset="risk_score")
+    wanted = scorable.where(F.col("trade_date") >= day(3))
     assert_same_rows(stored, forest.score(wanted).select(stored.columns))
 
 
 @pytest.mark.parametrize(("go_live", "rows"), [(day(81), 20), (date(2020, 1, 1), 0)])
 def test_prediction_stream_needs_training_rows(spark, tmp_path, go_live, rows):
-    data_dir = write_market(tmp_path, daily_bars=random_feed(["A"], [day(n) for n in range(1, 101)]))
+    feed = random_feed(["A"], [day(n) for n in range(1, 101)])
+    data_dir = write_market(tmp_path, daily_bars=feed)
     predictions = stream_predictions(spark, data_dir, go_live).collect()
     assert len(predictions) == rows
     assert all(row.prediction == (row.probability > 0.5) for row in predictions)

@@ -14,12 +14,13 @@ from candlewick.sources.xlsx import read_sheet
 from tests.builders import RawCell, day, file_rows, workbook, write_folder, write_market
 from tests.comparison import assert_same_rows
 
+ERROR = RawCell('t="e"', "<v>#N/A</v>")
 SHEET = [
     ["Report Date", date(2024, 3, 31)],
     [],
     [None, " a ", 'say "hi", twice', "two\nlines"],
     [RawCell("", "<v>1.50</v>"), date(2024, 3, 31)],
-    [None, None, None, None, None, RawCell('t="e"', "<v>#N/A</v>")],
+    [None, None, None, None, None, ERROR],
 ]
 LINES = [
     "Report Date,2024-03-31 00:00:00,,",
@@ -44,7 +45,8 @@ FAILURES = {
     **dict.fromkeys(["cut", "garbled", "nothing"], "unreadable"),
 }
 CONVERTED = {"A & B+": LINES, "column": ["1", "", "3"]}
-EXPECTED_ROWS = [(f"{name}.xlsx", 0, f"{name}.csv", why, None) for name, why in FAILURES.items()] + [
+EXPECTED_ROWS = [(f"{name}.xlsx", 0, f"{name}.csv", why, None) for name, why in FAILURES.items()]
+EXPECTED_ROWS += [
     (f"{name}.xlsx", number, f"{name}.csv", "converted", line)
     for name, lines in CONVERTED.items()
     for number, line in enumerate(lines, 1)
@@ -55,7 +57,8 @@ EXPECTED_ROWS = [(f"{name}.xlsx", 0, f"{name}.csv", why, None) for name, why in
     ("cell", "text"),
     [
         (RawCell('t="inlineStr"', "<is><t>plain</t></is>"), "plain"),
-        (RawCell('t="inlineStr"', "<is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></is>"), "rich"),
+        (RawCell('t="inlineStr"', "<is><r><t>ri</t></r><r><t>ch</t></r></is>"), "rich"),
+        (RawCell('t="inlineStr"', "<is><t>word</t><rPh><t>its sound</t></rPh></is>"), "word"),
         (RawCell("", "<f>1+1</f><v>2</v>"), "2"),
         (RawCell('t="str" s="1"', '<f>"4"</f><v>4</v>'), "4"),
         (RawCell("", "<f>1+1</f>"), ""),
@@ -71,17 +74,18 @@ def test_cell_kinds(cell, text):
 
 
 def test_other_sheets_and_the_1904_date_system():
-    content = workbook([[], [RawCell('s="1"', "<v>1</v>")]], properties='<workbookPr date1904="1"/>')
+    day_one = RawCell('s="1"', "<v>1</v>")
+    content = workbook([[], [day_one]], properties='<workbookPr date1904="1"/>')
     assert read_sheet(content, "All Data") == ("read", [[], ["1904-01-02"]])
     assert read_sheet(content, "Notes") == ("read", [["7"]])
 
 
 def test_conversion_writes_one_file_per_good_workbook_and_can_be_rerun(spark, tmp_path, caplog):
     source, output = write_folder(tmp_path / "in", FOLDER), tmp_path / "out"
+    expected = {f"{name}.csv": "\n".join(lines) + "\n" for name, lines in CONVERTED.items()}
     for _ in range(2):
         conversion.convert_workbooks(spark, source, str(output))
-        written = {name: (output / name).read_text() for name in os.listdir(output)}
-        assert written == {f"{name}.csv": "\n".join(lines) + "\n" for name, lines in CONVERTED.items()}
+        assert {name: (output / name).read_text() for name in os.listdir(output)} == expected
     assert_same_rows(conversion.converted_lines(spark, str(output)), EXPECTED_ROWS)
     assert {path: Path(source, path).read_bytes() for path in FOLDER} == FOLDER
     assert "5 workbooks not converted" in caplog.text
@@ -93,14 +97,15 @@ def test_queries_over_a_packed_workbook_folder(spark, tmp_path):
     outcomes = {(path, name, status) for path, _, name, status, _ in EXPECTED_ROWS}
     assert_same_rows(price_queries.csv_export(spark, data_dir), outcomes)
     cells = price_queries.workbook_scan(spark, data_dir).where("path = 'column.xlsx' or row_no = 4")
-    assert_same_rows(cells.drop("path"), [(1, 1, "1"), (3, 1, "3"), (4, 1, "1.50"), (4, 2, "2024-03-31")])
+    expected = [(1, 1, "1"), (3, 1, "3"), (4, 1, "1.50"), (4, 2, "2024-03-31")]
+    assert_same_rows(cells.drop("path"), expected)
 
 
 def test_workbook_bars_keep_their_places(spark, tmp_path):
     rows = [
         ["Open", " Date ", "High", "Low", "Close", "50_SMA"],
         [],
-        [" 1.5 ", day(1), None, RawCell('t="e"', "<v>#N/A</v>"), 4, RawCell("", "<f>E3</f><v>4</v>")],
+        [" 1.5 ", day(1), None, ERROR, 4, RawCell("", "<f>E3</f><v>4</v>")],
         [1, "2024-01-01", 2, 3, "x"],
         [1, 45292, 2, 3, 4],
     ]
