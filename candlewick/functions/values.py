@@ -1,10 +1,11 @@
-"""Read typed values from trimmed cell text, and show numbers as text.
+"""Read typed values from trimmed cell text; clean, bin and show them.
 
 Spark's casts accept more than a data file should hold (``NaN``, ``1d``, ``2024-1``), so each
 reader checks the spelling first. Invalid text gives null, with ANSI mode on or off.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,3 +77,9 @@ def fixed_decimals(value: Column, places: int) -> Column:
 def bin_number(value: Column, highest: int) -> Column:
     """``value`` rounded down and clamped to the bins 0 to ``highest``."""
     return F.floor(F.when(value < 0, 0).when(value > highest, highest).otherwise(value)).cast("int")
+
+
+def first_missing(columns_by_reason: Mapping[str, str], otherwise: str) -> Column:
+    """The first reason whose column is null, or ``otherwise`` if all are filled."""
+    reasons = [F.when(F.isnull(name), reason) for reason, name in columns_by_reason.items()]
+    return F.coalesce(*reasons, F.lit(otherwise))

@@ -50,9 +50,7 @@ class Dashboard:
 
     def trend(self, selections: DataFrame) -> DataFrame:
         """The chart lines of every ticker that some selection charts."""
-        features = self.features()
-        charted = dashboard.charted_tickers(selections, features)
-        return dashboard.price_series(dashboard.ticker_histories(features, charted))
+        return dashboard.price_series(dashboard.charted_rows(self.features(), selections))
 
     def risk_probability(self, selections: DataFrame) -> DataFrame:
         """The scatter points of every ticker that some selection lists, or of all if none does."""

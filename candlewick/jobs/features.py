@@ -12,7 +12,7 @@ from candlewick.operators.joins import changes_between, matching
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
 from candlewick.sources.merged_table import MergedTable
-from candlewick.sources.tables import beside, replace_table
+from candlewick.sources.tables import beside, check_table_folder, replace_table
 
 
 def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def build_from_feed(
 def build_by_year(deliveries: DataFrame, features_folder: str) -> None:
     """Replace the feature table with one that has a folder per year, for ``backfill_year``."""
     features = bar_features(current_bars(deliveries)).withColumn("year", F.year("trade_date"))
-    features.write.parquet(features_folder, mode="overwrite", partitionBy="year")
+    replace_table(features, features_folder, partition_by="year")
 
 
 def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> DataFrame:
@@ -68,6 +68,7 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
     The year is cut out after the windows: averages reach back, and labels forward, across gaps of
     any length.
     """
+    check_table_folder(deliveries.sparkSession, features_folder, partition_by="year")
     features = bar_features(current_bars(deliveries)).where(F.year("trade_date") == year)
     return replace_table(features, f"{features_folder}/year={year}")
 

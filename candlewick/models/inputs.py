@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 # MLlib takes no nulls. This stands for one, and lies outside the range of a flag or a volume.
 MISSING = -1.0
 
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_TASK = 2_500
 
 

@@ -61,11 +61,12 @@ def chosen_tickers(selections: DataFrame) -> DataFrame:
     return selections.select(F.explode("tickers").alias("ticker")).dropna().distinct()
 
 
-def charted_tickers(selections: DataFrame, features: DataFrame) -> DataFrame:
-    """Each selection's chart ticker, else its first listed ticker, else the market's first."""
+def charted_rows(features: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of each selection's chart ticker, else of its first, else of the market's first."""
     market_first = features.agg(F.min("ticker")).scalar()
     charted = F.coalesce("chart_ticker", F.get("tickers", 0), market_first)
-    return selections.select(charted.alias("ticker")).distinct()
+    tickers = selections.select(charted.alias("ticker")).distinct()
+    return features.join(tickers, "ticker", "left_semi")
 
 
 def _with_risk_text(totals: DataFrame) -> DataFrame:
@@ -151,16 +152,16 @@ def preview_per_selection(
     )
 
 
-def ticker_histories(features: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of the given tickers, numbered by ascending date in ``point_no``."""
-    charted = features.join(tickers, "ticker", "left_semi")
-    return charted.withColumn("point_no", F.row_number().over(history()))
+def with_point_numbers(features: DataFrame) -> DataFrame:
+    """Add ``point_no``, which numbers each ticker's rows by ascending date."""
+    return features.withColumn("point_no", F.row_number().over(history()))
 
 
-def price_series(histories: DataFrame) -> DataFrame:
-    """The close and the two trend averages of ``ticker_histories`` as three chart lines."""
-    points = histories.unpivot([*BAR_KEY, "point_no"], CHART_SERIES, "series", "value")
-    return points.select(*BAR_KEY, "series", "point_no", "value")
+def price_series(features: DataFrame) -> DataFrame:
+    """Each ticker's close and two trend averages as three chart lines; null values stay."""
+    points = with_point_numbers(features)
+    lines = points.unpivot([*BAR_KEY, "point_no"], CHART_SERIES, "series", "value")
+    return lines.select(*BAR_KEY, "series", "point_no", "value")
 
 
 def scatter_points(predictions: DataFrame) -> DataFrame:

@@ -182,7 +182,9 @@ def active_tickers(deliveries: DataFrame) -> DataFrame:
         .groupBy(_month_start())
         .agg(F.hll_sketch_agg(F.xxhash64("ticker"), 14).alias("sketch"))
     )
-    tickers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("tickers")
+    # A sketch that was never merged gives an estimate that depends on the order of its rows.
+    sketch = F.hll_union_agg("sketch")
+    tickers = F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("tickers")
     periods = F.array([F.date_format("month_start", form) for form in ("yyyy-MM", "yyyy")])
     dated = months.withColumn("period", F.explode(periods)).groupBy("period").agg(tickers)
     return dated.unionByName(months.agg(F.lit("all").alias("period"), tickers))

@@ -1,4 +1,4 @@
-"""Checks on the feed: broken rules, gaps, and bars that never become features."""
+"""Checks on the feed: broken rules, gaps, misspelt tickers, dropped bars and revised labels."""
 
 import operator
 from functools import reduce
@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.values import finite
-from candlewick.operators.bars import ARRIVAL, has_key
+from candlewick.functions.indicators import direction
+from candlewick.functions.values import finite, first_missing
+from candlewick.operators.bars import ARRIVAL, has_key, usable_deliveries
 from candlewick.operators.features import history, with_label, with_risk
+from candlewick.operators.joins import salted_join
+from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, PRICES
 
 
@@ -120,13 +123,55 @@ def dropped_bars(bars: DataFrame) -> DataFrame:
         "no_next_close": "next_close",
         "no_risk": "risk_score",
     }
-    reasons = [F.when(F.isnull(name), reason) for reason, name in missing_column.items()]
     return (
         with_risk(with_label(bars))
-        .withColumn("fate", F.coalesce(*reasons, F.lit("kept")))
+        .withColumn("fate", first_missing(missing_column, "kept"))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bars"),
             *[F.count_if(F.col("fate") == fate).alias(fate) for fate in [*missing_column, "kept"]],
         )
     )
+
+
+def ticker_spellings(bars: DataFrame) -> DataFrame:
+    """The tickers that differ from another only in case or padding, and so split its history.
+
+    ``main_spelling`` is the one with the most bars; a tie goes to the first by code point.
+    """
+    tickers = materialized(
+        bars.groupBy("ticker")
+        .agg(F.count("*").alias("bars"))
+        .withColumn("symbol", F.upper(F.trim("ticker")))
+    )
+    main_spelling = F.min_by("ticker", F.struct(-F.col("bars"), "ticker")).alias("main_spelling")
+    symbols = tickers.groupBy("symbol").agg(main_spelling, F.count("*").alias("spellings"))
+    ambiguous = symbols.where(F.col("spellings") > 1)
+    return salted_join(tickers, ambiguous, ["symbol"], "ticker").drop("symbol")
+
+
+def label_revisions(deliveries: DataFrame) -> DataFrame:
+    """Per month, how the labels of the bars as first delivered differ from the final ones.
+
+    It shows how wrong a model is taught that is trained before the corrections have come in.
+    """
+    closes = (
+        usable_deliveries(deliveries)
+        .groupBy(BAR_KEY)
+        .agg(
+            F.min_by("close", F.struct(ARRIVAL)).alias("first_close"),
+            F.max_by("close", F.struct(ARRIVAL)).alias("close"),
+        )
+    )
+    first_label = direction(F.lead("first_close").over(history()), F.col("first_close"))
+    first, final = F.col("first_target"), F.col("target")
+    return (
+        with_label(closes.withColumn("first_target", first_label))
+        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_if(first != final).alias("flipped"),
+            F.count_if(first.isNull() & final.isNotNull()).alias("gained"),
+            F.count_if(first.isNotNull() & final.isNull()).alias("lost"),
+        )
+    )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import predicted_class
+from candlewick.functions.values import first_missing
+from candlewick.operators.bars import has_key
 from candlewick.operators.features import with_label, with_risk
 from candlewick.operators.ordering import first_rows, latest
 from candlewick.schemas import BAR_KEY, PREDICTIONS, SCORE_KEY
@@ -33,6 +35,33 @@ def outcomes(scores: DataFrame, bars: DataFrame) -> DataFrame:
     return scores.join(labels, BAR_KEY)
 
 
+def dropped_scores(score_deliveries: DataFrame, bars: DataFrame) -> DataFrame:
+    """Count each model's ``deliveries`` by the first reason that keeps them from being judged.
+
+    The reasons are ``keyless``, ``replaced`` (by a later score or a copy), ``invalid``, ``no_bar``
+    and ``unsettled`` (the bar has no label). The rest are ``outcomes``.
+    """
+    labels = with_label(bars).select(*BAR_KEY, "target", F.lit(True).alias("traded"))
+    missing_column = {"invalid": "prediction", "no_bar": "traded", "unsettled": "target"}
+    fates = [*missing_column, "outcomes"]
+    current = (
+        with_prediction(latest_deliveries(score_deliveries))
+        .join(labels, BAR_KEY, "left")
+        .withColumn("fate", first_missing(missing_column, "outcomes"))
+        .groupBy("model_name")
+        .agg(*[F.count_if(F.col("fate") == fate).alias(fate) for fate in fates])
+    )
+    delivered = score_deliveries.groupBy("model_name").agg(
+        F.count("*").alias("deliveries"), F.count_if(~has_key()).alias("keyless")
+    )
+    replaced = F.col("deliveries") - sum(map(F.col, fates), F.col("keyless"))
+    return (
+        delivered.join(current, "model_name", "left")
+        .fillna(0)
+        .select("model_name", "deliveries", "keyless", replaced.alias("replaced"), *fates)
+    )
+
+
 def prediction_table(scores: DataFrame, features: DataFrame) -> DataFrame:
     """The scores that belong to a feature row, beside its features and label."""
     return scores.join(features, BAR_KEY).select("model_name", *PREDICTIONS)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import csv_text, values
+from candlewick.operators.bars import has_key
 from candlewick.operators.joins import salted_join
 from candlewick.operators.ordering import latest
 from candlewick.schemas import BAR_KEY
@@ -211,3 +212,26 @@ def with_fundamentals(bars: DataFrame, listings: DataFrame, annual: DataFrame) -
         .withColumn("last_year", F.array_max(ended))
         .select(*BAR_KEY, "close", "company", "last_year.*")
     )
+
+
+def listing_coverage(deliveries: DataFrame, listings: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each traded or listed ticker with where the way from its bars to its accounts breaks off.
+
+    ``status`` is the first of 'unlisted', 'no_company', 'no_statement' and 'no_bars' that applies,
+    else 'linked'.
+    """
+
+    def marked(rows: DataFrame, mark: str) -> DataFrame:
+        return rows.withColumn(mark, F.lit(True))
+
+    traded = marked(deliveries.where(has_key()).select("ticker").distinct(), "traded")
+    reporting = marked(downloads.select("company").distinct(), "reports")
+    listed = salted_join(marked(listings, "listed"), reporting, ["company"], "ticker", "left")
+    missing_column = {
+        "unlisted": "listed",
+        "no_company": "company",
+        "no_statement": "reports",
+        "no_bars": "traded",
+    }
+    status = values.first_missing(missing_column, "linked")
+    return listed.join(traded, "ticker", "full").select("ticker", "company", status.alias("status"))

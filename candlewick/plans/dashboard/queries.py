@@ -110,20 +110,19 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.preview(filter_tickers(spark, data_dir))
 
 
-def _charted_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def _charted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     features = inputs.features(spark, data_dir).select(*BAR_KEY, *dashboard.CHART_SERIES)
-    charted = dashboard.charted_tickers(_selections(spark, data_dir), features)
-    return dashboard.ticker_histories(features, charted)
+    return dashboard.charted_rows(features, _selections(spark, data_dir))
 
 
 def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the charted tickers, sorted by ticker and ascending date."""
-    return _charted_histories(spark, data_dir).orderBy(BAR_KEY)
+    return dashboard.with_point_numbers(_charted_rows(spark, data_dir)).orderBy(BAR_KEY)
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart lines of the charted tickers."""
-    return dashboard.price_series(_charted_histories(spark, data_dir))
+    return dashboard.price_series(_charted_rows(spark, data_dir))
 
 
 def risk_probability(spark: SparkSession, data_dir: str) -> DataFrame:

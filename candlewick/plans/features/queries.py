@@ -10,7 +10,7 @@ from candlewick.models.inputs import design_matrix
 from candlewick.operators import features, splits
 from candlewick.operators.bars import current_bars, received_before
 from candlewick.plans import inputs
-from candlewick.runtime import scratch_folder, shuffle_partitions
+from candlewick.runtime import scratch_folder
 from candlewick.schemas import AVERAGES, BAR_KEY, BASIC_FEATURES, MODEL_INPUTS
 from candlewick.sources.tables import read_table
 
@@ -29,8 +29,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature table in a chosen number of files, here one per shuffle partition."""
-    files = shuffle_partitions(spark)
+    """Store the feature table in a chosen number of files, here one per core."""
+    files = spark.sparkContext.defaultParallelism
     folder = scratch_folder(spark, "features")
     stored = jobs.build_from_feed(inputs.deliveries(spark, data_dir), folder, files)
     return stored.select(BASIC_FEATURES)

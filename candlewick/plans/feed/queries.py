@@ -39,3 +39,13 @@ def feature_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and month, for charts over long histories."""
     return bars.monthly_bars(inputs.bars(spark, data_dir))
+
+
+def ticker_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that come in several spellings, with the spelling to merge them into."""
+    return quality.ticker_spellings(inputs.bars(spark, data_dir))
+
+
+def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many labels the feed's corrections flipped, supplied or took away."""
+    return quality.label_revisions(inputs.deliveries(spark, data_dir))

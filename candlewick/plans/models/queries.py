@@ -46,27 +46,27 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts, accuracy and ROC AUC of such a training run."""
+    """The row counts, accuracy and ROC AUC of a training run."""
     return _training_run(spark, data_dir).summary()
 
 
 def direction_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The precision, recall and F1 per class of such a training run."""
+    """The precision, recall and F1 per class of a training run."""
     return _training_run(spark, data_dir).class_report()
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most important features of such a training run."""
+    """The five most important features of a training run."""
     return _training_run(spark, data_dir).top_features()
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up or down for each row that such a training run held out."""
+    """Up or down for each row that a training run held out."""
     return _training_run(spark, data_dir).predictions.select(*BAR_KEY, "target", "prediction")
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a rise for each row that such a training run held out."""
+    """The chance of a rise for each row that a training run held out."""
     return _training_run(spark, data_dir).predictions.select(*BAR_KEY, "target", "probability")
 
 

@@ -135,17 +135,17 @@ def source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines with their cells under the known columns, all still text."""
+    """The price files' lines with their cells under the known columns, all still text."""
     return _bound_lines(spark, data_dir).select(_LINE_COLUMNS)
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``csv_scan`` with prices, volume and averages typed."""
+    """The price files' lines with prices, volume and averages typed."""
     return price_files.cast_cells(_bound_lines(spark, data_dir)).select(_LINE_COLUMNS)
 
 
 def strip_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``csv_scan`` without the further header lines and others that have no valid date."""
+    """The price files' lines that have a valid date, which no header line has."""
     return price_files.only_bars(_bound_lines(spark, data_dir)).select(_LINE_COLUMNS)
 
 

@@ -93,3 +93,9 @@ def top_daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed each model's up and down predictions, by month."""
     return scores.signal_returns(inputs.scores(spark, data_dir), inputs.bars(spark, data_dir))
+
+
+def score_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, why delivered scores don't count in its metrics."""
+    score_deliveries = inputs.table(spark, data_dir, "model_scores")
+    return scores.dropped_scores(score_deliveries, inputs.bars(spark, data_dir))

@@ -70,6 +70,15 @@ def bars_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tickers can be linked to a company's statements, and why the others can't."""
+    return statements.listing_coverage(
+        inputs.deliveries(spark, data_dir),
+        inputs.table(spark, data_dir, "listings"),
+        inputs.statements(spark, data_dir),
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_lines(inputs.statements(spark, data_dir))
 
@@ -82,7 +91,7 @@ def statement_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lines with trimmed labels and typed amounts, alike for both dialects."""
+    """Statement lines with trimmed labels and typed amounts, alike for both dialects."""
     typed = _lines(spark, data_dir).withColumn("amounts", statements.amounts_in(F.col("cells")))
     amounts = [F.get("amounts", index).alias(f"amount_{index + 1}") for index in range(PERIODS)]
     return typed.select("path", "line_no", "item", *amounts)

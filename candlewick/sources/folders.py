@@ -46,7 +46,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a folder, as a stream. It doesn't see empty or hidden files."""
+    """The files that arrive in a folder, as a stream.
+
+    Unless the folder is packed, the stream doesn't see empty or hidden files, or a name with a
+    colon.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # Downloads can keep an old modification time, which must not hide them from the stream.
     reader = reader.option("maxFileAge", "36500d")

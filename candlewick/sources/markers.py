@@ -1,6 +1,6 @@
-"""Small JSON files beside stored data that record what has been finished.
+"""Look at folders, and keep markers: small JSON files that record what has been finished.
 
-They go through Spark's own Hadoop file system, so they work wherever Spark can write.
+All of it goes through Spark's own Hadoop file system, so it works wherever Spark can write.
 """
 
 import json
@@ -28,11 +28,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> set[str]:
-    """The names in a folder; none if it doesn't exist."""
+def data_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder, without hidden ones; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return {entry.getPath().getName() for entry in entries}
+    names = {entry.getPath().getName() for entry in entries}
+    return {name for name in names if not name.startswith(("_", "."))}
 
 
 def modification_time(spark: SparkSession, location: str) -> int:
@@ -80,7 +81,7 @@ class MarkerLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        numbers = (re.fullmatch(r"(\d+)\.json", name) for name in list_names(spark, folder))
+        numbers = (re.fullmatch(r"(\d+)\.json", name) for name in data_names(spark, folder))
         self.length = max((int(number[1]) for number in numbers if number), default=0)
 
     def last(self) -> dict | None:

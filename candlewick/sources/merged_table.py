@@ -14,15 +14,24 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.operators.ordering import latest
 from candlewick.runtime import literal_table
-from candlewick.sources.markers import MarkerLog, exists, read_marker, size_of, write_marker
+from candlewick.sources.markers import (
+    MarkerLog,
+    data_names,
+    exists,
+    read_marker,
+    size_of,
+    write_marker,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MERGE_NO = "merge_no"
 MOST_FOLDERS = 32
+_LAYOUT = "_layout.json"
 
 
 class MergedTable:
@@ -43,7 +52,8 @@ class MergedTable:
     ):
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._layout = {"schema": schema, "key": key, "own_rule": combine is not None}
+        self._file_schema = StructType.fromDDL(f"{schema}, {MERGE_NO} int, deleted boolean")
         self._combine = combine
         self._commits = MarkerLog(spark, f"{folder}/_commits")
         self._state = self._commits.last() or {"slots": [], "retired": [], "merges": 0, "notes": {}}
@@ -52,7 +62,7 @@ class MergedTable:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self | None:
         """The merged table in ``folder``, or None if there is none."""
-        layout = read_marker(spark, f"{folder}/_layout.json")
+        layout = read_marker(spark, f"{folder}/{_LAYOUT}")
         if layout and layout["own_rule"]:
             raise ValueError(f"only the job that keeps {folder} knows how to combine its rows")
         return cls(spark, folder, layout["schema"], layout["key"]) if layout else None
@@ -73,13 +83,15 @@ class MergedTable:
 
     def read_marked(self, scope: Transform | None = None) -> DataFrame:
         """Like ``read``, with ``is_new`` on the rows that the latest merge supplied."""
-        rows = scope(self._stored()) if scope else self._stored()
+        rows = self._stored(self._slots)
+        rows = scope(rows) if scope else rows
+        rows = self._one_per_key(rows) if len(self._slots) > 1 else rows
         is_new = F.col(MERGE_NO) == self.merges
-        return self._current(rows).withColumn("is_new", is_new).drop(MERGE_NO, "deleted")
+        return rows.where(~F.col("deleted")).withColumn("is_new", is_new).drop(MERGE_NO, "deleted")
 
     def last_merged_keys(self) -> DataFrame:
-        """The keys that the latest merge wrote or deleted."""
-        return self._stored().where(F.col(MERGE_NO) == self.merges).select(self.key)
+        """The keys that the merge just made has written or deleted."""
+        return self._stored(self._slots[-1:]).select(self.key)
 
     def merge(self, rows: DataFrame, delete: Column | bool = False, **notes: str) -> None:
         """Insert or update ``rows``, except that those for which ``delete`` holds are removed.
@@ -87,50 +99,53 @@ class MergedTable:
         Without a ``combine`` rule, ``rows`` must not repeat a key.
         """
         if len(self._slots) >= MOST_FOLDERS:
-            self.compact()
-        stamps = {MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)}
-        stamped = rows.withColumns(stamps)
+            self._compact(spared=0 if self._has_grown() else 1)
+        stamped = rows.withColumns({MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)})
         slot = self._write(self._combine(stamped) if self._combine else stamped)
         self._commit([*self._slots, slot], merges=self.merges + 1, notes=self.notes | notes)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, sorted so that a filter on the key skips most of it."""
-        current = self._current(self._stored().repartitionByRange(*self.key))
-        self._commit([self._write(current.sortWithinPartitions(self.key))])
-
     def compact_if_due(self) -> None:
-        """Compact if later merges have added a quarter to the table, which bounds the rewriting."""
-        sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._slots]
-        if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] / 4:
-            self.compact()
+        """Rewrite the table as one folder if it has grown enough to repay that."""
+        if self._has_grown():
+            self._compact(spared=0)
 
     @property
     def _slots(self) -> list[int]:
         """The numbers of the folders that count, oldest first."""
         return self._state["slots"]
 
-    def _stored(self) -> DataFrame:
-        schema = f"{self._schema}, {MERGE_NO} int, deleted boolean"
-        folders = [self._slot_folder(slot) for slot in self._slots]
-        if not folders:
-            return literal_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+    def _has_grown(self) -> bool:
+        """Whether the later folders have added a quarter to the oldest."""
+        sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._slots]
+        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] / 4
+
+    def _compact(self, spared: int) -> None:
+        """Make one folder of all but the ``spared`` oldest, sorted so that scans can skip keys."""
+        rows = self._one_per_key(self._stored(self._slots[spared:]).repartitionByRange(*self.key))
+        # A deletion must stay as long as there is an older folder in which it hides a row.
+        rows = rows if spared else rows.where(~F.col("deleted"))
+        self._commit([*self._slots[:spared], self._write(rows.sortWithinPartitions(self.key))])
+
+    def _stored(self, slots: list[int]) -> DataFrame:
+        if not slots:
+            return literal_table(self._spark, [], self._file_schema.toDDL())
+        return self._spark.read.schema(self._file_schema).parquet(*map(self._slot_folder, slots))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        columns = rows.columns
-        if len(self._slots) > 1:
-            rows = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])
-        return rows.where(~F.col("deleted")).select(columns)
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        combined = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])
+        return combined.select(self._file_schema.names)
 
     def _write(self, rows: DataFrame) -> int:
         self._commits.check_unchanged()
-        if not exists(self._spark, f"{self._folder}/_layout.json"):
-            layout = {"schema": self._schema, "key": self.key, "own_rule": bool(self._combine)}
-            write_marker(self._spark, f"{self._folder}/_layout.json", layout)
+        if not exists(self._spark, f"{self._folder}/{_LAYOUT}"):
+            if data_names(self._spark, self._folder):
+                raise FileExistsError(f"{self._folder} holds something other than a merged table")
+            write_marker(self._spark, f"{self._folder}/{_LAYOUT}", self._layout)
         # Folders that the last commit retired are spared too, for readers that began before it.
         taken = self._slots + self._state["retired"]
         slot = next(number for number in count() if number not in taken)
-        rows.select(self._stored().columns).write.parquet(self._slot_folder(slot), mode="overwrite")
+        stored = rows.select(self._file_schema.names)
+        stored.write.parquet(self._slot_folder(slot), mode="overwrite")
         return slot
 
     def _commit(self, slots: list[int], **changes: object) -> None:

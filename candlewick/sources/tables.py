@@ -1,22 +1,36 @@
 """Stored Parquet tables."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.runtime import literal_table
-from candlewick.sources.markers import exists
+from candlewick.sources.markers import data_names, exists
 from candlewick.sources.merged_table import MergedTable
 
 log = logging.getLogger(__name__)
 
 
-def replace_table(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:
+def check_table_folder(spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
+    """Fail if ``folder`` holds anything but a Parquet table that is partitioned in this way."""
+    expected = rf"{partition_by}=.*" if partition_by else r"part-.*\.parquet"
+    others = [name for name in data_names(spark, folder) if not re.fullmatch(expected, name)]
+    if others:
+        raise FileExistsError(f"{folder} holds {min(others)!r}, which is no part of this table")
+
+
+def replace_table(
+    rows: DataFrame, folder: str, files: int | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Make ``rows`` the whole content of the table in ``folder``, and return them as stored.
 
-    ``files`` sets the number of Parquet files, at the cost of one more shuffle.
+    A folder with other content, such as a job's input, is refused and left as it is. ``files``
+    sets the number of Parquet files, at the cost of one more shuffle.
     """
-    (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(folder)
+    check_table_folder(rows.sparkSession, folder, partition_by)
+    writer = (rows.repartition(files) if files else rows).write
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,11 +1,10 @@
 """Open folders of Parquet deliveries as streams."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.sources.markers import exists, write_marker
+from candlewick.sources.tables import replace_table
 
 
 def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -39,11 +38,7 @@ def replay(
 
 
 def _land(rows: DataFrame, order: str, landing: str, batches: int) -> None:
-    value, value_type = F.col(order), rows.schema[order].dataType
-    quantiles = F.percentile_approx(value, [part / batches for part in range(1, batches)], 100)
-    # As text, timestamps come back without passing through a time zone.
-    cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
-    for number, (after, until) in enumerate(pairwise([None, *cuts, None])):
-        part = rows if after is None else rows.where(value > F.lit(after).cast(value_type))
-        part = part if until is None else part.where(value <= F.lit(until).cast(value_type))
-        part.write.parquet(f"{landing}/part-{number}", mode="overwrite")
+    shares = [part / batches for part in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).scalar()
+    passed = [(F.col(order) > F.get(cuts, index)).cast("int") for index in range(batches - 1)]
+    replace_table(rows.withColumn("part", sum(passed, F.lit(0))), landing, partition_by="part")

@@ -183,5 +183,5 @@ def write_awkward_market(folder: Path) -> None:
         statement_files=file_rows(_statement_files()),
         workbooks=file_rows(workbooks),
         selections=[(number, *selection) for number, selection in enumerate(selections)],
-        listings=listings.items(),
+        listings=[*listings.items(), ("UNTRADED", "Alpha")],
     )

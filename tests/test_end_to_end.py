@@ -117,3 +117,11 @@ def test_command_line_loads_statements(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/out")
     assert_same_rows(stored.groupBy("company").count(), [("M & M", 460)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out_rejected"), [("Empty.csv", "bad_header")])
+
+
+def test_command_line_runs_a_query_by_name(spark, small_market, tmp_path):
+    cli.main(["query", "monthly_bars", small_market, "--output", str(tmp_path)])
+    expected = run_sql(duckdb_sql("monthly_bars"), small_market)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    with pytest.raises(SystemExit, match="choose from .*monthly_bars"):
+        cli.main(["query", "weekly_bars", small_market])

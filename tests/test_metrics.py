@@ -101,11 +101,13 @@ def test_estimated_ticker_counts_are_near_the_true_ones(request, spark, data):
     assert dict(approx_active_tickers(spark, data_dir).collect()) == pytest.approx(exact, rel=0.03)
 
 
-@pytest.mark.parametrize("tickers", [0, 200_000])
-def test_ticker_count_of_no_and_of_very_many_tickers(spark, tickers):
+@pytest.mark.parametrize("tickers", [0, 3_000, 200_000])
+def test_ticker_count_is_near_and_independent_of_row_order(spark, tickers):
     constants = {"trade_date": F.lit(day(1)), "volume": F.lit(1)}
     feed = spark.range(tickers).select(F.hex("id").alias("ticker")).withColumns(constants)
-    assert dict(market.active_tickers(feed).collect())["all"] == pytest.approx(tickers, rel=0.03)
+    layouts = [feed.union(feed), feed.coalesce(1), feed.coalesce(1).sortWithinPartitions("ticker")]
+    estimates = {dict(market.active_tickers(rows).collect())["all"] for rows in layouts}
+    assert list(estimates) == [pytest.approx(tickers, rel=0.03)]
 
 
 @BOTH_MARKETS

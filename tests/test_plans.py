@@ -1,12 +1,16 @@
 """The physical plans have the shapes on which scaling depends."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from candlewick import runtime
 from candlewick.jobs.features import bar_features, file_features
+from candlewick.models.ticker_forests import score_later_rows
 from candlewick.plans import inputs
 from candlewick.plans.dashboard.queries import risk_probability_sample
 from candlewick.plans.features.queries import features_as_of, next_close
@@ -14,6 +18,8 @@ from candlewick.plans.feed.queries import bar_quality_report
 from candlewick.plans.market.queries import riskiest_tickers
 from candlewick.plans.scores.queries import top_daily_picks
 from candlewick.plans.statements.queries import bars_with_fundamentals
+from candlewick.sources.task_files import read_contents, write_contents
+from candlewick.sources.xlsx import read_sheets
 
 
 @pytest.fixture
@@ -69,6 +75,12 @@ def test_the_as_of_join_is_an_equi_join(spark, small_market, plan_of):
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize("task", [read_sheets, write_contents, read_contents, score_later_rows])
+def test_python_tasks_need_no_copy_of_the_package(task):
+    unpickle = "import pickle, sys; sys.modules['candlewick'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(task), check=True)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

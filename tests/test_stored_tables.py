@@ -10,7 +10,7 @@ from candlewick.schemas import DELIVERIES
 from candlewick.sources import merged_table
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import read_table, read_table_or_empty
-from tests.builders import day, frame, random_feed
+from tests.builders import day, frame, random_feed, write_folder
 from tests.comparison import assert_same_rows
 from tests.stops import stopping_before
 
@@ -35,6 +35,16 @@ def test_a_missing_table_is_an_error_or_empty(spark, tmp_path):
     assert read_table_or_empty(spark, str(tmp_path / "none"), SCHEMA).collect() == []
 
 
+def test_a_folder_with_other_content_is_never_written_over(spark, tmp_path, feeds):
+    folder = write_folder(tmp_path, {"A_technicals.csv": "input"})
+    for job in (features.build_from_feed, features.build_by_year, features.refresh):
+        with pytest.raises(FileExistsError):
+            job(feeds[0], folder)
+    with pytest.raises(FileExistsError):
+        features.backfill_year(feeds[0], folder, 2024)
+    assert [file.name for file in tmp_path.iterdir()] == ["A_technicals.csv"]
+
+
 def test_a_merge_inserts_updates_and_deletes_without_rewriting(spark, tmp_path):
     upsert(spark, open_table(spark, tmp_path), (1, "a"), (2, "b"), (4, "c"))
     earlier_files = data_files(tmp_path)
@@ -43,9 +53,12 @@ def test_a_merge_inserts_updates_and_deletes_without_rewriting(spark, tmp_path):
     assert data_files(tmp_path) > earlier_files
 
 
-def test_many_merges_need_only_a_few_folders(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("first_rows", [0, 20_000])
+def test_many_merges_need_only_a_few_folders(spark, tmp_path, monkeypatch, first_rows):
     monkeypatch.setattr(merged_table, "MOST_FOLDERS", 3)
-    table, expected = open_table(spark, tmp_path), {}
+    table, expected = open_table(spark, tmp_path), dict.fromkeys(range(first_rows), "first")
+    upsert(spark, table, *expected.items())
+    first_files = data_files(tmp_path)
     for number in range(10):
         earlier_read, earlier_rows = table.read(), list(expected.items())
         upsert(spark, table, (number % 4, str(number)), ((number + 1) % 4, "gone"))
@@ -54,6 +67,7 @@ def test_many_merges_need_only_a_few_folders(spark, tmp_path, monkeypatch):
         assert_same_rows(earlier_read, earlier_rows)
     assert_same_rows(table.read(), expected.items())
     assert len(list(tmp_path.glob("slot-*"))) <= 5
+    assert (first_files <= data_files(tmp_path)) == (first_rows > 0)
 
 
 def test_compaction_waits_until_it_is_worth_it(spark, tmp_path):
