@@ -95,6 +95,18 @@ def train_direction_model(
     return run
 
 
+def load_or_train(bars: DataFrame, run_folder: str) -> TrainingRun:
+    """The training run kept in ``run_folder``, after making one from ``bars`` if there is none."""
+    spark = bars.sparkSession
+    model_folder, predictions_folder = f"{run_folder}/model", f"{run_folder}/predictions"
+    if is_saved(spark, model_folder):
+        forest = DirectionForest.load(spark, model_folder)
+        return TrainingRun(forest, read_table(spark, predictions_folder))
+    run = fit_and_score(training_rows(bars), predictions_folder)
+    run.forest.save(spark, model_folder)
+    return run
+
+
 def fit_and_save(
     bars: DataFrame, model_folder: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DirectionForest:

@@ -36,7 +36,7 @@ def risk_clusters(
     ]
     model = min(concurrently(points.sparkSession, attempts), key=lambda m: m.summary.trainingCost)
 
-    centres = [tuple(centre) for centre in model.clusterCenters()]
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     used = [centre for centre, size in zip(centres, model.summary.clusterSizes) if size]
     numbers = F.lit([sum(other <= centre for other in used) for centre in centres])
     cluster_no = F.get(numbers, F.col("prediction")).alias("cluster_no")

@@ -25,16 +25,20 @@ HALF_YEARS = [
 CANDIDATES = [forest.ForestSettings(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 
 
+def _kept_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """Where this application keeps a fit that several queries look at, until the feed changes."""
+    feed = inputs.location(data_dir, "daily_bars")
+    identity = f"{spark.sparkContext.applicationId} {feed} {modification_time(spark, feed)}"
+    return scratch_folder(spark, purpose, identity)
+
+
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingRun:
-    features = training.training_rows(inputs.bars(spark, data_dir))
-    return training.fit_and_score(features, scratch_folder(spark, "predictions"))
+    folder = _kept_folder(spark, data_dir, "training")
+    return training.load_or_train(inputs.bars(spark, data_dir), folder)
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where this application keeps the forest of all rows, for the feed as it is stored now."""
-    feed = inputs.location(data_dir, "daily_bars")
-    identity = f"{spark.sparkContext.applicationId} {feed} {modification_time(spark, feed)}"
-    return scratch_folder(spark, "forest", identity)
+    return _kept_folder(spark, data_dir, "forest")
 
 
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +50,9 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts, accuracy and ROC AUC of a training run."""
-    return _training_run(spark, data_dir).summary()
+    """Train the forest afresh; gives the run's row counts, accuracy and ROC AUC."""
+    features = training.training_rows(inputs.bars(spark, data_dir))
+    return training.fit_and_score(features, scratch_folder(spark, "predictions")).summary()
 
 
 def direction_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _faulty_lines(files: DataFrame) -> DataFrame:
         .otherwise(F.col("cell_fault"))
     )
     return (
-        price_files.bind_columns(price_files.split_lines(files))
+        price_files.bind_columns(price_files.split_lines_by_ticker(files))
         .where(~F.col("trade_date").isin(price_files.HEADER_WORDS))
         .where(F.trim(F.array_join("cells", "")) != "")
         .withColumns({"day": values.iso_date(F.col("trade_date")), "cell_fault": cell_fault})

@@ -28,6 +28,7 @@ from candlewick.functions.file_names import (
     ticker_from_path,
 )
 from candlewick.operators.features import with_moving_averages
+from candlewick.runtime import spread
 from candlewick.schemas import AVERAGE_PERIODS, AVERAGES, BAR_VALUES, PRICES
 
 # Each column with the headings that it goes by in the files; an earlier heading is preferred.
@@ -107,17 +108,24 @@ def column_names(files: DataFrame) -> DataFrame:
     return found.dropna().select("path", "column_name", "column_no", heading.alias("heading"))
 
 
-def split_lines(files: DataFrame, splitter: LineSplitter = csv_text.lines) -> DataFrame:
-    """The non-blank lines after line 1 of well-formed files: ``line_no``, ``line`` and ``cells``.
+def split_lines(files: DataFrame) -> DataFrame:
+    """The non-blank lines after line 1 of well-formed files: ``line_no``, ``line``, ``cells``."""
+    return _split(well_formed(spread(files, "path")), csv_text.lines)
 
-    Files are shuffled by ticker while they are still compact text. Later groupings and windows
-    by ticker find their rows in place and shuffle nothing.
+
+def split_lines_by_ticker(files: DataFrame, splitter: LineSplitter = csv_text.lines) -> DataFrame:
+    """Like ``split_lines``, partitioned by ticker.
+
+    Files are shuffled while they are still compact text. Later groupings and windows by ticker
+    find their rows in place and shuffle nothing.
     """
+    return _split(well_formed(files).repartition("ticker"), splitter)
+
+
+def _split(files: DataFrame, splitter: LineSplitter) -> DataFrame:
+    numbered = F.posexplode(splitter(F.col("content"))).alias("index", "line")
     return (
-        well_formed(files)
-        .select(*_FILE_COLUMNS, "content")
-        .repartition("ticker")
-        .select("*", F.posexplode(splitter(F.col("content"))).alias("index", "line"))
+        files.select(*_FILE_COLUMNS, numbered)
         .where((F.col("index") > 0) & (F.col("line") != ""))
         .select(*_FILE_COLUMNS, (F.col("index") + 1).alias("line_no"), "line")
         .withColumn("cells", csv_text.once(csv_text.cells(F.col("line"))))
@@ -171,7 +179,7 @@ def _last_per_date(lines: DataFrame) -> DataFrame:
 
 def bars(files: DataFrame, splitter: LineSplitter = csv_text.lines) -> DataFrame:
     """One row per ticker and date from a folder's price files: the last line for that date."""
-    return _last_per_date(split_lines(files, splitter))
+    return _last_per_date(split_lines_by_ticker(files, splitter))
 
 
 def sheet_bars(sheets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from candlewick import runtime
 from candlewick.jobs.features import bar_features, file_features
 from candlewick.models.ticker_forests import score_later_rows
+from candlewick.operators.statements import long_table
 from candlewick.plans import inputs
 from candlewick.plans.dashboard.queries import risk_probability_sample
 from candlewick.plans.features.queries import features_as_of, next_close
@@ -18,6 +19,7 @@ from candlewick.plans.feed.queries import bar_quality_report
 from candlewick.plans.market.queries import riskiest_tickers
 from candlewick.plans.scores.queries import top_daily_picks
 from candlewick.plans.statements.queries import bars_with_fundamentals
+from candlewick.sources import price_files, statement_files
 from candlewick.sources.task_files import read_contents, write_contents
 from candlewick.sources.xlsx import read_sheets
 
@@ -51,6 +53,19 @@ def test_file_features_shuffle_and_sort_once(spark, small_market, plan_of, compu
     assert not re.search("Python|Arrow|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("table", "read"),
+    [
+        ("price_files", lambda files: price_files.bar_lines(price_files.split_lines(files))),
+        ("statement_files", lambda files: long_table(statement_files.statements(files))),
+    ],
+)
+def test_loading_well_spread_files_adds_no_shuffle(spark, small_market, plan_of, table, read):
+    cores = spark.sparkContext.defaultParallelism
+    rows = read(inputs.table(spark, small_market, table).repartition(cores + 1))
+    assert steps(plan_of(rows), "Exchange") == 1 and rows.rdd.getNumPartitions() == cores + 1
+
+
 def test_columns_and_filters_reach_the_scan(spark, small_market, plan_of):
     read_schema = re.search("ReadSchema: (.*)", plan_of(next_close(spark, small_market)))[1]
     assert "close" in read_schema and not re.search("high|low|open|volume", read_schema)

@@ -21,6 +21,7 @@ from tests.builders import (
     write_market,
 )
 from tests.comparison import assert_same_rows, run_sql
+from tests.naive_sources import naive_bars
 
 
 def test_a_folder_is_read_with_its_exact_names(spark, tmp_path):
@@ -125,6 +126,15 @@ def test_the_most_trusted_source_wins(spark, tmp_path):
     assert dict(offered.collect()) == {"workbook": 3, "file": 3, "feed": 2}
 
 
+def test_sample_sources_merge_as_a_loop_merges_them(spark, market, tmp_path):
+    expected = {}
+    for source, bars in naive_bars(market, tmp_path).items():
+        for key, values in bars.items():
+            offers = expected[key][-1] if key in expected else 0
+            expected[key] = (*key, *values, source, offers + 1)
+    assert_same_rows(queries.merge_price_sources(spark, market), expected.values())
+
+
 def test_sources_can_be_merged_in_any_order_and_again(spark, tmp_path):
     history = PriceHistory(spark, str(tmp_path))
     for source, close in [("file", 1.0), ("workbook", 2.0), ("file", 3.0), ("workbook", 2.0)]:

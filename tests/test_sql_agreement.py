@@ -17,23 +17,26 @@ QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts the selected queries a few at a time; on small tables each leaves most cores idle."""
 
-    def run(name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name](spark, data_dir).toArrow()
+    def run(name: str, ansi: bool, data_dir: str) -> pa.Table:
+        return QUERIES[name](sessions[ansi], data_dir).toArrow()
 
+    sessions = {ansi: spark.newSession() for ansi in (True, False)}
+    for ansi, session in sessions.items():
+        session.conf.set("spark.sql.ansi.enabled", ansi)
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
+            run, case["name"], case["ansi"], request.getfixturevalue(case["data"])
         )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["small_market", "awkward_market"])
+@pytest.mark.parametrize(("data", "ansi"), [("small_market", False), ("awkward_market", True)])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(request, results, name, data):
+def test_query_matches_its_sql(request, results, name, data, ansi):
     data_dir = request.getfixturevalue(data)
     assert_matches_sql(results[name, data].result(), duckdb_sql(name), data_dir)

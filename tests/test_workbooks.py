@@ -13,6 +13,7 @@ from candlewick.plans.statements.queries import load_workbook_statements
 from candlewick.sources.xlsx import read_sheet
 from tests.builders import RawCell, day, file_rows, workbook, write_folder, write_market
 from tests.comparison import assert_same_rows
+from tests.naive_sources import naive_conversions
 
 ERROR = RawCell('t="e"', "<v>#N/A</v>")
 SHEET = [
@@ -120,6 +121,16 @@ def test_workbook_bars_keep_their_places(spark, tmp_path):
     )
 
 
+def test_sample_workbooks_convert_as_a_naive_reader_has_it(spark, market):
+    expected = [
+        (name, number, line)
+        for name, text in naive_conversions(market).items()
+        for number, line in enumerate(text.splitlines(), 1)
+    ]
+    lines = price_queries.convert_workbooks(spark, market).where("status = 'converted'")
+    assert_same_rows(lines.select("csv_name", "line_no", "line"), expected)
+
+
 def test_loading_workbooks_equals_loading_their_conversions(spark, market, tmp_path):
     converted = str(tmp_path / "csv")
     conversion.convert_workbooks(spark, inputs.location(market, "workbooks"), converted)
