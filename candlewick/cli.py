@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,23 @@ from candlewick.operators.bars import current_bars
 from candlewick.plans.catalog import all_queries
 from candlewick.sources.tables import read_table_or_empty, replace_table
 from candlewick.sources.workbooks import DATA_SHEET
+from candlewick.streaming import bars as live
+from candlewick.streaming import feeds
+
+LIVE_TABLES = {
+    "bars": live.CurrentBars,
+    "board": live.Board,
+    "features": live.Features,
+    "market-risk": live.MarketRisk,
+    "alerts": live.RiskAlerts,
+    "feed-health": live.FeedHealth,
+}
+
+
+def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
+    if name not in choices:
+        raise SystemExit(f"{name!r} is unknown; choose from {', '.join(sorted(choices))}")
+    return choices[name]
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +124,15 @@ def run_all(spark: SparkSession, workbooks: str, price_files: str, output: str)
     return Stages(spark, workbooks, price_files, output).run()
 
 
+def catch_up(spark: SparkSession, table: str, feed: str, output: str) -> DataFrame:
+    """Take the feed's new files into a live table, from where the last run stopped."""
+    live_table = _choose(LIVE_TABLES, table)(spark, output)
+    return live_table.catch_up(feeds.watch(spark, feed, schemas.DELIVERIES))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a ready-made query over a folder of market tables, and store its result if asked to."""
-    queries = all_queries()
-    if name not in queries:
-        raise SystemExit(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
-    rows = queries[name](spark, data_dir)
+    rows = _choose(all_queries(), name)(spark, data_dir)
     return replace_table(rows, output) if output else rows
 
 
@@ -130,6 +150,7 @@ COMMANDS = [
     retrain,
     overview,
     run_all,
+    catch_up,
     query,
 ]
 

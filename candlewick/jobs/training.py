@@ -1,4 +1,4 @@
-"""Train the direction forest, judge it, and store what it and outside models predict."""
+"""Train the direction forest, assess it, and store what it and outside models predict."""
 
 import logging
 from dataclasses import dataclass
@@ -52,7 +52,7 @@ class TrainingRun:
                 log.info("%s", ", ".join(_shown(*field) for field in row.asDict().items()))
 
     def _outcomes(self) -> DataFrame:
-        # A forest that had no rows to learn from is judged as a guess that never calls a rise.
+        # A forest that had no rows to learn from counts as a guess that never calls a rise.
         return self.predictions.fillna({"prediction": 0, "probability": 0.5})
 
 

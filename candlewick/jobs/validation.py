@@ -1,4 +1,4 @@
-"""Judge forests honestly: fitted on the past only, and tested on what came after."""
+"""Test forests honestly: fitted on the past only, and scored on what came after."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -52,8 +52,8 @@ def validation_scores(forests: Sequence[DirectionForest], test_rows: DataFrame)
     """How each forest does on the same rows."""
     needed = ["risk_score", "target", "prediction", "probability"]
     scoring = [partial(materialized, forest.score(test_rows).select(needed)) for forest in forests]
-    judged = against_baseline(concurrently(test_rows.sparkSession, scoring)).collect()
-    by_number = {row.set_no: Validation(row.baseline_auc, row.roc_auc) for row in judged}
+    checked = against_baseline(concurrently(test_rows.sparkSession, scoring)).collect()
+    by_number = {row.set_no: Validation(row.baseline_auc, row.roc_auc) for row in checked}
     return [by_number.get(number, Validation()) for number in range(len(forests))]
 
 

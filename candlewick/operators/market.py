@@ -145,14 +145,14 @@ def risk_drift(features: DataFrame, baseline_end: date, bins: int = 10) -> DataF
         [(F.count_if(F.col("bin") == number) + 1) / (F.count("*") + bins) for number in range(bins)]
     )
     in_baseline = F.col("trade_date") < baseline_end
-    terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.ln(now / then))
+    now, then = F.col("shares"), F.col("baseline")
+    terms = [(now[n] - then[n]) * F.ln(now[n] / then[n]) for n in range(bins)]
     return (
         binned.where(~in_baseline)
         .groupBy(_month_start())
         .agg(F.count("*").alias("feature_rows"), shares.alias("shares"))
-        .withColumn("baseline", F.explode(F.array(binned.where(in_baseline).agg(shares).scalar())))
-        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-        .select("month_start", "feature_rows", "psi")
+        .withColumn("baseline", binned.where(in_baseline).agg(shares).scalar())
+        .select("month_start", "feature_rows", sum(terms, F.lit(0.0)).alias("psi"))
     )
 
 

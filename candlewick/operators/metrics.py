@@ -233,17 +233,17 @@ def rolling_accuracy(outcomes: DataFrame, groups: Sequence[str] = (), days: int
 def compare_models(outcomes: DataFrame) -> DataFrame:
     """For every two models, who was right on the bars that both scored, and how far apart.
 
-    A bar holds one verdict per model. Its verdicts are compared inside the task that holds the
+    A bar holds one call per model. Its calls are compared inside the task that holds the
     bar and added up there, so only one row per pair of models and task is shuffled.
     """
-    verdict = F.struct("model_name", "probability", is_right().alias("right"))
+    call = F.struct("model_name", "probability", is_right().alias("right"))
     a, b = F.col("a"), F.col("b")
-    later_verdicts = F.slice("verdicts", F.col("position") + 2, F.size("verdicts"))
+    later_calls = F.slice("calls", F.col("position") + 2, F.size("calls"))
     return (
         outcomes.groupBy(BAR_KEY)
-        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
-        .select("verdicts", F.posexplode("verdicts").alias("position", "a"))
-        .select(a, F.explode(later_verdicts).alias("b"))
+        .agg(F.sort_array(F.collect_list(call)).alias("calls"))
+        .select("calls", F.posexplode("calls").alias("position", "a"))
+        .select(a, F.explode(later_calls).alias("b"))
         .groupBy(a["model_name"].alias("model_a"), b["model_name"].alias("model_b"))
         .agg(
             F.count("*").alias("shared_bars"),

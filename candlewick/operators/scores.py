@@ -36,7 +36,7 @@ def outcomes(scores: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def dropped_scores(score_deliveries: DataFrame, bars: DataFrame) -> DataFrame:
-    """Count each model's ``deliveries`` by the first reason that keeps them from being judged.
+    """Count each model's ``deliveries`` by the first reason that keeps them from being counted.
 
     The reasons are ``keyless``, ``replaced`` (by a later score or a copy), ``invalid``, ``no_bar``
     and ``unsettled`` (the bar has no label). The rest are ``outcomes``.

@@ -8,7 +8,7 @@ from candlewick.jobs.features import build_from_feed
 from candlewick.jobs.training import store_outside_predictions
 from candlewick.operators import dashboard, splits
 from candlewick.plans import inputs
-from candlewick.runtime import scratch_folder
+from candlewick.runtime import materialized, scratch_folder
 from candlewick.schemas import BAR_KEY, BASIC_FEATURES
 
 
@@ -92,12 +92,14 @@ def filter_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feature rows there are, how many of them train, and how many users have chosen."""
-    rows = splits.random_split(inputs.features(spark, data_dir))
-    chosen_rows = _of_chosen_tickers(spark, data_dir, rows).agg(F.count("*")).scalar()
-    counts = rows.agg(
-        F.count("*").alias("loaded_rows"), F.count_if(splits.is_train()).alias("train_rows")
+    per_ticker = materialized(
+        splits.random_split(inputs.features(spark, data_dir))
+        .groupBy("ticker")
+        .agg(F.count("*").alias("loaded_rows"), F.count_if(splits.is_train()).alias("train_rows"))
     )
-    return counts.withColumn("chosen_rows", chosen_rows)
+    loaded, train = (F.zeroifnull(F.sum(name)).alias(name) for name in per_ticker.columns[1:])
+    chosen = _of_chosen_tickers(spark, data_dir, per_ticker).agg(loaded).scalar()
+    return per_ticker.agg(loaded, train).withColumn("chosen_rows", chosen)
 
 
 def average_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT ticker,
         ticker IS NULL OR trade_date IS NULL AS missing_key,
         NOT coalesce(isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close), false)
@@ -15,12 +15,12 @@ WITH judged AS (
             PARTITION BY ticker, trade_date ORDER BY received_at DESC, row_id DESC) > 1
             AS superseded
     FROM daily_bars),
-verdicts AS (FROM judged UNPIVOT (broken FOR rule IN (COLUMNS(* EXCLUDE (ticker))))),
+findings AS (FROM checked UNPIVOT (broken FOR rule IN (COLUMNS(* EXCLUDE (ticker))))),
 rules AS (
     SELECT unnest(['missing_key', 'missing_price', 'nonpositive_price', 'high_below_low',
         'outside_range', 'bad_volume', 'late', 'repeated', 'superseded']) AS rule)
 SELECT rule, count(broken) AS bad_rows,
     count(broken) / (SELECT nullif(count(*), 0) FROM daily_bars) AS bad_share,
     count(DISTINCT ticker) AS tickers
-FROM rules LEFT JOIN (SELECT * FROM verdicts WHERE broken) USING (rule)
+FROM rules LEFT JOIN (SELECT * FROM findings WHERE broken) USING (rule)
 GROUP BY rule

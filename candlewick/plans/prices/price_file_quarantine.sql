@@ -1,5 +1,5 @@
 -- uses: load_price_files
-WITH judged AS (
+WITH checked AS (
     SELECT path, line_no,
         CASE WHEN b.trade_date IS NULL THEN 'bad_date'
             WHEN line_no < max(line_no) OVER (PARTITION BY path, b.trade_date) THEN 'superseded'
@@ -14,7 +14,7 @@ WITH judged AS (
     JOIN price_file_lines USING (path, line_no)
     LEFT JOIN load_price_files AS b USING (path, line_no)
     WHERE t.trade_date NOT IN ('Price', 'Ticker', 'Date') AND list_max(cells) <> '')
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT path, 0, if(ticker = '', 'bad_name', 'bad_header'), NULL
 FROM ticker_from_path ANTI JOIN price_headers USING (path)

@@ -9,13 +9,13 @@ WITH compared AS (
                 AND (abs(f.low - d.low) <= 0.001 OR coalesce(f.low, d.low) IS NULL)
                 AND (abs(f.open - d.open) <= 0.001 OR coalesce(f.open, d.open) IS NULL)
                 THEN 'matching'
-            ELSE 'differing' END AS verdict
+            ELSE 'differing' END AS finding
     FROM file_signals AS f FULL JOIN feed_bars AS d USING (ticker, trade_date))
 SELECT ticker,
-    count(*) FILTER (verdict = 'file_only') AS file_only,
-    count(*) FILTER (verdict = 'feed_only') AS feed_only,
-    count(*) FILTER (verdict = 'matching') AS matching,
-    count(*) FILTER (verdict = 'differing') AS differing,
-    min(trade_date) FILTER (verdict = 'differing') AS first_difference
+    count(*) FILTER (finding = 'file_only') AS file_only,
+    count(*) FILTER (finding = 'feed_only') AS feed_only,
+    count(*) FILTER (finding = 'matching') AS matching,
+    count(*) FILTER (finding = 'differing') AS differing,
+    min(trade_date) FILTER (finding = 'differing') AS first_difference
 FROM compared
 GROUP BY ticker

@@ -1,4 +1,4 @@
-"""Queries that judge the scores which outside models have delivered."""
+"""Queries that assess the scores which outside models have delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

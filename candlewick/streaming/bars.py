@@ -66,8 +66,8 @@ class RiskAlerts(LiveTable):
         )
 
     def update(self, batch: DataFrame) -> None:
-        judged = features.with_risk(usable_deliveries(batch))
-        self.result.merge(judged.where(F.col("risk_score") > self._threshold))
+        checked = features.with_risk(usable_deliveries(batch))
+        self.result.merge(checked.where(F.col("risk_score") > self._threshold))
 
     def read(self) -> DataFrame:
         return super().read().withColumnRenamed("received_at", "alerted_at")

@@ -17,6 +17,8 @@ from candlewick.plans.models.queries import run_all_stages
 from candlewick.plans.sql import duckdb_sql
 from candlewick.schemas import SELECTIONS
 from tests.builders import (
+    Delivery,
+    day,
     file_rows,
     frame,
     price_file,
@@ -25,6 +27,7 @@ from tests.builders import (
     statement_rows,
     write_folder,
     write_market,
+    write_rows,
 )
 from tests.comparison import assert_same_rows, run_sql
 
@@ -125,3 +128,12 @@ def test_command_line_runs_a_query_by_name(spark, small_market, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
     with pytest.raises(SystemExit, match="choose from .*monthly_bars"):
         cli.main(["query", "weekly_bars", small_market])
+
+
+def test_command_line_catches_up_with_the_feed(spark, tmp_path, capsys):
+    for number, ticker in enumerate(["FIRST", "SECOND"]):
+        rows = [Delivery(number, ticker, day(1))]
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "daily_bars", rows)
+        cli.main(["catch-up", "board", f"{tmp_path}/feed", f"{tmp_path}/live"])
+        shown = capsys.readouterr().out
+        assert "FIRST" in shown and ticker in shown
