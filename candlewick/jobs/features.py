@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from candlewick.jobs.prices import open_price_folder
 from candlewick.operators.bars import current_bars, received_before
-from candlewick.operators.features import feature_rows, feature_rows_from_averages
-from candlewick.operators.joins import changes_between, matching
+from candlewick.operators.features import (
+    feature_rows,
+    feature_rows_from_averages,
+    is_complete,
+    revised_signals,
+)
+from candlewick.operators.joins import changes_to, matching
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
 from candlewick.sources.merged_table import MergedTable
@@ -76,8 +81,8 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
 def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     """Bring a merged feature table up to date with the whole feed, and return what changed.
 
-    The first run creates the table. Later ones rebuild only the tickers with deliveries since,
-    and write only the rows that differ. ``change`` is 'insert', 'delete', 'update', or 'averages'
+    The first run creates the table. Later ones look only at rows that newer deliveries can reach,
+    and write only those that differ. ``change`` is 'insert', 'delete', 'update', or 'averages'
     if nothing but the moving averages moved. The list is stored in ``<features_folder>_changes``
     before it is merged, so a stop loses neither the list nor the changes.
     """
@@ -87,14 +92,14 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
         table.merge(bar_features(current_bars(deliveries)), seen_until=newest)
         return table.read().withColumn("change", F.lit("insert"))
 
-    news = deliveries.where(~received_before(datetime.fromisoformat(table.notes["seen_until"])))
-    tickers = matching(news, "ticker")
-    rebuilt = bar_features(tickers(current_bars(deliveries)))
+    is_new = ~received_before(datetime.fromisoformat(table.notes["seen_until"]))
+    tickers = matching(deliveries.where(is_new), "ticker")
+    revised = revised_signals(tickers(current_bars(deliveries)).withColumn("is_new", is_new))
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])
     change = F.when(unmoved, "averages").otherwise(F.col("change")).alias("change")
     changes = replace_table(
-        changes_between(table.read(tickers), rebuilt, BAR_KEY).select(*FEATURES, change),
+        changes_to(table.read(tickers), revised, BAR_KEY, ~is_complete()).select(*FEATURES, change),
         f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}",
     )
     table.merge(changes, delete=F.col("change") == "delete", seen_until=newest)

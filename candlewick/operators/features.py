@@ -95,6 +95,12 @@ def with_reach_of_news(bars: DataFrame) -> DataFrame:
     )
 
 
+def revised_signals(bars: DataFrame) -> DataFrame:
+    """The signals of only those bars that a bar which ``is_new`` can have changed."""
+    signals = with_reach_of_news(with_signals(bars))
+    return signals.where(F.col("label_revised") | F.col("averages_revised"))
+
+
 def is_complete() -> Column:
     """Whether a bar has a risk score and a label, which a ticker's last bar never has."""
     return F.isnotnull("risk_score") & F.isnotnull("target")

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.runtime import shuffle_partitions
 
 _MOST_LISTED_VALUES = 100
+# About the bytes that a broadcast row takes beyond its value.
+_ROW_OVERHEAD = 32
 
 
 def salted_join(
@@ -26,37 +28,40 @@ def salted_join(
 
 
 def matching(
-    batch: DataFrame, column: str, calendar: bool = False, spread_by: str | None = None
+    batch: DataFrame, column: str, broadcast_bytes: int = 32 << 20
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose ``column`` has one of its non-null values in ``batch``.
 
-    A few values become a predicate, which lets a scan skip files. More are joined: by broadcast if
-    they are days or hours of the ``calendar``, and salted by ``spread_by`` if one can be hot.
+    A few values become a predicate, which lets a scan skip files. More are broadcast if they
+    measure at most ``broadcast_bytes``, and beyond that they are joined with salt.
     """
     values = batch.select(column).dropna().distinct()
     # As text, timestamps come back without passing through a time zone.
-    listed = values.select(F.col(column).cast("string")).take(_MOST_LISTED_VALUES + 1)
-    if len(listed) <= _MOST_LISTED_VALUES:
-        literals = [F.lit(row[0]).cast(values.schema[column].dataType) for row in listed]
+    text = F.col(column).cast("string")
+    count, size = values.agg(F.count("*"), F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()
+    if count <= _MOST_LISTED_VALUES:
+        value_type = values.schema[column].dataType
+        literals = [F.lit(row[0]).cast(value_type) for row in values.select(text).collect()]
         return lambda rows: rows.where(F.col(column).isin(literals))
-    if spread_by:
-        return lambda rows: salted_join(rows, values, [column], spread_by).select(rows.columns)
-    partner = F.broadcast(values) if calendar else values
-    return lambda rows: rows.join(partner, column, "left_semi").select(rows.columns)
+    if size <= broadcast_bytes:
+        return lambda rows: rows.join(F.broadcast(values), column, "left_semi").select(rows.columns)
+    return lambda rows: salted_join(rows, values, [column], spread_by="*").select(rows.columns)
 
 
-def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that differ between two versions of a table with one row per non-null key.
+def changes_to(
+    stored: DataFrame, revised: DataFrame, key: Sequence[str], delete: Column
+) -> DataFrame:
+    """What would change in a table if the ``revised`` rows were merged into it.
 
     Gives the key, ``change`` ('insert', 'update' or 'delete'), the new values (null for a delete)
     and ``before``, a struct of the old ones. Nulls equal nulls.
     """
-    values = [name for name in new.columns if name not in key]
+    values = F.struct([name for name in stored.columns if name not in key])
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
-        old.select(*key, F.struct(values).alias("before"))
-        .join(new.select(*key, F.struct(values).alias("after")), list(key), "full")
+        revised.select(*key, F.when(~delete, values).alias("after"))
+        .join(stored.select(*key, values.alias("before")), list(key), "left")
         .where(~before.eqNullSafe(after))
         .select(*key, change.alias("change"), "after.*", "before")
     )

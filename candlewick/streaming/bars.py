@@ -95,7 +95,7 @@ class FeedHealth(LiveTable):
     def update(self, batch: DataFrame) -> None:
         checks = quality.delivery_checks(batch)
         self._checks.merge(checks.distinct())
-        hours = matching(checks, "hour_start", calendar=True)
+        hours = matching(checks, "hour_start")
         self.result.merge(quality.hourly_health(self._checks.read(hours)))
 
 
@@ -116,7 +116,7 @@ class MarketRisk(LiveTable):
 
     def update(self, batch: DataFrame) -> None:
         self._bars.merge(batch)
-        dates = matching(batch, "trade_date", calendar=True)
+        dates = matching(batch, "trade_date")
         self._days.merge(market.daily_risk(self._bars.read(dates)))
         self.result.merge(market.sliding_risk(self._days.read()), delete=F.col("bars") == 0)
 
@@ -150,6 +150,5 @@ class Features(HistoryFollower):
         self.result = self._table("features", schema_of(FEATURES), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        bars = features.with_reach_of_news(features.with_signals(self._updated_histories(batch)))
-        revised = bars.where(F.col("label_revised") | F.col("averages_revised"))
+        revised = features.revised_signals(self._updated_histories(batch))
         self.result.merge(revised, delete=~features.is_complete())

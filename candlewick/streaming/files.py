@@ -53,5 +53,8 @@ class StatementHistory(LiveTable):
 
     def update(self, batch: DataFrame) -> None:
         self._downloads.merge(statement_files.statements(batch))
-        companies = matching(self._downloads.last_merged_keys(), "company", spread_by="path")
-        self.result.merge(restated_history(self._downloads.read(companies)))
+        companies = matching(self._downloads.last_merged_keys(), "company")
+        # Each download unfolds into hundreds of figures, so even a few are worth all cores.
+        cores = self.spark.sparkContext.defaultParallelism
+        downloads = self._downloads.read(lambda rows: companies(rows).repartition(cores, "path"))
+        self.result.merge(restated_history(downloads))

@@ -65,7 +65,7 @@ class ScoreOutcomes(HistoryFollower):
         ]
         concurrently(self.spark, merges)
         changed = self._labels.last_merged_keys().unionByName(batch.select(BAR_KEY))
-        dates = matching(changed, "trade_date", calendar=True)
+        dates = matching(changed, "trade_date")
         # Invalid and unsettled scores count nowhere, but keep a day in view that they empty.
         predicted = scores.with_prediction(self._scores.read(dates))
         outcomes = predicted.join(self._labels.read(dates), BAR_KEY, "left")

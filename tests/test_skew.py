@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.components import component_roots
-from candlewick.operators.joins import changes_between, matching, salted_join
+from candlewick.operators.joins import changes_to, matching, salted_join
 from candlewick.operators.ordering import with_running_totals
 from candlewick.operators.revisions import revision_history
 from candlewick.plans.dashboard.queries import dashboard_overview, dashboard_preview
@@ -66,7 +66,7 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, like_a_cluster,
 
 
 @pytest.mark.parametrize("count", [0, 3, 500])
-@pytest.mark.parametrize("options", [{}, {"calendar": True}, {"spread_by": "id"}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=str)
 def test_matching_keeps_the_same_rows_however_it_is_done(spark, count, options):
     rows = [(number, day(number // 2)) for number in range(1200)] + [(-1, None)]
     batch = frame(spark, [[None], *[[day(n)] for n in range(count)]] * 2, "trade_date date")
@@ -103,6 +103,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
 
 def test_changes_treat_nulls_as_equal(spark):
     old = frame(spark, [(1, None), (2, "a"), (3, None), (4, "b")], "id int, value string")
-    new = frame(spark, [(1, None), (2, None), (4, "b"), (5, None)], "id int, value string")
-    changes = changes_between(old, new, ["id"]).select("id", "change")
+    revised = [(1, None), (2, None), (3, "gone"), (4, "b"), (5, None), (6, "gone")]
+    new = frame(spark, revised, "id int, value string")
+    changes = changes_to(old, new, ["id"], F.col("value").eqNullSafe("gone")).select("id", "change")
     assert_same_rows(changes, [(2, "update"), (3, "delete"), (5, "insert")])
