@@ -16,6 +16,7 @@ from candlewick.plans.features.queries import train_test_split
 from candlewick.plans.models.queries import run_all_stages
 from candlewick.plans.sql import duckdb_sql
 from candlewick.schemas import SELECTIONS
+from candlewick.sources.tables import read_table
 from tests.builders import (
     Delivery,
     day,
@@ -137,3 +138,17 @@ def test_command_line_catches_up_with_the_feed(spark, tmp_path, capsys):
         cli.main(["catch-up", "board", f"{tmp_path}/feed", f"{tmp_path}/live"])
         shown = capsys.readouterr().out
         assert "FIRST" in shown and ticker in shown
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "options", "statement"),
+    [
+        ("check-prices", "price_files", [], "price_file_quarantine"),
+        ("refresh-features", "daily_bars", [], "feature_table"),
+        ("backfill-year", "daily_bars", ["2024"], "backfill_feature_year"),
+    ],
+)
+def test_command_line_stores(spark, small_market, tmp_path, command, source, options, statement):
+    cli.main([command, inputs.location(small_market, source), str(tmp_path), *options])
+    stored = read_table(spark, str(tmp_path)).drop("year")
+    assert_same_rows(stored, run_sql(duckdb_sql(statement), small_market))
