@@ -4,6 +4,7 @@ Adverts, related links and reader comments also change from page to page. They a
 article by what the markup calls them, by their share of link text, and by where they lie.
 """
 
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -18,6 +19,10 @@ _SURROUNDING_NAMES = set(
     sponsor sponsored notice alert cookie cookies consent popup modal newsletter subscribe signup
     comment comments reply replies discussion""".split()
 )
+# What a box of such surroundings says about itself in its first line.
+_BOX_LABEL = re.compile(
+    r"\W*(?:\d+ |reader |user )?(?:comments?|advertisement|sponsored)[\W\d]*", re.IGNORECASE
+)
 _MAX_LINK_SHARE = 0.6
 # The share of a page's running text that its article has at least, with and without a headline.
 _SHARE_WITH_HEADLINE = 0.3
@@ -43,16 +48,28 @@ def unmarked_blocks(page: Page) -> list[Block]:
         _subtree_sums(nodes, [(n, 1) for n, node in enumerate(nodes) if node.tag == tag])
         for tag in ("main", "h1")
     )
+    labelled = _labelled_boxes(page)
     marked, in_article = [False], [False]
     for n, (parent, tag, names) in enumerate(nodes[1:], 1):
         wraps_all = mains[n] or (headlines[n] and 2 * chars[n] > chars[0])
-        named = tag == "form" or not _SURROUNDING_NAMES.isdisjoint(names.split())
+        named = tag == "form" or n in labelled or not _SURROUNDING_NAMES.isdisjoint(names.split())
         by_tag = tag in _SURROUNDING_TAGS or (tag == "header" and not in_article[parent])
         marked.append(marked[parent] or ((by_tag or named) and not wraps_all))
         in_article.append(in_article[parent] or tag in ("article", "main"))
     return [block for block in page.blocks if not marked[block.node]]
 
 
+def _labelled_boxes(page: Page) -> set[int]:
+    """The elements whose first line calls them comments or an advert."""
+    boxes = set()
+    for node, text, _ in page.blocks:
+        if _BOX_LABEL.fullmatch(text):
+            parent, tag, _ = page.nodes[node]
+            opens_box = node == parent + 1 and page.nodes[parent].tag in ("div", "section")
+            boxes.add(parent if opens_box and tag in HEADINGS - {"h1"} else node)
+    return {box for box in boxes if page.nodes[box].tag not in PARAGRAPHS}
+
+
 def article_blocks(
     nodes: Sequence[Node],
     blocks: Sequence[Block],
@@ -108,10 +125,29 @@ def _article_nodes(nodes: Sequence[Node], weights: list[float], headline: int |
             break
         if nodes[n].tag not in GROUPS:
             body = n
+    parts = _parts_of_body(nodes, weights, body)
     if headline is None or body == region:
-        return {body}
+        return parts
     # What stands between the headline and the body, such as a lead paragraph, belongs to them.
-    return {headline, body, *range(headline, body)} - set(_ancestry(nodes, body)[1:])
+    return {headline, *range(headline, body), *parts} - set(_ancestry(nodes, body)[1:])
+
+
+def _parts_of_body(nodes: Sequence[Node], weights: list[float], body: int) -> set[int]:
+    """A body goes on in siblings of its own name.
+
+    An article without an element of its own is the stretch of the page from its first to its last
+    paragraph or large block, if most of the text lies there.
+    """
+    if nodes[body].names:
+        return {n for n, node in enumerate(nodes) if node == nodes[body]}
+    if body == 0:
+        top = [n for n, node in enumerate(nodes) if node.parent == 0]
+        large = _SHARE_WITH_HEADLINE * weights[0]
+        core = [n for n in top if nodes[n].tag in PARAGRAPHS | GROUPS or weights[n] > large]
+        stretch = {n for n in top if core and core[0] <= n <= core[-1]}
+        if sum(weights[n] for n in stretch) > _SHARE_ALONE * weights[0]:
+            return stretch | {n for n, node in enumerate(nodes) if node.tag == "h1"}
+    return {body}
 
 
 def _ancestry(nodes: Sequence[Node], node: int) -> list[int]:

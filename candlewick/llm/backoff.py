@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ROOT = 0
 # Tokens that one lane of a traversal covers. All lanes advance together, a token a step.
@@ -97,7 +98,8 @@ class BackoffAutomaton:
 
         keys, chances, targets = map(np.concatenate, zip(*arcs))
         ranks = np.argsort(keys)
-        self.arcs, self.weights, self.targets = keys[ranks], np.log10(chances[ranks]), targets[ranks]
+        self.arcs, self.targets = keys[ranks], targets[ranks]
+        self.weights = np.log10(chances[ranks])
         self.failure_targets = np.concatenate(failures)
         self.failure_weights = np.log10(reserve / (seen + reserve))
 
@@ -109,7 +111,7 @@ class BackoffAutomaton:
         """
         lead = self.order - 1
         stream = np.pad(tokens, (lead, -len(tokens) % _LANE_TOKENS), constant_values=self.end)
-        lanes = np.lib.stride_tricks.sliding_window_view(stream, lead + _LANE_TOKENS)[::_LANE_TOKENS]
+        lanes = sliding_window_view(stream, lead + _LANE_TOKENS)[::_LANE_TOKENS]
         states, weights = np.full(len(lanes), _ROOT), np.empty(lanes.shape)
         for step, labels in enumerate(lanes.T):
             weights[:, step] = self._advance(states, labels)

@@ -21,7 +21,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word of the vocabulary, which unlike its id is the same anywhere."""
+        """A 64-bit hash of each distinct word, which unlike its id is the same in every batch."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 

@@ -153,7 +153,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _to_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary per run of numbers, at seven bits a byte. A set high bit means that more follow."""
+    """One binary per run of numbers, at seven bits a byte. The high bit says that more follow."""
     widths = np.maximum(1, (np.frexp(numbers)[1] + 6) // 7)
     starts = offsets(widths)
     data = np.empty(starts[-1], np.uint8)

@@ -8,7 +8,7 @@ mark. Control strings inside texts are escaped too, which keeps the rendered for
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -207,7 +207,7 @@ class _Codec:
         return turns, "".join(trained), length
 
 
-def _runs(items: Iterable, size, limit: int) -> Iterator[list]:
+def _runs(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
     """Gather items until their sizes add up to the limit, again and again."""
     run, total = [], 0
     for item in items:

@@ -147,8 +147,8 @@ def _tokens(text: Column) -> Column:
 
 
 def _folded(text: Column) -> Column:
-    """Lower case by way of upper case, so that "ß" equals the "SS" of a copy in capitals."""
-    return F.lower(F.upper(text))
+    """Lower case, in which "ß" equals the "SS" of a copy in capitals."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
@@ -172,8 +172,10 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """The items' windows. Names can't be told in a copy in another case, so each has three forms."""
-    items = benchmark.select(row_key("item_id").alias("item"), _tokens(whole_text()).alias("tokens"))
+    """The items' windows, in three forms, as names can't be told in a copy in another case."""
+    items = benchmark.select(
+        row_key("item_id").alias("item"), _tokens(whole_text()).alias("tokens")
+    )
     tokens = F.col("tokens")
     forms = F.array(template(tokens), template(tokens, False), F.transform(tokens, _folded))
     templates = items.where(F.size(tokens) >= length).withColumn("template", F.explode(forms))

@@ -47,7 +47,7 @@ _NAME_WORDS_KEPT = 8
 
 
 class Node(NamedTuple):
-    """An element. ``names`` are the words of its class, id and role. Parents come before children."""
+    """An element, listed after its parent. ``names`` are the words of its class, id and role."""
 
     parent: int
     tag: str
@@ -76,7 +76,7 @@ class Page:
         self._open, self._open_tags = [("", 0, False)], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         parts = _MARKUP.split(html)
-        self._text(parts[0].removeprefix("﻿"))
+        self._text(parts[0].removeprefix("\ufeff"))
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:
                 self._tag(tag.lower(), attributes, closing=bool(slash))

@@ -25,8 +25,8 @@ class BoostedTrees:
         trees, rows = np.arange(len(self.leaves)), np.arange(len(features))[:, None]
         nodes = np.ones((len(features), len(trees)), np.int64)
         for _ in range(width.bit_length() - 1):
-            right = binned[rows, self.split_features[trees, nodes]] > self.split_values[trees, nodes]
-            nodes = 2 * nodes + right
+            own_values = binned[rows, self.split_features[trees, nodes]]
+            nodes = 2 * nodes + (own_values > self.split_values[trees, nodes])
         return self.leaves[trees, nodes - width].sum(axis=1)
 
 

@@ -15,15 +15,16 @@ _LABEL = r"[\w-]{1,63}+"
 _GENERATORS = {
     "email": re.compile(
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_DOT}{_LABEL})?"
-        rf"(?: ?[\[(]at[\])] ?| ?@ ?| at (?={_LABEL} dot )){_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,5}}",
+        rf"(?: ?[\[(]at[\])] ?| ?@ ?| at (?={_LABEL} dot ))"
+        rf"{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,5}}",
         re.IGNORECASE,
     ),
     "ip": re.compile(
         r"(?<![\w:])(?=[A-Fa-f:]{0,38}[0-9])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"
     ),
     "card": re.compile(
-        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})"
-        r"(?![0-9])"
+        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}"
+        r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
     ),
     "phone": re.compile(
         r"(?<![\w+])(?=(?:[ ()./+-]{0,2}[0-9]){7})(?:\+[0-9]{1,3}[ ./-]?)?(?:\([0-9]{2,5}\)[ .-]?)?"
@@ -32,7 +33,8 @@ _GENERATORS = {
     "national_id": re.compile(r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "birth_date": re.compile(
-        r"(?<![0-9])(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]|(?:[0-3]?[0-9][./]){2}[12][0-9]{3})(?![0-9])"
+        r"(?<![0-9])(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]"
+        r"|(?:[0-3]?[0-9][./]){2}[12][0-9]{3})(?![0-9])"
     ),
     "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"),
 }

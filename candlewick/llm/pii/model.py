@@ -46,7 +46,8 @@ def fit_span_model(
         rows = []
         for text, marked in zip(texts.to_pylist(), spans.to_pylist()):
             truth = {Span(**span) for span in marked or [] if span}
-            rows.append([(c.kind, [*map(int, describe(text, c))], c in truth) for c in propose(text)])
+            described = {span: list(map(int, describe(text, span))) for span in propose(text)}
+            rows.append([(span.kind, row, span in truth) for span, row in described.items()])
         return pa.array(rows, pa.list_(_CANDIDATE))
 
     sample = (
@@ -79,7 +80,8 @@ def isotonic_fit(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     """The distinct margins, and the nondecreasing probabilities that fit their labels best."""
     steps, step_of = np.unique(margins, return_inverse=True)
     pools: list[np.ndarray] = []
-    for pool in np.column_stack([np.bincount(step_of, labels), np.bincount(step_of), steps**0]):
+    counts = [np.bincount(step_of, labels), np.bincount(step_of), np.ones(len(steps))]
+    for pool in np.column_stack(counts):
         while pools and pools[-1][0] / pools[-1][1] >= pool[0] / pool[1]:
             pool = pool + pools.pop()
         pools.append(pool)

@@ -48,7 +48,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """All rows and columns, with each span in ``text`` replaced by a tag such as ``[EMAIL]``.
 
-    Overlapping spans share the tag of the first. A text without spans, also a null one, is unchanged.
+    Overlapping spans share the first one's tag. A null text, or one without spans, is unchanged.
     """
 
     @F.arrow_udf("string")
@@ -77,7 +77,8 @@ def _findings(text: str, model: SpanModel) -> list[tuple]:
     accepted: list[tuple[float, Span]] = []
     while spans := list(islice(candidates, _SCORED_AT_ONCE)):
         chances = model.probabilities(np.array([describe(text, span) for span in spans])).tolist()
-        accepted += [(p, span) for p, span in zip(chances, spans) if p >= model.thresholds[span.kind]]
+        scored = zip(chances, spans)
+        accepted += [(p, span) for p, span in scored if p >= model.thresholds[span.kind]]
     accepted.sort(key=lambda pair: (-pair[0], pair[1].start - pair[1].end, pair[1].start))
 
     found = [(*span, True, 1.0) for span in certain]

@@ -139,7 +139,7 @@ def _judge(texts: pa.Array, model: ChainCrf, rules: QualityRules) -> pa.StructAr
 
 
 class _Lines:
-    """The lines with a word in some texts; text i has those from ``bounds[i]`` to the next bound."""
+    """The lines with a word in some texts. Those of text i are ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, texts: pa.Array, rules: QualityRules) -> None:
         split = pc.split_pattern(texts, "\n")

@@ -29,7 +29,7 @@ def row_key(id_column: str = "doc_id") -> Column:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's ``key``, and all its columns in the struct ``row``, safe from name clashes."""
+    """Each document's ``key``, and its columns in the struct ``row``, safe from name clashes."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 

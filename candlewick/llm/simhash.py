@@ -108,7 +108,7 @@ def hamming_links(
 def _leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, segments: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint; and for each fingerprint, the key of its group's first row."""
+    """Each row's key and fingerprint, and for each fingerprint its group's first key."""
     prints = materialized(
         docs.select(
             row_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint")
@@ -141,7 +141,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _ball_keys(value: Column, segments: int, radius: int) -> Column:
-    """For each segment, its ``own_bits`` and all ``bits`` that are at most ``radius`` flips away."""
+    """For each segment, its ``own_bits`` and all ``bits`` at most ``radius`` flips away."""
 
     def mask(positions) -> Column:
         unsigned = sum(1 << position for position in positions)

@@ -71,7 +71,8 @@ class _Windows:
     def __init__(self, docs: pa.RecordBatch, window: int) -> None:
         self.window, self.words = window, split_words(docs["text"])
         ids, bounds = self.words.ids, self.words.bounds
-        self.starts = np.flatnonzero(np.arange(len(ids)) + window <= bounds[run_numbers(bounds) + 1])
+        text_ends = bounds[run_numbers(bounds) + 1]
+        self.starts = np.flatnonzero(np.arange(len(ids)) + window <= text_ends)
 
         rivals = min(_RUNS_PER_WINDOW, (window + 1) // 2)
         hashes = np.pad(self.words.hashes()[ids], (0, window))
@@ -119,7 +120,8 @@ def _phrases(window: int, docs: pa.RecordBatch, answers: pa.Table) -> pa.Table:
     confirmed = starts[recurs]
     opens, closes = np.diff(confirmed, prepend=-2) != 1, np.diff(confirmed, append=-2) != 1
     passage_starts = np.maximum.accumulate(np.where(opens, confirmed, 0))
-    tiles = np.unique(digests.inverse[recurs][closes | ((confirmed - passage_starts) % window == 0)])
+    is_tile = closes | ((confirmed - passage_starts) % window == 0)
+    tiles = np.unique(digests.inverse[recurs][is_tile])
     return pa.table({"phrase": pa.array(windows.spell(starts[digests.places[tiles]]), pa.string())})
 
 

@@ -7,7 +7,7 @@ once in advance, and those that come out whole are counted by a lookup from then
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -23,7 +23,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # It writes the bytes that aren't printable as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE)}
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 _REMEMBERED_PIECES = 500_000
 
 
@@ -109,10 +109,10 @@ class TokenCounter:
 class _Memo(dict):
     """Computes missing values, and starts afresh when it is full."""
 
-    def __init__(self, compute) -> None:
+    def __init__(self, compute: Callable[[str], int]) -> None:
         self._compute = compute
 
-    def __missing__(self, key: str):
+    def __missing__(self, key: str) -> int:
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         value = self[key] = self._compute(key)

@@ -1,13 +1,13 @@
 """Extract articles from web pages with a wrapper induced for each host.
 
 Every page is aligned with its host's commonest layout by simple tree matching, which gives each
-block of text a slot. Counting over all pages of the host then shows which texts are constant, and so
-template, and how much varying text each slot carries. A host's pages never meet in one task, and a
-wrapper is at most a few times as large as the outline of an average page.
+block of text a slot. Counting over all pages of the host then shows which texts are constant, and
+so template, and how much varying text each slot carries. A host's pages never meet in one task, and
+a wrapper is at most a few times as large as the outline of an average page.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -119,9 +119,10 @@ def induce_wrappers(pages: DataFrame, rules: InductionRules = InductionRules())
 def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
     """Each common slot's constant texts, and its other text per page."""
     node, text, chars, link_chars, opens_node = (F.col("block")[field] for field in range(5))
+    slot = F.get("slots", node.cast("int"))
     texts = (
         placed.withColumn("block", F.explode("blocks"))
-        .groupBy("host", "host_pages", F.get("slots", node.cast("int")).alias("slot"), text.alias("text"))
+        .groupBy("host", "host_pages", slot.alias("slot"), text.alias("text"))
         .agg(
             F.count("*").alias("pages"),
             F.sum(chars).alias("chars"),
@@ -130,8 +131,8 @@ def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
         )
     )
     common = rules.slot_share * F.col("host_pages")
-    may_be_constant = F.col("pages") >= F.greatest(F.lit(rules.min_pages), rules.constant_share * common)
-    frequent = F.when(may_be_constant, F.struct("text", "pages", "chars", "link_chars"))
+    fewest = F.greatest(F.lit(rules.min_pages), rules.constant_share * common)
+    frequent = F.when(F.col("pages") >= fewest, F.struct("text", "pages", "chars", "link_chars"))
     filled = (
         texts.groupBy("host", "host_pages", "slot")
         .agg(
@@ -140,15 +141,15 @@ def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
         )
         .where(F.col("opens") >= common)
     )
-    constants = F.filter("frequent", lambda text: text.pages >= rules.constant_share * F.col("opens"))
+    nearly_all = rules.constant_share * F.col("opens")
+    constants = F.filter("frequent", lambda text: text.pages >= nearly_all)
 
     def varying(name: str) -> Column:
         rest = F.aggregate(constants, F.col(name), lambda left, text: left - text[name])
         return (rest / F.col("opens")).alias(name)
 
-    return filled.select(
-        "host", "slot", varying("chars"), varying("link_chars"), constants["text"].alias("constants")
-    )
+    digests = constants["text"].alias("constants")
+    return filled.select("host", "slot", varying("chars"), varying("link_chars"), digests)
 
 
 def _host() -> Column:
@@ -178,12 +179,13 @@ def _read_wrapper(written: str | None) -> _Wrapper:
     if written is None:
         return _Wrapper(_NO_MODEL, {}, set())
     wrapper = json.loads(written)
-    usual = {s["slot"]: SlotText(s["chars"], s["link_chars"]) for s in wrapper["slots"] if s["chars"]}
-    constants = {(s["slot"], text) for s in wrapper["slots"] for text in s["constants"]}
+    known = wrapper["slots"]
+    usual = {s["slot"]: SlotText(s["chars"], s["link_chars"]) for s in known if s["chars"]}
+    constants = {(s["slot"], text) for s in known for text in s["constants"]}
     return _Wrapper(wrapper["model"], usual, constants)
 
 
-def _extract(html: str, wrapper: _Wrapper, align) -> str:
+def _extract(html: str, wrapper: _Wrapper, align: Callable[[str, str], list[int]]) -> str:
     page = Page(html)
     own_slots, blocks = align(wrapper.model, json.dumps(page.nodes)), unmarked_blocks(page)
     if wrapper.constants:
