@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``. All rows stay; null texts stay null."""
+    """Replace personal data by tags and recount ``n_chars``. Every row and every null stays."""
     redacted = redact_personal_data(docs, queries.span_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
