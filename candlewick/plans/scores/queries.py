@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.values import fixed_decimals
 from candlewick.jobs.training import store_outside_predictions
-from candlewick.operators import metrics, scores
+from candlewick.operators import backtest, metrics, scores
 from candlewick.plans import inputs
 from candlewick.runtime import scratch_folder
 
@@ -95,6 +95,11 @@ def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.signal_returns(inputs.scores(spark, data_dir), inputs.bars(spark, data_dir))
 
 
+def backtest_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the value and drawdown of holding what each model predicts to rise."""
+    return backtest.portfolio(inputs.scores(spark, data_dir), inputs.bars(spark, data_dir))
+
+
 def score_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, why delivered scores don't count in its metrics."""
     score_deliveries = inputs.table(spark, data_dir, "model_scores")
