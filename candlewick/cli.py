@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
 from candlewick.jobs import conversion, features, prices, statements, training
+from candlewick.jobs.dashboard import Dashboard
 from candlewick.jobs.promotion import ModelRegistry
 from candlewick.jobs.stages import Stages
 from candlewick.models.forest import ForestSettings
 from candlewick.operators import dashboard
 from candlewick.operators.bars import current_bars
 from candlewick.plans.catalog import all_queries
-from candlewick.sources.tables import read_table_or_empty, replace_table
+from candlewick.runtime import literal_table
+from candlewick.sources.tables import replace_table
 from candlewick.sources.workbooks import DATA_SHEET
 from candlewick.streaming import bars as live
 from candlewick.streaming import feeds
+from candlewick.streaming.files import FileFeatures
+from candlewick.streaming.watched_folder import WatchedFolder
 
 LIVE_TABLES = {
     "bars": live.CurrentBars,
@@ -38,7 +42,7 @@ def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.DELIVERIES).parquet(folder)
+    return spark.read.schema(schemas.DELIVERIES).parquet(folder, recursiveFileLookup=True)
 
 
 def convert(spark: SparkSession, workbooks: str, output: str, sheet: str = DATA_SHEET) -> DataFrame:
@@ -73,7 +77,7 @@ def refresh_features(spark: SparkSession, feed: str, output: str) -> DataFrame:
 
 
 def backfill_year(spark: SparkSession, feed: str, output: str, year: int) -> DataFrame:
-    """Rebuild one year of a feature table that is stored by year."""
+    """Rebuild one year of the feed's feature table."""
     return features.backfill_year(_feed(spark, feed), output, year)
 
 
@@ -113,10 +117,45 @@ def retrain(spark: SparkSession, feed: str, registry: str, as_of: str) -> DataFr
     return models.decisions()
 
 
-def overview(spark: SparkSession, feature_table: str, tickers: str = "") -> DataFrame:
-    """Show the row count and average risk of some comma-separated tickers, or of all."""
-    rows = read_table_or_empty(spark, feature_table, schemas.schema_of(schemas.FEATURES))
-    return dashboard.overview(dashboard.filter_tickers(rows, tickers.split(",") if tickers else []))
+def _chosen(features: DataFrame, tickers: str, defaults: bool) -> list[str]:
+    if defaults:
+        return [row.ticker for row in dashboard.default_tickers(features).collect()]
+    return tickers.split(",") if tickers else []
+
+
+def overview(
+    spark: SparkSession, feature_table: str, tickers: str = "", defaults: bool = False
+) -> DataFrame:
+    """Show the row count and average risk of comma-separated tickers, the default ones or all."""
+    rows = Dashboard(spark, feature_table).features()
+    return dashboard.overview(dashboard.filter_tickers(rows, _chosen(rows, tickers, defaults)))
+
+
+def preview(
+    spark: SparkSession, feature_table: str, tickers: str = "", defaults: bool = False
+) -> DataFrame:
+    """Show the first 100 feature rows of comma-separated tickers, the default ones or all."""
+    rows = Dashboard(spark, feature_table).features()
+    return dashboard.preview(dashboard.filter_tickers(rows, _chosen(rows, tickers, defaults)))
+
+
+def trend(spark: SparkSession, feature_table: str, ticker: str = "") -> DataFrame:
+    """Show the close and the two trend averages of a ticker, by default of the first."""
+    selection = literal_table(spark, [(1, None, ticker or None)], schemas.SELECTIONS)
+    return Dashboard(spark, feature_table).trend(selection).orderBy("point_no", "series")
+
+
+def scatter(
+    spark: SparkSession,
+    feature_table: str,
+    prediction_table: str,
+    tickers: str = "",
+    defaults: bool = False,
+) -> DataFrame:
+    """Show risk against probability for comma-separated tickers, the default ones or all."""
+    board = Dashboard(spark, feature_table, prediction_table)
+    chosen = _chosen(board.features(), tickers, defaults)
+    return dashboard.scatter_points(dashboard.filter_tickers(board.predictions(), chosen))
 
 
 def run_all(spark: SparkSession, workbooks: str, price_files: str, output: str) -> DataFrame:
@@ -130,6 +169,14 @@ def catch_up(spark: SparkSession, table: str, feed: str, output: str) -> DataFra
     return live_table.catch_up(feeds.watch(spark, feed, schemas.DELIVERIES))
 
 
+def catch_up_files(
+    spark: SparkSession, price_files: str, output: str, compute_averages: bool = False
+) -> DataFrame:
+    """Take a price folder's new and changed files into a live feature table."""
+    watched = WatchedFolder(spark, price_files, f"{output}/landing")
+    return FileFeatures(spark, output, compute_averages).catch_up(watched.stream())
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a ready-made query over a folder of market tables, and store its result if asked to."""
     rows = _choose(all_queries(), name)(spark, data_dir)
@@ -149,8 +196,12 @@ COMMANDS = [
     predict,
     retrain,
     overview,
+    preview,
+    trend,
+    scatter,
     run_all,
     catch_up,
+    catch_up_files,
     query,
 ]
 
@@ -166,6 +217,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
             parser.add_argument(option, action="store_true")
         else:
             parser.add_argument(option, type=kind, default=parameter.default)
+    parser.add_argument("--show", type=int, default=dashboard.PREVIEW_ROWS, help="rows to print")
     parser.set_defaults(command=command)
 
 
@@ -181,4 +233,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("candlewick").getOrCreate()
-    arguments.pop("command")(spark, **arguments).show(truncate=60)
+    command, shown = arguments.pop("command"), arguments.pop("show")
+    command(spark, **arguments).show(shown, truncate=60)

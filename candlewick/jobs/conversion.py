@@ -1,16 +1,15 @@
 """Write CSV files: from workbooks, and from the feed."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import csv_text
-from candlewick.functions.file_names import csv_name, fits_file_name
+from candlewick.functions.file_names import XLSX, csv_name, fits_file_name
 from candlewick.operators.bars import current_bars, has_key
 from candlewick.sources import folders, price_files, workbooks
-from candlewick.sources.markers import MarkerLog
+from candlewick.sources.publishing import publish
 from candlewick.sources.tables import beside, read_table, replace_table, report_rejects
 
 log = logging.getLogger(__name__)
@@ -22,16 +21,17 @@ def convert_workbooks(
     """Write one sheet of every workbook in a folder as a CSV file of the same name.
 
     Returns the report that is stored in ``<csv_folder>_report``: each workbook's ``path``,
-    ``csv_name`` and ``status``, which is 'converted' or says why there is no file.
+    ``csv_name`` and ``status``, which is 'converted' or says why there is no file. The files
+    replace those of the last conversion into this folder.
     """
-    sheets = workbooks.sheets(folders.read_binary_files(spark, workbook_folder), sheet)
+    sheets = workbooks.sheets(folders.read_binary_files(spark, workbook_folder, XLSX), sheet)
     files = sheets.select(
         F.col("path").alias("workbook"),
         csv_name(F.col("path")).alias("path"),
         "status",
         workbooks.as_csv(F.col("rows")).alias("content"),
     ).replace("read", "converted", "status")
-    written = folders.writing_files(files, csv_folder).toDF("path", "csv_name", "status")
+    written = publish(files, csv_folder).toDF("path", "csv_name", "status")
     report_folder = beside(csv_folder, "report")
     report = replace_table(written, report_folder)
     if failed := report.where(F.col("status") != "converted").count():
@@ -70,31 +70,11 @@ def export_price_files(
 ) -> DataFrame:
     """Write the feed as one price file per ticker, and return the files as read back.
 
-    The files go to a new subfolder, which replaces the earlier export in one step once it is
-    complete; ``current_export`` names it. So readers never see half an export, nor the file of a
-    ticker that has left the feed. Tickers that can't be part of a file name are rejected.
+    The files lie in ``export_folder`` itself, where the feature job can read them, and replace
+    those of the last export. Tickers that can't be part of a file name are rejected.
     """
-    spark = deliveries.sparkSession
-    exports = _exports(spark, export_folder)
-    name = f"export-{exports.length + 1:06d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{export_folder}/{name}"
     exportable = fits_file_name(F.col("ticker"))
-
     skipped = deliveries.where(has_key() & ~exportable).select("ticker").distinct()
     report_rejects(skipped, beside(export_folder, "rejected"))
     files = price_files.render(current_bars(deliveries.where(exportable)), symbol_suffix)
-    written = replace_table(folders.writing_files(files, folder), beside(folder, "report"))
-    exports.append({"folder": name})
-    return folders.read_named_files(written.select("path"), folder)
-
-
-def current_export(spark: SparkSession, export_folder: str) -> str:
-    """The folder of price files that the last complete export wrote."""
-    export = _exports(spark, export_folder).last()
-    if export is None:
-        raise FileNotFoundError(f"nothing has been exported to {export_folder}")
-    return f"{export_folder}/{export['folder']}"
-
-
-def _exports(spark: SparkSession, export_folder: str) -> MarkerLog:
-    return MarkerLog(spark, f"{export_folder}/_exports")
+    return folders.read_named_files(publish(files, export_folder).select("path"), export_folder)

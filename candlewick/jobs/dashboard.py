@@ -1,34 +1,39 @@
 """The dashboard's views over the stored feature and prediction tables."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import dashboard
-from candlewick.schemas import FEATURES, PREDICTIONS, schema_of
+from candlewick.operators.joins import salted_join
+from candlewick.runtime import materialized
+from candlewick.schemas import BAR_KEY, FEATURES, PREDICTIONS, schema_of
 from candlewick.sources.tables import read_table_or_empty
 
+log = logging.getLogger(__name__)
+
 # The model name shown for predictions that the training job stored.
 OWN_MODEL = "direction_forest"
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Answers for a table of user selections. A table that isn't stored yet counts as empty."""
+    """Answers for a table of user selections. A missing or unfinished table counts as empty."""
 
     spark: SparkSession
     features_folder: str
-    predictions_folder: str
+    predictions_folder: str | None = None
 
     def features(self) -> DataFrame:
-        """The stored feature rows. Averages that the table was built without are null."""
-        stored = read_table_or_empty(self.spark, self.features_folder, schema_of(FEATURES))
-        absent = [name for name in dashboard.CHART_SERIES if name not in stored.columns]
-        return stored.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+        """The stored feature rows."""
+        return read_table_or_empty(self.spark, self.features_folder, schema_of(FEATURES))
 
     def predictions(self) -> DataFrame:
         """The stored predictions, of outside models or of the direction forest."""
+        if self.predictions_folder is None:
+            raise ValueError("this view needs a folder of predictions")
         stored = read_table_or_empty(self.spark, self.predictions_folder, schema_of(PREDICTIONS))
         if "model_name" in stored.columns:
             return stored
@@ -49,10 +54,48 @@ class Dashboard:
         return dashboard.preview_per_selection(self.features(), selections)
 
     def trend(self, selections: DataFrame) -> DataFrame:
-        """The chart lines of every ticker that some selection charts."""
-        return dashboard.price_series(dashboard.charted_rows(self.features(), selections))
+        """The chart lines of every ticker that some selection charts.
+
+        Averages that the table was built without are warned of, and their lines are null.
+        """
+        features = self.features()
+        if absent := [name for name in dashboard.CHART_SERIES if name not in features.columns]:
+            advice = "build it with computed averages to chart them"
+            log.warning("%s has no %s; %s", self.features_folder, " or ".join(absent), advice)
+            features = features.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+        return dashboard.price_series(dashboard.charted_rows(features, selections))
 
     def risk_probability(self, selections: DataFrame) -> DataFrame:
         """The scatter points of every ticker that some selection lists, or of all if none does."""
         chosen = dashboard.chosen_tickers(selections)
         return dashboard.scatter_points(dashboard.filter_tickers(self.predictions(), chosen))
+
+    def contents(self, selections: DataFrame) -> DataFrame:
+        """One row per selection that sums up what each of the four views shows."""
+        preview_ends = (
+            self.preview(selections)
+            .groupBy("selection_id")
+            .agg(*[F.max_by(name, "row_no") for name in BAR_KEY])
+            .toDF("selection_id", "preview_end_ticker", "preview_end_date")
+        )
+        report = self.overview(selections).drop("avg_risk_text")
+        for view in (preview_ends, self._trend_sizes(selections), self._scatter_sizes(selections)):
+            report = report.join(view, "selection_id", "left")
+        return report.fillna(0, [name for name in report.columns if name.endswith("_points")])
+
+    def _trend_sizes(self, selections: DataFrame) -> DataFrame:
+        points = [
+            F.count_if(F.col("series") == name).alias(f"{name}_points")
+            for name in dashboard.CHART_SERIES
+        ]
+        lines = self.trend(selections).where(F.isnotnull("value")).groupBy("ticker").agg(*points)
+        charts = dashboard.chart_tickers(self.features(), selections)
+        sizes = salted_join(charts, lines, ["ticker"], "selection_id", "left")
+        return sizes.withColumnRenamed("ticker", "chart_ticker")
+
+    def _scatter_sizes(self, selections: DataFrame) -> DataFrame:
+        rises = F.col("prediction") == 1
+        counts = [F.count("*").alias("scatter_points"), F.count_if(rises).alias("up_points")]
+        points = self.predictions().groupBy("ticker").agg(*counts)
+        per_ticker = dashboard.distinct_tickers(self.features()).join(points, "ticker", "left")
+        return dashboard.totals_per_selection(materialized(per_ticker), selections)

@@ -1,12 +1,10 @@
 """Build the feature table, and keep it up to date."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.prices import open_price_folder
-from candlewick.operators.bars import current_bars, received_before
+from candlewick.operators.bars import current_bars
 from candlewick.operators.features import (
     feature_rows,
     feature_rows_from_averages,
@@ -14,10 +12,14 @@ from candlewick.operators.features import (
     revised_signals,
 )
 from candlewick.operators.joins import changes_to, matching
+from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
+from candlewick.sources.bar_history import BarHistory
 from candlewick.sources.merged_table import MergedTable
-from candlewick.sources.tables import beside, check_table_folder, replace_table
+from candlewick.sources.tables import beside, replace_table
+
+_ARRIVALS = "arrival_day date, checksum decimal(38,0)"
 
 
 def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame:
@@ -57,14 +59,14 @@ def build_from_files(
 def build_from_feed(
     deliveries: DataFrame, features_folder: str, files: int | None = None
 ) -> DataFrame:
-    """Replace the feature table with the features of the feed's current bars."""
-    return replace_table(bar_features(current_bars(deliveries)), features_folder, files)
+    """Replace the feature table with the features of the feed's current bars, in one step.
 
-
-def build_by_year(deliveries: DataFrame, features_folder: str) -> None:
-    """Replace the feature table with one that has a folder per year, for ``backfill_year``."""
-    features = bar_features(current_bars(deliveries)).withColumn("year", F.year("trade_date"))
-    replace_table(features, features_folder, partition_by="year")
+    ``refresh`` and ``backfill_year`` go on with this table. ``files`` sets a year's files.
+    """
+    table = _feed_table(deliveries.sparkSession, features_folder)
+    features = bar_features(current_bars(deliveries))
+    table.replace(features.repartition(files) if files else features)
+    return table.read()
 
 
 def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> DataFrame:
@@ -73,35 +75,60 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
     The year is cut out after the windows: averages reach back, and labels forward, across gaps of
     any length.
     """
-    check_table_folder(deliveries.sparkSession, features_folder, partition_by="year")
-    features = bar_features(current_bars(deliveries)).where(F.year("trade_date") == year)
-    return replace_table(features, f"{features_folder}/year={year}")
+    table = _feed_table(deliveries.sparkSession, features_folder)
+    table.replace_year(bar_features(current_bars(deliveries)), year)
+    return table.last_merged()
 
 
 def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
-    """Bring a merged feature table up to date with the whole feed, and return what changed.
+    """Bring the feature table up to date with a feed that has grown, and return what changed.
 
-    The first run creates the table. Later ones look only at rows that newer deliveries can reach,
-    and write only those that differ. ``change`` is 'insert', 'delete', 'update', or 'averages'
-    if nothing but the moving averages moved. The list is stored in ``<features_folder>_changes``
-    before it is merged, so a stop loses neither the list nor the changes.
+    New deliveries are found by a checksum for each day of arrival, so it doesn't matter how old or
+    how far ahead their timestamps are. Only the rows that they can reach are worked out, and only
+    those that differ are written. The first refresh after a build takes in the whole feed, to set
+    up the state for this in ``<features_folder>_state``; without a build it creates the table.
+
+    ``change`` is 'insert', 'delete', 'update', or 'averages' if nothing but the moving averages
+    moved. The list is stored in ``<features_folder>_changes`` before it is merged, so a stop loses
+    neither the list nor the changes.
     """
-    table = MergedTable(deliveries.sparkSession, features_folder, schema_of(FEATURES), BAR_KEY)
-    newest = deliveries.agg(F.max("received_at").cast("string")).first()[0]
-    if not table.notes.get("seen_until"):
-        table.merge(bar_features(current_bars(deliveries)), seen_until=newest)
-        return table.read().withColumn("change", F.lit("insert"))
-
-    is_new = ~received_before(datetime.fromisoformat(table.notes["seen_until"]))
-    tickers = matching(deliveries.where(is_new), "ticker")
-    revised = revised_signals(tickers(current_bars(deliveries)).withColumn("is_new", is_new))
+    spark = deliveries.sparkSession
+    table = _feed_table(spark, features_folder)
+    state = f"{beside(features_folder, 'state')}/build-{table.last_replaced}"
+    ledger = MergedTable(spark, f"{state}/arrivals", _ARRIVALS, ["arrival_day"])
+    dated = deliveries.withColumn("arrival_day", F.to_date("received_at"))
+    checksum = F.sum(F.xxhash64("row_id").cast("decimal(28,0)")).alias("checksum")
+    changed_days = materialized(dated.groupBy("arrival_day").agg(checksum).subtract(ledger.read()))
+
+    news = matching(changed_days, "arrival_day")(dated)
+    revised = revised_signals(BarHistory(spark, state).take_in(news)).select(FEATURES)
+    if table.merges:
+        listed_in = f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}"
+        changes = replace_table(_changes(table, materialized(revised)), listed_in)
+        table.merge(changes, delete=F.col("change") == "delete")
+        table.compact_if_due()
+    else:
+        table.merge(revised.where(is_complete()))
+        changes = table.read().withColumn("change", F.lit("insert"))
+    ledger.merge(changed_days)
+    return changes
+
+
+def _feed_table(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, schema_of(FEATURES), BAR_KEY, by_year="trade_date")
+
+
+def _changes(table: MergedTable, revised: DataFrame) -> DataFrame:
+    """Compare revised rows with their stored versions, which are picked out before any shuffle."""
+    first_date = revised.agg(F.min("trade_date")).first()[0]
+    bar = {"bar": F.xxhash64(*BAR_KEY)}
+    same_bars = matching(revised.withColumns(bar), "bar")
+
+    def in_reach(rows: DataFrame) -> DataFrame:
+        return same_bars(rows.where(F.col("trade_date") >= first_date).withColumns(bar)).drop("bar")
+
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])
     change = F.when(unmoved, "averages").otherwise(F.col("change")).alias("change")
-    changes = replace_table(
-        changes_to(table.read(tickers), revised, BAR_KEY, ~is_complete()).select(*FEATURES, change),
-        f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}",
-    )
-    table.merge(changes, delete=F.col("change") == "delete", seen_until=newest)
-    table.compact_if_due()
-    return changes
+    changes = changes_to(table.read(in_reach), revised, BAR_KEY, ~is_complete())
+    return changes.select(*FEATURES, change)

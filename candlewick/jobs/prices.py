@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.file_names import CSV, XLSX
 from candlewick.operators.ordering import latest
 from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BAR_VALUES, schema_of
@@ -13,7 +14,7 @@ from candlewick.sources.tables import beside, replace_table, report_rejects
 
 def open_price_folder(spark: SparkSession, price_folder: str, output_folder: str) -> DataFrame:
     """The files of a price folder, after reporting those with a wrong name or header."""
-    files = folders.read_text_files(spark, price_folder)
+    files = folders.read_text_files(spark, price_folder, CSV)
     report_rejects(price_files.rejected(files), beside(output_folder, "rejected"))
     return files
 
@@ -22,7 +23,7 @@ def open_workbook_folder(
     spark: SparkSession, workbook_folder: str, output_folder: str, sheet: str
 ) -> DataFrame:
     """The sheets of a workbook folder, decoded once, after reporting the workbooks that fail."""
-    files = folders.read_binary_files(spark, workbook_folder)
+    files = folders.read_binary_files(spark, workbook_folder, XLSX)
     sheets = materialized(workbooks.sheets(files, sheet))
     report_rejects(workbooks.failures(sheets), beside(output_folder, "rejected"))
     return sheets
@@ -50,7 +51,7 @@ def quarantine_price_files(
     spark: SparkSession, price_folder: str, quarantine_folder: str
 ) -> DataFrame:
     """Store the price files and lines that can't be used as they are, each with its reason."""
-    faults = price_file_checks.faults(folders.read_text_files(spark, price_folder))
+    faults = price_file_checks.faults(folders.read_text_files(spark, price_folder, CSV))
     return report_rejects(faults, quarantine_folder)
 
 

@@ -1,6 +1,7 @@
 """The whole way from raw folders to stored predictions, in stages that a restart resumes."""
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,23 @@ from candlewick.sources.tables import read_table, replace_table
 log = logging.getLogger(__name__)
 
 
+def run_unfinished(spark: SparkSession, folder: str, stages: Iterable[Callable[[], None]]) -> None:
+    """Run in order those stages that ``folder`` doesn't record as finished, and record them."""
+    for stage in stages:
+        marker = f"{folder}/_finished/{stage.__name__}.json"
+        if exists(spark, marker):
+            log.info("skipping %s, which is finished", stage.__name__)
+            continue
+        stage()
+        write_marker(spark, marker, {"application": spark.sparkContext.applicationId})
+
+
+def hits_per_ticker(predictions: DataFrame) -> DataFrame:
+    """Each ticker's held-out rows, and how many of them were predicted rightly."""
+    counts = [F.count("*").alias("test_rows"), F.count_if(is_right()).alias("correct_rows")]
+    return predictions.groupBy("ticker").agg(*counts)
+
+
 @dataclass(frozen=True)
 class Stages:
     """One run over a workbook folder and a price folder.
@@ -38,13 +56,8 @@ class Stages:
 
     def run(self) -> DataFrame:
         """Run the stages that aren't finished yet, in order, and return the stored overview."""
-        for stage in (self.convert, self.build_features, self.train, self.summarise):
-            marker = self._at(f"_finished/{stage.__name__}.json")
-            if exists(self.spark, marker):
-                log.info("skipping %s, which is finished", stage.__name__)
-                continue
-            stage()
-            write_marker(self.spark, marker, {"application": self.spark.sparkContext.applicationId})
+        stages = [self.convert, self.build_features, self.train, self.summarise]
+        run_unfinished(self.spark, self.output_folder, stages)
         return self._read("overview")
 
     def convert(self) -> None:
@@ -78,11 +91,7 @@ class Stages:
             .groupBy("ticker")
             .agg(F.count("*").alias("feature_rows"), F.avg("risk_score").alias("avg_risk"))
         )
-        tests = (
-            self._read("predictions")
-            .groupBy("ticker")
-            .agg(F.count("*").alias("test_rows"), F.count_if(is_right()).alias("correct_rows"))
-        )
+        tests = hits_per_ticker(self._read("predictions"))
         overview = bars.join(features, "ticker", "left").join(tests, "ticker", "left")
         counts = ["feature_rows", "test_rows", "correct_rows"]
         replace_table(overview.fillna(0, counts), self._at("overview"))

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.file_names import CSV
 from candlewick.jobs.prices import open_workbook_folder
 from candlewick.operators.statements import long_table
+from candlewick.runtime import materialized
 from candlewick.sources import folders, statement_files, workbooks
 from candlewick.sources.tables import beside, replace_table, report_rejects
 
 
 def load_statements(spark: SparkSession, statement_folder: str, table_folder: str) -> DataFrame:
     """Replace the long statement table with the figures of a folder's statement files."""
-    files = folders.read_text_files(spark, statement_folder)
-    report_rejects(statement_files.rejected(files), beside(table_folder, "rejected"))
-    return replace_table(long_table(statement_files.statements(files)), table_folder)
+    files = folders.read_text_files(spark, statement_folder, CSV)
+    checked = materialized(statement_files.checked(files))
+    is_ok = F.col("status") == "ok"
+    rejected = checked.where(~is_ok).select("path", F.col("status").alias("reason"))
+    report_rejects(rejected, beside(table_folder, "rejected"))
+    return replace_table(long_table(checked.where(is_ok)), table_folder)
 
 
 def load_workbook_statements(

@@ -16,6 +16,9 @@ from candlewick.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
+# What stands for the score of a forest that had no rows to learn from.
+UNINFORMED_GUESS = {"prediction": 0, "probability": 0.5}
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -27,7 +30,7 @@ class TrainingRun:
     def summary(self) -> DataFrame:
         """One row: the row counts, the confusion counts, accuracy and ROC AUC."""
         train_rows = F.lit(self.forest.train_rows).cast("bigint")
-        return metrics.summary(self._outcomes()).select(
+        return metrics.summary(self.predictions).select(
             (train_rows + F.col("outcomes")).alias("loaded_rows"),
             train_rows.alias("train_rows"),
             F.col("outcomes").alias("test_rows"),
@@ -38,7 +41,7 @@ class TrainingRun:
 
     def class_report(self) -> DataFrame:
         """Precision, recall, F1 and support per class, with their averages."""
-        return metrics.classification_report(self._outcomes())
+        return metrics.classification_report(self.predictions)
 
     def top_features(self, count: int = 5) -> DataFrame:
         """The most important features."""
@@ -51,10 +54,6 @@ class TrainingRun:
             for row in rows:
                 log.info("%s", ", ".join(_shown(*field) for field in row.asDict().items()))
 
-    def _outcomes(self) -> DataFrame:
-        # A forest that had no rows to learn from counts as a guess that never calls a rise.
-        return self.predictions.fillna({"prediction": 0, "probability": 0.5})
-
 
 def _shown(name: str, value: object) -> str:
     return f"{name} {value:.4f}" if isinstance(value, float) else f"{name} {value}"
@@ -75,7 +74,8 @@ def fit_and_score(
     rows = random_split(features, test_share, settings.seed)
     forest = DirectionForest.fit(rows.where(is_train()), settings)
     held_out = rows.where(is_test()).select(*BAR_KEY, *forest.inputs, "target")
-    return TrainingRun(forest, replace_table(forest.score(held_out), predictions_folder))
+    scored = forest.score(held_out).fillna(UNINFORMED_GUESS)
+    return TrainingRun(forest, replace_table(scored, predictions_folder))
 
 
 def train_direction_model(
@@ -95,18 +95,6 @@ def train_direction_model(
     return run
 
 
-def load_or_train(bars: DataFrame, run_folder: str) -> TrainingRun:
-    """The training run kept in ``run_folder``, after making one from ``bars`` if there is none."""
-    spark = bars.sparkSession
-    model_folder, predictions_folder = f"{run_folder}/model", f"{run_folder}/predictions"
-    if is_saved(spark, model_folder):
-        forest = DirectionForest.load(spark, model_folder)
-        return TrainingRun(forest, read_table(spark, predictions_folder))
-    run = fit_and_score(training_rows(bars), predictions_folder)
-    run.forest.save(spark, model_folder)
-    return run
-
-
 def fit_and_save(
     bars: DataFrame, model_folder: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DirectionForest:

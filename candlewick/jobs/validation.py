@@ -1,5 +1,6 @@
 """Test forests honestly: fitted on the past only, and scored on what came after."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
@@ -9,14 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.jobs.training import training_rows
+from candlewick.functions.indicators import predicted_class
+from candlewick.jobs.training import UNINFORMED_GUESS, training_rows
 from candlewick.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSettings
 from candlewick.operators import metrics
 from candlewick.operators.splits import is_test, is_train, time_split
 from candlewick.runtime import concurrently, literal_table, materialized
-from candlewick.schemas import PREDICTIONS
+from candlewick.schemas import BAR_KEY, MODEL_INPUTS, PREDICTIONS
 from candlewick.sources.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 
 class Validation(NamedTuple):
     """The ROC AUC of the risk score and of a forest; None without a forest or test rows."""
@@ -113,3 +117,34 @@ def tune(
         "roc_auc double, is_best boolean"
     )
     return literal_table(spark, table, schema)
+
+
+def input_lift(
+    features: DataFrame,
+    further_inputs: Sequence[str],
+    cut_off: date,
+    predictions_folder: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Test whether further inputs help: fit without and with them, on the same earlier rows.
+
+    Stores the rows from ``cut_off`` on with ``price_probability`` and ``combined_probability``,
+    and logs each forest's accuracy and ROC AUC on them.
+    """
+    forests = {"price": MODEL_INPUTS, "combined": [*MODEL_INPUTS, *further_inputs]}
+    split = time_split(features, cut_off).select(*BAR_KEY, *forests["combined"], "target", "split")
+    rows = materialized(split)
+    earlier, scored = rows.where(is_train()), rows.where(is_test())
+    fits = [partial(DirectionForest.fit, earlier, settings, names) for names in forests.values()]
+    for name, forest in zip(forests, concurrently(rows.sparkSession, fits)):
+        scored = forest.score(scored).fillna(UNINFORMED_GUESS).drop("prediction")
+        scored = scored.withColumnRenamed("probability", f"{name}_probability")
+    chances = [f"{name}_probability" for name in forests]
+    kept = scored.select(*BAR_KEY, "target", *further_inputs, *chances)
+    stored = replace_table(kept, predictions_folder)
+
+    outcomes = stored.unpivot("target", chances, "forest", "probability")
+    outcomes = outcomes.withColumn("prediction", predicted_class(F.col("probability")))
+    for row in metrics.summary(outcomes, ["forest"]).collect():
+        log.info("%s: accuracy %.4f, roc_auc %.4f", row.forest, row.accuracy, row.roc_auc)
+    return stored

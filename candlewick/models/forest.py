@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import predicted_class
-from candlewick.models.inputs import available_inputs, encoded, in_fixed_layout
+from candlewick.models.inputs import ROWS_PER_TASK, available_inputs, encoded, in_fixed_layout
 from candlewick.runtime import concurrently, literal_table
-from candlewick.schemas import BAR_KEY
+from candlewick.schemas import BAR_KEY, MODEL_INPUTS
 from candlewick.sources.markers import MarkerLog
 
 NODES = (
@@ -28,11 +28,16 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest and the seed of its random draws."""
+    """The size of a forest and the seed of its random draws.
+
+    The fit runs in one task for every ``rows_per_task`` training rows. The draws depend on that
+    number too, and not on the cluster.
+    """
 
     trees: int = 50
     max_depth: int = 10
     seed: int = 42
+    rows_per_task: int = ROWS_PER_TASK
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -47,19 +52,30 @@ class DirectionForest:
     model: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
+    def fit(
+        cls,
+        features: DataFrame,
+        settings: ForestSettings = DEFAULT_SETTINGS,
+        columns: Sequence[str] = MODEL_INPUTS,
+    ) -> Self:
         """Fit a forest to ``target``. ``features`` is read twice, so it should be stored."""
-        return cls.fit_each(features, [settings])[0]
+        return cls.fit_each(features, [settings], columns)[0]
 
     @classmethod
-    def fit_each(cls, features: DataFrame, candidates: Sequence[ForestSettings]) -> list[Self]:
+    def fit_each(
+        cls,
+        features: DataFrame,
+        candidates: Sequence[ForestSettings],
+        columns: Sequence[str] = MODEL_INPUTS,
+    ) -> list[Self]:
         """Fit several forests side by side on one cached copy of the rows."""
-        inputs = available_inputs(features)
+        inputs = available_inputs(features, columns)
         train_rows = features.count()
         if not train_rows:
             return [cls(inputs, 0, None) for _ in candidates]
         # Rows that are alike in an input take like paths through the trees, which is faster.
-        examples = in_fixed_layout(features, [inputs[-1], *BAR_KEY], train_rows).select(
+        order, per_task = [inputs[-1], *BAR_KEY], min(each.rows_per_task for each in candidates)
+        examples = in_fixed_layout(features, order, train_rows, per_task).select(
             _input_vector(inputs).alias("input_vector"),
             F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES),
         )

@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 # MLlib takes no nulls. This stands for one, and lies outside the range of a flag or a volume.
 MISSING = -1.0
 
-_MOST_ROWS_PER_TASK = 1_000_000
+# A fit gets one task for every so many rows, so a large cluster is kept busy.
+ROWS_PER_TASK = 100_000
 _FEWEST_ROWS_PER_TASK = 2_500
 
 
@@ -57,12 +58,14 @@ def standardised(value: Column, scale: Row) -> Column:
     return (value - scale.mean) / scale.stddev if scale.stddev else F.lit(0.0)
 
 
-def in_fixed_layout(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+def in_fixed_layout(
+    rows: DataFrame, order: Sequence[str], row_count: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Partition and sort the rows by the unique ``order``, and by nothing else.
 
     MLlib seeds its random draws by partition. With a fixed layout, the same rows give the same
     model on any cluster, and a partition lost in mid-fit is rebuilt exactly as it was.
     """
     for_small_input = min(8, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
-    partitions = max(1, for_small_input, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    partitions = max(1, for_small_input, math.ceil(row_count / rows_per_task))
     return rows.repartition(partitions, *order).sortWithinPartitions(*order)

@@ -61,11 +61,16 @@ def chosen_tickers(selections: DataFrame) -> DataFrame:
     return selections.select(F.explode("tickers").alias("ticker")).dropna().distinct()
 
 
-def charted_rows(features: DataFrame, selections: DataFrame) -> DataFrame:
-    """The rows of each selection's chart ticker, else of its first, else of the market's first."""
+def chart_tickers(features: DataFrame, selections: DataFrame) -> DataFrame:
+    """The ``ticker`` that each selection charts: its own, else its first, else the market's."""
     market_first = features.agg(F.min("ticker")).scalar()
     charted = F.coalesce("chart_ticker", F.get("tickers", 0), market_first)
-    tickers = selections.select(charted.alias("ticker")).distinct()
+    return selections.select("selection_id", charted.alias("ticker"))
+
+
+def charted_rows(features: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of the tickers that some selection charts."""
+    tickers = chart_tickers(features, selections).select("ticker").distinct()
     return features.join(tickers, "ticker", "left_semi")
 
 
@@ -106,22 +111,27 @@ def _by_choice(per_ticker: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
+def totals_per_selection(per_ticker: DataFrame, selections: DataFrame) -> DataFrame:
+    """Add up each figure over the tickers that a selection covers; null if it covers none.
+
+    ``per_ticker`` has one row for every ticker with feature rows.
+    """
+    sums = [F.sum(name).alias(name) for name in per_ticker.columns if name != "ticker"]
+    per_choice = _by_choice(per_ticker, market=per_ticker).groupBy(_CHOICE).agg(*sums)
+    chosen = salted_join(_choices(selections), per_choice, _CHOICE, "selection_id", "left")
+    return chosen.groupBy("selection_id").agg(*sums)
+
+
 def overview_per_selection(features: DataFrame, selections: DataFrame) -> DataFrame:
     """``overview`` of the rows that each selection covers."""
     per_ticker = features.groupBy("ticker").agg(
         F.count("*").alias("rows"), F.sum("risk_score").alias("risk")
     )
-    per_choice = (
-        _by_choice(per_ticker, market=per_ticker)
-        .groupBy(_CHOICE)
-        .agg(F.sum("rows").alias("rows"), F.sum("risk").alias("risk"))
-    )
     return _with_risk_text(
-        salted_join(_choices(selections), per_choice, _CHOICE, "selection_id", "left")
-        .groupBy("selection_id")
-        .agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
-            (F.sum("risk") / F.sum("rows")).alias("avg_risk"),
+        totals_per_selection(per_ticker, selections).select(
+            "selection_id",
+            F.zeroifnull("rows").alias("total_rows"),
+            (F.col("risk") / F.col("rows")).alias("avg_risk"),
         )
     )
 

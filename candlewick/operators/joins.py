@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.runtime import shuffle_partitions
 
-_MOST_LISTED_VALUES = 100
+_MOST_LISTED_VALUES = 200
 # About the bytes that a broadcast row takes beyond its value.
 _ROW_OVERHEAD = 32
 

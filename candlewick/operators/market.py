@@ -61,11 +61,14 @@ def breadth(features: DataFrame) -> DataFrame:
     )
 
 
-def daily_risk(bars: DataFrame) -> DataFrame:
-    """Per day, the count, sum and maximum of the risk scores, which longer periods can add up."""
+def daily_risk(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per day, the count, sum and maximum of the risk scores, which longer periods can add up.
+
+    The columns ``within`` divide each day into parts.
+    """
     return (
         with_risk(bars)
-        .groupBy("trade_date")
+        .groupBy("trade_date", *within)
         .agg(
             F.count("risk_score").alias("bars"),
             F.sum("risk_score").alias("total_risk"),
@@ -74,6 +77,12 @@ def daily_risk(bars: DataFrame) -> DataFrame:
     )
 
 
+def whole_days(parts: DataFrame) -> DataFrame:
+    """The ``daily_risk`` of whole days from that of their parts."""
+    sums = [F.sum(name).alias(name) for name in ("bars", "total_risk")]
+    return parts.groupBy("trade_date").agg(*sums, F.max("max_risk").alias("max_risk"))
+
+
 def sliding_risk(days: DataFrame, length: int = 7) -> DataFrame:
     """Add ``daily_risk`` up over windows of ``length`` calendar days, one starting every day."""
     offsets = days.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))

@@ -197,23 +197,31 @@ def with_ratios(annual: DataFrame) -> DataFrame:
     )
 
 
-def with_fundamentals(bars: DataFrame, listings: DataFrame, annual: DataFrame) -> DataFrame:
-    """Give each bar its company's sales and profit of the last period that ended before that day.
+def with_last_period(
+    bars: DataFrame, listings: DataFrame, annual: DataFrame, figures: Sequence[str]
+) -> DataFrame:
+    """Add to each bar its ``company``, and the figures of the last ``period_end`` before that day.
 
     A company's periods, ten at most, travel as one array. That makes this as-of join an equi-join
     on the ticker, which neither loses nor multiplies bars.
     """
-    year = F.struct("period_end", "sales", "net_profit")
+    year = F.struct("period_end", *figures)
     accounts = annual.groupBy("company").agg(F.collect_list(year).alias("years"))
     listed = salted_join(listings, accounts, ["company"], "ticker", "left")
     ended = F.filter("years", lambda year: year["period_end"] < F.col("trade_date"))
     return (
         bars.join(listed, "ticker", "left")
         .withColumn("last_year", F.array_max(ended))
-        .select(*BAR_KEY, "close", "company", "last_year.*")
+        .select(*bars.columns, "company", "last_year.*")
     )
 
 
+def with_fundamentals(bars: DataFrame, listings: DataFrame, annual: DataFrame) -> DataFrame:
+    """Each bar's close beside its company's last sales and profit."""
+    closes = bars.select(*BAR_KEY, "close")
+    return with_last_period(closes, listings, annual, ["sales", "net_profit"])
+
+
 def listing_coverage(deliveries: DataFrame, listings: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each traded or listed ticker with where the way from its bars to its accounts breaks off.
 

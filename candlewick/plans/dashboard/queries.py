@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.dashboard import Dashboard
-from candlewick.jobs.features import build_from_feed
-from candlewick.jobs.training import store_outside_predictions
+from candlewick.jobs.features import build_from_feed, build_from_files
+from candlewick.jobs.training import store_outside_predictions, train_direction_model
 from candlewick.operators import dashboard, splits
 from candlewick.plans import inputs
 from candlewick.runtime import materialized, scratch_folder
@@ -54,6 +54,22 @@ def dashboard_risk_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.risk_probability(_selections(spark, data_dir))
 
 
+def dashboard_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest; gives the chosen tickers' points among its stored held-out predictions."""
+    board = _dashboard_with_features(spark, data_dir)
+    train_direction_model(spark, board.features_folder, board.predictions_folder)
+    points = _of_chosen_tickers(spark, data_dir, board.predictions())
+    return points.select(*BAR_KEY, "risk_score", "target", "probability", "prediction")
+
+
+def dashboard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the price folder to features and predictions; gives what each selection then sees."""
+    board, price_folder = _empty_dashboard(spark), inputs.location(data_dir, "price_files")
+    build_from_files(spark, price_folder, board.features_folder, compute_averages=True)
+    train_direction_model(spark, board.features_folder, board.predictions_folder)
+    return board.contents(_selections(spark, data_dir))
+
+
 def optional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard finds once features are stored, but no predictions yet."""
     return _dashboard_with_features(spark, data_dir).table_sizes()

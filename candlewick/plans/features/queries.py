@@ -29,7 +29,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature table in a chosen number of files, here one per core."""
+    """Store the feature table in a chosen number of files a year, here one per core."""
     files = spark.sparkContext.defaultParallelism
     folder = scratch_folder(spark, "features")
     stored = jobs.build_from_feed(inputs.deliveries(spark, data_dir), folder, files)
@@ -64,7 +64,7 @@ def refresh_features(
 def backfill_feature_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Store the table by year as it stood when ``year`` ended, then rebuild that year alone."""
     deliveries, folder = inputs.deliveries(spark, data_dir), scratch_folder(spark, "features")
-    jobs.build_by_year(deliveries.where(received_before(date(year + 1, 1, 1))), folder)
+    jobs.build_from_feed(deliveries.where(received_before(date(year + 1, 1, 1))), folder)
     return jobs.backfill_year(deliveries, folder, year)
 
 

@@ -34,8 +34,9 @@ def location(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(location(data_dir, name))
+    """A table with its declared schema. Its files may lie in subfolders."""
+    reader = spark.read.schema(TABLES[name])
+    return reader.parquet(location(data_dir, name), recursiveFileLookup=True)
 
 
 def replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from candlewick.jobs import promotion, training, validation
 from candlewick.jobs.features import build_from_feed
 from candlewick.jobs.stages import Stages
+from candlewick.jobs.updating import Update
 from candlewick.models import clusters, forest, logistic, ticker_forests
+from candlewick.operators import statements
+from candlewick.operators.bars import received_before
 from candlewick.operators.market import risk_profiles
 from candlewick.plans import inputs
 from candlewick.runtime import scratch_folder
 from candlewick.schemas import BAR_KEY
-from candlewick.sources.markers import modification_time
 
 HALF_YEARS = [
     date(2024, 1, 1),
@@ -25,20 +27,9 @@ HALF_YEARS = [
 CANDIDATES = [forest.ForestSettings(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 
 
-def _kept_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """Where this application keeps a fit that several queries look at, until the feed changes."""
-    feed = inputs.location(data_dir, "daily_bars")
-    identity = f"{spark.sparkContext.applicationId} {feed} {modification_time(spark, feed)}"
-    return scratch_folder(spark, purpose, identity)
-
-
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingRun:
-    folder = _kept_folder(spark, data_dir, "training")
-    return training.load_or_train(inputs.bars(spark, data_dir), folder)
-
-
-def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    return _kept_folder(spark, data_dir, "forest")
+    features = training.training_rows(inputs.bars(spark, data_dir))
+    return training.fit_and_score(features, scratch_folder(spark, "predictions"))
 
 
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +42,7 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest afresh; gives the run's row counts, accuracy and ROC AUC."""
-    features = training.training_rows(inputs.bars(spark, data_dir))
-    return training.fit_and_score(features, scratch_folder(spark, "predictions")).summary()
+    return _training_run(spark, data_dir).summary()
 
 
 def direction_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,23 +71,45 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Stages(spark, *folders, scratch_folder(spark, "stages")).run()
 
 
+def update_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the features while June 2025's deliveries are held up, catch up, backfill and retrain.
+
+    Gives each ticker's row counts before and after, its risk and the new forest's hits.
+    """
+    deliveries = inputs.deliveries(spark, data_dir)
+    held_up = ~received_before(date(2025, 6, 1)) & received_before(date(2025, 7, 1))
+    first = deliveries.where(received_before(date(2025, 12, 1)) & ~held_up)
+    return Update(first, deliveries, 2024, scratch_folder(spark, "update")).run()
+
+
+def fundamentals_model_lift(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The later rows, scored by a forest without and by one with company margin and growth."""
+    figures = ["net_margin", "sales_growth"]
+    annual = statements.with_ratios(statements.annual_figures(inputs.statements(spark, data_dir)))
+    listings = inputs.table(spark, data_dir, "listings")
+    rows = statements.with_last_period(inputs.features(spark, data_dir), listings, annual, figures)
+    return validation.input_lift(rows, figures, cut_off, scratch_folder(spark, "lift"))
+
+
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on all feature rows and save it; gives the saved trees node by node."""
-    folder = _model_folder(spark, data_dir)
+    folder = scratch_folder(spark, "forest")
     training.fit_and_save(inputs.bars(spark, data_dir), folder)
     return forest.saved_nodes(spark, folder)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of ``forest_fit``'s forest by importance, with the top five marked."""
-    saved = training.load_or_fit(inputs.bars(spark, data_dir), _model_folder(spark, data_dir))
-    return saved.importances(spark).withColumn("top_five", F.col("place") <= 5)
+    fitted = forest.DirectionForest.fit(training.training_rows(inputs.bars(spark, data_dir)))
+    return fitted.importances(spark).withColumn("top_five", F.col("place") <= 5)
 
 
 def predict_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what ``forest_fit``'s forest predicts for every ticker's newest bar."""
     bars = inputs.bars(spark, data_dir)
-    saved = training.load_or_fit(bars, _model_folder(spark, data_dir))
+    saved = training.load_or_fit(bars, scratch_folder(spark, "forest"))
     return training.predict_next_day(saved, bars, scratch_folder(spark, "next-day"))
 
 

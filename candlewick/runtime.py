@@ -30,10 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str, identity: str | None = None) -> str:
-    """A new location in the shared folder, or always the same one for the same ``identity``."""
-    suffix = uuid.uuid5(uuid.NAMESPACE_URL, identity) if identity else uuid.uuid4()
-    return f"{shared_folder(spark)}/candlewick/{purpose}-{suffix.hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder."""
+    return f"{shared_folder(spark)}/candlewick/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialized(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:

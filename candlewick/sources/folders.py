@@ -2,20 +2,22 @@
 
 Millions of small files are slow to list and open, so a folder may also be packed into a Parquet
 table with those three columns. A location that ends in ``.parquet`` is taken to be packed. Every
-job that reads a folder accepts both forms.
+job that reads a folder accepts both forms, and packs a real folder first, so that it is listed once
+and each file is opened once.
 """
 
-import re
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from candlewick.functions.file_names import is_top_level
+from candlewick.runtime import literal_table, materialized, shuffle_partitions
 from candlewick.schemas import BINARY_FILES, TEXT_FILES
 from candlewick.sources import task_files
-from candlewick.sources.markers import full_uri
+from candlewick.sources.markers import exists, full_uri
 
 # The helpers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(task_files)
@@ -26,75 +28,51 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder and its subfolders. A filter on ``path`` saves opening a file."""
+def read_binary_files(spark: SparkSession, folder: str, ending: str | None = None) -> DataFrame:
+    """The folder's own files with this ``ending``; without one, all files at all levels."""
     if is_packed(folder):
-        return spark.read.schema(BINARY_FILES).parquet(folder)
-    uri = full_uri(spark, folder)
-    scan = spark.read.load(_without_globs(folder), "binaryFile", recursiveFileLookup=True)
-    overlooked = spark.range(1, numPartitions=1).mapInArrow(
-        partial(task_files.list_overlooked, uri), "path string, modified_at timestamp_ntz"
-    )
-    return _as_files(scan, uri).unionByName(_with_content(overlooked.repartition("path"), uri))
+        return _with_ending(spark.read.schema(BINARY_FILES).parquet(folder), ending)
+    return materialized(_with_content(list_files(spark, folder, ending).drop("size"), folder))
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, ending: str | None = None) -> DataFrame:
     """Like ``read_binary_files``, with the content as UTF-8 text."""
     if is_packed(folder):
-        return spark.read.schema(TEXT_FILES).parquet(folder)
-    return _as_text(read_binary_files(spark, folder))
+        return _with_ending(spark.read.schema(TEXT_FILES).parquet(folder), ending)
+    return _as_text(read_binary_files(spark, folder, ending))
 
 
-def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a folder, as a stream.
+def list_files(spark: SparkSession, folder: str, ending: str | None = None) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``size`` of the files that ``read_binary_files`` reads.
 
-    Unless the folder is packed, the stream doesn't see empty or hidden files, or a name with a
-    colon.
+    Tasks list one level of folders at a time, straight into a stored table.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # Downloads can keep an old modification time, which must not hide them from the stream.
-    reader = reader.option("maxFileAge", "36500d")
-    if is_packed(folder):
-        return reader.schema(TEXT_FILES).parquet(folder)
-    scan_schema = "path string, modificationTime timestamp, length bigint, content binary"
-    scan = reader.load(_without_globs(folder), "binaryFile", scan_schema)
-    return _as_text(_as_files(scan, full_uri(spark, folder)))
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    list_entries = partial(task_files.list_entries, full_uri(spark, folder))
+    prefixes, levels = literal_table(spark, [("",)], "prefix string"), []
+    while not levels or (ending is None and not prefixes.isEmpty()):
+        entries = materialized(prefixes.mapInArrow(list_entries, task_files.ENTRIES))
+        levels.append(entries.where("is_file").drop("is_file"))
+        subfolders = entries.where(~F.col("is_file")).repartition(shuffle_partitions(spark), "path")
+        prefixes = subfolders.select(F.concat("path", F.lit("/")).alias("prefix"))
+    return _with_ending(reduce(DataFrame.union, levels), ending)
 
 
 def read_named_files(names: DataFrame, folder: str) -> DataFrame:
     """Add the text ``content`` of each row's ``path``, without listing the folder."""
-    return _as_text(_with_content(names, full_uri(names.sparkSession, folder)))
-
-
-def writing_files(files: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``files`` without ``content``, which goes to ``folder``/``path`` on the way.
-
-    Nothing is written until the result is computed, normally by storing it as the job's report.
-    A row with null content gives no file.
-    """
-    write = partial(task_files.write_contents, full_uri(files.sparkSession, folder))
-    return files.mapInArrow(write, files.drop("content").schema)
-
-
-def _without_globs(folder: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    return _as_text(_with_content(names, folder))
 
 
-def _as_files(scan: DataFrame, uri: str) -> DataFrame:
-    # Paths arrive percent-encoded, but with "+" left as it is, which url_decode reads as a space.
-    depth = len([part for part in uri.split("/") if part])
-    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    modified_at = F.timestamp_add("microsecond", F.unix_micros("modificationTime"), epoch)
-    return scan.where(~path.contains(":")).select(
-        path.alias("path"), modified_at.alias("modified_at"), "content"
-    )
+def _with_ending(files: DataFrame, ending: str | None) -> DataFrame:
+    return files if ending is None else files.where(is_top_level(F.col("path"), ending))
 
 
-def _with_content(names: DataFrame, uri: str) -> DataFrame:
+def _with_content(names: DataFrame, folder: str) -> DataFrame:
+    spark = names.sparkSession
     schema = StructType([*names.schema, StructField("content", BinaryType())])
-    return names.mapInArrow(partial(task_files.read_contents, uri), schema)
+    read = partial(task_files.read_contents, full_uri(spark, folder))
+    return names.repartition(shuffle_partitions(spark), "path").mapInArrow(read, schema)
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -36,12 +36,6 @@ def data_names(spark: SparkSession, folder: str) -> set[str]:
     return {name for name in names if not name.startswith(("_", "."))}
 
 
-def modification_time(spark: SparkSession, location: str) -> int:
-    """When a file or folder was last changed, in milliseconds since 1970."""
-    file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).getModificationTime()
-
-
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in a folder's files."""
     file_system, path = _locate(spark, folder)

@@ -40,6 +40,7 @@ class MergedTable:
     By default a row replaces the one that an earlier merge gave its key. ``combine`` sets another
     rule: it reduces rows, which carry the number of their merge in ``MERGE_NO``, to one per key.
     If neither their order nor repeats sway it, batches can come in any order and more than once.
+    With ``by_year``, a date column of the key, rows lie in one subfolder per year.
     """
 
     def __init__(
@@ -49,14 +50,16 @@ class MergedTable:
         schema: str,
         key: list[str],
         combine: Transform | None = None,
+        by_year: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
-        self._layout = {"schema": schema, "key": key, "own_rule": combine is not None}
+        self._layout = {"schema": schema, "key": key, "by_year": by_year, "own_rule": bool(combine)}
+        self._by_year = by_year
         self._file_schema = StructType.fromDDL(f"{schema}, {MERGE_NO} int, deleted boolean")
         self._combine = combine
         self._commits = MarkerLog(spark, f"{folder}/_commits")
-        self._state = self._commits.last() or {"slots": [], "retired": [], "merges": 0, "notes": {}}
+        self._state = self._commits.last() or {"slots": [], "retired": [], "merges": 0}
         self.key = key
 
     @classmethod
@@ -65,7 +68,9 @@ class MergedTable:
         layout = read_marker(spark, f"{folder}/{_LAYOUT}")
         if layout and layout["own_rule"]:
             raise ValueError(f"only the job that keeps {folder} knows how to combine its rows")
-        return cls(spark, folder, layout["schema"], layout["key"]) if layout else None
+        if not layout:
+            return None
+        return cls(spark, folder, layout["schema"], layout["key"], by_year=layout.get("by_year"))
 
     @property
     def merges(self) -> int:
@@ -73,36 +78,41 @@ class MergedTable:
         return self._state["merges"]
 
     @property
-    def notes(self) -> dict:
-        """What the writers have recorded along with their merges."""
-        return self._state["notes"]
+    def last_replaced(self) -> int:
+        """The number of the merge that last replaced the whole table; 0 if none has."""
+        return self._state.get("replaced", 0)
 
     def read(self, scope: Transform | None = None) -> DataFrame:
         """The current rows. ``scope`` narrows them by key columns before they are combined."""
-        return self.read_marked(scope).drop("is_new")
-
-    def read_marked(self, scope: Transform | None = None) -> DataFrame:
-        """Like ``read``, with ``is_new`` on the rows that the latest merge supplied."""
         rows = self._stored(self._slots)
         rows = scope(rows) if scope else rows
         rows = self._one_per_key(rows) if len(self._slots) > 1 else rows
-        is_new = F.col(MERGE_NO) == self.merges
-        return rows.where(~F.col("deleted")).withColumn("is_new", is_new).drop(MERGE_NO, "deleted")
+        return rows.where(~F.col("deleted")).drop(MERGE_NO, "deleted")
 
-    def last_merged_keys(self) -> DataFrame:
-        """The keys that the merge just made has written or deleted."""
-        return self._stored(self._slots[-1:]).select(self.key)
+    def last_merged(self) -> DataFrame:
+        """The rows that the merge just made has written or deleted."""
+        return self._stored(self._slots[-1:]).drop(MERGE_NO, "deleted")
 
-    def merge(self, rows: DataFrame, delete: Column | bool = False, **notes: str) -> None:
+    def merge(self, rows: DataFrame, delete: Column | bool = False) -> None:
         """Insert or update ``rows``, except that those for which ``delete`` holds are removed.
 
         Without a ``combine`` rule, ``rows`` must not repeat a key.
         """
         if len(self._slots) >= MOST_FOLDERS:
             self._compact(spared=0 if self._has_grown() else 1)
-        stamped = rows.withColumns({MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)})
-        slot = self._write(self._combine(stamped) if self._combine else stamped)
-        self._commit([*self._slots, slot], merges=self.merges + 1, notes=self.notes | notes)
+        slot = self._write(self._stamped(rows, delete))
+        self._commit([*self._slots, slot], merges=self.merges + 1)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Until they are all written, the earlier ones count."""
+        number = self.merges + 1
+        self._commit([self._write(self._stamped(rows))], merges=number, replaced=number, years={})
+
+    def replace_year(self, rows: DataFrame, year: int) -> None:
+        """Make those of ``rows`` that lie in ``year`` that year's folder, and keep the others."""
+        slot = self._write(self._stamped(rows.where(F.year(self._by_year) == year)))
+        years = self._state.get("years", {}) | {str(year): self.merges + 1}
+        self._commit([*self._slots, slot], merges=self.merges + 1, years=years)
 
     def compact_if_due(self) -> None:
         """Rewrite the table as one folder if it has grown enough to repay that."""
@@ -129,7 +139,16 @@ class MergedTable:
     def _stored(self, slots: list[int]) -> DataFrame:
         if not slots:
             return literal_table(self._spark, [], self._file_schema.toDDL())
-        return self._spark.read.schema(self._file_schema).parquet(*map(self._slot_folder, slots))
+        reader = self._spark.read.schema(self._file_schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(self._slot_folder, slots))
+        for year, replaced_in in self._state.get("years", {}).items():
+            in_other_year = F.year(self._by_year) != int(year)
+            rows = rows.where(in_other_year | (F.col(MERGE_NO) >= replaced_in))
+        return rows
+
+    def _stamped(self, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
+        stamped = rows.withColumns({MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)})
+        return self._combine(stamped) if self._combine else stamped
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         combined = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])
@@ -145,7 +164,10 @@ class MergedTable:
         taken = self._slots + self._state["retired"]
         slot = next(number for number in count() if number not in taken)
         stored = rows.select(self._file_schema.names)
-        stored.write.parquet(self._slot_folder(slot), mode="overwrite")
+        writer = stored.write
+        if self._by_year:
+            writer = stored.withColumn("year", F.year(self._by_year)).write.partitionBy("year")
+        writer.parquet(self._slot_folder(slot), mode="overwrite")
         return slot
 
     def _commit(self, slots: list[int], **changes: object) -> None:

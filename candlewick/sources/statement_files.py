@@ -72,10 +72,10 @@ def sheet_statements(sheets: DataFrame) -> DataFrame:
     return valid.select("path", "company", "periods", "lines")
 
 
-def rejected(files: DataFrame) -> DataFrame:
-    """The ``path`` of each top-level CSV file that is no statement, with the ``reason``."""
-    invalid = _validated_files(_csv_files(files)).where(F.col("status") != "ok")
-    return invalid.select("path", F.col("status").alias("reason"))
+def checked(files: DataFrame) -> DataFrame:
+    """Each top-level CSV file with its ``status``. Those that are 'ok' are statements."""
+    validated = _validated_files(_csv_files(files))
+    return validated.select("path", "status", "company", "periods", "lines")
 
 
 def file_report(files: DataFrame) -> DataFrame:

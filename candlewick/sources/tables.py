@@ -11,27 +11,22 @@ from candlewick.sources.merged_table import MergedTable
 
 log = logging.getLogger(__name__)
 
-
-def check_table_folder(spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
-    """Fail if ``folder`` holds anything but a Parquet table that is partitioned in this way."""
-    expected = rf"{partition_by}=.*" if partition_by else r"part-.*\.parquet"
-    others = [name for name in data_names(spark, folder) if not re.fullmatch(expected, name)]
-    if others:
-        raise FileExistsError(f"{folder} holds {min(others)!r}, which is no part of this table")
+_PART_FILE = r"part-.*\.parquet"
 
 
-def replace_table(
-    rows: DataFrame, folder: str, files: int | None = None, partition_by: str | None = None
-) -> DataFrame:
+def replace_table(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table in ``folder``, and return them as stored.
 
     A folder with other content, such as a job's input, is refused and left as it is. ``files``
-    sets the number of Parquet files, at the cost of one more shuffle.
+    sets the number of Parquet files, at the cost of one more shuffle. If the write fails, the table
+    counts as missing until it is written again.
     """
-    check_table_folder(rows.sparkSession, folder, partition_by)
-    writer = (rows.repartition(files) if files else rows).write
-    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    others = [name for name in data_names(spark, folder) if not re.fullmatch(_PART_FILE, name)]
+    if others:
+        raise FileExistsError(f"{folder} holds {min(others)!r}, which is no part of this table")
+    (rows.repartition(files) if files else rows).write.parquet(folder, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def report_rejects(rejects: DataFrame, folder: str) -> DataFrame:
@@ -48,13 +43,18 @@ def beside(folder: str, purpose: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored table, plain or merged. A missing one raises ``FileNotFoundError``."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"no table at {folder}; run the job that stores it first")
+    """A stored table, plain or merged. A missing or unfinished one raises ``FileNotFoundError``."""
     merged = MergedTable.open(spark, folder)
-    return merged.read() if merged else spark.read.parquet(folder)
+    if merged and merged.merges:
+        return merged.read()
+    if merged or not exists(spark, f"{folder}/_SUCCESS"):
+        raise FileNotFoundError(f"no finished table at {folder}; run the job that stores it first")
+    return spark.read.parquet(folder)
 
 
 def read_table_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Like ``read_table``, but a missing table counts as an empty one with this schema."""
-    return read_table(spark, folder) if exists(spark, folder) else literal_table(spark, [], schema)
+    """Like ``read_table``, but a missing or unfinished table is an empty one with this schema."""
+    try:
+        return read_table(spark, folder)
+    except FileNotFoundError:
+        return literal_table(spark, [], schema)

@@ -1,41 +1,57 @@
-"""List, read and write files by their exact names inside Spark tasks, for ``mapInArrow``.
+"""List, read, write and move files by their exact names inside Spark tasks, for ``mapInArrow``.
 
-Spark's writers choose their own file names, and its readers pass over some files. Here names
-carry the ticker or company, so these helpers fill the gap.
+Spark's writers choose their own file names. Its readers skip empty files and names that start with
+``_`` or ``.``, and can't open a colon. Here names carry the ticker or company, so all must count.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
+ENTRIES = "path string, modified_at timestamp_ntz, size bigint, is_file boolean"
+_ENTRY_TYPES = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "size": pa.int64(),
+        "is_file": pa.bool_(),
+    }
+)
+_ENTRIES_AT_ONCE = 10_000
+
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def list_overlooked(uri: str, requests: Batches) -> Iterator[pa.RecordBatch]:
-    """The ``path`` and ``modified_at`` of the files in a folder that Spark's readers pass over.
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Other stores give one folder's names at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(folder))
 
-    They skip empty files and names that start with ``_`` or ``.``, and can't open a colon.
-    """
+
+def list_entries(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The ``ENTRIES`` directly inside each ``prefix``: a subfolder's path with a slash, or ''."""
     file_system, folder = _open_folder(uri)
-    for _ in requests:
-        files = [
-            file
-            for file in file_system.get_file_info(fs.FileSelector(folder))
-            if file.is_file and (file.size == 0 or re.search(r"^[_.]|:", file.base_name))
-        ]
-        yield pa.record_batch(
-            {
-                "path": pa.array([file.base_name for file in files], pa.string()),
-                "modified_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
-            }
-        )
+    rows = (
+        (prefix + entry.base_name, (entry.mtime_ns or 0) // 1000, entry.size, entry.is_file)
+        for batch in batches
+        for prefix in batch["prefix"].to_pylist()
+        for entry in _entries(file_system, f"{folder}/{prefix}".rstrip("/"))
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    )
+    while some := list(islice(rows, _ENTRIES_AT_ONCE)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRY_TYPES)
 
 
 def read_contents(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -63,3 +79,18 @@ def write_contents(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
                     file.write(content.as_buffer())
                 file_system.move(draft, f"{folder}/{name}")
         yield batch.drop_columns("content")
+
+
+def move_files(source_uri: str, target_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Move the file that each ``path`` names to another folder, and pass the rows on.
+
+    A file that has gone already is skipped, so a task can be repeated.
+    """
+    file_system, source = _open_folder(source_uri)
+    _, target = _open_folder(target_uri)
+    file_system.create_dir(target)
+    for batch in batches:
+        for name in batch["path"].to_pylist():
+            if file_system.get_file_info(f"{source}/{name}").is_file:
+                file_system.move(f"{source}/{name}", f"{target}/{name}")
+        yield batch

@@ -2,6 +2,6 @@
 
 Corrections arrive years late and every row counts, so no watermark could ever release state. The
 state therefore lies in merged tables, not in the executors. A batch adds its own rows to them and
-works out anew only the tickers, days or companies that it names. Spark may deliver a batch twice
+works out anew only the bars, cells or companies that it can change. Spark may deliver a batch twice
 after a stop; every update here gives the same table when it is repeated.
 """

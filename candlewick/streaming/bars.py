@@ -9,8 +9,8 @@ from candlewick.operators.joins import matching
 from candlewick.operators.ordering import first_rows, latest
 from candlewick.runtime import concurrently
 from candlewick.schemas import BAR_KEY, BAR_VALUES, DELIVERIES, FEATURES, schema_of
-from candlewick.sources.merged_table import MERGE_NO
-from candlewick.streaming.live_table import LiveTable
+from candlewick.sources.bar_history import BarHistory
+from candlewick.streaming.live_table import LiveTable, with_cell
 
 
 class CurrentBars(LiveTable):
@@ -102,53 +102,37 @@ class FeedHealth(LiveTable):
 class MarketRisk(LiveTable):
     """The market's mean and highest risk over sliding windows of seven days.
 
-    A correction can take a maximum away, so a batch's days are counted afresh from their bars.
-    The windows then follow from the days alone, of which there is one row per calendar day.
+    A correction can take a maximum away, so a batch's cells are counted afresh from their bars.
+    Days follow from their cells, and windows from the days, of which there is one row each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         days = "trade_date date, bars bigint, total_risk double, max_risk double"
         windows = "window_start date, bars bigint, avg_risk double, max_risk double"
-        self._bars = self._table("bars", DELIVERIES, ["trade_date", "ticker"], current_bars)
+        bars = f"cell bigint, {DELIVERIES}"
+        self._bars = self._table("bars", bars, ["cell", "ticker"], current_bars)
+        self._cells = self._table("cells", f"cell bigint, {days}", ["trade_date", "cell"])
         self._days = self._table("days", days, ["trade_date"])
         self.result = self._table("windows", windows, ["window_start"])
 
     def update(self, batch: DataFrame) -> None:
-        self._bars.merge(batch)
-        dates = matching(batch, "trade_date")
-        self._days.merge(market.daily_risk(self._bars.read(dates)))
-        self.result.merge(market.sliding_risk(self._days.read()), delete=F.col("bars") == 0)
+        self._bars.merge(with_cell(batch))
+        cells = matching(self._bars.last_merged(), "cell")
+        self._cells.merge(market.daily_risk(self._bars.read(cells), within=["cell"]))
+        dates = matching(self._cells.last_merged(), "trade_date")
+        self._days.merge(market.whole_days(self._cells.read(dates)))
+        self.result.replace(market.sliding_risk(self._days.read()).where(F.col("bars") > 0))
 
 
-class HistoryFollower(LiveTable):
-    """A live table whose rows depend on a ticker's other bars, which it therefore stores."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        # Of equal deliveries the later merge wins, so a batch repeated after a stop is new again.
-        self._bars = self._table(
-            "bars",
-            DELIVERIES,
-            BAR_KEY,
-            lambda rows: latest(usable_deliveries(rows), BAR_KEY, [*ARRIVAL, MERGE_NO]),
-        )
-
-    def _updated_histories(self, deliveries: DataFrame) -> DataFrame:
-        """Merge in deliveries; gives all bars of their tickers, with ``is_new`` where they won."""
-        self._bars.merge(deliveries)
-        tickers = matching(deliveries, "ticker")
-        # Stored rows are already reduced per merge, so one shuffle serves combining and windows.
-        return self._bars.read_marked(lambda rows: tickers(rows).repartition("ticker"))
-
-
-class Features(HistoryFollower):
+class Features(LiveTable):
     """The feature table. A batch revises the label before each of its bars, and averages after."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._history = BarHistory(spark, folder)
         self.result = self._table("features", schema_of(FEATURES), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        revised = features.revised_signals(self._updated_histories(batch))
+        revised = features.revised_signals(self._history.take_in(batch))
         self.result.merge(revised, delete=~features.is_complete())

@@ -26,19 +26,17 @@ def replay(
     Streams advance by whole files. An archive with enough files is read where it lies; any other
     is first cut by the non-null column ``order`` into the folder ``landing``.
     """
-    rows = spark.read.schema(schema).parquet(archive)
-    files = len(rows.inputFiles())
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(archive)
+    files = rows.select("_metadata.file_path").distinct().count()
     if files >= batches:
         return watch(spark, archive, schema, files // batches)
     if not exists(spark, f"{landing}/_landed.json"):
         _land(rows, order, landing, batches)
         write_marker(spark, f"{landing}/_landed.json", {"archive": archive})
-    landed = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(landing)
-    return watch(spark, landing, schema, max(1, len(landed.inputFiles()) // batches))
+    return watch(spark, landing, schema, files_per_batch=1)
 
 
 def _land(rows: DataFrame, order: str, landing: str, batches: int) -> None:
-    shares = [part / batches for part in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).scalar()
-    passed = [(F.col(order) > F.get(cuts, index)).cast("int") for index in range(batches - 1)]
-    replace_table(rows.withColumn("part", sum(passed, F.lit(0))), landing, partition_by="part")
+    """Cut the rows into even parts. Rows that tie in ``order`` are parted by their hash."""
+    parts = rows.repartitionByRange(batches, order, F.xxhash64(*rows.columns))
+    replace_table(parts, landing)

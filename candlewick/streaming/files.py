@@ -1,37 +1,61 @@
 """Live tables over folders in which price files or statement files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.jobs.features import file_features
 from candlewick.operators.joins import matching
+from candlewick.operators.ordering import latest
 from candlewick.operators.statements import restated_history
-from candlewick.runtime import concurrently
+from candlewick.runtime import concurrently, materialized
 from candlewick.schemas import BAR_KEY, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files, statement_files
 from candlewick.streaming.live_table import LiveTable
 
 _REJECTS = "path string, reason string"
+_VERSIONS = "path string, version struct<look_no bigint, modified_at timestamp_ntz>"
 
 
 class FileFeatures(LiveTable):
     """The features of every price file that has arrived, and the files that were ``rejected``.
 
-    A file is a ticker's whole history, so a batch needs nothing from earlier ones.
+    A file is a ticker's whole history, so its newest download replaces all the ticker's rows. Of a
+    ``WatchedFolder`` that is the one seen last, and otherwise the one modified last.
     """
 
     def __init__(self, spark: SparkSession, folder: str, compute_averages: bool = False):
         super().__init__(spark, folder)
         self._compute_averages = compute_averages
         columns = FEATURES if compute_averages else BASIC_FEATURES
+        self._versions = self._table("versions", _VERSIONS, ["path"])
         self.result = self._table("features", schema_of(columns), BAR_KEY)
         self.rejected = self._table("rejected", _REJECTS, ["path"])
 
     def update(self, batch: DataFrame) -> None:
+        files = materialized(self._newest_downloads(batch))
+        layouts = price_files.with_layout(files)
+        features = file_features(files, self._compute_averages)
+        if not (again := layouts.where("seen_before")).isEmpty():
+            earlier = self.result.read(matching(again, "ticker")).select(BAR_KEY)
+            features = features.join(earlier, BAR_KEY, "full")
+        verdicts = layouts.select("path", F.col("fault").alias("reason"))
         merges = [
-            lambda: self.result.merge(file_features(batch, self._compute_averages)),
-            lambda: self.rejected.merge(price_files.rejected(batch)),
+            lambda: self.result.merge(features, delete=F.isnull("target")),
+            lambda: self.rejected.merge(verdicts, delete=F.isnull("reason")),
         ]
         concurrently(self.spark, merges)
+        self._versions.merge(files)
+
+    def _newest_downloads(self, batch: DataFrame) -> DataFrame:
+        look_no = F.col("look_no") if "look_no" in batch.columns else F.lit(0).cast("bigint")
+        versioned = batch.withColumn("version", F.struct(look_no.alias("look_no"), "modified_at"))
+        known = self._versions.read(matching(batch, "path")).withColumnRenamed("version", "known")
+        return (
+            latest(versioned, ["path"], ["version"])
+            .join(known, "path", "left")
+            .withColumn("seen_before", F.isnotnull("known"))
+            .where(~F.col("seen_before") | (F.col("version") >= F.col("known")))
+        )
 
 
 class StatementHistory(LiveTable):
@@ -53,7 +77,7 @@ class StatementHistory(LiveTable):
 
     def update(self, batch: DataFrame) -> None:
         self._downloads.merge(statement_files.statements(batch))
-        companies = matching(self._downloads.last_merged_keys(), "company")
+        companies = matching(self._downloads.last_merged(), "company")
         # Each download unfolds into hundreds of figures, so even a few are worth all cores.
         cores = self.spark.sparkContext.defaultParallelism
         downloads = self._downloads.read(lambda rows: companies(rows).repartition(cores, "path"))

@@ -3,10 +3,21 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewick.sources.merged_table import MergedTable, Transform
 
+# Stored state depends on this number, so it can't change while a live table is in use.
+_CELLS_A_DAY = 64
+
+
+def with_cell(rows: DataFrame) -> DataFrame:
+    """Add ``cell``: a share of one day's tickers, which is all that a correction has recounted."""
+    day_no = F.unix_date("trade_date").cast("bigint")
+    share = F.pmod(F.xxhash64("ticker"), F.lit(_CELLS_A_DAY))
+    return rows.withColumn("cell", day_no * _CELLS_A_DAY + share)
+
 
 class LiveTable(ABC):
     """A ``result`` that is kept current in ``folder``, with its state and the stream's progress."""

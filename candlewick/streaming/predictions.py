@@ -11,12 +11,14 @@ from candlewick.operators.features import with_label, with_reach_of_news, with_s
 from candlewick.operators.joins import matching
 from candlewick.runtime import concurrently
 from candlewick.schemas import BAR_KEY, MODEL_INPUTS, SCORE_DELIVERIES, schema_of
-from candlewick.streaming.bars import HistoryFollower
+from candlewick.sources.bar_history import BarHistory
+from candlewick.streaming.live_table import LiveTable, with_cell
 
 _MODEL_DAY = ["model_name", "trade_date"]
+_CELL_KEY = ["trade_date", "cell", "model_name"]
 
 
-class Predictions(HistoryFollower):
+class Predictions(LiveTable):
     """The saved forest's prediction for every bar from ``first_date`` on that has a risk score.
 
     A bar is scored again when it is corrected, or when a bar is that its averages include.
@@ -24,34 +26,39 @@ class Predictions(HistoryFollower):
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, first_date: date):
         super().__init__(spark, folder)
+        self._history = BarHistory(spark, folder)
         self._forest = DirectionForest.load(spark, model_folder)
         self._first_date = first_date
         columns = [*BAR_KEY, *MODEL_INPUTS, "prediction", "probability"]
         self.result = self._table("predictions", schema_of(columns), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        bars = with_reach_of_news(with_signals(self._updated_histories(batch)))
+        bars = with_reach_of_news(with_signals(self._history.take_in(batch)))
         revised = bars.where(F.col("averages_revised") & (F.col("trade_date") >= self._first_date))
         if self._forest.model:
             self.result.merge(self._forest.score(revised), delete=F.isnull("risk_score"))
 
 
-class ScoreOutcomes(HistoryFollower):
+class ScoreOutcomes(LiveTable):
     """Each outside model's right and wrong predictions per trading day.
 
     It follows ``both_feeds``. A score may come before or after the bars that settle it, so scores
-    and labels are stored, and the days on which either changed are counted afresh.
+    and labels are stored, and the cells in which either changed are counted afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_date = ["trade_date", "ticker"]
-        counts = ", ".join(f"{name} bigint" for name in metrics.CONFUSION)
-        self._labels = self._table("labels", schema_of([*BAR_KEY, "target"]), by_date)
+        by_cell = ["cell", "ticker"]
+        labels = f"cell bigint, {schema_of([*BAR_KEY, 'target'])}"
+        deliveries = f"cell bigint, {SCORE_DELIVERIES}"
+        counts = ", ".join([schema_of(_MODEL_DAY), *(f"{n} bigint" for n in metrics.CONFUSION)])
+        self._history = BarHistory(spark, folder, lookback=1)
+        self._labels = self._table("labels", labels, by_cell)
         self._scores = self._table(
-            "scores", SCORE_DELIVERIES, [*by_date, "model_name"], scores.latest_deliveries
+            "scores", deliveries, [*by_cell, "model_name"], scores.latest_deliveries
         )
-        self.result = self._table("counts", f"{schema_of(_MODEL_DAY)}, {counts}", _MODEL_DAY)
+        self._cells = self._table("cells", f"cell bigint, {counts}", _CELL_KEY)
+        self.result = self._table("counts", counts, _MODEL_DAY)
 
     @staticmethod
     def both_feeds(deliveries: DataFrame, score_deliveries: DataFrame) -> DataFrame:
@@ -61,17 +68,21 @@ class ScoreOutcomes(HistoryFollower):
     def update(self, batch: DataFrame) -> None:
         merges = [
             lambda: self._update_labels(batch.dropna(subset="row_id")),
-            lambda: self._scores.merge(batch.dropna(subset="score_id")),
+            lambda: self._scores.merge(with_cell(batch.dropna(subset="score_id"))),
         ]
         concurrently(self.spark, merges)
-        changed = self._labels.last_merged_keys().unionByName(batch.select(BAR_KEY))
-        dates = matching(changed, "trade_date")
-        # Invalid and unsettled scores count nowhere, but keep a day in view that they empty.
-        predicted = scores.with_prediction(self._scores.read(dates))
-        outcomes = predicted.join(self._labels.read(dates), BAR_KEY, "left")
-        counts = metrics.confusion_counts(outcomes, _MODEL_DAY)
+        changed = [table.last_merged().select("cell") for table in (self._labels, self._scores)]
+        cells = matching(DataFrame.union(*changed), "cell")
+        # Invalid and unsettled scores count nowhere, but keep a cell in view that they empty.
+        predicted = scores.with_prediction(self._scores.read(cells))
+        outcomes = predicted.join(self._labels.read(cells), ["cell", *BAR_KEY], "left")
+        self._cells.merge(metrics.confusion_counts(outcomes, _CELL_KEY))
+
+        dates = matching(self._cells.last_merged(), "trade_date")
+        sums = [F.sum(name).alias(name) for name in metrics.CONFUSION]
+        counts = self._cells.read(dates).groupBy(_MODEL_DAY).agg(*sums)
         self.result.merge(counts, delete=F.greatest(*metrics.CONFUSION) == 0)
 
     def _update_labels(self, deliveries: DataFrame) -> None:
-        bars = with_reach_of_news(with_label(self._updated_histories(deliveries)))
-        self._labels.merge(bars.where("label_revised"), delete=F.isnull("target"))
+        bars = with_reach_of_news(with_label(self._history.take_in(deliveries)))
+        self._labels.merge(with_cell(bars.where("label_revised")), delete=F.isnull("target"))

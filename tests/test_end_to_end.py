@@ -1,21 +1,23 @@
 """From raw folders to the dashboard, through the stages and through the command line."""
 
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from candlewick import cli
 from candlewick.jobs import training
-from candlewick.jobs.conversion import current_export
 from candlewick.jobs.dashboard import OWN_MODEL, Dashboard
 from candlewick.jobs.stages import Stages
+from candlewick.jobs.updating import Update
 from candlewick.models.forest import ForestSettings
 from candlewick.plans import inputs
 from candlewick.plans.dashboard import queries as dashboard_queries
 from candlewick.plans.features.queries import train_test_split
-from candlewick.plans.models.queries import run_all_stages
+from candlewick.plans.models.queries import run_all_stages, update_and_retrain
 from candlewick.plans.sql import duckdb_sql
-from candlewick.schemas import SELECTIONS
+from candlewick.schemas import DELIVERIES, SELECTIONS
 from candlewick.sources.tables import read_table
 from tests.builders import (
     Delivery,
@@ -24,6 +26,7 @@ from tests.builders import (
     frame,
     price_file,
     price_workbook,
+    random_feed,
     statement_file,
     statement_rows,
     write_folder,
@@ -31,6 +34,7 @@ from tests.builders import (
     write_rows,
 )
 from tests.comparison import assert_same_rows, run_sql
+from tests.stops import stopping_before
 
 WORKBOOKS = {
     "A_technicals.xlsx": price_workbook([50] * 30),
@@ -107,12 +111,11 @@ def test_command_line_from_workbooks_to_overview(spark, tmp_path, capsys):
 
 
 def test_command_line_export_feeds_the_feature_job(spark, small_market, tmp_path):
-    feed = inputs.location(small_market, "daily_bars")
-    cli.main(["export", feed, f"{tmp_path}/export"])
-    exported = current_export(spark, f"{tmp_path}/export")
+    feed, exported = inputs.location(small_market, "daily_bars"), f"{tmp_path}/export"
+    cli.main(["export", feed, exported])
     cli.main(["file-features", exported, f"{tmp_path}/from-files", "--compute-averages"])
     cli.main(["feed-features", feed, f"{tmp_path}/from-feed"])
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/from-{name}") for name in ("files", "feed")))
+    assert_same_rows(*(read_table(spark, f"{tmp_path}/from-{name}") for name in ("files", "feed")))
 
 
 def test_command_line_loads_statements(spark, tmp_path):
@@ -149,6 +152,70 @@ def test_command_line_catches_up_with_the_feed(spark, tmp_path, capsys):
     ],
 )
 def test_command_line_stores(spark, small_market, tmp_path, command, source, options, statement):
-    cli.main([command, inputs.location(small_market, source), str(tmp_path), *options])
-    stored = read_table(spark, str(tmp_path)).drop("year")
+    cli.main([command, inputs.location(small_market, source), f"{tmp_path}/table", *options])
+    stored = read_table(spark, f"{tmp_path}/table")
     assert_same_rows(stored, run_sql(duckdb_sql(statement), small_market))
+
+
+def test_every_dashboard_view_is_a_command(spark, tmp_path, caplog):
+    files = {f"{name}_technicals.csv": price_file(range(10, 70)) for name in "ABCDEF"}
+    prices = write_folder(tmp_path / "in", files)
+    table, predictions = f"{tmp_path}/features", f"{tmp_path}/predictions"
+    cli.main(["file-features", prices, table])
+    assert cli.trend(spark, table, "B").dropna().count() == 59
+    assert "has no sma_50 or sma_200" in caplog.text
+    assert cli.scatter(spark, table, predictions).isEmpty()
+
+    cli.main(["file-features", prices, table, "--compute-averages"])
+    cli.main(["train", table, predictions, "--trees", "2", "--max-depth", "1"])
+    lines = cli.trend(spark, table).dropna().groupBy("ticker", "series").count()
+    assert_same_rows(lines, [("A", "close", 59), ("A", "sma_50", 10)])
+    previewed = cli.preview(spark, table, "F,C").groupBy("ticker").count()
+    assert_same_rows(previewed, [("C", 59), ("F", 41)])
+    points = cli.scatter(spark, table, predictions, defaults=True).drop("model_name")
+    stored = read_table(spark, predictions)
+    assert_same_rows(points, stored.where("ticker < 'F'").select(points.columns))
+
+
+def test_what_each_selection_sees_of_a_price_folder(spark, tmp_path):
+    files = {f"{name}_technicals.csv": price_file([100] * 61) for name in "ABCDEF"}
+    selections = [(1, None, None), (2, [], "NEW"), (3, ["F", "F", None], None), (4, ["NEW"], "B")]
+    data_dir = write_market(tmp_path, price_files=file_rows(files), selections=selections)
+    rows = sorted(dashboard_queries.dashboard_from_files(spark, data_dir).collect())
+    assert_same_rows(
+        [row[:9] for row in rows],
+        [
+            (1, 300, 2.0, "B", day(40), "A", 60, 11, 0),
+            (2, 360, 2.0, "B", day(40), "NEW", 0, 0, 0),
+            (3, 60, 2.0, "F", day(60), "F", 60, 11, 0),
+            (4, 0, None, None, None, "B", 60, 11, 0),
+        ],
+    )
+    defaults, market, last, unknown = (row.scatter_points for row in rows)
+    assert market == defaults + last == pytest.approx(108, abs=30) and unknown == 0
+    assert {row.up_points for row in rows} == {0}
+
+
+def test_one_table_goes_through_build_refresh_backfill_and_training(spark, tmp_path):
+    days = [date(2024, 11, 1) + timedelta(days=10 * step) for step in range(42)]
+    feed = random_feed(["A"], days) + [
+        Delivery(101, "GONE", day(1)),
+        Delivery(102, "GONE", day(2)),
+        Delivery(103, "GONE", day(2), close=None, received_at=datetime(2025, 6, 30, 23)),
+    ]
+    data_dir = write_market(tmp_path / "market", daily_bars=feed)
+    closes = [bar.close for bar in feed[:42]]
+    risk = sum((bar.high - bar.low) / bar.open * 100 for bar in feed[:41]) / 41
+    held_out = train_test_split(spark, data_dir).where("split = 'test'").count()
+    rises = sum(later > close for close, later in pairwise(closes))
+    # Three of A's bars arrive in June and two in December.
+    expected = [("A", 36, 41, rises, 0, risk, held_out), ("GONE", 1, 0, 0, 0, None, 0)]
+    assert_same_rows(update_and_retrain(spark, data_dir).drop("correct_rows"), expected)
+
+    first, whole = (frame(spark, rows, DELIVERIES) for rows in (feed[5:-1], feed))
+    update = Update(first, whole, 2024, f"{tmp_path}/run", ForestSettings(trees=2, max_depth=1))
+    with stopping_before("features/_commits/000000002"):
+        update.run()
+    assert read_table(spark, f"{tmp_path}/run/features").count() == 37
+    assert_same_rows(update.run().drop("correct_rows"), expected)
+    assert cli.overview(spark, f"{tmp_path}/run/features").first().total_rows == 41

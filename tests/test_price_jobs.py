@@ -26,7 +26,7 @@ from tests.naive_sources import naive_bars
 
 def test_a_folder_is_read_with_its_exact_names(spark, tmp_path):
     names = ["a b+c%20&Ö[1]*?#.csv", "_under.csv", ".dot.csv", "co:lon.csv", "year=1/deep.csv"]
-    files = {name: f"text of {name}" for name in names} | {"empty.csv": ""}
+    files = {name: f"text of {name}" for name in names} | {"empty.csv": "", "old/_empty": ""}
     folder = write_folder(tmp_path / "price files+Ö [2024]", files)
     moment = datetime(2024, 3, 10, 2, 30)
     for name in files:
@@ -79,8 +79,6 @@ def test_exported_files_read_back_as_the_feed(request, spark, data):
 
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     folder = str(tmp_path / "export")
-    with pytest.raises(FileNotFoundError):
-        conversion.current_export(spark, folder)
     conversion.export_price_files(frame(spark, [Delivery(1, "GONE", day(1))], DELIVERIES), folder)
     feed = [
         Delivery(1, "AAA", day(2), 0.1 + 0.2, 1e22, None, 5e-324),
@@ -89,7 +87,7 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     ]
     conversion.export_price_files(frame(spark, feed, DELIVERIES), folder, symbol_suffix=".ZQ")
 
-    current = Path(conversion.current_export(spark, folder))
+    current = Path(folder)
     assert os.listdir(current) == ["AAA_technicals.csv"]
     assert (current / "AAA_technicals.csv").read_text().splitlines() == [
         "Price,Close,High,Low,Open,Volume,20_SMA,50_SMA",

@@ -9,7 +9,7 @@ from candlewick.operators.bars import current_bars
 from candlewick.schemas import DELIVERIES
 from candlewick.sources import merged_table
 from candlewick.sources.merged_table import MergedTable
-from candlewick.sources.tables import read_table, read_table_or_empty
+from candlewick.sources.tables import read_table, read_table_or_empty, replace_table
 from tests.builders import day, frame, random_feed, write_folder
 from tests.comparison import assert_same_rows
 from tests.stops import stopping_before
@@ -37,7 +37,7 @@ def test_a_missing_table_is_an_error_or_empty(spark, tmp_path):
 
 def test_a_folder_with_other_content_is_never_written_over(spark, tmp_path, feeds):
     folder = write_folder(tmp_path, {"A_technicals.csv": "input"})
-    for job in (features.build_from_feed, features.build_by_year, features.refresh):
+    for job in (features.build_from_feed, features.refresh):
         with pytest.raises(FileExistsError):
             job(feeds[0], folder)
     with pytest.raises(FileExistsError):
@@ -122,7 +122,7 @@ def test_refresh_equals_a_rebuild_even_after_a_stop(spark, tmp_path, feeds):
     old, new = feeds
     folder = str(tmp_path / "features")
     features.refresh(old, folder)
-    with stopping_before("_commits"):
+    with stopping_before("features/_commits"):
         features.refresh(new, folder)
     assert_same_rows(read_table(spark, folder), features.bar_features(current_bars(old)))
 
@@ -134,13 +134,51 @@ def test_refresh_equals_a_rebuild_even_after_a_stop(spark, tmp_path, feeds):
 
 def test_backfill_replaces_one_year_only(spark, tmp_path, feeds):
     old, new = feeds
-    features.build_by_year(old, str(tmp_path))
-    other_year = data_files(tmp_path / "year=2023")
+    features.build_from_feed(old, str(tmp_path))
+    other_year = set(tmp_path.rglob("year=2023/*.parquet"))
     for _ in range(2):
         features.backfill_year(new, str(tmp_path), 2024)
 
     in_2024 = F.col("trade_date") >= date(2024, 1, 1)
     before, after = (features.bar_features(current_bars(feed)) for feed in feeds)
-    stored = read_table(spark, str(tmp_path)).drop("year")
+    stored = read_table(spark, str(tmp_path))
     assert_same_rows(stored, before.where(~in_2024).union(after.where(in_2024)))
-    assert other_year and data_files(tmp_path / "year=2023") == other_year
+    assert other_year and set(tmp_path.rglob("year=2023/*.parquet")) == other_year
+
+
+def test_a_backfill_takes_away_the_rows_that_a_year_has_lost(spark, tmp_path, feeds):
+    before = features.build_from_feed(feeds[0], str(tmp_path)).where("year(trade_date) = 2023")
+    emptied = feeds[0].where("year(trade_date) = 2023")
+    assert features.backfill_year(emptied, str(tmp_path), 2024).isEmpty()
+    assert_same_rows(read_table(spark, str(tmp_path)), before)
+
+
+def test_refresh_takes_in_deliveries_whatever_their_timestamps(spark, tmp_path):
+    feed, folder = random_feed(["A", "B"], [day(n) for n in range(30)]), f"{tmp_path}/features"
+    delayed, far_ahead, ordinary = feed.pop(11), feed.pop(), feed.pop()
+    features.build_from_feed(frame(spark, feed, DELIVERIES), folder)
+    for news in [far_ahead._replace(received_at=datetime(2999, 1, 1)), ordinary, delayed]:
+        feed.append(news)
+        deliveries = frame(spark, feed, DELIVERIES)
+        assert not features.refresh(deliveries, folder).isEmpty()
+        assert_same_rows(read_table(spark, folder), features.bar_features(current_bars(deliveries)))
+
+
+def test_refresh_starts_over_after_a_rebuild_from_an_older_feed(spark, tmp_path, feeds):
+    old, new = feeds
+    features.refresh(new, f"{tmp_path}/features")
+    features.build_from_feed(old, f"{tmp_path}/features")
+    features.refresh(new, f"{tmp_path}/features")
+    stored = read_table(spark, f"{tmp_path}/features")
+    assert_same_rows(stored, features.bar_features(current_bars(new)))
+
+
+def test_after_a_failed_write_readers_find_the_old_table_or_none(spark, tmp_path, feeds):
+    failing = feeds[0].repartition(2).withColumn("volume", F.raise_error("broken").cast("bigint"))
+    before = features.build_from_feed(feeds[0], f"{tmp_path}/feed").collect()
+    replace_table(feeds[0], f"{tmp_path}/plain")
+    for write, name in [(features.build_from_feed, "feed"), (replace_table, "plain")]:
+        with pytest.raises(Exception, match="broken"):
+            write(failing, f"{tmp_path}/{name}")
+    assert_same_rows(read_table(spark, f"{tmp_path}/feed"), before)
+    assert read_table_or_empty(spark, f"{tmp_path}/plain", SCHEMA).collect() == []

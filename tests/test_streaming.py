@@ -14,10 +14,10 @@ from candlewick.plans import inputs
 from candlewick.plans.sql import duckdb_sql
 from candlewick.plans.streams.queries import stream_predictions
 from candlewick.schemas import DELIVERIES, SCORE_DELIVERIES, TEXT_FILES
-from candlewick.sources.folders import stream_text_files
 from candlewick.streaming import bars, feeds
 from candlewick.streaming.files import FileFeatures, StatementHistory
 from candlewick.streaming.predictions import Predictions, ScoreOutcomes
+from candlewick.streaming.watched_folder import WatchedFolder
 from tests.builders import (
     Delivery,
     day,
@@ -124,7 +124,7 @@ def test_a_watched_price_folder_adds_each_file_once(spark, tmp_path):
         {"C_technicals.csv": price_file([2, 1]), "old/D_technicals.csv": price_file([2, 1])},
     ]
     for files in arrivals:
-        stream = stream_text_files(spark, write_folder(folder, files), files_per_batch=5)
+        stream = WatchedFolder(spark, write_folder(folder, files), f"{live}/landing").stream()
         stored = FileFeatures(spark, live).catch_up(stream)
     assert_same_rows(stored.select("ticker", "target"), [("A B", 1), ("C", 0)])
     rejected = FileFeatures(spark, live).rejected.read()
