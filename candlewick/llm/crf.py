@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A feature that hardly varies in training isn't scaled up, or noise would give it a huge weight.
+_LEAST_SPREAD = 0.25
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -40,7 +43,8 @@ def fit_crf(
 
     ``labels`` has one row per sequence, and ``features`` a third axis.
     """
-    mean, spread = features.mean(axis=(0, 1)), np.maximum(features.std(axis=(0, 1)), 0.05)
+    mean = features.mean(axis=(0, 1))
+    spread = np.maximum(features.std(axis=(0, 1)), _LEAST_SPREAD)
     inputs = np.dstack([(features - mean) / spread, np.ones(labels.shape)])
     pairs_seen = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
     parameters = np.zeros(inputs.shape[-1] + 4)

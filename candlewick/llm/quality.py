@@ -18,7 +18,7 @@ from candlewick.llm.batches import offsets, raw_bytes, run_numbers, run_sums, sl
 from candlewick.llm.crf import ChainCrf, fit_crf
 from candlewick.llm.rows import labelled_sample, whole_text
 
-# What the model sees of a line. Shares are of its words or of their characters.
+# What the model sees of a line. Shares are of its words, so one odd word can't condemn a long line.
 LINE_FEATURES = (
     "log_words",
     "word_length",
@@ -29,7 +29,7 @@ LINE_FEATURES = (
     "short_word_share",
     "stutter_share",
     "repeat_share",
-    "ends_sentence",
+    "fragment",
     "duplicate",
 )
 _SYMBOLS = "#*$%&|<>"
@@ -163,29 +163,32 @@ class _Lines:
         stutter = np.diff(ids, prepend=-1) == 0
         stutter[word_bounds[filled]] = False
         words, chars = np.diff(word_bounds)[filled], per_line(lengths)
-        symbols = per_line(of_words(_count_characters(vocabulary, _SYMBOLS)))
+        symbols, punctuation, digits = (
+            of_words(_count_characters(vocabulary, characters))
+            for characters in (_SYMBOLS, string.punctuation, string.digits)
+        )
         repeats = per_line(_repeated(ids, word_bounds[line_bounds], rules.repeat_window))
         self.counts = {
             "n_words": words,
             "word_chars": chars,
-            "n_symbols": symbols,
+            "n_symbols": per_line(symbols),
             "n_dup_lines": duplicate,
             "n_repeat_words": repeats,
         }
 
-        punctuation = per_line(of_words(_count_characters(vocabulary, string.punctuation)))
         last_words = vocabulary.take(ids[word_bounds[filled + 1] - 1])
+        ends_sentence = np.asarray(pc.match_substring_regex(last_words, _SENTENCE_END))
         features = {
             "log_words": np.log(np.minimum(words, 200)),
             "word_length": np.log(chars / words),
-            "symbol_share": symbols / chars,
-            "punctuation_share": np.maximum(punctuation - symbols - 1, 0) / chars,
-            "digit_share": per_line(of_words(_count_characters(vocabulary, string.digits))) / chars,
+            "symbol_share": per_line(symbols > 0) / words,
+            "punctuation_share": per_line(punctuation > 1) / words,
+            "digit_share": per_line(digits > 0) / words,
             "capitals_share": per_line(of_words(pc.utf8_is_upper(vocabulary))) / words,
             "short_word_share": per_line(lengths <= 3) / words,
             "stutter_share": per_line(stutter) / words,
             "repeat_share": repeats / words,
-            "ends_sentence": np.asarray(pc.match_substring_regex(last_words, _SENTENCE_END)),
+            "fragment": ~ends_sentence / words,
             "duplicate": duplicate,
         }
         self.features = np.column_stack([features[name] for name in LINE_FEATURES])

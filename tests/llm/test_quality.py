@@ -88,6 +88,13 @@ def test_the_share_of_content_decides(spark, model):
     assert_same_rows(drop_low_quality(docs, model), docs_frame(spark, [framed, framed]))
 
 
+def test_prose_is_kept_without_punctuation_and_with_contact_details(spark, model):
+    # The address and the number are made up for the test.
+    bare = " ".join(words_of(prose(1, 200).replace(".", "")))
+    signed = " ".join([*words_of(prose(2, 40)), "jo.9@post.example.org +1 (415) 555-0134"])
+    assert drop_low_quality(docs_frame(spark, [(1, bare), (2, signed)]), model).count() == 2
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 0), (6, 1), (None, 1), (4, None), (1, 1)]])
 def test_without_both_ratings_only_the_fixed_rules_reject(spark, labels):
     docs = docs_frame(spark, odd_docs())
