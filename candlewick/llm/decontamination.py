@@ -7,11 +7,13 @@ round. Case, punctuation and white space don't matter. Only built-in functions a
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.rows import BROADCAST_BYTES, keyed_rows, lookup_join, row_key, whole_text
+from candlewick.runtime import materialized
 
 # Numerals, runs of letters, and the signs that stand for a unit.
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]"
@@ -103,13 +105,16 @@ def item_occurrences(
     texts = docs.select(row_key().alias("key"), _tokens(whole_text()).alias("tokens"))
     windows = _windows(texts.withColumn("template", template(F.col("tokens"))), rules.window)
     windows = windows.select("key", "place", "signature", F.col("values").alias("found"))
-    index = _item_windows(benchmark, rules.window)
-    matches = lookup_join(windows, index, ["signature"], "key", broadcast_bytes=broadcast_bytes)
+    index = materialized(_item_windows(benchmark, rules.window))
+    needed = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
+    signatures = index.groupBy("signature").agg(F.min(needed).alias("needed"))
+    join = partial(lookup_join, spread_by="key", broadcast_bytes=broadcast_bytes)
+    hits = _in_promising_documents(join(windows, signatures, ["signature"]), rules.window)
+    matches = join(hits, index, ["signature"])
 
     by_offset = Window.partitionBy("key", "item").orderBy("offset")
     apart = F.col("offset") - F.lag("offset").over(by_offset) > rules.max_drift
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
-    needed = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
     return (
         _consistent_alignments(matches, rules)
         .withColumn("occurrence", F.count_if(apart).over(by_offset))
@@ -192,6 +197,23 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _in_promising_documents(hits: DataFrame, length: int) -> DataFrame:
+    """The windows of those documents in which all matches together cover the ``needed`` tokens.
+
+    So a stock phrase that many items and documents share is never paired with each of its items.
+    """
+    document = Window.partitionBy("key")
+    gap = F.col("place") - F.lag("place").over(document.orderBy("place"))
+    enough = F.sum("further_tokens").over(document) >= F.col("needed")
+    return (
+        hits.distinct()
+        .withColumn("further_tokens", F.least(gap, F.lit(length)))
+        .withColumn("enough", enough)
+        .where("enough")
+        .drop("further_tokens", "enough", "needed")
+    )
+
+
 def _consistent_alignments(matches: DataFrame, rules: MatchRules) -> DataFrame:
     """For each ``offset`` of an item in a document, the item's tokens that count as ``covered``.
 

@@ -57,6 +57,14 @@ def test_copies_and_reparameterised_items_are_caught(spark, like_a_cluster, broa
     assert_same_rows(flags.drop("coverage"), expected)
 
 
+def test_a_stock_phrase_of_many_items_contaminates_nothing(spark):
+    opening = "Which of the following statements is true of"
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(50)]
+    rows = [(n, within_prose(opening)) for n in range(50)] + [(50, items[7][1])]
+    flags = flag_contaminated(docs_frame(spark, rows), docs_frame(spark, items, ITEMS))
+    assert_same_rows(flags.where("contaminated"), [(50, True, 1, 7, 1.0, False)])
+
+
 def test_only_contaminated_rows_go(spark):
     docs = docs_frame(spark, [*odd_docs(), (6, CHANGED), (None, ASKED)])
     kept = drop_contaminated(docs, docs_frame(spark, BENCHMARK, ITEMS))
