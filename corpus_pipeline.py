@@ -5,6 +5,9 @@ the labels and the benchmark. All but the last return the columns that they were
 their names. An empty table stays empty through every stage, and texts are processed whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from candlewick.llm.quality import drop_low_quality
 from candlewick.llm.simhash import drop_near_duplicates
 from candlewick.llm.tables import table
 from candlewick.runtime import materialized
+from candlewick.sources.tables import replace_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), free_shuffles=True)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store the mix."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the Parquet folder to replace")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    replace_table(run(spark, arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
