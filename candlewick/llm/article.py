@@ -5,14 +5,15 @@ article by what the markup calls them, by their share of link text, and by where
 """
 
 import re
+import string
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from candlewick.llm.page_tree import GROUPS, HEADINGS, PARAGRAPHS, Block, Node, Page
 
 # Elements, and words in a class, id or role, that mark the surroundings of an article.
-_SURROUNDING_TAGS = {"nav", "aside", "footer", "menu", "dialog"}
+_SURROUNDING_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _SURROUNDING_NAMES = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo
     sidebar complementary widget related share social ad ads advert advertisement banner promo
@@ -21,7 +22,7 @@ _SURROUNDING_NAMES = set(
 )
 # What a box of such surroundings says about itself in its first line.
 _BOX_LABEL = re.compile(
-    r"\W*(?:\d+ |reader |user )?(?:comments?|advertisement|sponsored)[\W\d]*", re.IGNORECASE
+    r"\W*+(?:\d++ |reader |user )?(?:comments?|advertisement|sponsored)[\W\d]*+", re.IGNORECASE
 )
 _MAX_LINK_SHARE = 0.6
 # The share of a page's running text that its article has at least, with and without a headline.
@@ -39,8 +40,8 @@ class SlotText(NamedTuple):
 def unmarked_blocks(page: Page) -> list[Block]:
     """The blocks outside the elements that the markup itself marks as surroundings.
 
-    Names and forms don't count on an element that holds the main part, or the headline and most of
-    the text, as a page wrapped in ``<div class="has-sidebar">`` does.
+    No mark counts on an element that holds the main part, or the headline and most of the text, as
+    a page wrapped in ``<div class="has-sidebar">`` does. An article may have a header of its own.
     """
     nodes = page.nodes
     chars = _subtree_sums(nodes, [(block.node, len(block.text)) for block in page.blocks])
@@ -48,106 +49,145 @@ def unmarked_blocks(page: Page) -> list[Block]:
         _subtree_sums(nodes, [(n, 1) for n, node in enumerate(nodes) if node.tag == tag])
         for tag in ("main", "h1")
     )
-    labelled = _labelled_boxes(page)
+    labelled, titled = _labelled_boxes(page), _titled_headline(page, page.blocks)
+    above_headline = set(_ancestry(nodes, titled or 0))
     marked, in_article = [False], [False]
     for n, (parent, tag, names) in enumerate(nodes[1:], 1):
         wraps_all = mains[n] or (headlines[n] and 2 * chars[n] > chars[0])
-        named = tag == "form" or n in labelled or not _SURROUNDING_NAMES.isdisjoint(names.split())
-        by_tag = tag in _SURROUNDING_TAGS or (tag == "header" and not in_article[parent])
-        marked.append(marked[parent] or ((by_tag or named) and not wraps_all))
+        named = any(word.rstrip(string.digits) in _SURROUNDING_NAMES for word in names.split())
+        page_header = tag == "header" and not in_article[parent] and n not in above_headline
+        is_marked = named or n in labelled or page_header or tag in _SURROUNDING_TAGS
+        marked.append(marked[parent] or (is_marked and not wraps_all))
         in_article.append(in_article[parent] or tag in ("article", "main"))
     return [block for block in page.blocks if not marked[block.node]]
 
 
-def _labelled_boxes(page: Page) -> set[int]:
-    """The elements whose first line calls them comments or an advert."""
-    boxes = set()
-    for node, text, _ in page.blocks:
-        if _BOX_LABEL.fullmatch(text):
-            parent, tag, _ = page.nodes[node]
-            opens_box = node == parent + 1 and page.nodes[parent].tag in ("div", "section")
-            boxes.add(parent if opens_box and tag in HEADINGS - {"h1"} else node)
-    return {box for box in boxes if page.nodes[box].tag not in PARAGRAPHS}
-
-
 def article_blocks(
-    nodes: Sequence[Node],
-    blocks: Sequence[Block],
-    slots: Sequence[int],
-    usual: Mapping[int, SlotText],
+    page: Page, blocks: Sequence[Block], slots: Sequence[int], usual: Mapping[int, SlotText]
 ) -> list[Block]:
-    """The blocks in the region that holds the headline and the running text.
+    """Those of a page's ``blocks`` that lie in the region of the headline and the running text.
 
     Slots are weighed by their ``usual`` text on the site, so a short article isn't outweighed by a
     long advert. Slots that the site doesn't usually have are weighed by their own.
     """
-    chars, link_chars = Counter(), Counter()
+    nodes, chars, link_chars = page.nodes, Counter(), Counter()
     for node, text, linked in blocks:
         chars[slots[node]] += len(text)
         link_chars[slots[node]] += linked
     prose, votes = [], []
     for block in blocks:
-        slot = slots[block.node]
+        slot, tag = slots[block.node], nodes[block.node].tag
         typical = usual.get(slot) or SlotText(chars[slot], link_chars[slot])
-        if typical.link_chars <= _MAX_LINK_SHARE * typical.chars or nodes[block.node].tag == "h1":
+        if typical.link_chars <= _MAX_LINK_SHARE * typical.chars or tag == "h1":
             prose.append(block)
-            share_of_slot = len(block.text) / chars[slot]
-            votes.append((block.node, (typical.chars - typical.link_chars) * share_of_slot))
+            if tag not in HEADINGS:
+                share_of_slot = len(block.text) / chars[slot]
+                votes.append((block.node, (typical.chars - typical.link_chars) * share_of_slot))
 
-    weights = _subtree_sums(nodes, [vote for vote in votes if nodes[vote[0]].tag not in HEADINGS])
-    headline = next((block.node for block in prose if nodes[block.node].tag == "h1"), None)
-    tops = _article_nodes(nodes, weights, headline)
+    first_h1 = next((block.node for block in prose if nodes[block.node].tag == "h1"), None)
+    tops = _Layout(nodes, votes).article(_titled_headline(page, prose) or first_h1)
     inside = [0 in tops]
     for n, node in enumerate(nodes[1:], 1):
         inside.append(n in tops or inside[node.parent])
     return [block for block in prose if inside[block.node]]
 
 
-def _article_nodes(nodes: Sequence[Node], weights: list[float], headline: int | None) -> set[int]:
-    """The roots of the subtrees that make up the article."""
-    region = 0
-    if headline is not None:
-        enough = _SHARE_WITH_HEADLINE * weights[0]
-        around = _ancestry(nodes, headline)[1:]
-        marked = [n for n in around if nodes[n].tag == "article"]
-        if marked:
-            return {marked[0]}
-        region = next(n for n in around if weights[n] >= enough)
-
-    # The last node with most of the region's text is the innermost one.
-    heavy = [n for n, weight in enumerate(weights) if weight > _SHARE_ALONE * weights[region]]
-    path = next((p for n in reversed(heavy) if region in (p := _ancestry(nodes, n))), [region])
-    twins = Counter(node for n, node in enumerate(nodes) if weights[n])
-    body = region
-    for n in reversed(path[: path.index(region)]):
-        one_of_several = twins[nodes[n]] > 1 and (nodes[n].names or nodes[n].tag == "section")
-        if nodes[body].tag == "article" or nodes[n].tag in PARAGRAPHS or one_of_several:
-            break
-        if nodes[n].tag not in GROUPS:
-            body = n
-    parts = _parts_of_body(nodes, weights, body)
-    if headline is None or body == region:
-        return parts
-    # What stands between the headline and the body, such as a lead paragraph, belongs to them.
-    return {headline, *range(headline, body), *parts} - set(_ancestry(nodes, body)[1:])
-
-
-def _parts_of_body(nodes: Sequence[Node], weights: list[float], body: int) -> set[int]:
-    """A body goes on in siblings of its own name.
-
-    An article without an element of its own is the stretch of the page from its first to its last
-    paragraph or large block, if most of the text lies there.
-    """
-    if nodes[body].names:
-        return {n for n, node in enumerate(nodes) if node == nodes[body]}
-    if body == 0:
-        top = [n for n, node in enumerate(nodes) if node.parent == 0]
-        large = _SHARE_WITH_HEADLINE * weights[0]
-        core = [n for n in top if nodes[n].tag in PARAGRAPHS | GROUPS or weights[n] > large]
-        stretch = {n for n in top if core and core[0] <= n <= core[-1]}
-        if sum(weights[n] for n in stretch) > _SHARE_ALONE * weights[0]:
-            return stretch | {n for n, node in enumerate(nodes) if node.tag == "h1"}
-    return {body}
+class _Layout:
+    """A page's tree, weighed by one vote for each block of running text."""
+
+    def __init__(self, nodes: Sequence[Node], votes: Sequence[tuple[int, float]]) -> None:
+        self.nodes, self.votes, self.weights = nodes, votes, _subtree_sums(nodes, votes)
+        # Twins are siblings with text that have the same tag and names.
+        self.twins = Counter(node for node, weight in zip(nodes, self.weights) if weight)
+
+    def article(self, headline: int | None) -> set[int]:
+        """The roots of the subtrees that make up the article."""
+        region = self._heaviest_article() if headline is None else self._region_of(headline)
+        body = self._body_in(region)
+        parts = self._parts_of(body)
+        if headline is None or body == region:
+            return parts
+        # What stands between the headline and the body, such as a lead paragraph, belongs to them.
+        return {headline, *range(headline, body), *parts} - set(_ancestry(self.nodes, body)[1:])
+
+    def _heaviest_article(self) -> int:
+        marked = [n for n, node in enumerate(self.nodes) if node.tag == "article"]
+        best = max(marked, key=self.weights.__getitem__, default=0)
+        return best if self.weights[best] >= _SHARE_WITH_HEADLINE * self.weights[0] else 0
+
+    def _region_of(self, headline: int) -> int:
+        """The innermost element around the headline that has enough text to be the article.
+
+        Once it has several paragraphs, a list of records beside it, such as comments with their
+        authors, weighs only as much as one of them.
+        """
+        around = _ancestry(self.nodes, headline)[1:]
+        if marked := [n for n in around if self.nodes[n].tag == "article"]:
+            return marked[0]
+        fields, discounts = Counter(node.parent for node in self.nodes), [1]
+        for n, node in enumerate(self.nodes[1:], 1):
+            is_record = fields[n] > 1 and node.names and node.tag != "section"
+            discounts.append(max(discounts[node.parent], self.twins[node] if is_record else 1))
+        modest = _subtree_sums(self.nodes, [(n, vote / discounts[n]) for n, vote in self.votes])
+        paragraphs = _subtree_sums(self.nodes, [(n, 1) for n, _ in self.votes])
+
+        def is_enough(n: int) -> bool:
+            weights = modest if paragraphs[n] > 1 else self.weights
+            whole = self.weights[n] + weights[0] - weights[n]
+            return self.nodes[n].tag == "main" or self.weights[n] >= _SHARE_WITH_HEADLINE * whole
+
+        return next(filter(is_enough, around))
+
+    def _body_in(self, region: int) -> int:
+        """The innermost element with most of a region's text that is more than a part of a text."""
+        most = _SHARE_ALONE * self.weights[region]
+        heavy_child = {self.nodes[n].parent: n for n, own in enumerate(self.weights) if own > most}
+        parents, body, n = {node.parent for node in self.nodes}, region, region
+        while self.nodes[body].tag != "article" and (n := heavy_child.get(n)):
+            node = self.nodes[n]
+            bare_paragraph = node.tag == "div" and n not in parents
+            may_be_part = node.names or node.tag == "section" or bare_paragraph
+            if node.tag in PARAGRAPHS or (may_be_part and self.twins[node] > 1):
+                break
+            if node.tag not in GROUPS:
+                body = n
+        return body
+
+    def _parts_of(self, body: int) -> set[int]:
+        """A body goes on in siblings of its own name.
+
+        An article without an element of its own is the stretch of the page from its first to its
+        last paragraph or large block, if most of the text lies there.
+        """
+        nodes, weights = self.nodes, self.weights
+        if nodes[body].names and nodes[body].tag != "article":
+            return {n for n, node in enumerate(nodes) if node == nodes[body]}
+        if body == 0:
+            top = [n for n, node in enumerate(nodes) if node.parent == 0]
+            large = _SHARE_WITH_HEADLINE * weights[0]
+            core = [n for n in top if nodes[n].tag in PARAGRAPHS | GROUPS or weights[n] > large]
+            stretch = {n for n in top if core and core[0] <= n <= core[-1]}
+            if sum(weights[n] for n in stretch) > _SHARE_ALONE * weights[0]:
+                return stretch | {n for n, node in enumerate(nodes) if node.tag == "h1"}
+        return {body}
+
+
+def _labelled_boxes(page: Page) -> set[int]:
+    """The elements whose first line calls them comments or an advert."""
+    boxes = set()
+    for node, text, _ in page.blocks:
+        if _BOX_LABEL.fullmatch(text):
+            parent, tag, _ = page.nodes[node]
+            opens_box = node == parent + 1 and page.nodes[parent].tag in ("div", "section")
+            boxes.add(parent if opens_box and tag in HEADINGS - {"h1"} else node)
+    return {box for box in boxes if page.nodes[box].tag not in PARAGRAPHS}
+
+
+def _titled_headline(page: Page, blocks: Sequence[Block]) -> int | None:
+    """The last h1, if it makes up most of the page's title, as the name of a site rarely does."""
+    last = next((b for b in reversed(blocks) if page.nodes[b.node].tag == "h1"), None)
+    is_titled = last and last.text in page.title and 2 * len(last.text) > len(page.title)
+    return last.node if is_titled else None
 
 
 def _ancestry(nodes: Sequence[Node], node: int) -> list[int]:
@@ -157,7 +197,7 @@ def _ancestry(nodes: Sequence[Node], node: int) -> list[int]:
     return path
 
 
-def _subtree_sums(nodes: Sequence[Node], amounts: Sequence[tuple[int, float]]) -> list[float]:
+def _subtree_sums(nodes: Sequence[Node], amounts: Iterable[tuple[int, float]]) -> list[float]:
     sums = [0] * len(nodes)
     for node, amount in amounts:
         sums[node] += amount

@@ -1,6 +1,7 @@
 """Read a web page as a tree of block elements, and align such trees."""
 
 import re
+import string
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
@@ -40,9 +41,10 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
+_NAMING = re.compile(r"""\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDING = re.compile(r"""display:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _NAME_WORDS_KEPT = 8
 
 
@@ -63,7 +65,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """A page's ``nodes``, of which the first is the page itself, and its ``blocks`` in order.
+    """A page's ``title``, its ``nodes``, the first of which is the page, and its ``blocks``.
 
     Any text can be read: elements that are left open end with their parent, and stray end tags are
     ignored. Scripts, styles, comments, controls and hidden elements are left out.
@@ -71,6 +73,8 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.nodes, self.blocks = [Node(-1, "body", "")], []
+        title = _TITLE.search(html)
+        self.title = " ".join(unescape(title[1]).split()) if title else ""
         self._shared: dict[Node, int] = {}
         # For each open element: its tag, the node that takes its text, and whether it is unseen.
         self._open, self._open_tags = [("", 0, False)], Counter()
@@ -207,7 +211,10 @@ def _children(nodes: Sequence[Node]) -> list[list[int]]:
 
 
 def _names(attributes: str) -> str:
+    """Where a class says what kind an element is, the number in its id is left out."""
     if not attributes:
         return ""
-    values = " ".join(map("".join, _NAMING.findall(attributes)))
-    return " ".join(_NAME_WORD.findall(values)[:_NAME_WORDS_KEPT]).lower()
+    values = {name.lower(): "".join(value) for name, *value in _NAMING.findall(attributes)}
+    if "class" in values and "id" in values:
+        values["id"] = values["id"].rstrip(string.digits)
+    return " ".join(_NAME_WORD.findall(" ".join(values.values()))[:_NAME_WORDS_KEPT]).lower()

@@ -190,4 +190,4 @@ def _extract(html: str, wrapper: _Wrapper, align: Callable[[str, str], list[int]
     own_slots, blocks = align(wrapper.model, json.dumps(page.nodes)), unmarked_blocks(page)
     if wrapper.constants:
         blocks = [b for b in blocks if (own_slots[b.node], digest(b.text)) not in wrapper.constants]
-    return "\n".join(b.text for b in article_blocks(page.nodes, blocks, own_slots, wrapper.usual))
+    return "\n".join(b.text for b in article_blocks(page, blocks, own_slots, wrapper.usual))

@@ -56,8 +56,9 @@ def test_mixing_draws_only_rows_with_words(spark, small_market, rows):
     assert {row[:2] for row in mixed} <= {row for row in rows if (row[1] or "").strip()}
 
 
-def test_the_whole_run(spark, small_market):
-    mixed = corpus_pipeline.run(spark, small_market).collect()
+def test_the_whole_run_from_the_command_line(spark, small_market, tmp_path):
+    corpus_pipeline.main([small_market, str(tmp_path)])
+    mixed = spark.read.parquet(str(tmp_path)).collect()
     texts = [row.text for row in mixed if row.copy == 1]
     items = [text for (text,) in sample_rows(small_market, "benchmark", "text")]
     assert len(mixed) > len(texts) == len(set(texts)) > 80

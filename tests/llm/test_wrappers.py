@@ -104,12 +104,17 @@ def test_odd_pages(spark):
     [
         "<div class=k><h1>A</h1><p>one one</div><div class=j>x</div><div class=k><p>two</div>",
         "<div><h1>A</h1><p>one one<p>two<div><h3>Comments (2)</h3><p>me too<p>not me</div></div>",
+        "<div><h1>A</h1><p>one one<p>two</div><div>" + "<div class=r><h4>Jo</h4><p>agree</div>" * 9,
+        "<title>A</title><h1>Site</h1><div><header><h1>A</h1></header><p>one one<p>two</div>",
+        "<article><h2>A</h2><p>one one<p>two</article><div><p>a longer teaser here</div>",
+        "<div><h1>A</h1><div>one one</div><div>two</div></div><div>x</div>",
+        "<div class=c1><h1>A</h1><p>one one<p class=9ad3>two</div><div class=c2>x</div>",
     ],
-    ids=["split in two", "labelled comments"],
+    ids=["split", "labelled", "records", "own header", "no headline", "bare", "numbered classes"],
 )
 def test_a_page_on_its_own(markup):
     page = Page(markup)
-    blocks = article_blocks(page.nodes, unmarked_blocks(page), range(len(page.nodes)), {})
+    blocks = article_blocks(page, unmarked_blocks(page), range(len(page.nodes)), {})
     assert [block.text for block in blocks] == ["A", "one one", "two"]
 
 
@@ -129,7 +134,7 @@ def test_any_markup_can_be_read(markup):
     page = Page(markup)
     assert match_trees(page.nodes, page.nodes) == {n: n for n in range(len(page.nodes))}
     own_slots = slots(upper_levels(page.nodes, 4), page.nodes)
-    assert set(article_blocks(page.nodes, unmarked_blocks(page), own_slots, {})) <= set(page.blocks)
+    assert set(article_blocks(page, unmarked_blocks(page), own_slots, {})) <= set(page.blocks)
 
 
 def test_sample_pages(spark, market):
