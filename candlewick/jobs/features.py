@@ -19,7 +19,7 @@ from candlewick.sources.bar_history import BarHistory
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import beside, replace_table
 
-_ARRIVALS = "arrival_day date, checksum decimal(38,0)"
+_ARRIVALS = "arrival_day date, checksum decimal(38,0), first_row bigint"
 
 
 def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame:
@@ -98,9 +98,12 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     ledger = MergedTable(spark, f"{state}/arrivals", _ARRIVALS, ["arrival_day"])
     dated = deliveries.withColumn("arrival_day", F.to_date("received_at"))
     checksum = F.sum(F.xxhash64("row_id").cast("decimal(28,0)")).alias("checksum")
-    changed_days = materialized(dated.groupBy("arrival_day").agg(checksum).subtract(ledger.read()))
+    days = dated.groupBy("arrival_day").agg(checksum, F.min("row_id").alias("first_row"))
+    changed_days = materialized(days.subtract(ledger.read()))
 
-    news = matching(changed_days, "arrival_day")(dated)
+    # The bound on row_id drops nothing of those days, but lets the scan skip most others.
+    first_row = changed_days.agg(F.min("first_row")).first()[0]
+    news = matching(changed_days, "arrival_day")(dated.where(F.col("row_id") >= first_row))
     revised = revised_signals(BarHistory(spark, state).take_in(news)).select(FEATURES)
     if table.merges:
         listed_in = f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}"
@@ -119,13 +122,18 @@ def _feed_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def _changes(table: MergedTable, revised: DataFrame) -> DataFrame:
-    """Compare revised rows with their stored versions, which are picked out before any shuffle."""
-    first_date = revised.agg(F.min("trade_date")).first()[0]
-    bar = {"bar": F.xxhash64(*BAR_KEY)}
+    """Compare revised rows with their stored versions, which are picked out before any shuffle.
+
+    Years before the last are read only for the tickers that have a revision there.
+    """
+    last_year = revised.agg(F.max(F.trunc("trade_date", "year"))).first()[0]
+    is_recent, bar = F.col("trade_date") >= last_year, {"bar": F.xxhash64(*BAR_KEY)}
+    late_tickers = matching(revised.where(~is_recent), "ticker")
     same_bars = matching(revised.withColumns(bar), "bar")
 
     def in_reach(rows: DataFrame) -> DataFrame:
-        return same_bars(rows.where(F.col("trade_date") >= first_date).withColumns(bar)).drop("bar")
+        scanned = rows.where(is_recent).union(late_tickers(rows.where(~is_recent)))
+        return same_bars(scanned.withColumns(bar)).drop("bar")
 
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])

@@ -1,13 +1,17 @@
 """Joins that plain ``DataFrame.join`` doesn't cover."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.runtime import shuffle_partitions
+from candlewick.runtime import materialized, shuffle_partitions
 
 _MOST_LISTED_VALUES = 200
+# Of a longer IN list, Parquet uses only the least and the greatest value to skip pages.
+_VALUES_A_LIST = 10
 # About the bytes that a broadcast row takes beyond its value.
 _ROW_OVERHEAD = 32
 
@@ -32,18 +36,21 @@ def matching(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose ``column`` has one of its non-null values in ``batch``.
 
-    A few values become a predicate, which lets a scan skip files. More are broadcast if they
-    measure at most ``broadcast_bytes``, and beyond that they are joined with salt.
+    A few values become a predicate, which lets a scan skip pages. More are stored, and broadcast
+    if they measure at most ``broadcast_bytes``; beyond that they are joined with salt.
     """
     values = batch.select(column).dropna().distinct()
     # As text, timestamps come back without passing through a time zone.
     text = F.col(column).cast("string")
-    count, size = values.agg(F.count("*"), F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()
-    if count <= _MOST_LISTED_VALUES:
+    listed = values.select(text).take(_MOST_LISTED_VALUES + 1)
+    if len(listed) <= _MOST_LISTED_VALUES:
         value_type = values.schema[column].dataType
-        literals = [F.lit(row[0]).cast(value_type) for row in values.select(text).collect()]
-        return lambda rows: rows.where(F.col(column).isin(literals))
-    if size <= broadcast_bytes:
+        literals = [F.lit(value).cast(value_type) for (value,) in listed]
+        starts = range(0, len(literals), _VALUES_A_LIST)
+        lists = [F.col(column).isin(literals[at : at + _VALUES_A_LIST]) for at in starts]
+        return lambda rows: rows.where(reduce(operator.or_, lists, F.lit(False)))
+    values = materialized(values)
+    if values.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()[0] <= broadcast_bytes:
         return lambda rows: rows.join(F.broadcast(values), column, "left_semi").select(rows.columns)
     return lambda rows: salted_join(rows, values, [column], spread_by="*").select(rows.columns)
 

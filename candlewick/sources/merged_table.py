@@ -32,6 +32,8 @@ Transform = Callable[[DataFrame], DataFrame]
 MERGE_NO = "merge_no"
 MOST_FOLDERS = 32
 _LAYOUT = "_layout.json"
+# Files are sorted by key and have small pages, so a scan for a few keys skips nearly all of them.
+_PAGE_ROWS = 1000
 
 
 class MergedTable:
@@ -134,7 +136,7 @@ class MergedTable:
         rows = self._one_per_key(self._stored(self._slots[spared:]).repartitionByRange(*self.key))
         # A deletion must stay as long as there is an older folder in which it hides a row.
         rows = rows if spared else rows.where(~F.col("deleted"))
-        self._commit([*self._slots[:spared], self._write(rows.sortWithinPartitions(self.key))])
+        self._commit([*self._slots[:spared], self._write(rows)])
 
     def _stored(self, slots: list[int]) -> DataFrame:
         if not slots:
@@ -164,10 +166,10 @@ class MergedTable:
         taken = self._slots + self._state["retired"]
         slot = next(number for number in count() if number not in taken)
         stored = rows.select(self._file_schema.names)
-        writer = stored.write
-        if self._by_year:
-            writer = stored.withColumn("year", F.year(self._by_year)).write.partitionBy("year")
-        writer.parquet(self._slot_folder(slot), mode="overwrite")
+        years = {"year": F.year(self._by_year)} if self._by_year else {}
+        writer = stored.withColumns(years).sortWithinPartitions(*years, *self.key).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(self._slot_folder(slot), mode="overwrite", partitionBy=list(years))
         return slot
 
     def _commit(self, slots: list[int], **changes: object) -> None:
