@@ -18,7 +18,7 @@ from candlewick.operators import dashboard
 from candlewick.operators.bars import current_bars
 from candlewick.plans.catalog import all_queries
 from candlewick.runtime import literal_table
-from candlewick.sources.tables import replace_table
+from candlewick.sources.tables import read_input, replace_table
 from candlewick.sources.workbooks import DATA_SHEET
 from candlewick.streaming import bars as live
 from candlewick.streaming import feeds
@@ -42,7 +42,7 @@ def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.DELIVERIES).parquet(folder, recursiveFileLookup=True)
+    return read_input(spark, folder, schemas.DELIVERIES)
 
 
 def convert(spark: SparkSession, workbooks: str, output: str, sheet: str = DATA_SHEET) -> DataFrame:

@@ -8,6 +8,7 @@ from candlewick.operators.bars import current_bars
 from candlewick.operators.features import feature_rows
 from candlewick.runtime import scratch_folder
 from candlewick.sources import statement_files
+from candlewick.sources.tables import read_input
 from candlewick.streaming import feeds
 
 # Each table is stored as <name>.parquet. The three tables of files are packed folders.
@@ -34,9 +35,8 @@ def location(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. Its files may lie in subfolders."""
-    reader = spark.read.schema(TABLES[name])
-    return reader.parquet(location(data_dir, name), recursiveFileLookup=True)
+    """A table with its declared schema."""
+    return read_input(spark, location(data_dir, name), TABLES[name])
 
 
 def replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -36,6 +36,12 @@ def data_names(spark: SparkSession, folder: str) -> set[str]:
     return {name for name in names if not name.startswith(("_", "."))}
 
 
+def is_partitioned(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has subfolders named like ``column=value``."""
+    file_system, pattern = _locate(spark, f"{folder}/*=*")
+    return any(entry.isDirectory() for entry in file_system.globStatus(pattern) or [])
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in a folder's files."""
     file_system, path = _locate(spark, folder)

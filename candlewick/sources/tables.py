@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.runtime import literal_table
-from candlewick.sources.markers import data_names, exists
+from candlewick.sources.markers import data_names, exists, is_partitioned
 from candlewick.sources.merged_table import MergedTable
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,12 @@ def beside(folder: str, purpose: str) -> str:
     return f"{folder.rstrip('/')}_{purpose}"
 
 
+def read_input(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files that others deliver into a folder, its partitions or plain subfolders."""
+    plain = not is_partitioned(spark, folder)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=plain)
+
+
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table, plain or merged. A missing or unfinished one raises ``FileNotFoundError``."""
     merged = MergedTable.open(spark, folder)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.sources.markers import exists, write_marker
-from candlewick.sources.tables import replace_table
+from candlewick.sources.markers import exists, is_partitioned, write_marker
+from candlewick.sources.tables import read_input, replace_table
 
 
 def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -13,7 +13,7 @@ def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int =
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
-        .option("recursiveFileLookup", True)
+        .option("recursiveFileLookup", not is_partitioned(spark, folder))
         .parquet(folder)
     )
 
@@ -26,7 +26,7 @@ def replay(
     Streams advance by whole files. An archive with enough files is read where it lies; any other
     is first cut by the non-null column ``order`` into the folder ``landing``.
     """
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(archive)
+    rows = read_input(spark, archive, schema)
     files = rows.select("_metadata.file_path").distinct().count()
     if files >= batches:
         return watch(spark, archive, schema, files // batches)

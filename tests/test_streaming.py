@@ -12,7 +12,7 @@ from candlewick.models.forest import ForestSettings
 from candlewick.operators.features import with_signals
 from candlewick.plans import inputs
 from candlewick.plans.sql import duckdb_sql
-from candlewick.plans.streams.queries import stream_predictions
+from candlewick.plans.streams.queries import stream_latest_bars, stream_predictions
 from candlewick.schemas import DELIVERIES, SCORE_DELIVERIES, TEXT_FILES
 from candlewick.streaming import bars, feeds
 from candlewick.streaming.files import FileFeatures, StatementHistory
@@ -163,6 +163,14 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, archive
     assert_same_rows([row for batch in batches for row in batch], rows)
 
 
+def test_a_partitioned_feed_keeps_its_partition_column(spark, tmp_path):
+    feed = frame(spark, random_feed(["A", "B", "C"], [day(1)]), DELIVERIES)
+    feed.write.parquet(f"{tmp_path}/daily_bars.parquet", partitionBy="ticker")
+    assert_same_rows(inputs.deliveries(spark, str(tmp_path)).select(feed.columns), feed)
+    board = stream_latest_bars(spark, str(tmp_path))
+    assert_same_rows(board.select("ticker", "close"), feed.select("ticker", "close"))
+
+
 def test_streamed_predictions_equal_those_for_the_final_bars(spark, awkward_market, tmp_path):
     final_bars, model = inputs.bars(spark, awkward_market), str(tmp_path / "model")
     forest = fit_and_save(final_bars, model, ForestSettings(trees=3, max_depth=4))
