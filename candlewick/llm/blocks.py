@@ -5,6 +5,10 @@ documents are stored in blocks of bounded size. A block sends its distinct keys,
 their counts, to the shards that own them. A shard adds up and answers with bare totals in the order
 asked, so a key crosses the network once per block, and positions never do. Keys are hashes and each
 block names a key once, so shards are even however skewed the corpus is.
+
+A shard serves a few thousand blocks at most. A larger corpus has several groups of shards, which
+in turn ask a further level as if they were blocks. So even the commonest word reaches no task more
+than a few thousand times, and rows stay well filled at any size.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +26,7 @@ from candlewick.runtime import materialized
 
 _QUESTIONS = "shard long, size long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, totals binary, n_counted long"
+_BLOCKS_A_GROUP = 4096
 
 
 class Distinct(NamedTuple):
@@ -90,9 +95,7 @@ class Blocks:
         schema = f"{schema}, block long"
         if beside is None:
             return self.table.mapInArrow(run_each, schema)
-        # Fresh column identities, as ``beside`` usually derives from the same table.
-        own = self.table.select([F.col(name).alias(name) for name in self.table.columns])
-        paired = own.groupBy("block").cogroup(beside.groupBy("block"))
+        paired = _renewed(self.table).groupBy("block").cogroup(beside.groupBy("block"))
         return paired.applyInArrow(lambda block, rows: run(block, rows), schema)
 
     def tally(
@@ -106,16 +109,49 @@ class Blocks:
         Hand the result to ``apply`` and read it there with ``totals``. Its column ``n_counted``
         adds up to the number of distinct keys with a positive total.
         """
-        shards = max(1, self.count)
+        groups, shards = _grouped(max(1, self.count))
         questions = self.apply(lambda *rows: _ask(*count(*rows), shards), _QUESTIONS, beside)
-        answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+        group = F.pmod(F.xxhash64("block"), F.lit(groups))
+        answers = _answered(questions.withColumn("group", group), groups, shards)
         return answers.withColumn("topic", F.lit(topic))
 
 
 def totals(answers: pa.Table, topic: str) -> np.ndarray:
     """The corpus-wide totals of a block's distinct keys, in the keys' order."""
-    own = answers.filter(pc.equal(answers["topic"], topic)).sort_by("shard")
-    return _from_varints(raw_bytes(own["totals"].combine_chunks())[0])
+    return _in_key_order(answers.filter(pc.equal(answers["topic"], topic)))
+
+
+def _grouped(askers: int) -> tuple[int, int]:
+    """Into how many groups so many askers fall, and how many of them a group has."""
+    groups = -(-askers // _BLOCKS_A_GROUP)
+    return groups, -(-askers // groups)
+
+
+def _answered(questions: DataFrame, groups: int, shards: int) -> DataFrame:
+    """The answers to the questions that ``groups`` groups of ``shards`` shards have received."""
+    if groups == 1:
+        return questions.groupBy("shard").applyInArrow(lambda asked: _answer(asked), _ANSWERS)
+    next_groups, merged = _grouped(groups)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, sums = _summed(asked)
+        group, shard = asked["group"][0].as_py(), asked["shard"][0].as_py()
+        rows = _ask(keys.keys, sums, shards * merged)
+        for name, value in {"block": group * shards + shard, "group": group % next_groups}.items():
+            rows = rows.append_column(name, pa.repeat(value, len(rows)))
+        return rows
+
+    numbered = questions.withColumn("asker", F.col("group") * shards + F.col("shard"))
+    schema = f"{_QUESTIONS}, block long, group long"
+    passed_on = numbered.groupBy("asker").applyInArrow(pass_on, schema)
+    from_above = _answered(passed_on, next_groups, shards * merged)
+    paired = _renewed(numbered).groupBy("asker").cogroup(from_above.groupBy("block"))
+    return paired.applyInArrow(_answer, _ANSWERS)
+
+
+def _renewed(rows: DataFrame) -> DataFrame:
+    """The rows with fresh column identities, to pair them with a table that derives from them."""
+    return rows.select([F.col(name).alias(name) for name in rows.columns])
 
 
 def _ask(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
@@ -134,24 +170,35 @@ def _ask(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    bounds = offsets(questions["size"].to_numpy())
-    keys = raw_bytes(questions["keys"].combine_chunks())[0].view(np.uint64)
-    groups = distinct(keys.reshape(bounds[-1], -1))
+def _summed(questions: pa.Table) -> tuple[Distinct, np.ndarray]:
     counts = _from_varints(raw_bytes(questions["counts"].combine_chunks())[0])
-    sums = np.bincount(groups.inverse, counts).astype(np.int64)
+    hashes = raw_bytes(questions["keys"].combine_chunks())[0].view(np.uint64)
+    keys = distinct(hashes.reshape(len(counts), -1))
+    return keys, np.bincount(keys.inverse, counts).astype(np.int64)
+
+
+def _answer(questions: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
+    """Answer with the shard's own sums, or with what a further level made of them."""
+    keys, sums = _summed(questions)
     counted = np.zeros(len(questions), np.int64)
-    counted[0] = np.count_nonzero(sums)
+    if from_above is None:
+        counted[0] = np.count_nonzero(sums)
+    else:
+        sums, counted[0] = _in_key_order(from_above), from_above["n_counted"].to_numpy().sum()
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": _to_varints(sums[groups.inverse], bounds),
+            "totals": _to_varints(sums[keys.inverse], offsets(questions["size"].to_numpy())),
             "n_counted": counted,
         }
     )
 
 
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    return _from_varints(raw_bytes(answers.sort_by("shard")["totals"].combine_chunks())[0])
+
+
 def _to_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary per run of numbers, at seven bits a byte. The high bit says that more follow."""
     widths = np.maximum(1, (np.frexp(numbers)[1] + 6) // 7)

@@ -11,6 +11,7 @@ from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.text(" \t\n\r\x0b\x0c\x1c\u00a0aé😀", max_size=12), max_size=8)
 KEYS = st.sampled_from([0, 1, 2**63, 2**64 - 1]) | st.integers(0, 2**64 - 1)
+COUNTS = st.dictionaries(KEYS, st.integers(0, 2**48))
 
 
 @given(TEXTS)
@@ -27,7 +28,7 @@ def test_slices_hold_every_text_once_and_are_bounded(texts, size):
     assert all(len("".join(part[:-1]).encode()) <= size for part in parts)
 
 
-@given(st.lists(st.dictionaries(KEYS, st.integers(0, 2**48)), min_size=1), st.integers(1, 9))
+@given(st.lists(COUNTS, min_size=1, max_size=30), st.integers(1, 9))
 def test_every_block_learns_the_totals_of_its_own_keys(counts_by_block, shards):
     questions = []
     for block, counts in enumerate(counts_by_block):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.llm import blocks
 from candlewick.llm.language_model import score_documents
 from candlewick.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows
@@ -66,6 +67,13 @@ def test_the_automaton_scores_as_the_definition_does(spark, like_a_cluster, orde
     assert_same_rows(scores.drop("perplexity"), expected)
 
 
+def test_counts_are_the_same_through_several_levels_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCKS_A_GROUP", 4)
+    rows = [(n, prose(n % 25, 60)) for n in range(40)]
+    scores = score_documents(docs_frame(spark, rows), F.col("doc_id") > 30, 2, block_bytes=200)
+    assert_same_rows(scores.drop("perplexity"), naive_scores(rows, lambda n: n > 30, 2))
+
+
 def test_the_definition_is_a_distribution():
     model = NaiveModel(["a b a c", "a b", ""], order=3)
     for history in [(BEGIN, BEGIN), (BEGIN, "a"), ("a", "b"), ("c", "a"), ("new", "new")]:

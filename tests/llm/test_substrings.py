@@ -5,7 +5,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from candlewick.llm import substrings
+from candlewick.llm import blocks, substrings
 from candlewick.llm.batches import split_words
 from candlewick.llm.queries import SUBSTRING_DEDUP_SQL, substring_dedup
 from candlewick.llm.substrings import remove_repeated_passages
@@ -40,6 +40,14 @@ def test_removal_equals_brute_force(spark, like_a_cluster, window):
     assert_same_rows(found, naive_removal(rows, window))
 
 
+def test_a_passage_in_a_third_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCKS_A_GROUP", 8)
+    rows = [(n, f"{prose(n, 30)} {prose('shared' if n % 3 == 0 else -n, 50)}") for n in range(45)]
+    cleaned = remove_repeated_passages(docs_frame(spark, rows), block_bytes=300).collect()
+    found = [(r.doc_id, " ".join(words_of(r.text)), r.n_words, r.n_removed) for r in cleaned]
+    assert_same_rows(found, naive_removal(rows, 35))
+
+
 def test_what_is_left_keeps_its_layout_and_windows_stay_within_documents(spark):
     rows = [(1, "p\n\nq a b c r\ts"), (2, "a b  c"), (3, "A b c"), (4, " x y"), (5, "z x y z")]
     assert_same_rows(
