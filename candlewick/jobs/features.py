@@ -15,12 +15,11 @@ from candlewick.operators.joins import changes_to, matching
 from candlewick.runtime import materialized
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
+from candlewick.sources.arrivals import unseen_deliveries
 from candlewick.sources.bar_history import BarHistory
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import beside, replace_table
 
-_ARRIVALS = "arrival_day date, checksum decimal(38,0), first_row bigint"
-
 
 def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame:
     """The feature rows of price files, with the trend flag taken from the files' own averages.
@@ -83,10 +82,10 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
 def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     """Bring the feature table up to date with a feed that has grown, and return what changed.
 
-    New deliveries are found by a checksum for each day of arrival, so it doesn't matter how old or
-    how far ahead their timestamps are. Only the rows that they can reach are worked out, and only
-    those that differ are written. The first refresh after a build takes in the whole feed, to set
-    up the state for this in ``<features_folder>_state``; without a build it creates the table.
+    Every new delivery counts, however old or far ahead its timestamp is. Only the rows that new
+    deliveries can reach are worked out, and only those that differ are written. The first refresh
+    after a build takes in the whole feed, to set up ``<features_folder>_state`` for this. Without
+    a build it creates the table.
 
     ``change`` is 'insert', 'delete', 'update', or 'averages' if nothing but the moving averages
     moved. The list is stored in ``<features_folder>_changes`` before it is merged, so a stop loses
@@ -95,26 +94,16 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     spark = deliveries.sparkSession
     table = _feed_table(spark, features_folder)
     state = f"{beside(features_folder, 'state')}/build-{table.last_replaced}"
-    ledger = MergedTable(spark, f"{state}/arrivals", _ARRIVALS, ["arrival_day"])
-    dated = deliveries.withColumn("arrival_day", F.to_date("received_at"))
-    checksum = F.sum(F.xxhash64("row_id").cast("decimal(28,0)")).alias("checksum")
-    days = dated.groupBy("arrival_day").agg(checksum, F.min("row_id").alias("first_row"))
-    changed_days = materialized(days.subtract(ledger.read()))
-
-    # The bound on row_id drops nothing of those days, but lets the scan skip most others.
-    first_row = changed_days.agg(F.min("first_row")).first()[0]
-    news = matching(changed_days, "arrival_day")(dated.where(F.col("row_id") >= first_row))
-    revised = revised_signals(BarHistory(spark, state).take_in(news)).select(FEATURES)
-    if table.merges:
+    with unseen_deliveries(deliveries, f"{state}/arrivals") as news:
+        revised = revised_signals(BarHistory(spark, state).take_in(news)).select(FEATURES)
+        if not table.merges:
+            table.merge(revised.where(is_complete()))
+            return table.read().withColumn("change", F.lit("insert"))
         listed_in = f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}"
         changes = replace_table(_changes(table, materialized(revised)), listed_in)
         table.merge(changes, delete=F.col("change") == "delete")
         table.compact_if_due()
-    else:
-        table.merge(revised.where(is_complete()))
-        changes = table.read().withColumn("change", F.lit("insert"))
-    ledger.merge(changed_days)
-    return changes
+        return changes
 
 
 def _feed_table(spark: SparkSession, folder: str) -> MergedTable:
