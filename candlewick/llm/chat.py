@@ -9,7 +9,7 @@ mark. Control strings inside texts are escaped too, which keeps the rendered for
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlewick.llm.batches import offsets, slices
+from candlewick.llm.batches import offsets
 from candlewick.llm.rows import whole_text
-from candlewick.llm.tokenizer_files import build_tokenizer, read_definition
+from candlewick.llm.tokenizer_files import build_encoding, read_ranks
 
 _BEGIN = "<s>"
 # The marks that open and close a turn of each role.
@@ -32,10 +32,9 @@ _ROLE_MARKS = {
 }
 # Any other role is written out: before its name, between name and text, and after the text.
 _NAMED_MARKS = ("[ROLE]", "[SAYS]", "[/ROLE]")
-# The reserved ids follow the vocabulary's in this order.
+# The reserved ids follow in this order, after the vocabulary's and one left free for end of text.
 MARKS = (_BEGIN, *(mark for pair in _ROLE_MARKS.values() for mark in pair), *_NAMED_MARKS)
 
-_ENCODED_BYTES = 1 << 18
 _BATCH_TOKENS = 1 << 18
 _PLACE = "section long, part int"
 _FORMATTED = "n_turns long, input_ids array<int>, loss_mask array<boolean>, formatted string"
@@ -44,13 +43,13 @@ _READ_BACK = "turns array<struct<role:string,text:string>>, loss_text string, fo
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_path: str | None = None,
+    ranks_path: str | None = None,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_closing_mark: bool = False,
     section_turns: int = 4096,
     part_tokens: int = 1 << 18,
 ) -> DataFrame:
-    """Assemble ``turns`` (conv_id, turn, role, text) into training rows.
+    """Assemble ``turns`` (conv_id, turn, role, text) into training rows, by a ``tiktoken`` file.
 
     Gives conv_id, section, part, n_turns, input_ids, loss_mask and formatted (the rendered text).
     An ordinary conversation is one row. So that no conversation is too large for a task, each
@@ -72,12 +71,12 @@ def format_conversations(
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", "turn", "role", "text"
     )
-    definition = turns.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = _schema(rows, _FORMATTED)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(definition.value)
-        encoded = (turn for batch in batches for turn in codec.encode(batch))
+        codec = _Codec(ranks.value)
+        encoded = (codec.encode(row) for batch in batches for row in batch.to_pylist())
         made = (
             (*place, number, len(part), *codec.splice(part, trained_roles, train_on_closing_mark))
             for place, section in groupby(encoded, key=lambda turn: turn.place)
@@ -89,18 +88,18 @@ def format_conversations(
     return ordered.mapInArrow(assemble, schema)
 
 
-def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def read_back(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Decode formatted rows from their ids and mask alone, to audit what a model would be fed.
 
     Gives conv_id, section, part, turns (role and text), loss_text (all text under the mask) and
-    formatted_chars. With a byte-level tokenizer the turns are exactly those that went in.
+    formatted_chars. The turns are exactly those that went in.
     """
     rows = formatted.select("conv_id", "section", "part", "input_ids", "loss_mask")
-    definition = rows.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = _schema(rows, _READ_BACK)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(definition.value)
+        codec = _Codec(ranks.value)
         for batch in batches:
             places = zip(*(column.to_pylist() for column in batch.columns[:3]))
             ids, masks = ([np.asarray(row.values) for row in lists] for lists in batch.columns[3:])
@@ -145,30 +144,22 @@ class _Turn(NamedTuple):
 
 
 class _Codec:
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = build_tokenizer(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.first_reserved = self.tokenizer.get_vocab_size()
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.encoding, self.escaper = build_encoding(ranks), Escaper(MARKS)
+        self.first_reserved = self.encoding.n_vocab + 1
         self.reserved = {mark: [self.first_reserved + n] for n, mark in enumerate(MARKS)}
-        own = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.escaper = Escaper([*MARKS, *own])
-
-    def encode(self, batch: pa.RecordBatch) -> Iterator[_Turn]:
-        for part in slices(batch["text"], _ENCODED_BYTES):
-            rows = batch[part].to_pylist()
-            texts = [self.escaper.escape(row["text"]) for row in rows]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for row, text, encoding in zip(rows, texts, encodings):
-                segments, rendered = [], ""
-                opening, closing = _ROLE_MARKS.get(row["role"], _NAMED_MARKS[1:])
-                if row["role"] not in _ROLE_MARKS:
-                    name = self.escaper.escape(row["role"])
-                    name_ids = self.tokenizer.encode(name, add_special_tokens=False).ids
-                    segments = [self.reserved[_NAMED_MARKS[0]], name_ids]
-                    rendered = _NAMED_MARKS[0] + name
-                segments += [self.reserved[opening], encoding.ids, self.reserved[closing]]
-                place = (row["conv_id"], row["section"])
-                yield _Turn(place, row["role"], segments, rendered + opening + text + closing)
+
+    def encode(self, row: dict) -> _Turn:
+        """Marks and escaped texts take turns, starting with a mark."""
+        role, text = row["role"], self.escaper.escape(row["text"])
+        opening, closing = _ROLE_MARKS.get(role, _NAMED_MARKS[1:])
+        name = [] if role in _ROLE_MARKS else [_NAMED_MARKS[0], self.escaper.escape(role)]
+        pieces = [*name, opening, text, closing]
+        segments = [
+            self.encoding.encode_ordinary(piece) if place % 2 else self.reserved[piece]
+            for place, piece in enumerate(pieces)
+        ]
+        return _Turn((row["conv_id"], row["section"]), role, segments, "".join(pieces))
 
     def splice(
         self, turns: list[_Turn], trained_roles: Sequence[str], with_closing_mark: bool
@@ -185,7 +176,7 @@ class _Codec:
         switches = np.zeros(starts[-1] + 1, np.int8)
         switches[starts[trained - 1]] += 1
         switches[starts[trained + with_closing_mark]] -= 1
-        ids = np.fromiter((token for ids in segments for token in ids), np.int32, starts[-1])
+        ids = np.fromiter(chain.from_iterable(segments), np.int32, starts[-1])
         text = _BEGIN + "".join(turn.rendered for turn in turns)
         return ids, np.cumsum(switches[:-1]) > 0, text
 
@@ -195,14 +186,14 @@ class _Codec:
         for at, end in pairwise([*np.flatnonzero(ids >= self.first_reserved), len(ids)]):
             mark = MARKS[ids[at] - self.first_reserved]
             content, masked = ids[at + 1 : end], mask[at + 1 : end]
-            escaped = self.tokenizer.decode(content.tolist())
+            escaped = self.encoding.decode(content.tolist())
             length += len(mark) + len(escaped)
             if mark == _NAMED_MARKS[0]:
                 roles[_NAMED_MARKS[1]] = self.escaper.unescape(escaped)
             elif mark in roles:
                 turns.append((roles[mark], self.escaper.unescape(escaped)))
             if not masked.all():
-                escaped = self.tokenizer.decode(content[masked].tolist())
+                escaped = self.encoding.decode(content[masked].tolist())
             trained.append(self.escaper.unescape(escaped))
         return turns, "".join(trained), length
 

@@ -18,7 +18,7 @@ _DIGESTS = (
 )
 
 
-def conversation_digests(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def conversation_digests(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """One row per conversation, worked out from its token ids and mask alone.
 
     turns_sha256 covers role, line feed, text, line feed of each turn; loss_sha256 the text under
@@ -27,7 +27,7 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str | None = None
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = (
-        read_back(formatted, tokenizer_path)
+        read_back(formatted, ranks_path)
         .withColumns({"n_turns": F.size("turns"), "turns": F.array_join(lines, "")})
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewick.llm.rows import whole_text
-from candlewick.llm.tokenizer_files import build_tokenizer, read_definition
+from candlewick.llm.tokenizer_files import BYTE_LEVEL_SPLIT, build_tokenizer, read_definition
 
-# How a byte-level tokenizer splits a text into pre-tokens.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# It writes the bytes that aren't printable as the characters from U+0100 on.
+# A byte-level tokenizer writes the bytes that aren't printable as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE)}
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
@@ -76,7 +74,7 @@ class TokenCounter:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
-        self._split = regex.compile(_BYTE_LEVEL_SPLIT).findall
+        self._split = regex.compile(BYTE_LEVEL_SPLIT).findall
         self._piece_counts = _Memo(lambda piece: self._count_piece(_byte_symbols(piece)))
         self._splits_alike = _Memo(self._probe)
 

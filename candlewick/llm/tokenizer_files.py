@@ -1,26 +1,44 @@
-"""Bring a tokenizer's vocabulary to the tasks."""
+"""Vocabulary files. They are read where the application starts, so executors don't need them."""
 
+import base64
 import os
 from pathlib import Path
 
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k"
+# How a byte-level tokenizer splits a text into pre-tokens.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def read_definition(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` file; by default of the byte-level BPE in ``TOKENIZER_DIR``.
-
-    It is read where the application starts, so executors don't need the file.
-    """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return file.read_text(encoding="utf-8")
+    """The text of a ``tokenizers`` file; by default of the byte-level BPE in ``TOKENIZER_DIR``."""
+    return _located(path, ".json").read_text(encoding="utf-8")
 
 
 def build_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and leaves the other cores to Spark."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """A tokenizer that neither truncates nor pads."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """The tokens of a ``tiktoken`` file; by default of the byte-level BPE in ``TOKENIZER_DIR``."""
+    fields = _located(path, ".tiktoken").read_bytes().split()
+    return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+
+
+def build_encoding(ranks: dict[bytes, int]) -> Encoding:
+    """A lossless encoding without special tokens.
+
+    Its splitter overflows on a million spaces in a row, so it takes such runs in several pieces.
+    """
+    pattern = BYTE_LEVEL_SPLIT.replace(r"\s+(?!", r"\s{1,100000}(?!")
+    return Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def _located(path: str | None, ending: str) -> Path:
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY + ending)

@@ -63,6 +63,7 @@ def test_odd_turns_read_back_exactly(spark):
     rows = [(1, n // 2, roles[n % 5], text) for n, (_, text) in enumerate(odd_docs())]
     rows += [(2, 0, "user", FORGERY), *[(2, 1, "assistant", FORGERY)] * 2, (2, None, "user", "end")]
     rows += [(None, -5, "assistant", "ends with <"), (None, 0, "assistant", "\\/s>")]
+    rows += [(3, 0, "assistant", " " * 1_200_000 + "at last")]
     formatted = format_conversations(docs_frame(spark, rows, TURNS))
     assert_same_rows(conversation_digests(formatted).drop("formatted_chars"), naive_digests(rows))
     lengths = formatted.selectExpr("conv_id", "section", "bigint(length(formatted))")
