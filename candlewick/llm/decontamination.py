@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.rows import BROADCAST_BYTES, keyed_rows, lookup_join, row_key, whole_text
+from candlewick.llm.rows import BROADCAST_BYTES, lookup_join, row_key, whole_text, without_keys
 from candlewick.runtime import materialized
 
 # Numerals, runs of letters, and the signs that stand for a unit.
@@ -90,9 +90,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    leaks = item_occurrences(docs, benchmark, rules).select("key", F.lit(True).alias("leaks"))
-    judged = lookup_join(keyed_rows(docs), leaks.distinct(), ["key"], "key", "left")
-    return judged.where(F.col("leaks").isNull()).select("row.*")
+    return without_keys(docs, item_occurrences(docs, benchmark, rules))
 
 
 def item_occurrences(

@@ -43,12 +43,21 @@ def lookup_join(
 ) -> DataFrame:
     """Broadcast ``few`` if it measures at most ``broadcast_bytes``, and else join with salt."""
     stored = materialized(few)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if _bytes_in(stored) <= broadcast_bytes:
         return many.join(F.broadcast(stored), list(keys), how)
     return salted_join(many, stored, keys, spread_by, how)
 
 
+def without_keys(
+    docs: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows whose ``key`` isn't listed. Texts are shuffled only if the list measures more."""
+    listed = materialized(keys.select("key").distinct())
+    if _bytes_in(listed) <= broadcast_bytes:
+        listed = F.broadcast(listed)
+    return keyed_rows(docs).join(listed, "key", "left_anti").select("row.*")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
     """The documents of at most ``max_docs`` labelled ids, chosen by hash, as ``row`` and ``label``.
 
@@ -59,3 +68,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: i
     chosen = settled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return rows.join(F.broadcast(chosen), "doc_id").select("row", "label")
+
+
+def _bytes_in(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

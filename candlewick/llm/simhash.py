@@ -16,10 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.rows import keyed_rows, row_key, whole_text
+from candlewick.llm.rows import keyed_rows, row_key, whole_text, without_keys
 from candlewick.operators.components import component_roots
 from candlewick.operators.joins import salted_join
-from candlewick.operators.ordering import first_rows
 from candlewick.runtime import materialized
 
 _BITS = 64
@@ -39,9 +38,7 @@ def near_duplicate_groups(
     get a row. A null id links too but never names a group, so only a group of nothing but null ids
     has a null component_id. An empty table gives no rows, and other columns are ignored.
     """
-    prints, leaders = _leaders(docs, shingle_words, max_distance, segments)
-    grouped = salted_join(prints, leaders, ["fingerprint"], spread_by="key")
-    return grouped.select(
+    return _with_leaders(docs, shingle_words, max_distance, segments).select(
         F.col("key.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -51,13 +48,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
-    It is the one with the smallest id, nulls last. Ties and repeated rows are settled by hash.
+    It is the one with the smallest id, nulls last. Equal ids go by the hash of their texts.
     """
-    _, leaders = _leaders(docs, shingle_words, max_distance, segments)
-    chosen = leaders.where("leads").select(F.col("leader").alias("key"))
-    other_columns = F.col("row").withField("text", F.lit(""))
-    once = first_rows(keyed_rows(docs), ["key"], [F.xxhash64(F.to_json(other_columns))], 1, "place")
-    return once.join(chosen, "key", "left_semi").select("row.*")
+    grouped = _with_leaders(docs, shingle_words, max_distance, segments)
+    keys = grouped.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
+    surplus = materialized(keys.where(~F.col("leads") | (F.col("count") > 1)))
+    kept, repeated_leaders = without_keys(docs, surplus), surplus.where("leads")
+    if repeated_leaders.isEmpty():
+        return kept
+    repeats = keyed_rows(docs).join(repeated_leaders, "key", "left_semi")
+    other_columns = F.to_json(F.col("row").withField("text", F.lit("")))
+    first = F.min_by("row", other_columns).alias("row")
+    return kept.union(repeats.groupBy("key.id", "key.text_hash").agg(first).select("row.*"))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -105,10 +107,10 @@ def hamming_links(
     return fetched.mapInArrow(partial(_verify, max_distance), "a long, b long")
 
 
-def _leaders(
+def _with_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, segments: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint, and for each fingerprint its group's first key."""
+) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, and as ``leader`` the first key of its group."""
     prints = materialized(
         docs.select(
             row_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint")
@@ -123,10 +125,8 @@ def _leaders(
     rooted = materialized(rooted)
     firsts = rooted.groupBy("root").agg(F.min("rank").alias("first"))
     leaders = salted_join(rooted, firsts, ["root"], spread_by="fingerprint")
-    leads = F.col("rank") == F.col("first")
-    return prints, leaders.select(
-        "fingerprint", F.col("first.key").alias("leader"), leads.alias("leads")
-    )
+    leaders = leaders.select("fingerprint", F.col("first.key").alias("leader"))
+    return salted_join(prints, leaders, ["fingerprint"], spread_by="key")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
