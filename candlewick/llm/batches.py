@@ -9,9 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# How much text a task takes apart at once. Its working memory is a few dozen times this.
-SLICE_BYTES = 4 << 20
-
 
 class Words(NamedTuple):
     """The words of some texts: those of text i are ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -36,7 +33,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch into even runs of whole texts, of at most ``size`` bytes plus one text."""
     if len(texts):
         starts = offsets(pc.binary_length(texts).to_numpy() + 1)

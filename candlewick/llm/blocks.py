@@ -21,9 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import SLICE_BYTES, binaries, offsets, raw_bytes, slices
+from candlewick.llm.batches import binaries, offsets, raw_bytes, slices
 from candlewick.runtime import materialized
 
+# The text in a block. A task's working memory is a few dozen times this.
+BLOCK_BYTES = 4 << 20
+
 _QUESTIONS = "shard long, size long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, totals binary, n_counted long"
 _BLOCKS_A_GROUP = 4096
@@ -57,7 +60,7 @@ class Blocks:
     count: int
 
     @classmethod
-    def store(cls, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> "Blocks":
+    def store(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Pack rows with a non-null ``text`` as they come, without a shuffle."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.backoff import BackoffAutomaton, CorpusSize, Grams, Smoothing
-from candlewick.llm.batches import SLICE_BYTES, run_sums, split_words
-from candlewick.llm.blocks import Blocks, distinct, totals
+from candlewick.llm.batches import run_sums, split_words
+from candlewick.llm.blocks import BLOCK_BYTES, Blocks, distinct, totals
 from candlewick.llm.rows import whole_text
 from candlewick.runtime import materialized
 
@@ -37,7 +37,7 @@ def score_documents(
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score all of them.
 

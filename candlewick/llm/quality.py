@@ -34,6 +34,8 @@ LINE_FEATURES = (
 )
 _SYMBOLS = "#*$%&|<>"
 _SENTENCE_END = "[.?!…。][\"'”’)]?$"
+# How much text a task takes apart at once. Its working memory is a few dozen times this.
+_SLICE_BYTES = 1 << 19
 _RUN_LINES = 8
 _SEQUENCE_LINES = 24
 _VERDICT = (
@@ -87,7 +89,8 @@ def fit_line_model(
 
     @F.arrow_udf("array<array<double>>")
     def line_features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_Lines(texts[part], rules).by_text() for part in slices(texts)])
+        parts = slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_Lines(texts[part], rules).by_text() for part in parts])
 
     rated = labelled_sample(docs.select("doc_id", "text"), labels, "quality", max_docs)
     described = rated.select("row.*", "label").select(
@@ -111,7 +114,8 @@ def fit_line_model(
 def _verdict(model: ChainCrf, rules: QualityRules) -> Column:
     @F.arrow_udf(_VERDICT)
     def verdict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[part], model, rules) for part in slices(texts)])
+        parts = slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_judge(texts[part], model, rules) for part in parts])
 
     return verdict(whole_text())
 

@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from candlewick.llm.batches import SLICE_BYTES, Words, raw_bytes, run_numbers, run_sums, split_words
-from candlewick.llm.blocks import Blocks, Distinct, distinct, totals
+from candlewick.llm.batches import Words, raw_bytes, run_numbers, run_sums, split_words
+from candlewick.llm.blocks import BLOCK_BYTES, Blocks, Distinct, distinct, totals
 from candlewick.llm.rows import SPACES, whole_text
 
 # Runs of words that compete to be a window's anchor. About 2 in 17 of all runs become anchors.
@@ -38,7 +38,7 @@ _CLEANED = "text string, n_words long, n_removed long, removed array<struct<star
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = SLICE_BYTES
+    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which also starts anywhere else.
 
