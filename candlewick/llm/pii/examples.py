@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_PREFIXES
 from candlewick.llm.pii.patterns import KINDS, Span, digits_of, iban_remainder, luhn_remainder
+from candlewick.runtime import materialized
 
 # In a format, each of these signs stands for one character out of its alphabet, and ~ for a word.
 _ALPHABETS = {
@@ -55,14 +56,17 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 
 def invented_examples(spark: SparkSession, count: int = 9000, seed: int = 42) -> DataFrame:
-    """``count`` short texts with their spans of personal data; about half have none."""
+    """``count`` short texts with their spans of personal data; about half have none.
+
+    They are stored, so that no task needs a second Python worker to describe them.
+    """
 
     def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = zip(*(_example(Random(f"{seed} {n}")) for n in batch["id"].to_pylist()))
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, _SPANS)})
 
-    return spark.range(count).mapInArrow(invent, _EXAMPLES)
+    return materialized(spark.range(count).mapInArrow(invent, _EXAMPLES))
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:
