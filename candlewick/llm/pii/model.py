@@ -54,7 +54,9 @@ def fit_span_model(
         annotated.select(
             F.xxhash64("text").alias("draw"), judged_candidates(whole_text(), "spans").alias("all")
         )
-        .select("draw", F.posexplode("all").alias("place", "candidate"))
+        # Before a plain explode, Spark would run the function once more to filter out empty lists.
+        .select("draw", F.posexplode_outer("all").alias("place", "candidate"))
+        .dropna()
         .orderBy("draw", "place")
         .limit(max_candidates)
         .select("draw", "candidate.*")
