@@ -8,11 +8,13 @@ once in advance, and those that come out whole are counted by a lookup from then
 import json
 import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from candlewick.llm.rows import whole_text
@@ -23,25 +25,27 @@ _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE)}
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 _REMEMBERED_PIECES = 500_000
+# How SentencePiece writes a space.
+_SPACE = "\u2581"
+_SPACED_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]++|{_SPACE}++")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Give doc_id, n_bytes and n_tokens for each row of ``docs`` (doc_id, text).
 
-    The counts are those of the ``tokenizers`` library without added begin or end tokens. A special
-    token's string inside a text is one token. Null and empty texts count 0. Every row is counted by
-    itself, whatever its id. An empty table gives no rows, and other columns are ignored.
+    The counts are those of ``sentencepiece`` for a ``.model`` file and else of ``tokenizers``,
+    without added begin or end tokens. A special token's string inside a text is ordinary text for
+    the former, and one token for the latter.
+
+    Null and empty texts count 0. Every row is counted by itself, whatever its id. An empty table
+    gives no rows, and other columns are ignored.
     """
-    definition = read_definition(tokenizer_path)
-    tokenizer = build_tokenizer(definition)
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
-        raise ValueError("only added tokens that match literally are supported")
-    shipped = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(tokenizer)))
+    kind = PieceCounter if str(tokenizer_path).endswith(".model") else TokenCounter
+    shipped = docs.sparkSession.sparkContext.broadcast(kind.prepare(tokenizer_path))
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(*shipped.value)
+        counter = kind(*shipped.value)
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
@@ -58,7 +62,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 
 class TokenCounter:
-    """Counts the tokens of texts inside one task."""
+    """Counts the tokens of texts inside one task, by a ``tokenizers`` file."""
 
     def __init__(self, definition: str, whole: frozenset[str]) -> None:
         self._tokenizer, self._whole = build_tokenizer(definition), whole
@@ -78,6 +82,16 @@ class TokenCounter:
         self._piece_counts = _Memo(lambda piece: self._count_piece(_byte_symbols(piece)))
         self._splits_alike = _Memo(self._probe)
 
+    @staticmethod
+    def prepare(path: str | None) -> tuple[str, frozenset[str]]:
+        """What a counter is built from: the file's text and its proven whole tokens."""
+        definition = read_definition(path)
+        tokenizer = build_tokenizer(definition)
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
+            raise ValueError("only added tokens that match literally are supported")
+        return definition, whole_tokens(tokenizer)
+
     def count(self, text: str) -> int:
         """How many tokens the text has."""
         parts = self._special.split(text)
@@ -104,13 +118,50 @@ class TokenCounter:
         return list(map(_byte_symbols, self._split(sample))) == self._library_pieces(sample)
 
 
+class PieceCounter:
+    """Counts the tokens of texts inside one task, by a SentencePiece BPE model.
+
+    Such a model has no pre-tokenizer. But if no piece runs from a word on into a space, no merge
+    does either, so the words of the normalised text, with the spaces before them, can serve.
+    """
+
+    def __init__(self, model: bytes, whole: frozenset[str]) -> None:
+        self._processor, self._whole = SentencePieceProcessor(model_proto=model), whole
+        self._word_counts = _Memo(self._count_word)
+
+    @classmethod
+    def prepare(cls, path: str) -> tuple[bytes, frozenset[str]]:
+        """What a counter is built from: the file's bytes and its proven whole tokens."""
+        model = Path(path).read_bytes()
+        unaided = cls(model, frozenset())
+        pieces = unaided._processor.id_to_piece(list(range(unaided._processor.vocab_size())))
+        if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
+            raise ValueError("only models whose pieces stay within a word are supported")
+        return model, frozenset(piece for piece in pieces if unaided._count_word(piece) == 1)
+
+    def count(self, text: str) -> int:
+        """How many tokens the text has."""
+        words = _SPACED_WORD.findall(self._processor.normalize(text))
+        counts = list(map(self._word_counts.__getitem__, words))
+        return len(self._processor.encode(text)) if None in counts else sum(counts)
+
+    def _count_word(self, word: str) -> int | None:
+        """None if the word can't be encoded alone, because normalising would change it again."""
+        if word in self._whole:
+            return 1
+        for spelling in (word.removeprefix(_SPACE), word):
+            if self._processor.normalize(spelling) == word:
+                return len(self._processor.encode(spelling))
+        return None
+
+
 class _Memo(dict):
     """Computes missing values, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[str], int]) -> None:
+    def __init__(self, compute: Callable[[str], int | None]) -> None:
         self._compute = compute
 
-    def __missing__(self, key: str) -> int:
+    def __missing__(self, key: str) -> int | None:
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         value = self[key] = self._compute(key)

@@ -4,10 +4,11 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from candlewick.llm.queries import token_counts
-from candlewick.llm.token_counts import TokenCounter, count_tokens, whole_tokens
+from candlewick.llm.token_counts import PieceCounter, TokenCounter, count_tokens, whole_tokens
 from candlewick.llm.tokenizer_files import build_tokenizer, read_definition
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import docs_frame, odd_docs, sample_rows
@@ -53,6 +54,36 @@ def test_odd_rows(spark, rows):
     assert_same_rows(count_tokens(docs_frame(spark, rows)), expected)
 
 
+@pytest.fixture(scope="module")
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def piece_pair(piece_model) -> tuple[SentencePieceProcessor, PieceCounter]:
+    counter = PieceCounter(*PieceCounter.prepare(piece_model))
+    return SentencePieceProcessor(model_file=piece_model), counter
+
+
+@settings(max_examples=1000)
+@given(st.lists(PIECES | st.sampled_from(["▁", "<s>", " " * 19]) | st.text(max_size=4)))
+def test_piece_counts_equal_the_library(piece_pair, parts):
+    text = "".join(parts)
+    assert piece_pair[1].count(text) == len(piece_pair[0].encode(text))
+
+
+def test_only_pieces_that_a_word_can_be_are_whole(piece_model):
+    _, whole = PieceCounter.prepare(piece_model)
+    assert "▁the" in whole
+    assert not whole & {"<s>", "<0x0A>", "ing"}
+
+
+def test_odd_and_sample_rows_by_a_piece_model(spark, small_market, piece_model, piece_pair):
+    rows = [*odd_docs(), *sample_rows(small_market, "documents", "doc_id", "text")]
+    expected = [(doc_id, len(piece_pair[0].encode(text or ""))) for doc_id, text in rows]
+    assert_same_rows(count_tokens(docs_frame(spark, rows), piece_model).drop("n_bytes"), expected)
+
+
 def test_sample_documents(spark, small_market):
     tokenizer = build_tokenizer(read_definition())
     expected = [
