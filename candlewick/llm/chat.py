@@ -10,6 +10,7 @@ mark. Control strings inside texts are escaped too, which keeps the rendered for
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ _NAMED_MARKS = ("[ROLE]", "[SAYS]", "[/ROLE]")
 MARKS = (_BEGIN, *(mark for pair in _ROLE_MARKS.values() for mark in pair), *_NAMED_MARKS)
 
 _BATCH_TOKENS = 1 << 18
-_PLACE = "section long, part int"
+_PLACE = "section long, part int, whole boolean"
 _FORMATTED = "n_turns long, input_ids array<int>, loss_mask array<boolean>, formatted string"
 _READ_BACK = "turns array<struct<role:string,text:string>>, loss_text string, formatted_chars long"
 
@@ -51,11 +52,12 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble ``turns`` (conv_id, turn, role, text) into training rows, by a ``tiktoken`` file.
 
-    Gives conv_id, section, part, n_turns, input_ids, loss_mask and formatted (the rendered text).
-    An ordinary conversation is one row. So that no conversation is too large for a task, each
-    range of ``section_turns`` turn numbers is a section of its own, and a section goes on in a new
-    part, between two turns, once it has ``part_tokens`` tokens. Joined in order of section and
-    part, the rows hold every turn; each starts with the begin mark.
+    Gives conv_id, section, part, whole, n_turns, input_ids, loss_mask and formatted (the rendered
+    text). So that no conversation is too large for a task, each range of ``section_turns`` turn
+    numbers is a section of its own, and a section goes on in a new part, between two turns, once
+    it has ``part_tokens`` tokens. Joined in order of section and part, the rows hold every turn;
+    each starts with the begin mark. An ordinary conversation is a single part of section 0, and
+    only such a row is marked ``whole``.
 
     Null texts and roles are empty. Turns without a number come last, equal numbers are ordered by
     role and text, and repeated rows are all kept. Rows without a conv_id form one conversation.
@@ -68,19 +70,22 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", "turn", "role", "text"
+    # A row of nulls, which sorts first, tells section 0 that its conversation goes on elsewhere.
+    elsewhere = rows.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
+    ordered = (
+        rows.unionByName(elsewhere.withColumn("section", F.lit(0)), allowMissingColumns=True)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = _schema(rows, _FORMATTED)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(ranks.value)
-        encoded = (codec.encode(row) for batch in batches for row in batch.to_pylist())
+        received = (row for batch in batches for row in batch.to_pylist())
         made = (
-            (*place, number, len(part), *codec.splice(part, trained_roles, train_on_closing_mark))
-            for place, section in groupby(encoded, key=lambda turn: turn.place)
-            for number, part in enumerate(_runs(section, _Turn.size, part_tokens))
+            (*place, len(part), *codec.splice(part, trained_roles, train_on_closing_mark))
+            for place, part in _parts(received, codec, part_tokens)
         )
         for run in _runs(made, lambda row: len(row[-2]), _BATCH_TOKENS):
             yield _batch(run, schema)
@@ -91,18 +96,18 @@ def format_conversations(
 def read_back(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Decode formatted rows from their ids and mask alone, to audit what a model would be fed.
 
-    Gives conv_id, section, part, turns (role and text), loss_text (all text under the mask) and
-    formatted_chars. The turns are exactly those that went in.
+    Gives conv_id, section, part, whole, turns (role and text), loss_text (all text under the mask)
+    and formatted_chars. The turns are exactly those that went in.
     """
-    rows = formatted.select("conv_id", "section", "part", "input_ids", "loss_mask")
+    rows = formatted.select("conv_id", "section", "part", "whole", "input_ids", "loss_mask")
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = _schema(rows, _READ_BACK)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(ranks.value)
         for batch in batches:
-            places = zip(*(column.to_pylist() for column in batch.columns[:3]))
-            ids, masks = ([np.asarray(row.values) for row in lists] for lists in batch.columns[3:])
+            places = zip(*(column.to_pylist() for column in batch.columns[:4]))
+            ids, masks = ([np.asarray(row.values) for row in lists] for lists in batch.columns[4:])
             yield _batch([(*p, *codec.decode(i, m)) for p, i, m in zip(places, ids, masks)], schema)
 
     return rows.mapInArrow(decode, schema)
@@ -134,7 +139,6 @@ class Escaper:
 class _Turn(NamedTuple):
     """A turn's segments as ids and as text. The last two are its content and its closing mark."""
 
-    place: tuple
     role: str
     segments: list[list[int]]
     rendered: str
@@ -159,7 +163,7 @@ class _Codec:
             self.encoding.encode_ordinary(piece) if place % 2 else self.reserved[piece]
             for place, piece in enumerate(pieces)
         ]
-        return _Turn((row["conv_id"], row["section"]), role, segments, "".join(pieces))
+        return _Turn(role, segments, "".join(pieces))
 
     def splice(
         self, turns: list[_Turn], trained_roles: Sequence[str], with_closing_mark: bool
@@ -198,6 +202,18 @@ class _Codec:
         return turns, "".join(trained), length
 
 
+def _parts(rows: Iterable[dict], codec: _Codec, limit: int) -> Iterator[tuple[tuple, list[_Turn]]]:
+    """Encode sorted rows, and cut them into parts, each with its conv_id, section, part, whole."""
+    for (conv_id, section), own in groupby(rows, key=itemgetter("conv_id", "section")):
+        first = next(own)
+        goes_on = first["text"] is None
+        turns = map(codec.encode, own if goes_on else chain([first], own))
+        parts = pairwise(chain(_runs(turns, _Turn.size, limit), [None]))
+        for number, (part, following) in enumerate(parts):
+            whole = section == 0 and number == 0 and following is None and not goes_on
+            yield (conv_id, section, number, whole), part
+
+
 def _runs(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
     """Gather items until their sizes add up to the limit, again and again."""
     run, total = [], 0

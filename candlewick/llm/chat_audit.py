@@ -5,12 +5,13 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlewick.llm.chat import read_back
+from candlewick.runtime import materialized
 
 _ROWS_AT_ONCE = 1000
 _DIGESTS = (
@@ -22,13 +23,31 @@ def conversation_digests(formatted: DataFrame, ranks_path: str | None = None) ->
     """One row per conversation, worked out from its token ids and mask alone.
 
     turns_sha256 covers role, line feed, text, line feed of each turn; loss_sha256 the text under
-    the mask. A digest can't be computed in pieces, so a conversation's parts stream through one
-    task in order, which holds only a batch of them at a time.
+    the mask. A conversation that is one ``whole`` row is digested where it is decoded. A digest
+    can't be computed in pieces, so the parts of any other stream through one task in order, which
+    holds only a batch of them at a time.
     """
+
+    def digest_or_text(text: Column) -> Column:
+        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    decoded = materialized(
+        read_back(formatted, ranks_path).withColumns(
+            {
+                "n_turns": F.size("turns").cast("long"),
+                "loss_chars": F.length("loss_text").cast("long"),
+                "turns": digest_or_text(F.array_join(lines, "")),
+                "loss_text": digest_or_text(F.col("loss_text")),
+            }
+        ),
+        free_shuffles=True,
+    )
+    digested = decoded.where("whole").withColumnsRenamed(
+        {"turns": "turns_sha256", "loss_text": "loss_sha256"}
+    )
     parts = (
-        read_back(formatted, ranks_path)
-        .withColumns({"n_turns": F.size("turns"), "turns": F.array_join(lines, "")})
+        decoded.where("not whole")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     )
@@ -41,7 +60,7 @@ def conversation_digests(formatted: DataFrame, ranks_path: str | None = None) ->
         while ready := list(islice(digests, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(ready, to_arrow_schema(schema))
 
-    return parts.mapInArrow(digest_all, schema)
+    return digested.select(schema.names).union(parts.mapInArrow(digest_all, schema))
 
 
 def _digest(conv_id: object, parts: Iterator[dict]) -> dict:
@@ -50,7 +69,6 @@ def _digest(conv_id: object, parts: Iterator[dict]) -> dict:
     for part in parts:
         turns.update(part["turns"].encode())
         loss.update(part["loss_text"].encode())
-        part["loss_chars"] = len(part["loss_text"])
         sums = {name: total + part[name] for name, total in sums.items()}
     hexes = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
     return {"conv_id": conv_id, **sums, **hexes}

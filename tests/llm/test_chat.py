@@ -79,6 +79,17 @@ def test_a_huge_conversation_is_cut_into_bounded_rows(spark, like_a_cluster):
     assert_same_rows(conversation_digests(formatted).drop("formatted_chars"), naive_digests(rows))
 
 
+def test_only_a_conversation_that_ends_in_its_first_row_is_whole(spark, like_a_cluster):
+    numbers = {1: [0, 9], 2: [0, 10, 25], 3: [-1, 0], 4: [0, None], 5: [30], None: [0, 10]}
+    rows = [(conv_id, n, "assistant", f"turn {n}") for conv_id in numbers for n in numbers[conv_id]]
+    rows += [(6, n, "user", "word " * 200) for n in range(2)] + [(7, 0, "user", "word " * 200)]
+    rows += [(8, 0, None, None)]
+    turns = docs_frame(spark, rows, TURNS)
+    formatted = format_conversations(turns, section_turns=10, part_tokens=100)
+    assert_same_rows(formatted.where("whole").select("conv_id"), [(1,), (7,), (8,)])
+    assert_same_rows(conversation_digests(formatted).drop("formatted_chars"), naive_digests(rows))
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_sample_conversations_and_an_empty_table(spark, small_market, empty):
     rows = sample_rows(small_market, "conversations", "conv_id", "turn", "role", "text")
