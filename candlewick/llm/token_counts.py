@@ -23,8 +23,10 @@ from candlewick.llm.tokenizer_files import BYTE_LEVEL_SPLIT, build_tokenizer, re
 # A byte-level tokenizer writes the bytes that aren't printable as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE)}
-_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
+_LATIN = "".join(map(chr, range(0x250)))
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]")
 _REMEMBERED_PIECES = 500_000
+_LONGEST_REMEMBERED = 64
 # How SentencePiece writes a space.
 _SPACE = "\u2581"
 _SPACED_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]++|{_SPACE}++")
@@ -79,6 +81,7 @@ class TokenCounter:
             and not splitter["add_prefix_space"]
         )
         self._split = regex.compile(BYTE_LEVEL_SPLIT).findall
+        self._split_latin = _for_latin(BYTE_LEVEL_SPLIT).findall
         self._piece_counts = _Memo(lambda piece: self._count_piece(_byte_symbols(piece)))
         self._splits_alike = _Memo(self._probe)
 
@@ -100,7 +103,8 @@ class TokenCounter:
     def _count_ordinary(self, text: str) -> int:
         rare = set(_BEYOND_LATIN.findall(text))
         if self._byte_level and all(self._splits_alike[character] for character in rare):
-            return sum(map(self._piece_counts.__getitem__, self._split(text)))
+            pieces = self._split(text) if rare else self._split_latin(text)
+            return sum(map(self._piece_counts.__getitem__, pieces))
         return sum(map(self._count_piece, self._library_pieces(text)))
 
     def _count_piece(self, piece: str) -> int:
@@ -156,17 +160,28 @@ class PieceCounter:
 
 
 class _Memo(dict):
-    """Computes missing values, and starts afresh when it is full."""
+    """Computes missing values, keeps those of short keys, and starts afresh when it is full."""
 
     def __init__(self, compute: Callable[[str], int | None]) -> None:
         self._compute = compute
 
     def __missing__(self, key: str) -> int | None:
+        if len(key) > _LONGEST_REMEMBERED:
+            return self._compute(key)
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         value = self[key] = self._compute(key)
         return value
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """The pattern with each class spelt out for Latin text, so the faster ``re`` can run it."""
+
+    def spelt_out(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], _LATIN)))}]"
+
+    return re.compile(re.sub(r"\[.*?\]|\\p\{\w+\}|\\[sS]", spelt_out, pattern))
+
+
 def _byte_symbols(piece: str) -> str:
     return piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
