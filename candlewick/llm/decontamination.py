@@ -35,6 +35,7 @@ _OPENERS = """
     The An This That These Those There He She It We You They His Her Its Their Each Every All
     What Which Who When Where Why How If Then And But Or In On At To Of For From By With After
     Before Is Are Was Were Do Does Did Find Compute Calculate Solve Let Given Suppose""".split()
+_SPANS = "array<struct<place: int, width: int>>"
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,9 @@ class MatchRules:
     ``min_share`` of them if that is fewer. Alignments at most ``max_drift`` tokens apart are one
     occurrence, which allows for inserted and dropped words. An alignment is consistent if the
     distinct values on either side number at least ``min_consistency`` of the distinct pairings.
+
+    A window that is mostly slots is widened until it holds half a window of other words. An item
+    with fewer such words in all, like a bare sum, is nothing but its values and must keep them.
     """
 
     window: int = 6
@@ -100,14 +104,16 @@ def item_occurrences(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row for each place where a document (``key``) holds enough of an ``item``."""
+    index = materialized(_item_windows(benchmark, rules.window))
+    lengths = index.agg(F.collect_set(F.size("asked"))).first()[0]
     texts = docs.select(row_key().alias("key"), _tokens(whole_text()).alias("tokens"))
-    windows = _windows(texts.withColumn("template", template(F.col("tokens"))), rules.window)
+    texts = texts.withColumn("template", template(F.col("tokens")))
+    windows = _windows(texts, rules.window, F.lit(max(lengths, default=0)))
     windows = windows.select("key", "place", "signature", F.col("values").alias("found"))
-    index = materialized(_item_windows(benchmark, rules.window))
     needed = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
     signatures = index.groupBy("signature").agg(F.min(needed).alias("needed"))
     join = partial(lookup_join, spread_by="key", broadcast_bytes=broadcast_bytes)
-    hits = _in_promising_documents(join(windows, signatures, ["signature"]), rules.window)
+    hits = _in_promising_documents(join(windows, signatures, ["signature"]))
     matches = join(hits, index, ["signature"])
 
     by_offset = Window.partitionBy("key", "item").orderBy("offset")
@@ -154,24 +160,63 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
+def _windows(texts: DataFrame, length: int, longest: Column) -> DataFrame:
     """One row per window of ``template``: its ``place``, ``signature``, ``values`` and ``slots``.
 
     A window that is mostly slots would fit any list of names or numbers, so it stands for its
-    values instead.
+    values. With other values it is found by the wider windows around it, up to ``longest`` tokens.
     """
-    places = F.sequence(F.lit(0), F.greatest(F.size("template") - length, F.lit(0)))
-    place = F.col("place")
-    shape = [F.get("template", place + k) for k in range(length)]
-    slots = [token.startswith("<") for token in shape]
-    values = F.slice("tokens", place + 1, length)
-    mostly_slots = 2 * sum(slot.cast("int") for slot in slots) > length
-    spelling = F.when(mostly_slots, _folded(F.array_join(values, " "))).otherwise(
-        F.concat_ws(" ", *shape)
+    size = F.size("template")
+    word_places = F.array_compact(F.transform("is_slot", lambda slot, at: F.when(~slot, at)))
+    marked = (
+        texts.withColumn("is_slot", F.transform("template", lambda token: token.startswith("<")))
+        .withColumn("bounds", F.concat(F.array(F.lit(-1)), word_places, F.array(size)))
+        .withColumn("wider", _wider_spans(F.col("bounds"), length, longest))
     )
-    return texts.withColumn("place", F.explode(places)).withColumns(
-        {"signature": F.xxhash64(spelling), "values": values, "slots": F.array(slots)}
+
+    def spans_of(width: int) -> Column:
+        last = F.greatest(size - width, F.lit(0))
+        places, widths = F.sequence(F.lit(0), last), F.array_repeat(F.lit(width), last + 1)
+        return F.arrays_zip(places, widths).cast(_SPANS)
+
+    # No lambdas from here on: they end code generation, and each window would copy its whole text.
+    spans = marked.select("*", F.inline(F.concat(spans_of(length), "wider")))
+    place, width = F.col("place"), F.col("width")
+    shape, values, slots = (
+        F.slice(name, place + 1, width) for name in ("template", "tokens", "is_slot")
+    )
+    n_slots = sum(F.get("is_slot", place + k).cast("int") for k in range(length))
+    literal = (width == length) & (2 * n_slots > length)
+    spelling = F.when(literal, _folded(F.array_join(values, " "))).otherwise(
+        F.concat_ws(" ", shape)
     )
+    return spans.withColumns({"signature": F.xxhash64(spelling), "values": values, "slots": slots})
+
+
+def _wider_spans(bounds: Column, length: int, longest: Column) -> Column:
+    """The windows that are mostly slots, widened either way until they hold half a window of words.
+
+    ``bounds`` lists the places of the words that aren't slots, between -1 and the text's length.
+    """
+    words = (length + 1) // 2
+
+    def around(n: Column) -> Column:
+        before, first, last, after = (F.get(bounds, n + k) for k in (0, 1, words, words + 1))
+        starts = _range(F.greatest(before, last - longest) + 1, F.least(first, last - length))
+        ends = _range(F.greatest(last + 1, first + length), F.least(after, first + longest) - 1)
+        return F.concat(
+            F.transform(starts, lambda start: F.struct(start, last - start + 1)).cast(_SPANS),
+            F.transform(ends, lambda end: F.struct(first, end - first + 1)).cast(_SPANS),
+        )
+
+    runs = _range(F.lit(0), F.size(bounds) - words - 2)
+    sparse = F.filter(runs, lambda n: F.get(bounds, n + words + 1) - F.get(bounds, n) > length + 1)
+    return F.flatten(F.transform(sparse, around))
+
+
+def _range(first: Column, last: Column) -> Column:
+    """The numbers from ``first`` up to ``last``; none if that is smaller."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
 def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -183,7 +228,7 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     forms = F.array(template(tokens), template(tokens, False), F.transform(tokens, _folded))
     templates = items.where(F.size(tokens) >= length).withColumn("template", F.explode(forms))
     return (
-        _windows(templates, length)
+        _windows(templates, length, F.size(tokens))
         .groupBy(
             "signature",
             "item",
@@ -195,17 +240,19 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _in_promising_documents(hits: DataFrame, length: int) -> DataFrame:
+def _in_promising_documents(hits: DataFrame) -> DataFrame:
     """The windows of those documents in which all matches together cover the ``needed`` tokens.
 
     So a stock phrase that many items and documents share is never paired with each of its items.
     """
     document = Window.partitionBy("key")
-    gap = F.col("place") - F.lag("place").over(document.orderBy("place"))
+    earlier = document.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("place") + F.size("found")
+    further = end - F.greatest("place", F.max(end).over(earlier))
     enough = F.sum("further_tokens").over(document) >= F.col("needed")
     return (
         hits.distinct()
-        .withColumn("further_tokens", F.least(gap, F.lit(length)))
+        .withColumn("further_tokens", F.greatest(further, F.lit(0)))
         .withColumn("enough", enough)
         .where("enough")
         .drop("further_tokens", "enough", "needed")
@@ -222,19 +269,20 @@ def _consistent_alignments(matches: DataFrame, rules: MatchRules) -> DataFrame:
         lambda slot: F.struct(_folded(slot.asked).alias("old"), _folded(slot.found).alias("new")),
     )
     unchanged = F.forall("pairings", lambda pairing: pairing.old == pairing.new)
+    span = F.struct(F.col("item_place").alias("at"), F.size("asked").alias("width"))
     alignments = (
         matches.withColumns({"pairings": pairings, "offset": F.col("place") - F.col("item_place")})
         .groupBy("key", "item", "item_tokens", "offset")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("pairings"))).alias("pairings"),
-            F.collect_set("item_place").alias("matched"),
-            F.collect_set(F.when(unchanged, F.col("item_place"))).alias("verbatim"),
+            F.collect_set(span).alias("matched"),
+            F.collect_set(F.when(unchanged, span)).alias("verbatim"),
         )
     )
     values = [F.size(F.array_distinct(f"pairings.{side}")) for side in ("old", "new")]
     consistent = F.least(*values) >= rules.min_consistency * F.size("pairings")
-    starts = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
-    tokens = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + rules.window - 1)))
+    spans = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
+    tokens = F.flatten(F.transform(spans, lambda own: F.sequence(own.at, own.at + own.width - 1)))
     return alignments.select(
         "key",
         "item",

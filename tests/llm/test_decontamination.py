@@ -57,6 +57,26 @@ def test_copies_and_reparameterised_items_are_caught(spark, like_a_cluster, broa
     assert_same_rows(flags.drop("coverage"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_items_that_are_mostly_values_are_caught_with_other_values(spark, broadcast_bytes):
+    questions = [
+        "Maria invests ${} at {}% for {} years and ${} at {}% for {} years. "
+        "How much interest does she earn?",
+        "Ravi ran {} km in {} minutes. Lena ran {} km in {} minutes. Who ran faster?",
+        "Find the median: {} kg, {} kg, {} kg, {} kg, {} kg, {} kg",
+        "{} cm, {} cm, {} cm, {} cm, {} cm, {} cm: which is longest?",
+    ]
+    items = [(n, text.format(500, 4, 3, 800, 6, 2)) for n, text in enumerate(questions)]
+    changed = [text.format(70, 9, 5, 120, 8, 11) for text in questions]
+    rows = [*enumerate(changed), *enumerate(map(within_prose, changed))]
+    expected = [(n, True, 1, n, 1.0, True) for n, _ in rows]
+    others = [questions[1].format(7, 7, 7, 7), f"a b c {' '.join(map(str, range(30_000)))} d e f"]
+    rows += [(9, text) for text in others]
+    expected += [(9, False, 0, None, 0.0, False)] * len(others)
+    docs, benchmark = docs_frame(spark, rows), docs_frame(spark, items, ITEMS)
+    assert_same_rows(flag_contaminated(docs, benchmark, broadcast_bytes=broadcast_bytes), expected)
+
+
 def test_a_stock_phrase_of_many_items_contaminates_nothing(spark):
     opening = "Which of the following statements is true of"
     items = [(n, f"{opening} {prose(n, 20)}") for n in range(50)]
