@@ -44,6 +44,7 @@ _MARKUP = re.compile(
 _TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDING = re.compile(r"""display:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)""", re.IGNORECASE)
+_DIGITS = re.compile(r"[0-9]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _NAME_WORDS_KEPT = 8
 
@@ -155,6 +156,28 @@ def upper_levels(nodes: Sequence[Node], max_nodes: int, max_depth: int = 64) ->
     return kept
 
 
+def layout_clusters(nodes: Sequence[Node]) -> list[int]:
+    """Numbers for the nested clusters that a tree lies in, from the narrowest to that of all trees.
+
+    The trees of a cluster have the same paths to their regions and named elements, with and then
+    without the numbers in names; or else to their top headings, with and then without names.
+    How often an element is repeated never counts.
+    """
+    named, unnumbered, bare = [0], [0], [0]
+    for parent, tag, names in nodes[1:]:
+        named.append(digest(f"{named[parent]} {tag} {names}"))
+        unnumbered.append(digest(f"{unnumbered[parent]} {tag} {_DIGITS.sub('', names)}"))
+        bare.append(digest(f"{bare[parent]} {tag}"))
+    top_heading = min((node.tag for node in nodes if node.tag in HEADINGS), default=None)
+    headings = [n for n, node in enumerate(nodes) if node.tag == top_heading]
+    frame = [n for n, node in enumerate(nodes) if node.names or node.tag in _REGIONS]
+    levels = [(bare, headings), (unnumbered, headings), (unnumbered, frame), (named, frame)]
+    clusters = [0]
+    for paths, ends in levels:
+        clusters.append(digest(f"{clusters[-1]} {sorted({paths[n] for n in ends})}"))
+    return clusters[::-1]
+
+
 def slots(model: Sequence[Node], nodes: Sequence[Node]) -> list[int]:
     """For each node, a number that the corresponding nodes of the site's other pages share.
 

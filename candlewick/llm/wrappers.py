@@ -1,9 +1,10 @@
-"""Extract articles from web pages with a wrapper induced for each host.
+"""Extract articles from web pages with a wrapper induced for each layout of each host.
 
-Every page is aligned with its host's commonest layout by simple tree matching, which gives each
-block of text a slot. Counting over all pages of the host then shows which texts are constant, and
-so template, and how much varying text each slot carries. A host's pages never meet in one task, and
-a wrapper is at most a few times as large as the outline of an average page.
+A host's pages are clustered by layout. Every page is aligned with its cluster's commonest tree by
+simple tree matching, which gives each block of text a slot. Counting over all pages of the cluster
+then shows which texts are constant, and so template, and how much varying text each slot carries.
+A cluster's pages never meet in one task, and a wrapper is at most a few times as large as the
+outline of an average page.
 """
 
 import json
@@ -17,13 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.article import SlotText, article_blocks, unmarked_blocks
-from candlewick.llm.page_tree import Node, Page, digest, slots, upper_levels
+from candlewick.llm.page_tree import (
+    HEADINGS,
+    Node,
+    Page,
+    digest,
+    layout_clusters,
+    slots,
+    upper_levels,
+)
 from candlewick.llm.rows import BROADCAST_BYTES, lookup_join, whole_text
 from candlewick.runtime import materialized
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _CACHED_LAYOUTS = 256
-_OUTLINE = "layout string, top string, blocks array<array<long>>"
+_OUTLINE = "layout string, top string, blocks array<array<long>>, clusters array<long>, story long"
+_CLUSTER = ["host", "cluster"]
 _NO_MODEL = json.dumps(Page("").nodes)
 
 
@@ -32,9 +42,12 @@ class InductionRules:
     """How much evidence a wrapper needs. Copies of a page count once.
 
     A text is constant if it fills its slot on ``constant_share`` of the pages that have the slot,
-    and on at least ``min_pages``. A slot belongs to the wrapper if ``slot_share`` of the host's
+    and on at least ``min_pages``. A slot belongs to the wrapper if ``slot_share`` of the cluster's
     pages have it. Matching takes time in proportion to ``model_nodes``, the nodes nearest to the
-    root of the host's layout; deeper nodes are aligned by their paths.
+    root of the cluster's layout; deeper nodes are aligned by their paths.
+
+    A page gets the wrapper of its narrowest cluster with ``min_pages`` different stories, however
+    small a part of the host that is, and failing that the wrapper of the whole host.
     """
 
     min_pages: int = 3
@@ -63,10 +76,13 @@ def extract_articles(
     ids each get a row, and ties between layouts go to the larger. An empty table gives no rows;
     other columns are ignored.
     """
-    rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    wrappers = induce_wrappers(pages, rules).select(
-        "host", F.to_json(F.struct("model", "slots")).alias("wrapper")
-    )
+    choices, wrappers = induce_wrappers(pages, rules)
+    wrappers = wrappers.select(*_CLUSTER, F.to_json(F.struct("model", "slots")).alias("wrapper"))
+
+    @F.arrow_udf("long")
+    def narrowest(htmls: pa.Array) -> pa.Array:
+        trees = (Page(html.as_py()).nodes for html in htmls)
+        return pa.array((layout_clusters(nodes)[0] for nodes in trees), pa.int64())
 
     @F.arrow_udf("string")
     def article(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -76,18 +92,27 @@ def extract_articles(
             texts = (_extract(html.as_py(), read(wrapper.as_py()), align) for html, wrapper in each)
             yield pa.array(texts, pa.string())
 
-    wrapped = lookup_join(rows, wrappers, ["host"], "page_id", "left", broadcast_bytes)
+    rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
+    rows = rows.withColumn("narrowest", narrowest("html"))
+    rows = lookup_join(rows, choices, ["host", "narrowest"], "page_id", "left", broadcast_bytes)
+    wrapped = lookup_join(rows, wrappers, _CLUSTER, "page_id", "left", broadcast_bytes)
     return wrapped.select("page_id", "url", article("html", "wrapper").alias("text"))
 
 
-def induce_wrappers(pages: DataFrame, rules: InductionRules = InductionRules()) -> DataFrame:
-    """For each host: the ``model`` tree, and its ``slots`` with their usual and constant texts."""
+def induce_wrappers(
+    pages: DataFrame, rules: InductionRules = InductionRules()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``cluster`` that serves each host's ``narrowest`` clusters, and the wrappers of those.
+
+    A wrapper is the ``model`` tree, and its ``slots`` with their usual and constant texts.
+    """
 
     @F.arrow_udf(_OUTLINE)
     def outline(htmls: pa.Array) -> pa.Array:
-        layouts, tops, blocks = zip(*(_outline(html.as_py(), rules.model_nodes) for html in htmls))
-        blocks = pa.array(blocks, pa.list_(pa.list_(pa.int64())))
-        return pa.record_batch({"layout": layouts, "top": tops, "blocks": blocks}).to_struct_array()
+        text, longs = pa.string(), pa.list_(pa.int64())
+        names = ["layout", "top", "blocks", "clusters", "story"]
+        fields = pa.struct(zip(names, [text, text, pa.list_(longs), longs, pa.int64()]))
+        return pa.array([_outline(html.as_py(), rules.model_nodes) for html in htmls], fields)
 
     @F.arrow_udf("array<long>")
     def aligned(models: pa.Array, layouts: pa.Array) -> pa.Array:
@@ -100,20 +125,50 @@ def induce_wrappers(pages: DataFrame, rules: InductionRules = InductionRules())
         .select("host", "outline.*")
         .distinct()
     )
+    members = outlines.select("*", F.posexplode("clusters").alias("level", "cluster"))
+    choices = materialized(_chosen_clusters(members, rules))
     commonest = F.max(F.struct("count", F.length("top"), "top"))["top"]
     models = materialized(
-        outlines.groupBy("host", "top")
+        lookup_join(members, choices.select(_CLUSTER).distinct(), _CLUSTER, spread_by="blocks")
+        .groupBy(*_CLUSTER, "top")
         .count()
-        .groupBy("host")
-        .agg(commonest.alias("model"), F.sum("count").alias("host_pages"))
+        .groupBy(_CLUSTER)
+        .agg(commonest.alias("model"), F.sum("count").alias("cluster_pages"))
     )
-    placed = lookup_join(outlines, models, ["host"], spread_by="blocks").select(
-        "host", "host_pages", "blocks", aligned("model", "layout").alias("slots")
+    placed = lookup_join(members, models, _CLUSTER, spread_by="blocks").select(
+        *_CLUSTER, "cluster_pages", "blocks", aligned("model", "layout").alias("slots")
     )
-    wrappers = _slot_statistics(placed, rules).groupBy("host").agg(
+    wrappers = _slot_statistics(placed, rules).groupBy(_CLUSTER).agg(
         F.collect_list(F.struct("slot", "chars", "link_chars", "constants")).alias("slots")
     )
-    return wrappers.join(models, "host").select("host", "model", "slots")
+    return choices, wrappers.join(models, _CLUSTER).select(*_CLUSTER, "model", "slots")
+
+
+def _chosen_clusters(members: DataFrame, rules: InductionRules) -> DataFrame:
+    """For each host's ``narrowest`` clusters, the first ``cluster`` around it to learn from.
+
+    One that is nearly all versions of one story is passed over, as that story would seem constant.
+    """
+    around = F.slice("clusters", F.col("level") + 1, F.size("clusters")).alias("around")
+    varied = F.max("count") < rules.constant_share * F.sum("count")
+    clusters = materialized(
+        members.groupBy("host", "level", around, "story")
+        .count()
+        .groupBy("host", "level", "around")
+        .agg(((F.count("*") >= rules.min_pages) & varied).alias("enough"))
+    )
+    usable = clusters.where(F.col("enough") | (F.size("around") == 1))
+    usable = usable.select("host", F.col("around")[0].alias("cluster"))
+    options = clusters.where(F.col("level") == 0).select(
+        "host",
+        F.col("around")[0].alias("narrowest"),
+        F.posexplode("around").alias("level", "cluster"),
+    )
+    return (
+        lookup_join(options, usable, _CLUSTER, spread_by="narrowest")
+        .groupBy("host", "narrowest")
+        .agg(F.min_by("cluster", "level").alias("cluster"))
+    )
 
 
 def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
@@ -122,7 +177,7 @@ def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
     slot = F.get("slots", node.cast("int"))
     texts = (
         placed.withColumn("block", F.explode("blocks"))
-        .groupBy("host", "host_pages", slot.alias("slot"), text.alias("text"))
+        .groupBy(*_CLUSTER, "cluster_pages", slot.alias("slot"), text.alias("text"))
         .agg(
             F.count("*").alias("pages"),
             F.sum(chars).alias("chars"),
@@ -130,11 +185,11 @@ def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
             F.sum(opens_node).alias("opens"),
         )
     )
-    common = rules.slot_share * F.col("host_pages")
+    common = rules.slot_share * F.col("cluster_pages")
     fewest = F.greatest(F.lit(rules.min_pages), rules.constant_share * common)
     frequent = F.when(F.col("pages") >= fewest, F.struct("text", "pages", "chars", "link_chars"))
     filled = (
-        texts.groupBy("host", "host_pages", "slot")
+        texts.groupBy(*_CLUSTER, "cluster_pages", "slot")
         .agg(
             *(F.sum(name).alias(name) for name in ("opens", "chars", "link_chars")),
             F.collect_list(frequent).alias("frequent"),
@@ -149,26 +204,32 @@ def _slot_statistics(placed: DataFrame, rules: InductionRules) -> DataFrame:
         return (rest / F.col("opens")).alias(name)
 
     digests = constants["text"].alias("constants")
-    return filled.select("host", "slot", varying("chars"), varying("link_chars"), digests)
+    return filled.select(*_CLUSTER, "slot", varying("chars"), varying("link_chars"), digests)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
 
 
-def _outline(html: str, model_nodes: int) -> tuple[str, str, list[list[int]]]:
-    """A page's tree, the top of it, and a row for each distinct text of each node.
+def _outline(html: str, model_nodes: int) -> tuple[str, str, list[list[int]], list[int], int]:
+    """A page's tree, the top of it, a row for each distinct text of each node, clusters and story.
 
     A row holds the node, the text's digest, its length, its link text's, and 1 for a node's first.
+    The story is a digest of the headings and the longest block of what seems to be the article.
     """
     page, rows, filled = Page(html), {}, set()
-    for node, text, link_chars in unmarked_blocks(page):
+    blocks = unmarked_blocks(page)
+    for node, text, link_chars in blocks:
         row = rows.setdefault((node, text), [node, digest(text), 0, 0, int(node not in filled)])
         row[2] += len(text)
         row[3] += link_chars
         filled.add(node)
     top = upper_levels(page.nodes, model_nodes)
-    return json.dumps(page.nodes), json.dumps(top), list(rows.values())
+    article = article_blocks(page, blocks, range(len(page.nodes)), {})
+    headings = [block.text for block in article if page.nodes[block.node].tag in HEADINGS]
+    longest = max((block.text for block in article), key=len, default="")
+    clusters, story = layout_clusters(page.nodes), digest("\n".join([*headings, longest]))
+    return json.dumps(page.nodes), json.dumps(top), list(rows.values()), clusters, story
 
 
 def _align(model: str, layout: str) -> list[int]:

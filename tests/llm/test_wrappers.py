@@ -82,6 +82,24 @@ def test_articles_of_four_kinds_of_site(spark, like_a_cluster, broadcast_bytes):
     assert_same_rows(extract_articles(pages, broadcast_bytes=broadcast_bytes), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_small_sections_of_a_large_host_get_their_own_wrappers(spark, broadcast_bytes):
+    sections = {marked_site: 204, unmarked_site: 12, flat_site: 12, table_site: 12}
+    url = "https://large.example/"
+    rows = [(n, url, site(n)) for site, count in sections.items() for n in range(count)]
+    found = extract_articles(docs_frame(spark, rows, PAGES), broadcast_bytes=broadcast_bytes)
+    assert_same_rows(found, [(n, url, "\n".join(article(n))) for n, _, _ in rows])
+
+
+def test_a_layout_with_too_few_stories_is_read_like_its_nearest_kin(spark):
+    pages = [(n, marked_site(n)) for n in range(220)] + [(n, unmarked_site(n)) for n in range(12)]
+    pages += [(13, f"{unmarked_site(13)}<center>{line('once', 3)}</center>")]
+    pages += [(14, f"{unmarked_site(14)}<address>{line(n, 3)}</address>") for n in range(4)]
+    url = "https://large.example/"
+    found = extract_articles(docs_frame(spark, [(n, url, page) for n, page in pages], PAGES))
+    assert_same_rows(found, [(n, url, "\n".join(article(n))) for n, _ in pages])
+
+
 def test_odd_pages(spark):
     long = [line(n) for n in range(3000)]
     cases = [
