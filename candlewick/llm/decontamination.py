@@ -6,6 +6,7 @@ slots consistently: what is one value in the item is one value in the document,
 round. Case, punctuation and white space don't matter. Only built-in functions are used.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 from candlewick.llm.rows import BROADCAST_BYTES, lookup_join, row_key, whole_text, without_keys
 from candlewick.runtime import materialized
 
-# Numerals, runs of letters, and the signs that stand for a unit.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]"
+# Han and kana, with the kana length marks. They are written without spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ーｰ"
+# Other letters. Naming a to z first spares most text the search for its script.
+_LETTER = rf"[a-zA-Z[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]]"
+# Runs of letters, numerals, the signs that stand for a unit, and single Han or kana characters.
+_TOKEN = rf"{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[\p{{Sc}}%°]|[{_UNSPACED}]\p{{M}}*+"
 # Numbers that are written as words.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -69,9 +74,10 @@ def flag_contaminated(
     Gives doc_id, contaminated, n_items and, for the best covered item, item_id, coverage and
     reparameterised (whether a slot's value differs). Ties go to the smallest item_id.
 
-    Null and empty texts are clean, and items shorter than a window match nothing. Rows with null or
-    repeated ids are judged by their own text, and a repeated item counts once. With no items all
-    rows are clean; no documents give no rows. Other columns are ignored.
+    Null and empty texts are clean, and items without tokens match nothing. An item shorter than a
+    window must occur whole, with its own values. Rows with null or repeated ids are judged by their
+    own text, and a repeated item counts once. With no items all rows are clean; no documents give
+    no rows. Other columns are ignored.
     """
     rank = F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")
     verdicts = (
@@ -108,7 +114,8 @@ def item_occurrences(
     lengths = index.agg(F.collect_set(F.size("asked"))).first()[0]
     texts = docs.select(row_key().alias("key"), _tokens(whole_text()).alias("tokens"))
     texts = texts.withColumn("template", template(F.col("tokens")))
-    windows = _windows(texts, rules.window, F.lit(max(lengths, default=0)))
+    shorter = sorted(length for length in lengths if length < rules.window)
+    windows = _windows(texts, rules.window, F.lit(max(lengths, default=0)), shorter)
     windows = windows.select("key", "place", "signature", F.col("values").alias("found"))
     needed = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
     signatures = index.groupBy("signature").agg(F.min(needed).alias("needed"))
@@ -160,11 +167,14 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
 
 
-def _windows(texts: DataFrame, length: int, longest: Column) -> DataFrame:
+def _windows(
+    texts: DataFrame, length: int, longest: Column, shorter: Sequence[int] = ()
+) -> DataFrame:
     """One row per window of ``template``: its ``place``, ``signature``, ``values`` and ``slots``.
 
     A window that is mostly slots would fit any list of names or numbers, so it stands for its
     values. With other values it is found by the wider windows around it, up to ``longest`` tokens.
+    Windows of the ``shorter`` lengths also stand for their values, as does a text under ``length``.
     """
     size = F.size("template")
     word_places = F.array_compact(F.transform("is_slot", lambda slot, at: F.when(~slot, at)))
@@ -180,13 +190,13 @@ def _windows(texts: DataFrame, length: int, longest: Column) -> DataFrame:
         return F.arrays_zip(places, widths).cast(_SPANS)
 
     # No lambdas from here on: they end code generation, and each window would copy its whole text.
-    spans = marked.select("*", F.inline(F.concat(spans_of(length), "wider")))
+    spans = marked.select("*", F.inline(F.concat(*map(spans_of, [*shorter, length]), "wider")))
     place, width = F.col("place"), F.col("width")
     shape, values, slots = (
         F.slice(name, place + 1, width) for name in ("template", "tokens", "is_slot")
     )
     n_slots = sum(F.get("is_slot", place + k).cast("int") for k in range(length))
-    literal = (width == length) & (2 * n_slots > length)
+    literal = (F.least(width, size) < length) | ((width == length) & (2 * n_slots > length))
     spelling = F.when(literal, _folded(F.array_join(values, " "))).otherwise(
         F.concat_ws(" ", shape)
     )
@@ -226,7 +236,7 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     )
     tokens = F.col("tokens")
     forms = F.array(template(tokens), template(tokens, False), F.transform(tokens, _folded))
-    templates = items.where(F.size(tokens) >= length).withColumn("template", F.explode(forms))
+    templates = items.where(F.size(tokens) > 0).withColumn("template", F.explode(forms))
     return (
         _windows(templates, length, F.size(tokens))
         .groupBy(

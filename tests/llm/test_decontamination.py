@@ -44,7 +44,8 @@ def test_copies_and_reparameterised_items_are_caught(spark, like_a_cluster, broa
         (MUDDLED, clean),
         (ASKED[:45], clean),
         ("Compute 1 + 2 * 3 - 4 / 5 + 6 * 7 - 8 + 9", clean),
-        ("too short", clean),
+        ("too short", (True, 1, 5, False)),
+        ("too very short", clean),
     ]
     rows = [(100 + n, within_prose(passage)) for n, (passage, _) in enumerate(cases)]
     expected = [(100 + n, *verdict) for n, (_, verdict) in enumerate(cases)]
@@ -77,6 +78,25 @@ def test_items_that_are_mostly_values_are_caught_with_other_values(spark, broadc
     assert_same_rows(flag_contaminated(docs, benchmark, broadcast_bytes=broadcast_bytes), expected)
 
 
+def test_short_chinese_and_japanese_items_are_caught(spark):
+    chinese = "小明有五个苹果，吃掉两个以后还剩下几个苹果？"
+    japanese = "スーパーでりんごを三つ買うといくらになりますか"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, japanese), (4, "?"), (5, "Antonym")]
+    leaks = [
+        (1, "Who wrote Hamlet?"),
+        (1, "So WHO WROTE HAMLET"),
+        (1, within_prose("who wrote hamlet")),
+        (1, f"{prose('before', 40)} Who wrote Hamlet?"),
+        (2, f"老师问道{chinese[:-1]}请回答"),
+        (3, f"では{japanese}と聞いた"),
+        (5, within_prose("antonym")),
+    ]
+    others = [(9, text) for text in ("Who wrote Emma?", "Who wrote", "小明有五个苹果", "", None)]
+    flags = flag_contaminated(docs_frame(spark, leaks + others), docs_frame(spark, items, ITEMS))
+    expected = [(n, True, 1, n, 1.0, False) for n, _ in leaks]
+    assert_same_rows(flags, expected + [(9, False, 0, None, 0.0, False)] * len(others))
+
+
 def test_a_stock_phrase_of_many_items_contaminates_nothing(spark):
     opening = "Which of the following statements is true of"
     items = [(n, f"{opening} {prose(n, 20)}") for n in range(50)]
