@@ -41,7 +41,8 @@ def unmarked_blocks(page: Page) -> list[Block]:
     """The blocks outside the elements that the markup itself marks as surroundings.
 
     No mark counts on an element that holds the main part, or the headline and most of the text, as
-    a page wrapped in ``<div class="has-sidebar">`` does. An article may have a header of its own.
+    a page wrapped in ``<div class="has-sidebar">`` does. An article may have a header of its own,
+    and the one that the page's title names may have any classes, such as ``tag-social``.
     """
     nodes = page.nodes
     chars = _subtree_sums(nodes, [(block.node, len(block.text)) for block in page.blocks])
@@ -53,7 +54,8 @@ def unmarked_blocks(page: Page) -> list[Block]:
     above_headline = set(_ancestry(nodes, titled or 0))
     marked, in_article = [False], [False]
     for n, (parent, tag, names) in enumerate(nodes[1:], 1):
-        wraps_all = mains[n] or (headlines[n] and 2 * chars[n] > chars[0])
+        is_story = tag == "article" and n in above_headline
+        wraps_all = mains[n] or is_story or (headlines[n] and 2 * chars[n] > chars[0])
         named = any(word.rstrip(string.digits) in _SURROUNDING_NAMES for word in names.split())
         page_header = tag == "header" and not in_article[parent] and n not in above_headline
         is_marked = named or n in labelled or page_header or tag in _SURROUNDING_TAGS

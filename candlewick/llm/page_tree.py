@@ -46,7 +46,6 @@ _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""
 _HIDING = re.compile(r"""display:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)""", re.IGNORECASE)
 _DIGITS = re.compile(r"[0-9]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
-_NAME_WORDS_KEPT = 8
 
 
 class Node(NamedTuple):
@@ -240,4 +239,4 @@ def _names(attributes: str) -> str:
     values = {name.lower(): "".join(value) for name, *value in _NAMING.findall(attributes)}
     if "class" in values and "id" in values:
         values["id"] = values["id"].rstrip(string.digits)
-    return " ".join(_NAME_WORD.findall(" ".join(values.values()))[:_NAME_WORDS_KEPT]).lower()
+    return " ".join(_NAME_WORD.findall(" ".join(values.values()))).lower()

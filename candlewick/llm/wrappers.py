@@ -32,6 +32,7 @@ from candlewick.runtime import materialized
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _CACHED_LAYOUTS = 256
+_LABEL_CHARS = 32
 _OUTLINE = "layout string, top string, blocks array<array<long>>, clusters array<long>, story long"
 _CLUSTER = ["host", "cluster"]
 _NO_MODEL = json.dumps(Page("").nodes)
@@ -229,7 +230,16 @@ def _outline(html: str, model_nodes: int) -> tuple[str, str, list[list[int]], li
     headings = [block.text for block in article if page.nodes[block.node].tag in HEADINGS]
     longest = max((block.text for block in article), key=len, default="")
     clusters, story = layout_clusters(page.nodes), digest("\n".join([*headings, longest]))
-    return json.dumps(page.nodes), json.dumps(top), list(rows.values()), clusters, story
+    return _written(page.nodes), _written(top), list(rows.values()), clusters, story
+
+
+def _written(nodes: list[Node]) -> str:
+    """A tree as JSON. Aligning only asks whether names are equal, so long ones become digests."""
+
+    def label(names: str) -> str:
+        return names if len(names) <= _LABEL_CHARS else f"#{digest(names):x}"
+
+    return json.dumps([(parent, tag, label(names)) for parent, tag, names in nodes])
 
 
 def _align(model: str, layout: str) -> list[int]:
@@ -248,7 +258,7 @@ def _read_wrapper(written: str | None) -> _Wrapper:
 
 def _extract(html: str, wrapper: _Wrapper, align: Callable[[str, str], list[int]]) -> str:
     page = Page(html)
-    own_slots, blocks = align(wrapper.model, json.dumps(page.nodes)), unmarked_blocks(page)
+    own_slots, blocks = align(wrapper.model, _written(page.nodes)), unmarked_blocks(page)
     if wrapper.constants:
         blocks = [b for b in blocks if (own_slots[b.node], digest(b.text)) not in wrapper.constants]
     return "\n".join(b.text for b in article_blocks(page, blocks, own_slots, wrapper.usual))

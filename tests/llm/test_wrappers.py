@@ -136,6 +136,15 @@ def test_a_page_on_its_own(markup):
     assert [block.text for block in blocks] == ["A", "one one", "two"]
 
 
+def test_a_mark_counts_however_late_in_the_names(spark):
+    grid = "col-xs-12 col-sm-8 col-md-9"
+    page = f"""<title>A</title><article class="{grid} tag-social"><h1>A</h1><p>one one<p>two
+        <div class="{grid} comments">{line("remark")}</div>
+        <div class="{grid}" id="advert">{line("advert")}</div></article>"""
+    found = extract_articles(docs_frame(spark, [(1, "http://a.example/", page)], PAGES))
+    assert_same_rows(found, [(1, "http://a.example/", "A\none one\ntwo")])
+
+
 def test_an_empty_table(spark):
     assert extract_articles(docs_frame(spark, [], PAGES)).collect() == []
 
