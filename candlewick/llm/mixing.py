@@ -7,6 +7,7 @@ match the targets in the least-squares sense. Only built-in functions are used,
 per domain ever leaves the executors.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from candlewick.runtime import materialized
 _STEPS_BETWEEN_STORES = 8
 _PSEUDO_COUNT = 0.1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -139,17 +142,18 @@ def fit_mixture(
     labelled: DataFrame,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
     seed: int = 42,
 ) -> Mixture:
-    """Fit a rate between 0 and ``max_rate`` for every row of ``docs`` (doc_id, text).
+    """Fit a nonnegative rate, at most ``max_rate`` if given, per row of ``docs`` (doc_id, text).
 
     ``targets`` gives each domain's share of ``token_budget``, which defaults to the corpus's own
     size. Domains without labelled words can't be recognised, and the others divide their share.
     Targets that can't be met are approached as closely as the rates allow; ``Mixture.expected``
-    shows how closely.
+    shows how closely. A warning gives the wanted and expected tokens of each domain that is off by
+    more than ``tolerance`` of the budget.
 
     Null and empty texts have no tokens and get rate 0. Repeated rows all count and get the same
     rate and draw; null and repeated ids are told apart by their texts. With no usable labels, all
@@ -170,6 +174,9 @@ def fit_mixture(
         rates, expected = fit_rates(rates, wanted, max_rate, tolerance, max_steps)
     else:
         wanted = expected = _supply(rates, F.col("rate"), len(domains))
+    for domain, wants, gets in zip(domains, wanted, expected):
+        if abs(gets - wants) > tolerance * budget:
+            _log.warning("domain %s: %.0f tokens wanted, %.0f expected", domain, wants, gets)
     return Mixture(rates, domains, wanted, expected, seed)
 
 
@@ -178,18 +185,21 @@ def fit_rates(
 ) -> tuple[DataFrame, list[float]]:
     """Improve the ``rate`` of rows (n_rows, n_tokens, posteriors); also give the expected tokens.
 
-    Each domain's squared error is divided by its size, and each document's gradient by its tokens.
-    The curvature is then at most 1, so a whole step is safe. One step is one aggregation. The
-    descent ends once a step moves no domain by more than ``tolerance`` of the budget.
+    Each domain's squared error is divided by its size. Each document's gradient is divided by its
+    tokens and by the share of their wanted tokens that its domains have, so scarce domains converge
+    as fast as others. The curvature is then at most 1, so a whole step is safe. One step is one
+    aggregation. The descent ends once a step moves no domain by over ``tolerance`` of the budget.
     """
     available = _supply(rates, F.lit(1.0), len(wanted))
     scales = [max(has, wants, 1.0) for has, wants in zip(available, wanted)]
+    plenty = sum(F.col("posteriors")[d] * (has / scales[d]) for d, has in enumerate(available))
     expected = _supply(rates, F.col("rate"), len(wanted))
     for step in range(1, max_steps + 1):
         errors = [(gets - wants) / scale for gets, wants, scale in zip(expected, wanted, scales)]
         gradient = sum(F.col("posteriors")[d] * error for d, error in enumerate(errors))
         ceiling = F.when(F.col("n_tokens") > 0, float(max_rate)).otherwise(0.0)
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), ceiling)
+        moved = F.col("rate") - F.try_divide(gradient, plenty)
+        projected = F.least(F.greatest(moved, F.lit(0.0)), ceiling)
         rates = rates.withColumn("rate", projected)
         if step % _STEPS_BETWEEN_STORES == 0:
             rates = materialized(rates)

@@ -58,6 +58,17 @@ def test_descent_finds_the_least_squares_solution(spark, wanted, best_rates):
     assert found == pytest.approx(best_rates, abs=0.01)
 
 
+def test_a_scarce_domain_meets_its_target_or_is_reported(spark, labelled, caplog):
+    rows = [(n, prose(n, 100, LETTERS["north" if n else "south"])) for n in range(500)]
+    docs, targets = docs_frame(spark, rows), {"north": 1, "south": 1}
+    rates = fit_mixture(docs, labelled, targets).document_rates(docs).collect()
+    assert [supply(rates, name) for name in LETTERS] == pytest.approx([25_000] * 2, rel=0.005)
+    assert "tokens wanted" not in caplog.text
+
+    fit_mixture(docs, labelled, targets, max_rate=8)
+    assert "domain south: 25000 tokens wanted, 800 expected" in caplog.text
+
+
 def test_without_labels_all_rates_are_even(spark):
     docs = docs_frame(spark, odd_docs())
     mixture = fit_mixture(docs, frame(spark, [], LABELLED), {"north": 1})
