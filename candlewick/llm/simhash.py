@@ -4,6 +4,9 @@ The search is that of Norouzi, Punjani and Fleet, "Fast Search in Hamming Space
 Hashing" (2012). If two fingerprints differ in at most r bits, one of their m segments differs in at
 most r // m. So each segment has a table, and a fingerprint probes it with the small Hamming ball
 around its own segment. The search is exact.
+
+All joins are sort-merge joins. Both sides grow with the corpus, but Spark judges them by the small
+files of fingerprints that they are unfolded from, and would build them on the driver to broadcast.
 """
 
 from collections.abc import Iterator
@@ -91,7 +94,7 @@ def hamming_links(
         F.ceil(F.count("*") / cell_size).alias("cells"), F.min(own).alias("lowest")
     )
     cells = (
-        entries.join(cell_counts, ["segment", "bits"])
+        entries.join(cell_counts.hint("merge"), ["segment", "bits"])
         .groupBy("segment", "bits", F.pmod(F.xxhash64(own), "cells").alias("cell"))
         .agg(F.collect_list(own).alias("entries"))
     )
@@ -99,11 +102,11 @@ def hamming_links(
     probes = (
         prints.select(own, F.inline(_ball_keys(own, segments, max_distance // segments)))
         .where(F.col("bits") <= F.col("own_bits"))
-        .join(cell_counts, ["segment", "bits"])
+        .join(cell_counts.hint("merge"), ["segment", "bits"])
         .where(own != F.col("lowest"))
         .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     )
-    fetched = probes.join(cells, ["segment", "bits", "cell"]).select(own, "entries")
+    fetched = probes.join(cells.hint("merge"), ["segment", "bits", "cell"]).select(own, "entries")
     return fetched.mapInArrow(partial(_verify, max_distance), "a long, b long")
 
 
@@ -118,15 +121,15 @@ def _with_leaders(
     )
     rank = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
     classes = materialized(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    roots = component_roots(hamming_links(classes, max_distance, segments))
+    roots = component_roots(hamming_links(classes, max_distance, segments)).hint("merge")
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "rank", F.coalesce("root", "fingerprint").alias("root")
     )
     rooted = materialized(rooted)
     firsts = rooted.groupBy("root").agg(F.min("rank").alias("first"))
-    leaders = salted_join(rooted, firsts, ["root"], spread_by="fingerprint")
+    leaders = salted_join(rooted.hint("merge"), firsts, ["root"], spread_by="fingerprint")
     leaders = leaders.select("fingerprint", F.col("first.key").alias("leader"))
-    return salted_join(prints, leaders, ["fingerprint"], spread_by="key")
+    return salted_join(prints.hint("merge"), leaders, ["fingerprint"], spread_by="key")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -20,8 +20,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialized(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialized(_large_star(edges))
-        edges = materialized(_small_star(edges))
+        # Edges whose files look small enough to broadcast can still fill the driver's memory.
+        edges = materialized(_large_star(edges.hint("merge")))
+        edges = materialized(_small_star(edges.hint("merge")))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -4,8 +4,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from candlewick.llm import simhash
 from candlewick.llm.queries import simhash_near_dedup
 from candlewick.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from candlewick.runtime import materialized
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ascii_lower, docs_frame, odd_docs, prose, sample_rows, words_of
@@ -89,3 +91,18 @@ def test_sample_documents(spark, small_market):
     groups = naive_groups(sample_rows(small_market, "documents", "doc_id", "text"))
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups]
     assert_same_rows(simhash_near_dedup(spark, small_market), expected)
+
+
+def test_no_step_broadcasts_a_table_that_grows_with_the_corpus(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialized(rows)
+
+    monkeypatch.setattr(simhash, "materialized", explained)
+    monkeypatch.setattr("candlewick.operators.components.materialized", explained)
+    docs = docs_frame(spark, [(number, prose(number % 3, 80)) for number in range(6)])
+    assert drop_near_duplicates(docs).count() == 3
+    chain = frame(spark, [(1, 2), (2, 3)], "a long, b long")
+    assert_same_rows(simhash.component_roots(chain), [(2, 1), (3, 1)])
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
