@@ -89,7 +89,7 @@ def hamming_links(
     verify. A task passes on only a spanning forest of the pairs that it finds.
     """
     own = F.col("fingerprint")
-    entries = prints.select(own, F.inline(_ball_keys(own, segments, radius=0)))
+    entries = _ball_keys(prints, segments, radius=0)
     cell_counts = entries.groupBy("segment", "bits").agg(
         F.ceil(F.count("*") / cell_size).alias("cells"), F.min(own).alias("lowest")
     )
@@ -100,7 +100,7 @@ def hamming_links(
     )
     # Of two fingerprints, only the one with the larger segment need look for the other.
     probes = (
-        prints.select(own, F.inline(_ball_keys(own, segments, max_distance // segments)))
+        _ball_keys(prints, segments, max_distance // segments)
         .where(F.col("bits") <= F.col("own_bits"))
         .join(cell_counts.hint("merge"), ["segment", "bits"])
         .where(own != F.col("lowest"))
@@ -143,8 +143,11 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64)[0]
 
 
-def _ball_keys(value: Column, segments: int, radius: int) -> Column:
-    """For each segment, its ``own_bits`` and all ``bits`` at most ``radius`` flips away."""
+def _ball_keys(prints: DataFrame, segments: int, radius: int) -> DataFrame:
+    """Per fingerprint and segment, its ``own_bits`` and all ``bits`` up to ``radius`` flips away.
+
+    The flips are one constant array, so the code that the driver compiles doesn't grow with them.
+    """
 
     def mask(positions) -> Column:
         unsigned = sum(1 << position for position in positions)
@@ -152,11 +155,13 @@ def _ball_keys(value: Column, segments: int, radius: int) -> Column:
 
     keys = []
     for segment, span in enumerate(pairwise(_BITS * k // segments for k in range(segments + 1))):
-        own = value.bitwiseAND(mask(range(*span)))
+        place = [F.lit(segment).alias("segment"), mask(range(*span)).alias("span")]
         for flips in (c for n in range(radius + 1) for c in combinations(range(*span), n)):
-            bits = own.bitwiseXOR(mask(flips)).alias("bits")
-            keys.append(F.struct(F.lit(segment).alias("segment"), bits, own.alias("own_bits")))
-    return F.array(keys)
+            keys.append(F.struct(*place, mask(flips).alias("flips")))
+    own = F.col("fingerprint").bitwiseAND(F.col("span"))
+    bits = own.bitwiseXOR(F.col("flips"))
+    unfolded = prints.select("fingerprint", F.inline(F.array(keys)))
+    return unfolded.select("fingerprint", "segment", bits.alias("bits"), own.alias("own_bits"))
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,3 +106,12 @@ def test_no_step_broadcasts_a_table_that_grows_with_the_corpus(spark, monkeypatc
     assert_same_rows(simhash.component_roots(chain), [(2, 1), (3, 1)])
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_generated_code_does_not_grow_with_the_search_radius(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": False})
+    lines = []
+    for distance in (2, 6):
+        hamming_links(spark.range(9).toDF("fingerprint"), distance, 3).explain("codegen")
+        lines.append(capsys.readouterr().out.count("\n"))
+    assert 100 < lines[1] < 1.1 * lines[0]
