@@ -3,16 +3,18 @@
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.indicators import predicted_class
+from candlewick.models.counted_forest import counted_rows, up_probability
 from candlewick.models.inputs import ROWS_PER_TASK, available_inputs, encoded, in_fixed_layout
 from candlewick.runtime import concurrently, literal_table
 from candlewick.schemas import BAR_KEY, MODEL_INPUTS
@@ -30,14 +32,16 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """The size of a forest and the seed of its random draws.
 
-    The fit runs in one task for every ``rows_per_task`` training rows. The draws depend on that
-    number too, and not on the cluster.
+    MLlib fits up to ``most_single_rows`` training rows one by one, in a task for every
+    ``rows_per_task``. More rows are first counted by their bins, as ``counted_forest`` describes.
+    The draws depend on both numbers too, and not on the cluster.
     """
 
     trees: int = 50
     max_depth: int = 10
     seed: int = 42
     rows_per_task: int = ROWS_PER_TASK
+    most_single_rows: int = 500_000
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -45,11 +49,15 @@ DEFAULT_SETTINGS = ForestSettings()
 
 @dataclass(frozen=True)
 class DirectionForest:
-    """A fitted forest with the columns that it reads. Without training rows it has no ``model``."""
+    """A fitted forest with the columns that it reads. Without training rows it has no ``model``.
+
+    A forest grown from counted rows has unpruned trees, and scores by its table of ``nodes``.
+    """
 
     inputs: list[str]
     train_rows: int
     model: RandomForestClassificationModel | None
+    nodes: pd.DataFrame | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def fit(
@@ -73,6 +81,11 @@ class DirectionForest:
         train_rows = features.count()
         if not train_rows:
             return [cls(inputs, 0, None) for _ in candidates]
+        if train_rows > min(each.most_single_rows for each in candidates):
+            with counted_rows(features, inputs, train_rows) as counted:
+                fits = [partial(counted.fit, c.trees, c.max_depth, c.seed) for c in candidates]
+                folders = concurrently(features.sparkSession, fits)
+            return [cls._grown(features.sparkSession, at, inputs, train_rows) for at in folders]
         # Rows that are alike in an input take like paths through the trees, which is faster.
         order, per_task = [inputs[-1], *BAR_KEY], min(each.rows_per_task for each in candidates)
         examples = in_fixed_layout(features, order, train_rows, per_task).select(
@@ -92,6 +105,8 @@ class DirectionForest:
         """Add ``prediction`` and the ``probability`` of a rise; both are null without a model."""
         if self.model is None:
             scored, probability = rows, F.lit(None).cast("double")
+        elif self.nodes is not None:
+            scored, probability = rows, up_probability(self.nodes, self.inputs)
         else:
             vectors = rows.withColumn("input_vector", _input_vector(self.inputs))
             scored = self.model.transform(vectors)
@@ -115,16 +130,23 @@ class DirectionForest:
         if self.model:
             self.model.save(f"{folder}/{name}")
         record = {"trees": name, "inputs": self.inputs, "train_rows": self.train_rows}
-        _saves(spark, folder).append(record)
+        _saves(spark, folder).append(record | {"counted": self.nodes is not None})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The forest last saved in ``folder``. Raises ``FileNotFoundError`` if there is none."""
         record = _last_save(spark, folder)
         name = record["trees"]
+        if record.get("counted"):
+            return cls._grown(spark, f"{folder}/{name}", record["inputs"], record["train_rows"])
         model = RandomForestClassificationModel.load(f"{folder}/{name}") if name else None
         return cls(record["inputs"], record["train_rows"], model)
 
+    @classmethod
+    def _grown(cls, spark: SparkSession, folder: str, inputs: list[str], train_rows: int) -> Self:
+        model = _with_columns(RandomForestClassificationModel.load(folder))
+        return cls(inputs, train_rows, model, _nodes(spark, folder, inputs).toArrow().to_pandas())
+
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds a completely saved forest."""
@@ -140,15 +162,19 @@ def saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
     record = _last_save(spark, folder)
     if not record["trees"]:
         return literal_table(spark, [], NODES)
+    return _nodes(spark, f"{folder}/{record['trees']}", record["inputs"])
+
+
+def _nodes(spark: SparkSession, model_folder: str, inputs: list[str]) -> DataFrame:
     node = F.col("nodeData")
     downs, ups = node["impurityStats"][0], node["impurityStats"][1]
     split = {
-        "feature": F.get(F.lit(record["inputs"]), node["split"]["featureIndex"]),
+        "feature": F.get(F.lit(inputs), node["split"]["featureIndex"]),
         "threshold": F.get(node["split"]["leftCategoriesOrThreshold"], 0),
         "left_node": node["leftChild"],
         "right_node": node["rightChild"],
     }
-    return spark.read.parquet(f"{folder}/{record['trees']}/data").select(
+    return spark.read.parquet(f"{model_folder}/data").select(
         F.col("treeID").alias("tree_no"),
         node["id"].alias("node_no"),
         *[F.when(node["leftChild"] >= 0, value).alias(name) for name, value in split.items()],
@@ -172,6 +198,11 @@ def _input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.array([encoded(name) for name in inputs]))
 
 
+def _with_columns(model: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    named = model.setFeaturesCol("input_vector").setProbabilityCol("class_probabilities")
+    return named.setPredictionCol("").setRawPredictionCol("")
+
+
 def _classifier(settings: ForestSettings, inputs: Sequence[str]) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="input_vector",
