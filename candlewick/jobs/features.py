@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.prices import open_price_folder
-from candlewick.operators.bars import current_bars
+from candlewick.operators.bars import by_ticker, current_bars
 from candlewick.operators.features import (
     feature_rows,
     feature_rows_from_averages,
     is_complete,
     revised_signals,
+    with_risk,
 )
-from candlewick.operators.joins import changes_to, matching
-from candlewick.runtime import materialized
+from candlewick.operators.joins import broadcast_if_small, changes_to, matching
+from candlewick.runtime import setting
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
 from candlewick.sources.arrivals import unseen_deliveries
@@ -20,6 +21,9 @@ from candlewick.sources.bar_history import BarHistory
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import beside, replace_table
 
+# Unless this is off, a join by ticker and date shuffles rows again that already lie by ticker.
+_PARTITION_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def file_features(files: DataFrame, compute_averages: bool = False) -> DataFrame:
     """The feature rows of price files, with the trend flag taken from the files' own averages.
@@ -63,7 +67,7 @@ def build_from_feed(
     ``refresh`` and ``backfill_year`` go on with this table. ``files`` sets a year's files.
     """
     table = _feed_table(deliveries.sparkSession, features_folder)
-    features = bar_features(current_bars(deliveries))
+    features = bar_features(current_bars(by_ticker(deliveries)))
     table.replace(features.repartition(files) if files else features)
     return table.read()
 
@@ -72,10 +76,12 @@ def backfill_year(deliveries: DataFrame, features_folder: str, year: int) -> Dat
     """Rebuild one year's folder, leaving the other years untouched, and return its rows.
 
     The year is cut out after the windows: averages reach back, and labels forward, across gaps of
-    any length.
+    any length. They draw only on closes, so other years' remaining values needn't be shuffled.
     """
     table = _feed_table(deliveries.sparkSession, features_folder)
-    table.replace_year(bar_features(current_bars(deliveries)), year)
+    in_year = F.year("trade_date") == year
+    values = {name: F.when(in_year, F.col(name)) for name in BAR_VALUES if name != "close"}
+    table.replace_year(bar_features(current_bars(by_ticker(deliveries.withColumns(values)))), year)
     return table.last_merged()
 
 
@@ -85,7 +91,8 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     Every new delivery counts, however old or far ahead its timestamp is. Only the rows that new
     deliveries can reach are worked out, and only those that differ are written. The first refresh
     after a build takes in the whole feed, to set up ``<features_folder>_state`` for this. Without
-    a build it creates the table.
+    a build it creates the table. If a refresh works out every row and changes a quarter of them,
+    it writes them all, which costs less than merging and compacting.
 
     ``change`` is 'insert', 'delete', 'update', or 'averages' if nothing but the moving averages
     moved. The list is stored in ``<features_folder>_changes`` before it is merged, so a stop loses
@@ -94,15 +101,23 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     spark = deliveries.sparkSession
     table = _feed_table(spark, features_folder)
     state = f"{beside(features_folder, 'state')}/build-{table.last_replaced}"
-    with unseen_deliveries(deliveries, f"{state}/arrivals") as news:
-        revised = revised_signals(BarHistory(spark, state).take_in(news)).select(FEATURES)
+    with (
+        unseen_deliveries(deliveries, f"{state}/arrivals") as news,
+        BarHistory(spark, state).taking_in(news) as bars,
+    ):
+        revised = revised_signals(bars).select(FEATURES)
         if not table.merges:
             table.merge(revised.where(is_complete()))
             return table.read().withColumn("change", F.lit("insert"))
         listed_in = f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}"
-        changes = replace_table(_changes(table, materialized(revised)), listed_in)
-        table.merge(changes, delete=F.col("change") == "delete")
-        table.compact_if_due()
+        with setting(spark, _PARTITION_BY_ALL_KEYS, "false"):
+            changes = replace_table(_changes(table, revised), listed_in)
+            rewrite = _repays_rewriting(table, revised, changes)
+        if rewrite:
+            table.merge_covering(revised.where(is_complete()))
+        else:
+            table.merge(changes, delete=F.col("change") == "delete")
+            table.compact_if_due()
         return changes
 
 
@@ -110,22 +125,33 @@ def _feed_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, folder, schema_of(FEATURES), BAR_KEY, by_year="trade_date")
 
 
+def _repays_rewriting(table: MergedTable, revised: DataFrame, changes: DataFrame) -> bool:
+    """Whether the changes would make a compaction due, and ``revised`` has every stored key."""
+    many = 4 * changes.count() >= table.versions().count()
+    return many and table.read().join(revised, BAR_KEY, "left_anti").isEmpty()
+
+
 def _changes(table: MergedTable, revised: DataFrame) -> DataFrame:
     """Compare revised rows with their stored versions, which are picked out before any shuffle.
 
     Years before the last are read only for the tickers that have a revision there.
     """
-    last_year = revised.agg(F.max(F.trunc("trade_date", "year"))).first()[0]
-    is_recent, bar = F.col("trade_date") >= last_year, {"bar": F.xxhash64(*BAR_KEY)}
-    late_tickers = matching(revised.where(~is_recent), "ticker")
-    same_bars = matching(revised.withColumns(bar), "bar")
+    dates = [F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")]
+    spans = broadcast_if_small(revised.groupBy("ticker").agg(*dates))
+    last_year = spans.agg(F.max(F.trunc("last_date", "year"))).first()[0]
+    is_recent = F.col("trade_date") >= last_year
+    late_tickers = matching(spans.where(F.col("first_date") < last_year), "ticker")
 
     def in_reach(rows: DataFrame) -> DataFrame:
         scanned = rows.where(is_recent).union(late_tickers(rows.where(~is_recent)))
-        return same_bars(scanned.withColumns(bar)).drop("bar")
+        in_span = F.col("trade_date").between(F.col("first_date"), F.col("last_date"))
+        return scanned.join(spans, "ticker").where(in_span).select(rows.columns)
 
+    # These follow from a row's own prices, so they needn't be shuffled to be compared.
+    risk = ["risk_score", "volatility"]
+    stored = table.read(in_reach).drop(*risk)
     substance = [*BAR_VALUES, "target", "bullish_ma"]
     unmoved = F.struct(substance) == F.struct([F.col(f"before.{name}") for name in substance])
     change = F.when(unmoved, "averages").otherwise(F.col("change")).alias("change")
-    changes = changes_to(table.read(in_reach), revised, BAR_KEY, ~is_complete())
-    return changes.select(*FEATURES, change)
+    changes = changes_to(stored, revised, BAR_KEY, ~is_complete())
+    return with_risk(changes).select(*FEATURES, change)

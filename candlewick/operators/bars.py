@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.values import finite
 from candlewick.operators.ordering import latest
+from candlewick.runtime import task_count
 from candlewick.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Of two deliveries of a bar, the greater by these columns replaces the other.
 ARRIVAL = ["received_at", "row_id"]
 
+# A ticker is busy with over two deliveries a day, but never below or always above these counts.
+_NEVER_BUSY, _ALWAYS_BUSY = 100, 50_000
+_MOST_LISTED_TICKERS = 1000
+
 
 def has_key() -> Column:
     """Whether a row names both its ticker and its date."""
@@ -35,6 +40,28 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     return latest(usable_deliveries(deliveries), BAR_KEY, ARRIVAL)
 
 
+def thinned(deliveries: DataFrame) -> DataFrame:
+    """Usable deliveries with the same ``current_bars``, of which no ticker has many more than days.
+
+    Only the deliveries of busy tickers are shuffled to reduce them; all are if many are busy.
+    """
+    usable = usable_deliveries(deliveries)
+    days = F.datediff(F.max("trade_date"), F.min("trade_date")) + 1
+    ordinary = F.greatest(F.lit(_NEVER_BUSY), F.least(2 * days, F.lit(_ALWAYS_BUSY)))
+    tickers = usable.groupBy("ticker").agg((F.count("*") > ordinary).alias("busy"))
+    busy = [row.ticker for row in tickers.where("busy").take(_MOST_LISTED_TICKERS + 1)]
+    if len(busy) > _MOST_LISTED_TICKERS:
+        return current_bars(usable)
+    is_busy = F.col("ticker").isin(busy)
+    return usable.where(~is_busy).union(current_bars(usable.where(is_busy))) if busy else usable
+
+
+def by_ticker(deliveries: DataFrame) -> DataFrame:
+    """The ``thinned`` deliveries, laid out so that bars and features need no further shuffle."""
+    tasks = task_count(deliveries.sparkSession, deliveries.count())
+    return thinned(deliveries).repartition(tasks, "ticker")
+
+
 def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
     """All rows of several sources, matched by column name; a column one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)

@@ -55,6 +55,14 @@ def matching(
     return lambda rows: salted_join(rows, values, [column], spread_by="*").select(rows.columns)
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    """Store the rows, and mark them for broadcast if they measure at most ``broadcast_bytes``."""
+    stored = materialized(rows)
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in stored.columns])
+    size = stored.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()[0] or 0
+    return F.broadcast(stored) if size <= broadcast_bytes else stored.hint("merge")
+
+
 def changes_to(
     stored: DataFrame, revised: DataFrame, key: Sequence[str], delete: Column
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: shared scratch space and ways to use all cores."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FEWEST_ROWS_A_TASK = 10_000
+_MOST_ROWS_A_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +47,14 @@ def materialized(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    with _setting(spark, _SHUFFLE_CLEANUP, "true") if free_shuffles else nullcontext():
+    with setting(spark, _SHUFFLE_CLEANUP, "true") if free_shuffles else nullcontext():
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session option this value for the block."""
     earlier = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
@@ -64,6 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough partitions for so many rows to use all cores and to bound what one task holds."""
+    for_all_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_A_TASK)
+    return max(1, for_all_cores, math.ceil(rows / _MOST_ROWS_A_TASK))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -1,12 +1,15 @@
 """Stored bars, arranged so that taking in new ones costs what they can change and no more."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators.bars import ARRIVAL, current_bars
-from candlewick.operators.joins import matching
+from candlewick.operators.bars import ARRIVAL, current_bars, has_key, thinned
+from candlewick.operators.joins import broadcast_if_small, matching
 from candlewick.operators.ordering import first_rows, latest
-from candlewick.runtime import materialized
+from candlewick.runtime import task_count
 from candlewick.schemas import AVERAGE_PERIODS, BAR_KEY, BAR_VALUES, DELIVERIES, schema_of
 from candlewick.sources.merged_table import MergedTable
 
@@ -34,35 +37,47 @@ class BarHistory:
         Each ticker gets an unbroken run from at least ``lookback`` bars before its first delivered
         one to its newest. A delivery that is repeated after a stop is new again.
         """
-        self._tails.compact_if_due()
-        self._bars.merge(deliveries)
-        news = self._bars.last_merged()
-        tails = self._tails.read(matching(news, "ticker"))
-        tickers = materialized(
-            news.groupBy("ticker")
-            .agg(_gathered().alias("news"), F.min("trade_date").alias("first_date"))
-            .join(tails, "ticker", "left")
-        )
-        tail_length = self._lookback + _RECENT_BARS
-        before = F.filter("tail", lambda bar: bar["trade_date"] < F.col("first_date"))
-        too_short = (F.size("tail") == tail_length) & (F.size(before) < self._lookback)
-        histories = self._bars.read(matching(tickers.where(too_short), "ticker"))
-        late = histories.groupBy("ticker").agg(_gathered().alias("history"))
+        with self.taking_in(deliveries) as bars:
+            return bars.select("*")
 
-        # Bars are unfolded after the last shuffle, so that a ticker travels as one row.
-        offers = F.array(F.coalesce("history", "tail"), "news")
-        unfolded = (
-            tickers.join(late, "ticker", "left")
-            .repartition("ticker")
-            .select("ticker", F.posexplode(offers).alias("is_new", "bars"))
-            .select("ticker", F.col("is_new").cast("boolean"), F.inline("bars"))
-        )
-        bars = latest(unfolded, BAR_KEY, [*ARRIVAL, "is_new"])
-        newest = first_rows(bars, ["ticker"], [F.desc("trade_date")], tail_length, "place")
-        self._tails.merge(newest.groupBy("ticker").agg(_gathered().alias("tail")))
-        return bars
+    @contextmanager
+    def taking_in(self, deliveries: DataFrame) -> Iterator[DataFrame]:
+        """Like ``take_in``, but the bars stay cached, ticker by ticker, for the block.
 
+        One shuffle then serves the stored bars, the tails, and all that the block works out.
+        """
+        self._tails.compact_if_due()
+        figures = [F.min("trade_date").alias("first_date"), F.count("*").alias("deliveries")]
+        tickers = broadcast_if_small(deliveries.where(has_key()).groupBy("ticker").agg(*figures))
+        ticker_count, delivery_count = tickers.agg(F.count("*"), F.sum("deliveries")).first()
+        tails = self._tails.read(matching(tickers, "ticker")).join(tickers, "ticker")
+
+        tail_length = self._lookback + _RECENT_BARS
+        before = F.filter("tail.trade_date", lambda day: day < F.col("first_date"))
+        too_short = (F.size("tail.trade_date") == tail_length) & (F.size(before) < self._lookback)
+        histories = matching(tails.where(too_short), "ticker")(self._bars.versions())
+        known = tails.where(~too_short).select("ticker", F.inline("tail")).unionByName(histories)
+        offers = [
+            rows.select("ticker", F.lit(is_new).alias("is_new"), *_BAR)
+            for rows, is_new in [(known, False), (thinned(deliveries), True)]
+        ]
+        most_rows = (delivery_count or 0) + ticker_count * tail_length + histories.count()
+        tasks = task_count(deliveries.sparkSession, most_rows)
+        gathered = offers[0].union(offers[1]).repartition(tasks, "ticker")
+        bars = latest(gathered, BAR_KEY, [*ARRIVAL, "is_new"]).persist()
+        try:
+            self._bars.merge(bars.where("is_new"))
+            newest = first_rows(bars, ["ticker"], [F.desc("trade_date")], tail_length, "place")
+            new_tails = newest.groupBy("ticker").agg(F.collect_list(F.struct(_BAR)).alias("tail"))
+            self._store_tails(new_tails, tickers, ticker_count)
+            yield bars
+        finally:
+            bars.unpersist()
 
-def _gathered() -> Column:
-    """A ticker's current bars, of which there is at most one a day, as an array."""
-    return F.collect_list(F.struct(_BAR))
+    def _store_tails(self, tails: DataFrame, tickers: DataFrame, ticker_count: int) -> None:
+        """Add a few tails. With many, copy the others over, which spares a compaction's shuffle."""
+        if 4 * ticker_count < self._tails.versions().count():
+            self._tails.merge(tails)
+        else:
+            others = self._tails.read(lambda rows: rows.join(tickers, "ticker", "left_anti"))
+            self._tails.replace(tails.union(others))

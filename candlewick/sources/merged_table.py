@@ -88,9 +88,13 @@ class MergedTable:
         """The current rows. ``scope`` narrows them by key columns before they are combined."""
         rows = self._stored(self._slots)
         rows = scope(rows) if scope else rows
-        rows = self._one_per_key(rows) if len(self._slots) > 1 else rows
+        rows = self._one_per_key(rows) if self._overlapping else rows
         return rows.where(~F.col("deleted")).drop(MERGE_NO, "deleted")
 
+    def versions(self) -> DataFrame:
+        """The stored rows, outdated ones included, for a reader that combines them by itself."""
+        return self._stored(self._slots).drop(MERGE_NO, "deleted")
+
     def last_merged(self) -> DataFrame:
         """The rows that the merge just made has written or deleted."""
         return self._stored(self._slots[-1:]).drop(MERGE_NO, "deleted")
@@ -103,7 +107,11 @@ class MergedTable:
         if len(self._slots) >= MOST_FOLDERS:
             self._compact(spared=0 if self._has_grown() else 1)
         slot = self._write(self._stamped(rows, delete))
-        self._commit([*self._slots, slot], merges=self.merges + 1)
+        self._commit([*self._slots, slot], merges=self.merges + 1, overlapping=True)
+
+    def merge_covering(self, rows: DataFrame) -> None:
+        """A merge that revises every key: ``rows`` are those that stay, and all that is kept."""
+        self._commit([self._write(self._stamped(rows))], merges=self.merges + 1, years={})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Until they are all written, the earlier ones count."""
@@ -114,7 +122,8 @@ class MergedTable:
         """Make those of ``rows`` that lie in ``year`` that year's folder, and keep the others."""
         slot = self._write(self._stamped(rows.where(F.year(self._by_year) == year)))
         years = self._state.get("years", {}) | {str(year): self.merges + 1}
-        self._commit([*self._slots, slot], merges=self.merges + 1, years=years)
+        slots = [*self._slots, slot]
+        self._commit(slots, merges=self.merges + 1, years=years, overlapping=self._overlapping)
 
     def compact_if_due(self) -> None:
         """Rewrite the table as one folder if it has grown enough to repay that."""
@@ -126,6 +135,11 @@ class MergedTable:
         """The numbers of the folders that count, oldest first."""
         return self._state["slots"]
 
+    @property
+    def _overlapping(self) -> bool:
+        """Whether a key may count in several folders. Replacing a year never causes that."""
+        return len(self._slots) > 1 and self._state.get("overlapping", True)
+
     def _has_grown(self) -> bool:
         """Whether the later folders have added a quarter to the oldest."""
         sizes = [size_of(self._spark, self._slot_folder(slot)) for slot in self._slots]
@@ -168,7 +182,7 @@ class MergedTable:
         stored = rows.select(self._file_schema.names)
         years = {"year": F.year(self._by_year)} if self._by_year else {}
         writer = stored.withColumns(years).sortWithinPartitions(*years, *self.key).write
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).option("compression", "zstd")
         writer.parquet(self._slot_folder(slot), mode="overwrite", partitionBy=list(years))
         return slot
 
