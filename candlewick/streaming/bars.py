@@ -134,5 +134,5 @@ class Features(LiveTable):
         self.result = self._table("features", schema_of(FEATURES), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        revised = features.revised_signals(self._history.take_in(batch))
-        self.result.merge(revised, delete=~features.is_complete())
+        with self._history.taking_in(batch) as bars:
+            self.result.merge(features.revised_signals(bars), delete=~features.is_complete())

@@ -45,3 +45,23 @@ def test_features_equal_a_rebuild_for_news_on_both_sides_of_the_tail(spark, tmp_
         feed += news
         table.update(frame(spark, news, DELIVERIES))
     assert_same_rows(table.read(), bar_features(current_bars(frame(spark, feed, DELIVERIES))))
+
+
+def test_a_batch_for_many_tickers_keeps_all_tails_without_compacting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlewick.sources.merged_table.MergedTable._compact", None)
+    history = BarHistory(spark, str(tmp_path), lookback=5)
+    for number, tickers in enumerate(["ABC", "AB", "BC"]):
+        news = [Delivery(9 * number + n, name, day(number)) for n, name in enumerate(tickers)]
+        bars = history.take_in(frame(spark, news, DELIVERIES))
+    assert_same_rows(bars.groupBy("ticker").count(), [("B", 3), ("C", 2)])
+
+
+def test_a_history_with_outdated_versions_gives_each_bar_once(spark, tmp_path):
+    history = BarHistory(spark, str(tmp_path), lookback=1)
+    feed = random_feed(list("ABCDE"), [day(n) for n in range(20)])
+    corrections = [Delivery(900 + n, "A", day(n), 77.0, received_at=LATER) for n in (2, 3)]
+    for batch in (feed, corrections[:1], corrections[1:]):
+        bars = history.take_in(frame(spark, batch, DELIVERIES))
+    expected = current_bars(frame(spark, feed + corrections, DELIVERIES)).where("ticker = 'A'")
+    assert_same_rows(bars.select(expected.columns), expected)
+    assert_same_rows(bars.where("is_new").select("row_id"), [(903,)])
