@@ -98,3 +98,12 @@ def test_every_split_is_the_best_of_its_input(monkeypatch, nodes_a_pass):
 def test_tasks_need_no_copy_of_the_package(task):
     unpickle = "import pickle, sys; sys.modules['candlewick'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(task), check=True)
+
+
+def test_candidates_share_one_count_and_keep_their_own_sizes(spark, monkeypatch):
+    counts, in_blocks = [], counted_forest._in_blocks
+    monkeypatch.setattr(counted_forest, "_in_blocks", lambda c: counts.append(c) or in_blocks(c))
+    candidates = [replace(COUNTED, trees=2, max_depth=1), replace(COUNTED, trees=3, max_depth=2)]
+    forests = DirectionForest.fit_each(examples(spark, 2000), candidates, INPUTS)
+    assert [forest.model.totalNumNodes for forest in forests] == [2 * 3, 3 * 7]
+    assert len(counts) == 1
