@@ -33,10 +33,11 @@ class Predictions(LiveTable):
         self.result = self._table("predictions", schema_of(columns), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        bars = with_reach_of_news(with_signals(self._history.take_in(batch)))
-        revised = bars.where(F.col("averages_revised") & (F.col("trade_date") >= self._first_date))
-        if self._forest.model:
-            self.result.merge(self._forest.score(revised), delete=F.isnull("risk_score"))
+        is_revised = F.col("averages_revised") & (F.col("trade_date") >= self._first_date)
+        with self._history.taking_in(batch) as bars:
+            revised = with_reach_of_news(with_signals(bars)).where(is_revised)
+            if self._forest.model:
+                self.result.merge(self._forest.score(revised), delete=F.isnull("risk_score"))
 
 
 class ScoreOutcomes(LiveTable):
@@ -84,5 +85,6 @@ class ScoreOutcomes(LiveTable):
         self.result.merge(counts, delete=F.greatest(*metrics.CONFUSION) == 0)
 
     def _update_labels(self, deliveries: DataFrame) -> None:
-        bars = with_reach_of_news(with_label(self._history.take_in(deliveries)))
-        self._labels.merge(with_cell(bars.where("label_revised")), delete=F.isnull("target"))
+        with self._history.taking_in(deliveries) as bars:
+            revised = with_reach_of_news(with_label(bars)).where("label_revised")
+            self._labels.merge(with_cell(revised), delete=F.isnull("target"))
