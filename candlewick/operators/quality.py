@@ -11,7 +11,7 @@ from candlewick.functions.values import finite, first_missing
 from candlewick.operators.bars import ARRIVAL, has_key, usable_deliveries
 from candlewick.operators.features import history, with_label, with_risk
 from candlewick.operators.joins import salted_join
-from candlewick.runtime import materialized
+from candlewick.runtime import materialized, task_count
 from candlewick.schemas import BAR_KEY, PRICES
 
 
@@ -43,20 +43,32 @@ def rule_violations(deliveries: DataFrame) -> DataFrame:
     """Per validity rule, the rows that break it, their share of all rows and their tickers.
 
     The counts are rolled up in one pass, from deliveries to bars to tickers to the whole feed.
+    There is a group for nearly every row, so the number of tasks grows with the rows. The
+    deliveries of one bar, which may be very many, are first counted in several shares.
     """
     rules = _rules_on_one_row()
-    copies = F.col("copies")
+    tasks = task_count(deliveries.sparkSession, deliveries.count())
+    copies, share = F.col("copies"), [*BAR_KEY, "salt"]
     per_delivery = (
-        deliveries.withColumns(rules)
-        .groupBy(*BAR_KEY, *ARRIVAL, *rules)
+        deliveries.withColumns({**rules, "salt": F.pmod(F.xxhash64("row_id"), F.lit(tasks))})
+        .repartition(tasks, *share)
+        .groupBy(*share, *ARRIVAL, *rules)
         .agg(F.count("*").alias("copies"))
     )
-    replaced = F.sum(copies) - F.max_by(copies, F.struct(ARRIVAL))
-    per_bar = per_delivery.groupBy(BAR_KEY).agg(
+    per_share = per_delivery.groupBy(share).agg(
         F.sum(copies).alias("rows"),
         *[F.sum(F.when(F.col(rule), copies).otherwise(0)).alias(rule) for rule in rules],
         F.sum(copies - 1).alias("repeated"),
-        F.when(has_key(), replaced).otherwise(0).alias("superseded"),
+        F.max(F.struct(*ARRIVAL, copies)).alias("newest"),
+    )
+    replaced = F.sum("rows") - F.max("newest")["copies"]
+    per_bar = (
+        per_share.repartition(tasks, *BAR_KEY)
+        .groupBy(BAR_KEY)
+        .agg(
+            *[F.sum(name).alias(name) for name in ["rows", *rules, "repeated"]],
+            F.when(has_key(), replaced).otherwise(0).alias("superseded"),
+        )
     )
     names = [*rules, "repeated", "superseded"]
     per_ticker = per_bar.groupBy("ticker").agg(*[F.sum(n).alias(n) for n in ["rows", *names]])
