@@ -3,13 +3,12 @@
 A tree sees only the bins of a row's inputs. So Spark first counts the rows of each cell, that is,
 each combination of bins and class. Bagging draws a row Poisson(1) times, and so a cell of n rows
 Poisson(n) times. Every row thus takes part as it would on its own, but a level of the trees costs
-one pass over the cells, and no draws are kept between passes.
+one pass over the cells. The draws are made once and cached, mostly in a byte for a cell and tree.
 """
 
 import json
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,10 +25,13 @@ from candlewick.models.inputs import encoded
 from candlewick.models.tree_levels import (
     BINS,
     TREE,
+    Route,
     histograms,
     leaves,
     mean_up_share,
+    route,
     split_open_nodes,
+    with_draws,
 )
 from candlewick.runtime import materialized, scratch_folder
 from candlewick.schemas import BAR_KEY
@@ -40,6 +42,8 @@ cloudpickle.register_pickle_by_value(tree_levels)
 _ROWS_FOR_EDGES = 50_000
 # Draws are seeded by block, so they depend on this number and not on the cluster.
 _CELLS_A_BLOCK = 20_000
+_MOST_BLOCKS_A_TASK = 64
+_DRAWN = "cells binary, draws array<binary>"
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,13 @@ class CountedRows:
     def fit(self, trees: int, max_depth: int, seed: int) -> str:
         """Grow all trees together, a level at a time; gives the folder of the MLlib model."""
         forest = {n: leaves(n, 0, np.zeros(1, int), np.zeros((1, 2))) for n in range(trees)}
-        while growing := {n: tree for n, tree in forest.items() if tree["is_open"].any()}:
-            forest |= self._deepened(growing, max_depth, seed)
+        draw = partial(with_draws, trees, seed)
+        drawn = self.blocks.mapInArrow(lambda batches: map(draw, batches), _DRAWN).persist()
+        try:
+            while growing := {n: tree for n, tree in forest.items() if tree["is_open"].any()}:
+                forest |= self._deepened(drawn, growing, max_depth, seed)
+        finally:
+            drawn.unpersist()
         nodes = pd.concat(forest.values())
         edges = np.array([np.pad(each, (0, BINS + 1 - len(each))) for each in self.edges])
         nodes["threshold"] = edges[nodes["feature"], nodes["last_left"]]
@@ -61,19 +70,18 @@ class CountedRows:
         return _stored(self.blocks.sparkSession.createDataFrame(table), trees, len(edges))
 
     def _deepened(
-        self, trees: dict[int, pd.DataFrame], max_depth: int, seed: int
+        self, drawn: DataFrame, trees: dict[int, pd.DataFrame], max_depth: int, seed: int
     ) -> dict[int, pd.DataFrame]:
         count = partial(histograms, trees, len(self.edges), seed)
         split = partial(split_open_nodes, trees, len(self.edges), seed, max_depth)
-        parts = self.blocks.mapInArrow(count, "tree long, histogram binary")
+        parts = drawn.mapInArrow(count, "tree long, histogram binary")
         nodes = parts.groupBy("tree").applyInArrow(lambda group: split(group), TREE)
         grown = nodes.toArrow().sort_by("node").to_pandas().groupby("tree")
         return {number: tree.reset_index(drop=True) for number, tree in grown}
 
 
-@contextmanager
-def counted_rows(features: DataFrame, inputs: Sequence[str], rows: int) -> Iterator[CountedRows]:
-    """Count the cells of ``features``, which has so many ``rows``, and cache them for the block."""
+def counted_rows(features: DataFrame, inputs: Sequence[str], rows: int) -> CountedRows:
+    """Count the cells of ``features``, which has so many ``rows``."""
     names = [f"input_{number}" for number in range(len(inputs))]
     values = [encoded(column).alias(name) for column, name in zip(inputs, names)]
     sampled = F.xxhash64(*BAR_KEY) % math.ceil(rows / _ROWS_FOR_EDGES) == 0
@@ -86,33 +94,36 @@ def counted_rows(features: DataFrame, inputs: Sequence[str], rows: int) -> Itera
     bucketizer = Bucketizer(splitsArray=bounds, inputCols=names, outputCols=bins)
     binned = bucketizer.transform(features.select(*values, "target"))
     cell = F.concat(*[F.char(F.col(name).cast("long")) for name in bins], F.char(_class()))
-    blocks = _in_blocks(materialized(binned.groupBy(cell.alias("cell")).count())).persist()
-    try:
-        yield CountedRows(blocks, edges)
-    finally:
-        blocks.unpersist()
+    cells = materialized(binned.groupBy(cell.alias("cell")).count())
+    return CountedRows(_in_blocks(cells), edges)
 
 
 def up_probability(nodes: pd.DataFrame, inputs: Sequence[str]) -> Column:
     """What the model with these exported nodes predicts. NumPy walks full trees faster than it."""
-    trees = [_arrays(tree.sort_values("node_no"), inputs) for _, tree in nodes.groupby("tree_no")]
+    edges, binned = [], nodes.assign(input_no=0, last_left=BINS)
+    for number, name in enumerate(inputs):
+        asks = nodes["feature"] == name
+        thresholds = nodes.loc[asks, "threshold"].to_numpy(float)
+        edges.append(np.unique(thresholds))
+        binned.loc[asks, "input_no"] = number
+        binned.loc[asks, "last_left"] = edges[-1].searchsorted(thresholds)
+    trees = [_for_scoring(tree.sort_values("node_no")) for _, tree in binned.groupby("tree_no")]
 
     @F.arrow_udf("double")
     def probability(*columns: pa.Array) -> pa.Array:
-        return mean_up_share(trees, columns)
+        return mean_up_share(trees, edges, columns)
 
     return probability(*map(encoded, inputs))
 
 
-def _arrays(tree: pd.DataFrame, inputs: Sequence[str]) -> tuple:
+def _for_scoring(tree: pd.DataFrame) -> tuple[Route, np.ndarray]:
     sides = [tree[side].fillna(tree["node_no"]) for side in ("left_node", "right_node")]
     children = np.column_stack(sides).astype(np.intp)
     depth, level = 0, np.zeros(1, np.intp)
     while (inner := level[children[level, 0] != level]).size:
         depth, level = depth + 1, children[inner].ravel()
-    feature = tree["feature"].map({name: n for n, name in enumerate(inputs)}).fillna(0)
-    threshold, up_share = (tree[name].to_numpy(float) for name in ("threshold", "up_share"))
-    return depth, feature.to_numpy(np.intp), threshold, children, up_share
+    splits = (tree[name].to_numpy(np.intp) for name in ("input_no", "last_left"))
+    return route(*splits, children, depth), tree["up_share"].to_numpy(float)
 
 
 def _class() -> Column:
@@ -133,7 +144,8 @@ def _edges(sample: np.ndarray) -> np.ndarray:
 def _in_blocks(cells: DataFrame) -> DataFrame:
     """One row per ``block``: its sorted ``cells``, a byte for each bin, and their ``rows``."""
     blocks = math.ceil(cells.count() / _CELLS_A_BLOCK)
-    tasks = min(blocks, cells.sparkSession.sparkContext.defaultParallelism)
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks, cores * math.ceil(blocks / cores / _MOST_BLOCKS_A_TASK))
     return (
         cells.withColumn("block", F.pmod(F.xxhash64("cell"), F.lit(blocks)).cast("int"))
         .repartitionById(tasks, "block")

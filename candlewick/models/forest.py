@@ -82,9 +82,9 @@ class DirectionForest:
         if not train_rows:
             return [cls(inputs, 0, None) for _ in candidates]
         if train_rows > min(each.most_single_rows for each in candidates):
-            with counted_rows(features, inputs, train_rows) as counted:
-                fits = [partial(counted.fit, c.trees, c.max_depth, c.seed) for c in candidates]
-                folders = concurrently(features.sparkSession, fits)
+            counted = counted_rows(features, inputs, train_rows)
+            fits = [partial(counted.fit, c.trees, c.max_depth, c.seed) for c in candidates]
+            folders = concurrently(features.sparkSession, fits)
             return [cls._grown(features.sparkSession, at, inputs, train_rows) for at in folders]
         # Rows that are alike in an input take like paths through the trees, which is faster.
         order, per_task = [inputs[-1], *BAR_KEY], min(each.rows_per_task for each in candidates)

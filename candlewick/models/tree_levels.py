@@ -5,7 +5,8 @@ A tree is a table of ``TREE`` whose row n is node n. Bins up to ``last_left`` go
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,32 @@ TREE = (
 )
 # A wider level takes several passes, so that a task's histograms have a fixed size.
 _NODES_A_PASS = 512
+# This far down, a path fits a byte, and a bit for each row and node costs less than a look-up.
+_TOP_LEVELS = 8
+
+
+class Route(NamedTuple):
+    """A tree laid out for sending many rows down ``depth`` levels at once.
+
+    ``children`` has a row of two for each node. ``questions`` names, for each top level, the rows
+    of ``_answers`` that its nodes ask for, and ``ends`` the node that each path then leads to.
+    """
+
+    feature: np.ndarray
+    last_left: np.ndarray
+    children: np.ndarray
+    depth: int
+    questions: list[np.ndarray]
+    ends: np.ndarray
+
+
+def route(feature: np.ndarray, last_left: np.ndarray, children: np.ndarray, depth: int) -> Route:
+    """The ``Route`` of a tree. Bit n of a path is set if it turns right at level n."""
+    level, questions = np.zeros(1, np.intp), []
+    for _ in range(min(depth, _TOP_LEVELS)):
+        questions.append(feature[level] * (BINS + 1) + last_left[level])
+        level = children[level].T.ravel()
+    return Route(feature, last_left.astype(np.uint8), children, depth, questions, level)
 
 
 def leaves(tree: int, first: int, depth: np.ndarray, classes: np.ndarray) -> pd.DataFrame:
@@ -29,21 +56,41 @@ def leaves(tree: int, first: int, depth: np.ndarray, classes: np.ndarray) -> pd.
     return pd.DataFrame(place | weights | unsplit)
 
 
+def with_draws(trees: int, seed: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each block's ``rows`` by its ``draws``: how often each tree draws each cell."""
+    packed = []
+    for block, rows in zip(blocks["block"].to_pylist(), blocks["rows"]):
+        counts = rows.values.to_numpy()
+        chances = (np.random.default_rng([seed % 2**64, 0, tree, block]) for tree in range(trees))
+        draws = (chance.poisson(counts) for chance in chances)
+        packed.append([each.astype(np.min_scalar_type(each.max())).tobytes() for each in draws])
+    return pa.record_batch({"cells": blocks["cells"], "draws": packed})
+
+
 def histograms(
     trees: dict[int, pd.DataFrame], inputs: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per tree, the drawn rows of a task's blocks by candidate input, open node, bin and class."""
-    totals = {}
+    """Per tree, the drawn rows of a task's blocks by candidate input, open node, bin and class.
+
+    Blocks that don't come ``with_draws`` are drawn for this pass alone.
+    """
+    passes = {number: _next_pass(tree, inputs, seed) for number, tree in trees.items()}
     for batch in batches:
-        for block, cells, rows in zip(batch["block"].to_pylist(), batch["cells"], batch["rows"]):
+        drawn = batch if "draws" in batch.schema.names else with_draws(max(trees) + 1, seed, batch)
+        for cells, draws in zip(drawn["cells"], drawn["draws"]):
             bins = np.frombuffer(cells.as_buffer(), np.uint8).reshape(-1, inputs + 1)
-            counts = rows.values.to_numpy()
-            for number, tree in trees.items():
-                draws = np.random.default_rng([seed % 2**64, 0, number, block]).poisson(counts)
-                histogram = _histogram(tree, *_offers(tree, inputs, seed), bins, draws)
-                totals[number] = totals.get(number, 0) + histogram
-    for number, total in totals.items():
-        yield pa.record_batch({"tree": [number], "histogram": [total.tobytes()]})
+            answers, start = _answers(bins), np.arange(0, bins.size, inputs + 1)
+            bin_and_class = 2 * bins + bins[:, -1:]
+            for number, (way, first, offered, totals) in passes.items():
+                packed = draws[number].as_buffer()
+                weights = np.frombuffer(packed, f"u{packed.size // len(bins)}").astype(float)
+                node = _reached(way, bins, start, answers)
+                place = first.take(node)
+                for total, candidate in zip(totals, offered):
+                    within = bin_and_class.take(start + candidate.take(node))
+                    np.add.at(total, place + within, weights)
+    for number, (*_, totals) in passes.items():
+        yield pa.record_batch({"tree": [number], "histogram": [totals[:, : -2 * BINS].tobytes()]})
 
 
 def split_open_nodes(
@@ -76,16 +123,18 @@ def split_open_nodes(
     return pa.Table.from_pandas(pd.concat([tree, new]), preserve_index=False)
 
 
-def mean_up_share(trees: list[tuple], columns: tuple[pa.Array, ...]) -> pa.Array:
-    """Each row's mean over the leaves it reaches. ``children`` has a row of two for each node."""
-    values = np.column_stack([column.to_numpy() for column in columns])
-    start, total = np.arange(len(values)) * len(columns), np.zeros(len(values))
-    for depth, feature, threshold, children, up_share in trees:
-        node = np.zeros(len(values), np.intp)
-        for _ in range(depth):
-            goes_left = values.take(start + feature.take(node)) <= threshold.take(node)
-            node = children.take(2 * node + ~goes_left)
-        total += up_share.take(node)
+def mean_up_share(
+    trees: Sequence[tuple[Route, np.ndarray]],
+    edges: Sequence[np.ndarray],
+    columns: Sequence[pa.Array],
+) -> pa.Array:
+    """Each row's mean over the leaves it reaches. A tree comes with its nodes' shares of ups."""
+    binned = [each.searchsorted(column.to_numpy()) for each, column in zip(edges, columns)]
+    bins = np.column_stack(binned).astype(np.uint8)
+    answers, start = _answers(bins), np.arange(0, bins.size, len(columns))
+    total = np.zeros(len(bins))
+    for way, up_share in trees:
+        total += up_share.take(_reached(way, bins, start, answers))
     return pa.array(total / len(trees))
 
 
@@ -96,25 +145,40 @@ def _offers(tree: pd.DataFrame, inputs: int, seed: int) -> tuple[np.ndarray, np.
     return nodes, random.random((inputs, len(nodes))).argsort(axis=0)[: math.isqrt(inputs)]
 
 
-def _histogram(
-    tree: pd.DataFrame,
-    nodes: np.ndarray,
-    candidates: np.ndarray,
-    bins: np.ndarray,
-    draws: np.ndarray,
-) -> np.ndarray:
-    """Send the drawn cells down the tree. The last column of ``bins`` is the class."""
-    drawn = np.flatnonzero(draws)
-    start, node = drawn * bins.shape[1], np.zeros(len(drawn), np.intp)
-    feature, left = tree["feature"].to_numpy(), tree["left"].to_numpy()
-    last_left = tree["last_left"].to_numpy(np.uint8)
-    for _ in range(tree["depth"][nodes[-1]]):
-        node = left.take(node) + (bins.take(start + feature.take(node)) > last_left.take(node))
+def _next_pass(tree: pd.DataFrame, inputs: int, seed: int) -> tuple:
+    """The route to the open nodes, each node's first place and inputs, and empty histograms."""
+    nodes, candidates = _offers(tree, inputs, seed)
+    left = tree["left"].to_numpy()
+    children = np.column_stack([left, left + (left != np.arange(len(tree)))])
+    splits = (tree[name].to_numpy() for name in ("feature", "last_left"))
+    way = route(*splits, children, tree["depth"][nodes[-1]])
 
     # Cells that reach none of the nodes fill one more slot, which is cut off.
     slots = np.full(len(tree), len(nodes))
     slots[nodes] = np.arange(len(nodes))
-    slot, size = slots.take(node), len(nodes) * BINS * 2
-    first, weights = slot * (BINS * 2) + bins[drawn, -1], draws.take(drawn).astype(float)
-    places = (first + 2 * bins.take(start + each.take(slot, mode="clip")) for each in candidates)
-    return np.stack([np.bincount(place, weights, size)[:size] for place in places], dtype=float)
+    totals = np.zeros((len(candidates), (len(nodes) + 1) * BINS * 2))
+    return way, slots * BINS * 2, candidates.take(slots, axis=1, mode="clip"), totals
+
+
+def _answers(bins: np.ndarray) -> np.ndarray:
+    """For each input and ``last_left`` in turn, a bit for every row: does it go to the right?"""
+    last_left = np.arange(BINS + 1, dtype=np.uint8)[:, None]
+    return np.concatenate([np.packbits(column > last_left, axis=1) for column in bins.T.copy()])
+
+
+def _reached(way: Route, bins: np.ndarray, start: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The node in which each row of ``bins`` ends. ``start`` is each row's flat position."""
+    path = np.zeros(len(bins), np.uint8)
+    members = np.empty((len(way.ends), answers.shape[1]), np.uint8)
+    members[0] = 255
+    for asked in way.questions:
+        left, right = members[: len(asked)], members[len(asked) : 2 * len(asked)]
+        answers.take(asked, axis=0, out=right, mode="clip")
+        right &= left
+        left ^= right
+        path += np.unpackbits(np.bitwise_or.reduce(right), count=len(bins)) * np.uint8(len(asked))
+    node = way.ends.take(path)
+    for _ in range(way.depth - len(way.questions)):
+        goes_right = bins.take(start + way.feature.take(node)) > way.last_left.take(node)
+        node = way.children.take(2 * node + goes_right)
+    return node

@@ -11,7 +11,8 @@ from candlewick.jobs.stages import Stages
 from candlewick.jobs.updating import Update
 from candlewick.models import clusters, forest, logistic, ticker_forests
 from candlewick.operators import statements
-from candlewick.operators.bars import received_before
+from candlewick.operators.bars import by_ticker, current_bars, received_before
+from candlewick.operators.features import feature_rows
 from candlewick.operators.market import risk_profiles
 from candlewick.plans import inputs
 from candlewick.runtime import scratch_folder
@@ -27,6 +28,10 @@ HALF_YEARS = [
 CANDIDATES = [forest.ForestSettings(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 
 
+def _bars_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_bars(by_ticker(inputs.deliveries(spark, data_dir)))
+
+
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingRun:
     features = training.training_rows(inputs.bars(spark, data_dir))
     return training.fit_and_score(features, scratch_folder(spark, "predictions"))
@@ -89,7 +94,8 @@ def fundamentals_model_lift(
     figures = ["net_margin", "sales_growth"]
     annual = statements.with_ratios(statements.annual_figures(inputs.statements(spark, data_dir)))
     listings = inputs.table(spark, data_dir, "listings")
-    rows = statements.with_last_period(inputs.features(spark, data_dir), listings, annual, figures)
+    features = feature_rows(_bars_by_ticker(spark, data_dir))
+    rows = statements.with_last_period(features, listings, annual, figures)
     return validation.input_lift(rows, figures, cut_off, scratch_folder(spark, "lift"))
 
 

@@ -107,3 +107,26 @@ def test_candidates_share_one_count_and_keep_their_own_sizes(spark, monkeypatch)
     forests = DirectionForest.fit_each(examples(spark, 2000), candidates, INPUTS)
     assert [forest.model.totalNumNodes for forest in forests] == [2 * 3, 3 * 7]
     assert len(counts) == 1
+
+
+def test_a_level_reuses_the_draws_of_cells_of_any_size(monkeypatch):
+    cells, counts = np.uint8([[3, 0], [3, 1], [9, 1]]), [1, 300, 5_000_000_000]
+    block = pa.record_batch({"block": [4], "cells": [cells.tobytes()], "rows": [counts]})
+    drawn = tree_levels.with_draws(2, 7, block)
+    monkeypatch.setattr(tree_levels, "with_draws", None)
+    root = tree_levels.leaves(1, 0, np.zeros(1, int), np.zeros((1, 2)))
+    (part,) = tree_levels.histograms({1: root}, 1, 7, [drawn])
+    expected = np.zeros((tree_levels.BINS, 2))
+    expected[tuple(cells.T)] = np.random.default_rng([7, 0, 1, 4]).poisson(counts)
+    assert part["histogram"][0].as_py() == expected.tobytes()
+
+
+def test_deep_trees_score_values_on_and_beyond_their_thresholds_as_mllib_does(spark):
+    rows = examples(spark, 1001)
+    forest = DirectionForest.fit(rows, replace(COUNTED, trees=2, max_depth=10), INPUTS)
+    assert max(tree.depth for tree in forest.model.trees) == 10
+    edges = forest.nodes.loc[forest.nodes["feature"] == "a", "threshold"].unique().tolist()
+    awkward = rows.withColumn("a", F.explode(F.lit([*edges, np.nan, np.inf, -np.inf])))
+    by_mllib = replace(forest, nodes=None).score(awkward).select(*INPUTS, "probability")
+    scored = forest.score(by_mllib.withColumnRenamed("probability", "expected"))
+    assert scored.agg(F.max(F.abs(F.col("probability") - F.col("expected")))).first()[0] < 1e-12
