@@ -53,12 +53,18 @@ def against_baseline(predictions: Sequence[DataFrame]) -> DataFrame:
 
 
 def validation_scores(forests: Sequence[DirectionForest], test_rows: DataFrame) -> list[Validation]:
-    """How each forest does on the same rows."""
-    needed = ["risk_score", "target", "prediction", "probability"]
-    scoring = [partial(materialized, forest.score(test_rows).select(needed)) for forest in forests]
-    checked = against_baseline(concurrently(test_rows.sparkSession, scoring)).collect()
-    by_number = {row.set_no: Validation(row.baseline_auc, row.roc_auc) for row in checked}
-    return [by_number.get(number, Validation()) for number in range(len(forests))]
+    """How each forest does on the same rows. One pass scores them, and they share one baseline."""
+    names, scored = [f"forest_{number}" for number in range(len(forests))], test_rows
+    fitted = {name: forest for name, forest in zip(names, forests) if forest.model}
+    for name, forest in fitted.items():
+        scored = forest.score(scored).drop("prediction").withColumnRenamed("probability", name)
+    scores = ["risk_score", *fitted]
+    stored = materialized(scored.select("target", *scores))
+    rankings = stored.unpivot("target", scores, "by", "score")
+    # The ROC AUC depends on the ranking alone, whatever is predicted.
+    checked = metrics.summary(rankings.withColumn("prediction", F.lit(0)), ["by"], "score")
+    auc = {row.by: row.roc_auc for row in checked.collect()}
+    return [Validation(auc["risk_score"], auc[n]) if n in auc else Validation() for n in names]
 
 
 def walk_forward(

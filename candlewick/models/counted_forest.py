@@ -24,6 +24,7 @@ from candlewick.models import tree_levels
 from candlewick.models.inputs import encoded
 from candlewick.models.tree_levels import (
     BINS,
+    NARROW_LEVELS,
     TREE,
     Route,
     histograms,
@@ -33,7 +34,7 @@ from candlewick.models.tree_levels import (
     split_open_nodes,
     with_draws,
 )
-from candlewick.runtime import materialized, scratch_folder
+from candlewick.runtime import concurrently, materialized, scratch_folder
 from candlewick.schemas import BAR_KEY
 
 cloudpickle.register_pickle_by_value(tree_levels)
@@ -53,29 +54,51 @@ class CountedRows:
     blocks: DataFrame
     edges: list[np.ndarray]
 
-    def fit(self, trees: int, max_depth: int, seed: int) -> str:
-        """Grow all trees together, a level at a time; gives the folder of the MLlib model."""
-        forest = {n: leaves(n, 0, np.zeros(1, int), np.zeros((1, 2))) for n in range(trees)}
-        draw = partial(with_draws, trees, seed)
+    def grow(self, forests: Sequence[tuple[int, int, int]]) -> list[pd.DataFrame]:
+        """The nodes of each forest, which is given as its trees, their depth and its seed.
+
+        With one seed, a smaller forest is the top of a larger one's first trees. Trees that
+        forests have in common are therefore grown once, and cut to each forest's size.
+        """
+        families = [(seed, max(depth, NARROW_LEVELS)) for _, depth, seed in forests]
+        depths = {family: {} for family in families}
+        for family, (trees, depth, _) in zip(families, forests):
+            depths[family] |= {n: max(depth, depths[family].get(n, 0)) for n in range(trees)}
+        growths = [partial(self._grown, wanted, seed) for (seed, _), wanted in depths.items()]
+        nodes = dict(zip(depths, concurrently(self.blocks.sparkSession, growths)))
+        return [_cut(nodes[family], *size) for family, (*size, _) in zip(families, forests)]
+
+    def store(self, nodes: pd.DataFrame) -> str:
+        """Store a forest that was grown from these rows; gives the folder of the MLlib model."""
+        edges = np.array([np.pad(each, (0, BINS + 1 - len(each))) for each in self.edges])
+        nodes = nodes.assign(threshold=edges[nodes["feature"], nodes["last_left"]])
+        table = pa.Table.from_pandas(nodes, preserve_index=False)
+        rows = self.blocks.sparkSession.createDataFrame(table)
+        return _stored(rows, nodes["tree"].nunique(), len(edges))
+
+    def _grown(self, depths: dict[int, int], seed: int) -> pd.DataFrame:
+        """Grow all trees together, a level at a time, each to its own depth."""
+        forest = {n: leaves(n, 0, np.zeros(1, int), np.zeros((1, 2))) for n in depths}
+        draw = partial(with_draws, len(depths), seed)
         drawn = self.blocks.mapInArrow(lambda batches: map(draw, batches), _DRAWN).persist()
         try:
             while growing := {n: tree for n, tree in forest.items() if tree["is_open"].any()}:
-                forest |= self._deepened(drawn, growing, max_depth, seed)
+                forest |= self._deepened(drawn, growing, depths, seed)
         finally:
             drawn.unpersist()
-        nodes = pd.concat(forest.values())
-        edges = np.array([np.pad(each, (0, BINS + 1 - len(each))) for each in self.edges])
-        nodes["threshold"] = edges[nodes["feature"], nodes["last_left"]]
-        table = pa.Table.from_pandas(nodes, preserve_index=False)
-        return _stored(self.blocks.sparkSession.createDataFrame(table), trees, len(edges))
+        return pd.concat(forest.values(), ignore_index=True)
 
     def _deepened(
-        self, drawn: DataFrame, trees: dict[int, pd.DataFrame], max_depth: int, seed: int
+        self, drawn: DataFrame, trees: dict[int, pd.DataFrame], depths: dict[int, int], seed: int
     ) -> dict[int, pd.DataFrame]:
-        count = partial(histograms, trees, len(self.edges), seed)
-        split = partial(split_open_nodes, trees, len(self.edges), seed, max_depth)
+        inputs = len(self.edges)
+
+        def split(group: pa.Table) -> pa.Table:
+            return split_open_nodes(trees, inputs, seed, depths[group["tree"][0].as_py()], group)
+
+        count = partial(histograms, trees, inputs, seed)
         parts = drawn.mapInArrow(count, "tree long, histogram binary")
-        nodes = parts.groupBy("tree").applyInArrow(lambda group: split(group), TREE)
+        nodes = parts.groupBy("tree").applyInArrow(split, TREE)
         grown = nodes.toArrow().sort_by("node").to_pandas().groupby("tree")
         return {number: tree.reset_index(drop=True) for number, tree in grown}
 
@@ -126,6 +149,12 @@ def _for_scoring(tree: pd.DataFrame) -> tuple[Route, np.ndarray]:
     return route(*splits, children, depth), tree["up_share"].to_numpy(float)
 
 
+def _cut(nodes: pd.DataFrame, trees: int, max_depth: int) -> pd.DataFrame:
+    """The first ``trees``, with the nodes at ``max_depth`` as their last leaves."""
+    kept = nodes[(nodes["tree"] < trees) & (nodes["depth"] <= max_depth)]
+    return kept.assign(left=kept["left"].where(kept["depth"] < max_depth, kept["node"]))
+
+
 def _class() -> Column:
     known = F.when(F.col("target").isin(0, 1), F.col("target").cast("long"))
     return known.otherwise(F.raise_error("every target must be 0 or 1"))

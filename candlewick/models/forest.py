@@ -83,9 +83,12 @@ class DirectionForest:
             return [cls(inputs, 0, None) for _ in candidates]
         if train_rows > min(each.most_single_rows for each in candidates):
             counted = counted_rows(features, inputs, train_rows)
-            fits = [partial(counted.fit, c.trees, c.max_depth, c.seed) for c in candidates]
-            folders = concurrently(features.sparkSession, fits)
-            return [cls._grown(features.sparkSession, at, inputs, train_rows) for at in folders]
+
+            def stored(nodes: pd.DataFrame) -> Self:
+                return cls._grown(features.sparkSession, counted.store(nodes), inputs, train_rows)
+
+            grown = counted.grow([(each.trees, each.max_depth, each.seed) for each in candidates])
+            return concurrently(features.sparkSession, [partial(stored, nodes) for nodes in grown])
         # Rows that are alike in an input take like paths through the trees, which is faster.
         order, per_task = [inputs[-1], *BAR_KEY], min(each.rows_per_task for each in candidates)
         examples = in_fixed_layout(features, order, train_rows, per_task).select(

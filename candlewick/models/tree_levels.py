@@ -19,6 +19,8 @@ TREE = (
 )
 # A wider level takes several passes, so that a task's histograms have a fixed size.
 _NODES_A_PASS = 512
+# So many levels take one pass each, and come out the same however deep the tree then grows.
+NARROW_LEVELS = _NODES_A_PASS.bit_length()
 # This far down, a path fits a byte, and a bit for each row and node costs less than a look-up.
 _TOP_LEVELS = 8
 

@@ -128,7 +128,7 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_forest(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 1, 1)) -> DataFrame:
     """Compare the ``CANDIDATES`` on a later period, and save the best."""
     folder = scratch_folder(spark, "tuned-forest")
-    return validation.tune(inputs.bars(spark, data_dir), cut_off, CANDIDATES, folder)
+    return validation.tune(_bars_by_ticker(spark, data_dir), cut_off, CANDIDATES, folder)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from candlewick.jobs import validation
 from candlewick.models import counted_forest, tree_levels
 from candlewick.models.forest import DirectionForest, ForestSettings, saved_nodes
+from candlewick.operators import metrics
 from tests.comparison import assert_same_rows, pairwise_auc
 
 COUNTED = ForestSettings(trees=12, max_depth=4, most_single_rows=0)
@@ -130,3 +132,36 @@ def test_deep_trees_score_values_on_and_beyond_their_thresholds_as_mllib_does(sp
     by_mllib = replace(forest, nodes=None).score(awkward).select(*INPUTS, "probability")
     scored = forest.score(by_mllib.withColumnRenamed("probability", "expected"))
     assert scored.agg(F.max(F.abs(F.col("probability") - F.col("expected")))).first()[0] < 1e-12
+
+
+def test_candidates_grow_their_common_trees_once(spark, monkeypatch):
+    passes, deepened = [], counted_forest.CountedRows._deepened
+    monkeypatch.setattr(
+        counted_forest.CountedRows, "_deepened", lambda *given: passes.append(1) or deepened(*given)
+    )
+    rows = examples(spark, 2000)
+    candidates = [replace(COUNTED, trees=2, max_depth=3), replace(COUNTED, trees=3, max_depth=1)]
+    together = DirectionForest.fit_each(rows, [*candidates, replace(candidates[1], seed=5)], INPUTS)
+    assert len(passes) == 3 + 1
+
+    def nodes(forest: DirectionForest):
+        return forest.nodes.sort_values(["tree_no", "node_no"], ignore_index=True)
+
+    for forest, settings in zip(together, candidates):
+        assert nodes(forest).equals(nodes(DirectionForest.fit(rows, settings, INPUTS)))
+    assert not nodes(together[1]).equals(nodes(together[2]))
+
+
+def test_candidates_are_validated_against_one_baseline(spark, monkeypatch):
+    ranked, summary = [], metrics.summary
+    monkeypatch.setattr(metrics, "summary", lambda r, *by: ranked.append(r) or summary(r, *by))
+    rows = examples(spark, 500).withColumn("risk_score", F.col("a"))
+    candidates = [replace(COUNTED, trees=2, max_depth=depth) for depth in (1, 2)]
+    forests = DirectionForest.fit_each(rows, candidates, INPUTS)
+    unfitted = DirectionForest(INPUTS, 0, None)
+    empty, *results = validation.validation_scores([unfitted, *forests], rows)
+    assert [each.count() for each in ranked] == [3 * 500] and empty == (None, None)
+    for forest, result in zip(forests, results, strict=True):
+        scored = forest.score(rows).toPandas()
+        areas = [pairwise_auc(scored["target"], scored[by]) for by in ("risk_score", "probability")]
+        assert list(result) == pytest.approx(areas)
