@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.jobs.training import predict_next_day, training_rows
+from candlewick.jobs.training import predict_from_signals, training_and_newest_rows
 from candlewick.jobs.validation import validation_scores
 from candlewick.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSettings
-from candlewick.operators.bars import current_bars, received_before
+from candlewick.operators.bars import by_ticker, current_bars, received_before
 from candlewick.operators.splits import is_test, is_train, time_split
 from candlewick.runtime import literal_table
 from candlewick.sources.markers import MarkerLog
@@ -70,8 +70,9 @@ class ModelRegistry:
         if last and as_of <= date.fromisoformat(last["as_of"]):
             return False
         version, test_from = self._decisions.length + 1, as_of - timedelta(days=test_days)
-        bars = current_bars(deliveries.where(received_before(as_of)))
-        rows = time_split(training_rows(bars), test_from)
+        bars = current_bars(by_ticker(deliveries.where(received_before(as_of))))
+        features, newest = training_and_newest_rows(bars)
+        rows = time_split(features, test_from)
         held_out = rows.where(is_test())
 
         challenger = DirectionForest.fit(rows.where(is_train()), settings)
@@ -81,7 +82,7 @@ class ModelRegistry:
         auc, *rival_aucs = (result.roc_auc for result in results)
         promoted = auc is not None and all(auc > rival + margin for rival in rival_aucs)
         if promoted:
-            predict_next_day(challenger, bars, self._part(version, "predictions"))
+            predict_from_signals(challenger, newest, self._part(version, "predictions"))
 
         self._decisions.append(
             {

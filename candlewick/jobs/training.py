@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from candlewick.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSettings, is_saved
 from candlewick.operators import metrics, scores
-from candlewick.operators.features import feature_rows, newest_signals
+from candlewick.operators.features import (
+    drop_incomplete,
+    feature_rows,
+    is_newest,
+    newest_signals,
+    with_signals,
+)
 from candlewick.operators.splits import is_test, is_train, random_split
 from candlewick.runtime import concurrently, materialized
 from candlewick.schemas import BAR_KEY, MODEL_INPUTS
@@ -18,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # What stands for the score of a forest that had no rows to learn from.
 UNINFORMED_GUESS = {"prediction": 0, "probability": 0.5}
+_TRAINING_COLUMNS = [*BAR_KEY, "next_date", *MODEL_INPUTS, "target"]
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,13 @@ def _shown(name: str, value: object) -> str:
 
 def training_rows(bars: DataFrame) -> DataFrame:
     """The feature rows of ``bars`` with their labels' dates, computed once for repeated reading."""
-    return materialized(feature_rows(bars).select(*BAR_KEY, "next_date", *MODEL_INPUTS, "target"))
+    return materialized(feature_rows(bars).select(_TRAINING_COLUMNS))
+
+
+def training_and_newest_rows(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``training_rows`` and each ticker's newest signals, from one pass over ``bars``."""
+    signals = materialized(with_signals(bars).select(_TRAINING_COLUMNS))
+    return drop_incomplete(signals), signals.where(is_newest())
 
 
 def fit_and_score(
@@ -115,8 +128,15 @@ def predict_next_day(
     forest: DirectionForest, bars: DataFrame, predictions_folder: str
 ) -> DataFrame:
     """Store a prediction for each ticker's newest bar, unless that bar has no risk score."""
-    newest = newest_signals(bars).where(F.col("risk_score").isNotNull())
-    return replace_table(forest.score(newest.select(*BAR_KEY, *MODEL_INPUTS)), predictions_folder)
+    return predict_from_signals(forest, newest_signals(bars), predictions_folder)
+
+
+def predict_from_signals(
+    forest: DirectionForest, signals: DataFrame, predictions_folder: str
+) -> DataFrame:
+    """Store a prediction for each of these bars that has a risk score."""
+    rows = signals.where(F.col("risk_score").isNotNull()).select(*BAR_KEY, *MODEL_INPUTS)
+    return replace_table(forest.score(rows), predictions_folder)
 
 
 def store_outside_predictions(

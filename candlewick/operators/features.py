@@ -121,9 +121,14 @@ def feature_rows_from_averages(bars: DataFrame) -> DataFrame:
     return drop_incomplete(with_risk(with_label(with_trend(bars))))
 
 
+def is_newest() -> Column:
+    """Whether a bar with its label's date is the last of its ticker."""
+    return F.col("next_date").isNull()
+
+
 def newest_signals(bars: DataFrame) -> DataFrame:
     """Each ticker's newest bar with its signals."""
-    return with_signals(bars).where(F.col("next_date").isNull())
+    return with_signals(bars).where(is_newest())
 
 
 def direction_labels(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
