@@ -98,7 +98,9 @@ class CountedRows:
 
         count = partial(histograms, trees, inputs, seed)
         parts = drawn.mapInArrow(count, "tree long, histogram binary")
-        nodes = parts.groupBy("tree").applyInArrow(split, TREE)
+        # The histograms are so small that Spark would otherwise leave all trees to one task.
+        tasks = min(len(trees), drawn.sparkSession.sparkContext.defaultParallelism)
+        nodes = parts.repartition(tasks, "tree").groupBy("tree").applyInArrow(split, TREE)
         grown = nodes.toArrow().sort_by("node").to_pandas().groupby("tree")
         return {number: tree.reset_index(drop=True) for number, tree in grown}
 

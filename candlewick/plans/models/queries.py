@@ -108,7 +108,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of ``forest_fit``'s forest by importance, with the top five marked."""
-    fitted = forest.DirectionForest.fit(training.training_rows(inputs.bars(spark, data_dir)))
+    fitted = forest.DirectionForest.fit(training.training_rows(_bars_by_ticker(spark, data_dir)))
     return fitted.importances(spark).withColumn("top_five", F.col("place") <= 5)
 
 

@@ -1,11 +1,14 @@
 """Fitting a forest shuffles the feed once on the way to its features."""
 
+import pytest
+
 from candlewick.jobs import training
 from candlewick.jobs.promotion import ModelRegistry
 from candlewick.models.forest import ForestSettings
 from candlewick.operators.bars import current_bars
+from candlewick.plans.models import queries
 from candlewick.schemas import DELIVERIES
-from tests.builders import day, frame, random_feed
+from tests.builders import day, frame, random_feed, write_market
 from tests.comparison import assert_same_rows
 
 FEED = random_feed(["A", "B"], [day(number) for number in range(40)])
@@ -26,3 +29,21 @@ def test_a_promotion_works_out_features_once(spark, tmp_path, monkeypatch, capsy
     expected = training.predict_next_day(serving, current_bars(feed), f"{tmp_path}/expected")
     assert expected.count() == 1
     assert_same_rows(registry.serving_predictions(), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.tune_forest,
+        queries.feature_importance,
+    ],
+)
+def test_training_rows_take_one_shuffle(spark, tmp_path, monkeypatch, capsys, query):
+    def explain_and_stop(rows):
+        rows.explain()
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(training, "materialized", explain_and_stop)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        query(spark, write_market(tmp_path, daily_bars=FEED))
+    assert capsys.readouterr().out.count("Exchange") == 1
