@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs.training import fit_and_save
-from candlewick.operators.bars import current_bars, received_before
+from candlewick.operators.bars import by_ticker, current_bars, received_before
 from candlewick.plans import inputs
 from candlewick.runtime import scratch_folder
 from candlewick.schemas import BAR_KEY
@@ -62,6 +62,6 @@ def stream_predictions(
     """Fit and save a forest on what was known at ``go_live``, then score the bars from then on."""
     folder = scratch_folder(spark, "predictions")
     known = inputs.deliveries(spark, data_dir).where(received_before(go_live))
-    fit_and_save(current_bars(known), f"{folder}/model")
+    fit_and_save(current_bars(by_ticker(known)), f"{folder}/model")
     scored = Predictions(spark, folder, f"{folder}/model", go_live).catch_up(_feed(spark, data_dir))
     return scored.select(*BAR_KEY, "risk_score", "bullish_ma", "prediction", "probability")

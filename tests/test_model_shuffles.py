@@ -7,6 +7,7 @@ from candlewick.jobs.promotion import ModelRegistry
 from candlewick.models.forest import ForestSettings
 from candlewick.operators.bars import current_bars
 from candlewick.plans.models import queries
+from candlewick.plans.streams.queries import stream_predictions
 from candlewick.schemas import DELIVERIES
 from tests.builders import day, frame, random_feed, write_market
 from tests.comparison import assert_same_rows
@@ -36,6 +37,7 @@ def test_a_promotion_works_out_features_once(spark, tmp_path, monkeypatch, capsy
     [
         queries.tune_forest,
         queries.feature_importance,
+        stream_predictions,
     ],
 )
 def test_training_rows_take_one_shuffle(spark, tmp_path, monkeypatch, capsys, query):
