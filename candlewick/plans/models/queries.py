@@ -114,7 +114,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what ``forest_fit``'s forest predicts for every ticker's newest bar."""
-    bars = inputs.bars(spark, data_dir)
+    bars = _bars_by_ticker(spark, data_dir)
     saved = training.load_or_fit(bars, scratch_folder(spark, "forest"))
     return training.predict_next_day(saved, bars, scratch_folder(spark, "next-day"))
 
