@@ -102,7 +102,7 @@ def fundamentals_model_lift(
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on all feature rows and save it; gives the saved trees node by node."""
     folder = scratch_folder(spark, "forest")
-    training.fit_and_save(inputs.bars(spark, data_dir), folder)
+    training.fit_and_save(_bars_by_ticker(spark, data_dir), folder)
     return forest.saved_nodes(spark, folder)
 
 

@@ -39,6 +39,7 @@ def test_a_promotion_works_out_features_once(spark, tmp_path, monkeypatch, capsy
         queries.feature_importance,
         stream_predictions,
         queries.predict_next_day,
+        queries.forest_fit,
     ],
 )
 def test_training_rows_take_one_shuffle(spark, tmp_path, monkeypatch, capsys, query):
