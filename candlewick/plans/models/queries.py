@@ -33,7 +33,7 @@ def _bars_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingRun:
-    features = training.training_rows(inputs.bars(spark, data_dir))
+    features = training.training_rows(_bars_by_ticker(spark, data_dir))
     return training.fit_and_score(features, scratch_folder(spark, "predictions"))
 
 
