@@ -42,6 +42,7 @@ def test_a_promotion_works_out_features_once(spark, tmp_path, monkeypatch, capsy
         queries.forest_fit,
         queries.predict_class,
         queries.top_features,
+        queries.evaluate_direction_model,
     ],
 )
 def test_training_rows_take_one_shuffle(spark, tmp_path, monkeypatch, capsys, query):
