@@ -103,7 +103,7 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     state = f"{beside(features_folder, 'state')}/build-{table.last_replaced}"
     with (
         unseen_deliveries(deliveries, f"{state}/arrivals") as news,
-        BarHistory(spark, state).taking_in(news) as bars,
+        BarHistory(spark, state, looked_back_at=["close"]).taking_in(news) as bars,
     ):
         revised = revised_signals(bars).select(FEATURES)
         if not table.merges:

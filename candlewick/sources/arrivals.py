@@ -34,8 +34,8 @@ def unseen_deliveries(deliveries: DataFrame, folder: str) -> Iterator[DataFrame]
         of_grown_days = matching(grown, "arrival_day")
         # The bound on row_id drops nothing of those days, but lets the scan skip most others.
         since = dated.where(F.col("row_id") >= grown.agg(F.min("first_row")).first()[0])
-        news = of_grown_days(since).join(seen.read(of_grown_days), _DELIVERY, "left_anti")
+        news = of_grown_days(since).join(of_grown_days(seen.versions()), _DELIVERY, "left_anti")
         news = materialized(news)
     yield news.drop("arrival_day")
-    seen.merge(news.select(_DELIVERY).distinct())
+    seen.merge(news.select(_DELIVERY), as_given=True)
     days.merge(grown)

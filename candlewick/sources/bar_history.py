@@ -1,14 +1,15 @@
 """Stored bars, arranged so that taking in new ones costs what they can change and no more."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ARRIVAL, current_bars, has_key, thinned
+from candlewick.operators.features import history
 from candlewick.operators.joins import broadcast_if_small, matching
-from candlewick.operators.ordering import first_rows, latest
+from candlewick.operators.ordering import latest
 from candlewick.runtime import task_count
 from candlewick.schemas import AVERAGE_PERIODS, BAR_KEY, BAR_VALUES, DELIVERIES, schema_of
 from candlewick.sources.merged_table import MergedTable
@@ -23,10 +24,20 @@ class BarHistory:
 
     Whatever is worked out from them may look one bar ahead and ``lookback`` bars back. Bars that
     come in order then need only the tail. The history is read only for tickers with an older bar.
+
+    ``looked_back_at`` names the columns that are needed of earlier bars. The other columns may
+    then be null in those that lie two or more bars before a ticker's first delivered one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookback: int = max(AVERAGE_PERIODS)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lookback: int = max(AVERAGE_PERIODS),
+        looked_back_at: Sequence[str] = tuple(_BAR),
+    ):
         self._lookback = lookback
+        self._fading = [name for name in _BAR if name not in ("trade_date", *looked_back_at)]
         self._bars = MergedTable(spark, f"{folder}/bars", DELIVERIES, BAR_KEY, current_bars)
         tails = f"ticker string, tail array<struct<{schema_of(_BAR)}>>"
         self._tails = MergedTable(spark, f"{folder}/tails", tails, ["ticker"])
@@ -66,14 +77,26 @@ class BarHistory:
         gathered = offers[0].union(offers[1]).repartition(tasks, "ticker")
         bars = latest(gathered, BAR_KEY, [*ARRIVAL, "is_new"]).persist()
         try:
-            self._bars.merge(bars.where("is_new"))
-            newest = first_rows(bars, ["ticker"], [F.desc("trade_date")], tail_length, "place")
-            new_tails = newest.groupBy("ticker").agg(F.collect_list(F.struct(_BAR)).alias("tail"))
-            self._store_tails(new_tails, tickers, ticker_count)
+            self._bars.merge(bars.where("is_new"), as_given=True)
+            self._store_tails(self._tails_of(bars, tail_length), tickers, ticker_count)
             yield bars
         finally:
             bars.unpersist()
 
+    def _tails_of(self, bars: DataFrame, length: int) -> DataFrame:
+        """Each ticker's tail. A short one stands for its whole history, so it keeps all values."""
+        whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places = {"bars": F.count("*").over(whole), "position": F.row_number().over(history())}
+        age = F.col("bars") - F.col("position")
+        revisable = (F.col("bars") < length) | (age <= _RECENT_BARS)
+        return (
+            bars.withColumns(places)
+            .where(age < length)
+            .withColumns({name: F.when(revisable, F.col(name)) for name in self._fading})
+            .groupBy("ticker")
+            .agg(F.collect_list(F.struct(_BAR)).alias("tail"))
+        )
+
     def _store_tails(self, tails: DataFrame, tickers: DataFrame, ticker_count: int) -> None:
         """Add a few tails. With many, copy the others over, which spares a compaction's shuffle."""
         if 4 * ticker_count < self._tails.versions().count():

@@ -99,14 +99,15 @@ class MergedTable:
         """The rows that the merge just made has written or deleted."""
         return self._stored(self._slots[-1:]).drop(MERGE_NO, "deleted")
 
-    def merge(self, rows: DataFrame, delete: Column | bool = False) -> None:
+    def merge(self, rows: DataFrame, delete: Column | bool = False, as_given: bool = False) -> None:
         """Insert or update ``rows``, except that those for which ``delete`` holds are removed.
 
-        Without a ``combine`` rule, ``rows`` must not repeat a key.
+        Without a ``combine`` rule, ``rows`` must not repeat a key. Rows merged ``as_given``
+        aren't combined first: they may repeat a key only if readers go by ``versions``.
         """
         if len(self._slots) >= MOST_FOLDERS:
             self._compact(spared=0 if self._has_grown() else 1)
-        slot = self._write(self._stamped(rows, delete))
+        slot = self._write(self._stamped(rows, delete, as_given))
         self._commit([*self._slots, slot], merges=self.merges + 1, overlapping=True)
 
     def merge_covering(self, rows: DataFrame) -> None:
@@ -162,9 +163,11 @@ class MergedTable:
             rows = rows.where(in_other_year | (F.col(MERGE_NO) >= replaced_in))
         return rows
 
-    def _stamped(self, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
+    def _stamped(
+        self, rows: DataFrame, delete: Column | bool = False, as_given: bool = False
+    ) -> DataFrame:
         stamped = rows.withColumns({MERGE_NO: F.lit(self.merges + 1), "deleted": F.lit(delete)})
-        return self._combine(stamped) if self._combine else stamped
+        return self._combine(stamped) if self._combine and not as_given else stamped
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         combined = self._combine(rows) if self._combine else latest(rows, self.key, [MERGE_NO])

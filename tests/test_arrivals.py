@@ -1,6 +1,7 @@
 from candlewick.schemas import DELIVERIES
 from candlewick.sources.arrivals import unseen_deliveries
-from tests.builders import day, random_feed, write_rows
+from candlewick.sources.merged_table import MergedTable
+from tests.builders import day, frame, random_feed, write_rows
 from tests.comparison import assert_same_rows
 
 
@@ -12,3 +13,14 @@ def test_a_feed_that_is_all_new_is_read_where_it_lies(spark, tmp_path):
         assert_same_rows(news, feed)
     with unseen_deliveries(feed, f"{tmp_path}/arrivals") as news:
         assert news.isEmpty()
+
+
+def test_replayed_deliveries_are_recorded_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    write = MergedTable._write
+    monkeypatch.setattr(MergedTable, "_write", lambda to, rows: rows.explain() or write(to, rows))
+    *early, last = random_feed(["A", "B"], [day(1), day(2)])
+    with unseen_deliveries(frame(spark, early * 2, DELIVERIES), str(tmp_path)) as news:
+        assert news.count() == 6
+    assert "Exchange" not in capsys.readouterr().out
+    with unseen_deliveries(frame(spark, [*early * 3, last], DELIVERIES), str(tmp_path)) as news:
+        assert_same_rows(news.select("row_id"), [(last.row_id,)])

@@ -3,10 +3,11 @@
 import random
 from datetime import datetime
 
-from candlewick.jobs.features import bar_features
+from candlewick.jobs.features import bar_features, refresh
 from candlewick.operators.bars import current_bars
 from candlewick.schemas import DELIVERIES
 from candlewick.sources.bar_history import BarHistory
+from candlewick.sources.tables import read_table
 from candlewick.streaming.bars import Features
 from tests.builders import Delivery, day, frame, random_feed
 from tests.comparison import assert_same_rows
@@ -65,3 +66,24 @@ def test_a_history_with_outdated_versions_gives_each_bar_once(spark, tmp_path):
     expected = current_bars(frame(spark, feed + corrections, DELIVERIES)).where("ticker = 'A'")
     assert_same_rows(bars.select(expected.columns), expected)
     assert_same_rows(bars.where("is_new").select("row_id"), [(903,)])
+
+
+def test_a_refresh_keeps_only_the_closes_of_bars_that_it_merely_looks_back_at(spark, tmp_path):
+    lengths = {"EDGE": 230, "BEYOND": 230, "FULL": 210, "SHORT": 209}
+    whole = random_feed(list(lengths), [day(n) for n in range(-229, 1)])
+    feed = [each for each in whole if each.trade_date > day(-lengths[each.ticker])]
+    folder = f"{tmp_path}/features"
+    refresh(frame(spark, feed, DELIVERIES), folder)
+    tails = read_table(spark, f"{folder}_state/build-0/tails")
+    filled = [f"size(array_compact(tail.{name}))" for name in ("close", "open", "row_id")]
+    expected = [(name, 210, 11, 11) for name in ("EDGE", "BEYOND", "FULL")]
+    sizes = tails.selectExpr("ticker", *filled).toDF("ticker", "closes", "opens", "ids")
+    assert_same_rows(sizes, [*expected, ("SHORT", 209, 209, 209)])
+
+    ages = {"EDGE": 9, "BEYOND": 10, "FULL": -1, "SHORT": 205}
+    feed += [
+        Delivery(5000 + age, name, day(-age), 7.0, received_at=LATER) for name, age in ages.items()
+    ]
+    deliveries = frame(spark, feed, DELIVERIES)
+    refresh(deliveries, folder)
+    assert_same_rows(read_table(spark, folder), bar_features(current_bars(deliveries)))
