@@ -13,7 +13,7 @@ from candlewick.operators.features import (
     with_risk,
 )
 from candlewick.operators.joins import broadcast_if_small, changes_to, matching
-from candlewick.runtime import setting
+from candlewick.runtime import setting, without_dictionaries
 from candlewick.schemas import BAR_KEY, BAR_VALUES, BASIC_FEATURES, FEATURES, schema_of
 from candlewick.sources import price_files
 from candlewick.sources.arrivals import unseen_deliveries
@@ -68,7 +68,8 @@ def build_from_feed(
     """
     table = _feed_table(deliveries.sparkSession, features_folder)
     features = bar_features(current_bars(by_ticker(deliveries)))
-    table.replace(features.repartition(files) if files else features)
+    with without_dictionaries(deliveries.sparkSession, BAR_VALUES):
+        table.replace(features.repartition(files) if files else features)
     return table.read()
 
 

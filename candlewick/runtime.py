@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,12 +55,27 @@ def materialized(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session option this value for the block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
+@contextmanager
+def without_dictionaries(spark: SparkSession, columns: Iterable[str]) -> Iterator[None]:
+    """Have the block's Parquet files hold these columns' values as they are.
+
+    For columns as varied as prices, looking each value up in a dictionary slows a write down.
+    """
+    with ExitStack() as settings:
+        for name in columns:
+            settings.enter_context(setting(spark, f"parquet.enable.dictionary#{name}", "false"))
+        yield
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
