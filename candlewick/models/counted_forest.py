@@ -44,6 +44,8 @@ _ROWS_FOR_EDGES = 50_000
 # Draws are seeded by block, so they depend on this number and not on the cluster.
 _CELLS_A_BLOCK = 20_000
 _MOST_BLOCKS_A_TASK = 64
+_BITS_A_BIN = (BINS - 1).bit_length()
+_BINS_A_WORD = 63 // _BITS_A_BIN
 _DRAWN = "cells binary, draws array<binary>"
 
 
@@ -118,8 +120,7 @@ def counted_rows(features: DataFrame, inputs: Sequence[str], rows: int) -> Count
     bins = [f"{name}_bin" for name in names]
     bucketizer = Bucketizer(splitsArray=bounds, inputCols=names, outputCols=bins)
     binned = bucketizer.transform(features.select(*values, "target"))
-    cell = F.concat(*[F.char(F.col(name).cast("long")) for name in bins], F.char(_class()))
-    cells = materialized(binned.groupBy(cell.alias("cell")).count())
+    cells = materialized(_cell_counts(binned, [*map(F.col, bins), _class()]))
     return CountedRows(_in_blocks(cells), edges)
 
 
@@ -162,6 +163,20 @@ def _class() -> Column:
     return known.otherwise(F.raise_error("every target must be 0 or 1"))
 
 
+def _cell_counts(rows: DataFrame, bins: Sequence[Column]) -> DataFrame:
+    """The ``count`` of each ``cell``, a text with a character for each of ``bins``.
+
+    Rows are grouped by their bins packed into whole numbers, so a text is built only once a cell.
+    """
+    words, characters = {}, []
+    for number, value in enumerate(bins):
+        word, shift = f"word_{number // _BINS_A_WORD}", number % _BINS_A_WORD * _BITS_A_BIN
+        words[word] = words.get(word, 0) + F.shiftleft(value.cast("long"), shift)
+        characters.append(F.char(F.shiftright(word, shift) % 2**_BITS_A_BIN))
+    counts = rows.groupBy(*[packed.alias(word) for word, packed in words.items()]).count()
+    return counts.select(F.concat(*characters).alias("cell"), "count")
+
+
 def _edges(sample: np.ndarray) -> np.ndarray:
     """At least one threshold; they lie halfway between values and make bins of about equal size."""
     values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -165,3 +166,14 @@ def test_candidates_are_validated_against_one_baseline(spark, monkeypatch):
         scored = forest.score(rows).toPandas()
         areas = [pairwise_auc(scored["target"], scored[by]) for by in ("risk_score", "probability")]
         assert list(result) == pytest.approx(areas)
+
+
+@pytest.mark.parametrize("width", [1, 12, 13, 25])
+def test_cells_of_any_width_are_counted_by_whole_numbers(spark, capsys, width):
+    cells = [*np.random.default_rng(3).integers(32, size=(20, width)).tolist(), [31] * width]
+    cells += cells[::3]
+    rows = spark.createDataFrame(cells)
+    counts = counted_forest._cell_counts(rows, [F.col(name) for name in rows.columns])
+    counts.explain()
+    assert "concat" not in capsys.readouterr().out.partition("Exchange")[2]
+    assert {cell.encode(): n for cell, n in counts.collect()} == Counter(map(bytes, cells))
