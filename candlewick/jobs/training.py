@@ -13,6 +13,7 @@ from candlewick.operators.features import (
     feature_rows,
     is_newest,
     newest_signals,
+    with_risk,
     with_signals,
 )
 from candlewick.operators.splits import is_test, is_train, random_split
@@ -68,7 +69,10 @@ def _shown(name: str, value: object) -> str:
 
 def training_rows(bars: DataFrame) -> DataFrame:
     """The feature rows of ``bars`` with their labels' dates, computed once for repeated reading."""
-    return materialized(feature_rows(bars).select(_TRAINING_COLUMNS))
+    # These follow from a row's own prices, and are quicker to work out again than to store.
+    risk = ["risk_score", "volatility"]
+    stored = materialized(feature_rows(bars).select(_TRAINING_COLUMNS).drop(*risk))
+    return with_risk(stored).select(_TRAINING_COLUMNS)
 
 
 def training_and_newest_rows(bars: DataFrame) -> tuple[DataFrame, DataFrame]:

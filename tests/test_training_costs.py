@@ -4,9 +4,10 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
-from candlewick.jobs import features
+from candlewick.jobs import features, training
 from candlewick.operators.bars import current_bars
-from candlewick.schemas import BAR_VALUES, DELIVERIES
+from candlewick.operators.features import feature_rows
+from candlewick.schemas import BAR_KEY, BAR_VALUES, DELIVERIES, MODEL_INPUTS
 from tests.builders import Delivery, day, frame
 from tests.comparison import assert_same_rows
 
@@ -31,3 +32,12 @@ def test_a_build_writes_prices_without_dictionaries(spark, tmp_path):
     assert has_dictionary["ticker"] and not any(has_dictionary[name] for name in BAR_VALUES)
     assert not [name for name in spark.conf.getAll if name.startswith("parquet.enable")]
     assert_same_rows(built, features.bar_features(current_bars(feed)))
+
+
+def test_training_rows_have_their_risk_without_storing_it(spark):
+    unopened = [FEED[0]._replace(open=0.0), FEED[1]._replace(open=None)]
+    bars = current_bars(frame(spark, [*unopened, *FEED[2:]], DELIVERIES))
+    rows = training.training_rows(bars)
+    assert set(rows.columns) - set(stored_columns(rows)) == {"risk_score", "volatility"}
+    expected = feature_rows(bars).select(*BAR_KEY, "next_date", *MODEL_INPUTS, "target")
+    assert sorted(rows.collect()) == sorted(expected.collect())
