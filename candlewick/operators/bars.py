@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.values import finite
 from candlewick.operators.ordering import latest
-from candlewick.runtime import task_count
+from candlewick.runtime import in_whole_waves, task_count
 from candlewick.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Of two deliveries of a bar, the greater by these columns replaces the other.
@@ -58,7 +58,8 @@ def thinned(deliveries: DataFrame) -> DataFrame:
 
 def by_ticker(deliveries: DataFrame) -> DataFrame:
     """The ``thinned`` deliveries, laid out so that bars and features need no further shuffle."""
-    tasks = task_count(deliveries.sparkSession, deliveries.count())
+    spark = deliveries.sparkSession
+    tasks = in_whole_waves(spark, task_count(spark, deliveries.count()))
     return thinned(deliveries).repartition(tasks, "ticker")
 
 

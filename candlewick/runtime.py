@@ -89,6 +89,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, for_all_cores, math.ceil(rows / _MOST_ROWS_A_TASK))
 
 
+def in_whole_waves(spark: SparkSession, tasks: int) -> int:
+    """Round more tasks than cores up to a multiple of the cores, so none idles in the last wave."""
+    cores = spark.sparkContext.defaultParallelism
+    return tasks if tasks <= cores else cores * math.ceil(tasks / cores)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -5,7 +5,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 
 from candlewick.jobs import features, training
-from candlewick.operators.bars import current_bars
+from candlewick.operators.bars import by_ticker, current_bars
 from candlewick.operators.features import feature_rows
 from candlewick.schemas import BAR_KEY, BAR_VALUES, DELIVERIES, MODEL_INPUTS
 from tests.builders import Delivery, day, frame
@@ -41,3 +41,12 @@ def test_training_rows_have_their_risk_without_storing_it(spark):
     assert set(rows.columns) - set(stored_columns(rows)) == {"risk_score", "volatility"}
     expected = feature_rows(bars).select(*BAR_KEY, "next_date", *MODEL_INPUTS, "target")
     assert sorted(rows.collect()) == sorted(expected.collect())
+
+
+def test_a_large_feed_keeps_every_core_busy_in_its_last_wave(spark, monkeypatch):
+    monkeypatch.setattr("candlewick.runtime._MOST_ROWS_A_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    feed = frame(spark, [Delivery(n, f"T{n}", day(1)) for n in range(cores + 1)], DELIVERIES)
+    laid_out = by_ticker(feed)
+    assert laid_out.rdd.getNumPartitions() == 2 * cores
+    assert_same_rows(laid_out, feed)
