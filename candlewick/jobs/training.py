@@ -17,8 +17,8 @@ from candlewick.operators.features import (
     with_signals,
 )
 from candlewick.operators.splits import is_test, is_train, random_split
-from candlewick.runtime import concurrently, materialized
-from candlewick.schemas import BAR_KEY, MODEL_INPUTS
+from candlewick.runtime import concurrently, materialized, without_dictionaries
+from candlewick.schemas import BAR_KEY, BAR_VALUES, MODEL_INPUTS
 from candlewick.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,8 @@ def training_rows(bars: DataFrame) -> DataFrame:
     """The feature rows of ``bars`` with their labels' dates, computed once for repeated reading."""
     # These follow from a row's own prices, and are quicker to work out again than to store.
     risk = ["risk_score", "volatility"]
-    stored = materialized(feature_rows(bars).select(_TRAINING_COLUMNS).drop(*risk))
+    with without_dictionaries(bars.sparkSession, BAR_VALUES):
+        stored = materialized(feature_rows(bars).select(_TRAINING_COLUMNS).drop(*risk))
     return with_risk(stored).select(_TRAINING_COLUMNS)
 
 

@@ -50,3 +50,9 @@ def test_a_large_feed_keeps_every_core_busy_in_its_last_wave(spark, monkeypatch)
     laid_out = by_ticker(feed)
     assert laid_out.rdd.getNumPartitions() == 2 * cores
     assert_same_rows(laid_out, feed)
+
+
+def test_training_rows_are_written_without_dictionaries_of_prices(spark):
+    rows = training.training_rows(current_bars(frame(spark, FEED, DELIVERIES)))
+    has_dictionary = stored_columns(rows)
+    assert has_dictionary["ticker"] and not any(map(has_dictionary.get, BAR_VALUES))
