@@ -93,7 +93,8 @@ def fit_and_score(
     forest = DirectionForest.fit(rows.where(is_train()), settings)
     held_out = rows.where(is_test()).select(*BAR_KEY, *forest.inputs, "target")
     scored = forest.score(held_out).fillna(UNINFORMED_GUESS)
-    return TrainingRun(forest, replace_table(scored, predictions_folder))
+    with without_dictionaries(features.sparkSession, BAR_VALUES):
+        return TrainingRun(forest, replace_table(scored, predictions_folder))
 
 
 def train_direction_model(

@@ -5,6 +5,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 
 from candlewick.jobs import features, training
+from candlewick.models.forest import ForestSettings
 from candlewick.operators.bars import by_ticker, current_bars
 from candlewick.operators.features import feature_rows
 from candlewick.schemas import BAR_KEY, BAR_VALUES, DELIVERIES, MODEL_INPUTS
@@ -56,3 +57,10 @@ def test_training_rows_are_written_without_dictionaries_of_prices(spark):
     rows = training.training_rows(current_bars(frame(spark, FEED, DELIVERIES)))
     has_dictionary = stored_columns(rows)
     assert has_dictionary["ticker"] and not any(map(has_dictionary.get, BAR_VALUES))
+
+
+def test_predictions_are_written_without_dictionaries_of_prices(spark, tmp_path):
+    rows = training.training_rows(current_bars(frame(spark, FEED, DELIVERIES)))
+    run = training.fit_and_score(rows, f"{tmp_path}/predictions", ForestSettings(2, 2))
+    has_dictionary = stored_columns(run.predictions)
+    assert has_dictionary["ticker"] and not any(map(has_dictionary.get, BAR_VALUES))
