stream_score_outcomes: stop reading each batch and its history again

Symptom: Each batch was read five times with all columns of both feeds, the stored bars once more just to count them, and a recount shuffled scores and labels twice.
Evidence: On 0.3 million deliveries a run read 6,327,092 rows in 94 scans and 179 stages, shuffled 66.7 MB and took 57.9 task CPU seconds; the largest task held 53.7 MB.
Fix: Reuse what a batch has worked out: its closes are read once and kept on disk meanwhile, one pass gives all ticker figures, tails note their ticker's row count, changed cells are listed once, and one shuffle serves both picking current rows and joining them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2551 -> 1805 s, shuffle 6.64 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 7.45 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 373 -> 340 MB; at 6 GB of input CPU 8449 -> 5262 s, shuffle 32.96 -> 20.69 GB, spill 6.01 -> 0.00 GB, read 55.67 -> 36.35 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1042 -> 340 MB; with hot keys, at 1 GB of input CPU 1890 -> 1777 s, shuffle 5.47 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 6.60 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 340 -> 323 MB.

@@ -40,15 +40,25 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     return latest(usable_deliveries(deliveries), BAR_KEY, ARRIVAL)
 
 
-def thinned(deliveries: DataFrame) -> DataFrame:
+def ticker_figures(deliveries: DataFrame) -> DataFrame:
+    """Each ticker's number of usable ``deliveries``, their ``first_date``, and if it's ``busy``."""
+    days = F.datediff(F.max("trade_date"), F.min("trade_date")) + 1
+    ordinary = F.greatest(F.lit(_NEVER_BUSY), F.least(2 * days, F.lit(_ALWAYS_BUSY)))
+    return deliveries.where(has_key()).groupBy("ticker").agg(
+        F.count("*").alias("deliveries"),
+        F.min("trade_date").alias("first_date"),
+        (F.count("*") > ordinary).alias("busy"),
+    )
+
+
+def thinned(deliveries: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Usable deliveries with the same ``current_bars``, of which no ticker has many more than days.
 
     Only the deliveries of busy tickers are shuffled to reduce them; all are if many are busy.
+    Passing their stored ``ticker_figures`` spares a pass over the deliveries.
     """
     usable = usable_deliveries(deliveries)
-    days = F.datediff(F.max("trade_date"), F.min("trade_date")) + 1
-    ordinary = F.greatest(F.lit(_NEVER_BUSY), F.least(2 * days, F.lit(_ALWAYS_BUSY)))
-    tickers = usable.groupBy("ticker").agg((F.count("*") > ordinary).alias("busy"))
+    tickers = ticker_figures(deliveries) if figures is None else figures
     busy = [row.ticker for row in tickers.where("busy").take(_MOST_LISTED_TICKERS + 1)]
     if len(busy) > _MOST_LISTED_TICKERS:
         return current_bars(usable)

@@ -32,14 +32,16 @@ def salted_join(
 
 
 def matching(
-    batch: DataFrame, column: str, broadcast_bytes: int = 32 << 20
+    batch: DataFrame, column: str, broadcast_bytes: int = 32 << 20, stored: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose ``column`` has one of its non-null values in ``batch``.
 
     A few values become a predicate, which lets a scan skip pages. More are stored, and broadcast
     if they measure at most ``broadcast_bytes``; beyond that they are joined with salt.
+    A batch that is ``stored`` already, with one row per value, is used where it lies.
     """
-    values = batch.select(column).dropna().distinct()
+    values = batch.select(column).dropna()
+    values = values if stored else values.distinct()
     # As text, timestamps come back without passing through a time zone.
     text = F.col(column).cast("string")
     listed = values.select(text).take(_MOST_LISTED_VALUES + 1)
@@ -49,7 +51,7 @@ def matching(
         starts = range(0, len(literals), _VALUES_A_LIST)
         lists = [F.col(column).isin(literals[at : at + _VALUES_A_LIST]) for at in starts]
         return lambda rows: rows.where(reduce(operator.or_, lists, F.lit(False)))
-    values = materialized(values)
+    values = values if stored else materialized(values)
     if values.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()[0] <= broadcast_bytes:
         return lambda rows: rows.join(F.broadcast(values), column, "left_semi").select(rows.columns)
     return lambda rows: salted_join(rows, values, [column], spread_by="*").select(rows.columns)

@@ -1,5 +1,7 @@
 """Scores that outside models deliver, and how they meet the bars they are about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from candlewick.operators.ordering import first_rows, latest
 from candlewick.schemas import BAR_KEY, PREDICTIONS, SCORE_KEY
 
 
-def latest_deliveries(score_deliveries: DataFrame) -> DataFrame:
-    """The latest delivery per model and bar, whether or not its probability is valid."""
-    return latest(score_deliveries.dropna(subset=BAR_KEY), SCORE_KEY, ["scored_at", "score_id"])
+def latest_deliveries(score_deliveries: DataFrame, key: Sequence[str] = SCORE_KEY) -> DataFrame:
+    """The latest delivery per model and bar, whether or not its probability is valid.
+
+    ``key`` may name the model and bar by other columns. The rows are shuffled and sorted by it.
+    """
+    return latest(score_deliveries.dropna(subset=BAR_KEY), key, ["scored_at", "score_id"])
 
 
 def with_prediction(score_deliveries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, nullcontext
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +52,19 @@ def materialized(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a stream's batch on the executors' disks for the block, where it takes no task's memory.
+
+    Otherwise every action reads the batch's files anew, and can skip neither columns nor rows.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session option this value for the block."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.bars import ARRIVAL, current_bars, has_key, thinned
+from candlewick.operators.bars import ARRIVAL, current_bars, thinned, ticker_figures
 from candlewick.operators.features import history
 from candlewick.operators.joins import broadcast_if_small, matching
 from candlewick.operators.ordering import latest
@@ -24,6 +24,7 @@ class BarHistory:
 
     Whatever is worked out from them may look one bar ahead and ``lookback`` bars back. Bars that
     come in order then need only the tail. The history is read only for tickers with an older bar.
+    A tail also notes how many ``versions`` of bars its ticker has stored, to size that work.
 
     ``looked_back_at`` names the columns that are needed of earlier bars. The other columns may
     then be null in those that lie two or more bars before a ticker's first delivered one.
@@ -39,7 +40,7 @@ class BarHistory:
         self._lookback = lookback
         self._fading = [name for name in _BAR if name not in ("trade_date", *looked_back_at)]
         self._bars = MergedTable(spark, f"{folder}/bars", DELIVERIES, BAR_KEY, current_bars)
-        tails = f"ticker string, tail array<struct<{schema_of(_BAR)}>>"
+        tails = f"ticker string, tail array<struct<{schema_of(_BAR)}>>, versions bigint"
         self._tails = MergedTable(spark, f"{folder}/tails", tails, ["ticker"])
 
     def take_in(self, deliveries: DataFrame) -> DataFrame:
@@ -58,43 +59,52 @@ class BarHistory:
         One shuffle then serves the stored bars, the tails, and all that the block works out.
         """
         self._tails.compact_if_due()
-        figures = [F.min("trade_date").alias("first_date"), F.count("*").alias("deliveries")]
-        tickers = broadcast_if_small(deliveries.where(has_key()).groupBy("ticker").agg(*figures))
+        tickers = broadcast_if_small(ticker_figures(deliveries))
         ticker_count, delivery_count = tickers.agg(F.count("*"), F.sum("deliveries")).first()
-        tails = self._tails.read(matching(tickers, "ticker")).join(tickers, "ticker")
+        tails = self._tails.read(matching(tickers, "ticker", stored=True)).join(tickers, "ticker")
 
         tail_length = self._lookback + _RECENT_BARS
         before = F.filter("tail.trade_date", lambda day: day < F.col("first_date"))
         too_short = (F.size("tail.trade_date") == tail_length) & (F.size(before) < self._lookback)
-        histories = matching(tails.where(too_short), "ticker")(self._bars.versions())
+        earlier = broadcast_if_small(tails.select("ticker", "versions", too_short.alias("late")))
+        late = earlier.where("late")
+        histories = matching(late, "ticker", stored=True)(self._bars.versions())
         known = tails.where(~too_short).select("ticker", F.inline("tail")).unionByName(histories)
         offers = [
             rows.select("ticker", F.lit(is_new).alias("is_new"), *_BAR)
-            for rows, is_new in [(known, False), (thinned(deliveries), True)]
+            for rows, is_new in [(known, False), (thinned(deliveries, tickers), True)]
         ]
-        most_rows = (delivery_count or 0) + ticker_count * tail_length + histories.count()
+        history_rows = late.agg(F.sum("versions")).first()[0] or 0
+        most_rows = (delivery_count or 0) + ticker_count * tail_length + history_rows
         tasks = task_count(deliveries.sparkSession, most_rows)
         gathered = offers[0].union(offers[1]).repartition(tasks, "ticker")
         bars = latest(gathered, BAR_KEY, [*ARRIVAL, "is_new"]).persist()
         try:
             self._bars.merge(bars.where("is_new"), as_given=True)
-            self._store_tails(self._tails_of(bars, tail_length), tickers, ticker_count)
+            self._store_tails(self._tails_of(bars, tail_length, earlier), tickers, ticker_count)
             yield bars
         finally:
             bars.unpersist()
 
-    def _tails_of(self, bars: DataFrame, length: int) -> DataFrame:
+    def _tails_of(self, bars: DataFrame, length: int, earlier: DataFrame) -> DataFrame:
         """Each ticker's tail. A short one stands for its whole history, so it keeps all values."""
         whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        places = {"bars": F.count("*").over(whole), "position": F.row_number().over(history())}
+        places = {
+            "bars": F.count("*").over(whole),
+            "news": F.count_if("is_new").over(whole),
+            "position": F.row_number().over(history()),
+        }
         age = F.col("bars") - F.col("position")
         revisable = (F.col("bars") < length) | (age <= _RECENT_BARS)
+        versions = F.greatest("bars", F.col("versions") + F.col("news"))
         return (
             bars.withColumns(places)
             .where(age < length)
             .withColumns({name: F.when(revisable, F.col(name)) for name in self._fading})
-            .groupBy("ticker")
+            .groupBy("ticker", "bars", "news")
             .agg(F.collect_list(F.struct(_BAR)).alias("tail"))
+            .join(earlier, "ticker", "left")
+            .select("ticker", "tail", versions.alias("versions"))
         )
 
     def _store_tails(self, tails: DataFrame, tickers: DataFrame, ticker_count: int) -> None:

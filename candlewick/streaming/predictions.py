@@ -4,18 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.models.forest import DirectionForest
 from candlewick.operators import metrics, scores
+from candlewick.operators.bars import ARRIVAL
 from candlewick.operators.features import with_label, with_reach_of_news, with_signals
 from candlewick.operators.joins import matching
-from candlewick.runtime import concurrently
+from candlewick.runtime import concurrently, materialized, read_once
 from candlewick.schemas import BAR_KEY, MODEL_INPUTS, SCORE_DELIVERIES, schema_of
 from candlewick.sources.bar_history import BarHistory
 from candlewick.streaming.live_table import LiveTable, with_cell
 
 _MODEL_DAY = ["model_name", "trade_date"]
 _CELL_KEY = ["trade_date", "cell", "model_name"]
+# A cell lies within one day, so with a ticker it names a bar.
+_CELL_BAR = ["cell", "ticker"]
+# Labels draw only on closes, so a bar's other values are neither read nor kept.
+_UNUSED_VALUES = {"high": "double", "low": "double", "open": "double", "volume": "bigint"}
 
 
 class Predictions(LiveTable):
@@ -49,14 +55,14 @@ class ScoreOutcomes(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_cell = ["cell", "ticker"]
+        score_key = [*_CELL_BAR, "model_name"]
         labels = f"cell bigint, {schema_of([*BAR_KEY, 'target'])}"
         deliveries = f"cell bigint, {SCORE_DELIVERIES}"
         counts = ", ".join([schema_of(_MODEL_DAY), *(f"{n} bigint" for n in metrics.CONFUSION)])
         self._history = BarHistory(spark, folder, lookback=1)
-        self._labels = self._table("labels", labels, by_cell)
+        self._labels = self._table("labels", labels, _CELL_BAR)
         self._scores = self._table(
-            "scores", deliveries, [*by_cell, "model_name"], scores.latest_deliveries
+            "scores", deliveries, score_key, lambda rows: scores.latest_deliveries(rows, score_key)
         )
         self._cells = self._table("cells", f"cell bigint, {counts}", _CELL_KEY)
         self.result = self._table("counts", counts, _MODEL_DAY)
@@ -73,10 +79,15 @@ class ScoreOutcomes(LiveTable):
         ]
         concurrently(self.spark, merges)
         changed = [table.last_merged().select("cell") for table in (self._labels, self._scores)]
-        cells = matching(DataFrame.union(*changed), "cell")
+        cells = matching(materialized(DataFrame.union(*changed).distinct()), "cell", stored=True)
+
+        def by_bar(rows: DataFrame) -> DataFrame:
+            """One shuffle and one sort serve both to pick the current rows and to join them."""
+            return cells(rows).repartition(*_CELL_BAR)
+
         # Invalid and unsettled scores count nowhere, but keep a cell in view that they empty.
-        predicted = scores.with_prediction(self._scores.read(cells))
-        outcomes = predicted.join(self._labels.read(cells), ["cell", *BAR_KEY], "left")
+        predicted = scores.with_prediction(self._scores.read(by_bar))
+        outcomes = predicted.join(self._labels.read(by_bar).drop("trade_date"), _CELL_BAR, "left")
         self._cells.merge(metrics.confusion_counts(outcomes, _CELL_KEY))
 
         dates = matching(self._cells.last_merged(), "trade_date")
@@ -84,7 +95,14 @@ class ScoreOutcomes(LiveTable):
         counts = self._cells.read(dates).groupBy(_MODEL_DAY).agg(*sums)
         self.result.merge(counts, delete=F.greatest(*metrics.CONFUSION) == 0)
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(stream.drop(*_UNUSED_VALUES))
+
     def _update_labels(self, deliveries: DataFrame) -> None:
-        with self._history.taking_in(deliveries) as bars:
+        blanks = {name: F.lit(None).cast(kind) for name, kind in _UNUSED_VALUES.items()}
+        with (
+            read_once(deliveries.select(*BAR_KEY, *ARRIVAL, "close")) as closes,
+            self._history.taking_in(closes.withColumns(blanks)) as bars,
+        ):
             revised = with_reach_of_news(with_label(bars)).where("label_revised")
             self._labels.merge(with_cell(revised), delete=F.isnull("target"))
