@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlewick.runtime import materialized, shuffle_partitions
@@ -59,10 +59,10 @@ def matching(
 
 def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Store the rows, and mark them for broadcast if they measure at most ``broadcast_bytes``."""
-    stored = materialized(rows)
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in stored.columns])
-    size = stored.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD)).first()[0] or 0
-    return F.broadcast(stored) if size <= broadcast_bytes else stored.hint("merge")
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    written, size = Observation(), F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD))
+    stored = materialized(rows.observe(written, size.alias("size")))
+    return F.broadcast(stored) if written.get["size"] <= broadcast_bytes else stored.hint("merge")
 
 
 def changes_to(

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ARRIVAL, current_bars, thinned, ticker_figures
@@ -59,23 +59,25 @@ class BarHistory:
         One shuffle then serves the stored bars, the tails, and all that the block works out.
         """
         self._tails.compact_if_due()
-        tickers = broadcast_if_small(ticker_figures(deliveries))
-        ticker_count, delivery_count = tickers.agg(F.count("*"), F.sum("deliveries")).first()
+        batch, past = Observation(), Observation()
+        totals = [F.count("*").alias("tickers"), F.sum("deliveries").alias("deliveries")]
+        tickers = broadcast_if_small(ticker_figures(deliveries).observe(batch, *totals))
+        ticker_count, delivery_count = batch.get["tickers"], batch.get["deliveries"]
         tails = self._tails.read(matching(tickers, "ticker", stored=True)).join(tickers, "ticker")
 
         tail_length = self._lookback + _RECENT_BARS
         before = F.filter("tail.trade_date", lambda day: day < F.col("first_date"))
         too_short = (F.size("tail.trade_date") == tail_length) & (F.size(before) < self._lookback)
-        earlier = broadcast_if_small(tails.select("ticker", "versions", too_short.alias("late")))
-        late = earlier.where("late")
-        histories = matching(late, "ticker", stored=True)(self._bars.versions())
+        earlier = tails.select("ticker", "versions", too_short.alias("late"))
+        history_rows = F.sum(F.when(F.col("late"), F.col("versions"))).alias("rows")
+        earlier = broadcast_if_small(earlier.observe(past, history_rows))
+        histories = matching(earlier.where("late"), "ticker", stored=True)(self._bars.versions())
         known = tails.where(~too_short).select("ticker", F.inline("tail")).unionByName(histories)
         offers = [
             rows.select("ticker", F.lit(is_new).alias("is_new"), *_BAR)
             for rows, is_new in [(known, False), (thinned(deliveries, tickers), True)]
         ]
-        history_rows = late.agg(F.sum("versions")).first()[0] or 0
-        most_rows = (delivery_count or 0) + ticker_count * tail_length + history_rows
+        most_rows = (delivery_count or 0) + ticker_count * tail_length + (past.get["rows"] or 0)
         tasks = task_count(deliveries.sparkSession, most_rows)
         gathered = offers[0].union(offers[1]).repartition(tasks, "ticker")
         bars = latest(gathered, BAR_KEY, [*ARRIVAL, "is_new"]).persist()

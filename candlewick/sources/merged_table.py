@@ -43,6 +43,8 @@ class MergedTable:
     rule: it reduces rows, which carry the number of their merge in ``MERGE_NO``, to one per key.
     If neither their order nor repeats sway it, batches can come in any order and more than once.
     With ``by_year``, a date column of the key, rows lie in one subfolder per year.
+    ``grouped_by`` names a key column of which no value has many rows. Compaction then deals the
+    rows out by it, and needn't read them twice to find even ranges of keys.
     """
 
     def __init__(
@@ -53,11 +55,13 @@ class MergedTable:
         key: list[str],
         combine: Transform | None = None,
         by_year: str | None = None,
+        grouped_by: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._layout = {"schema": schema, "key": key, "by_year": by_year, "own_rule": bool(combine)}
         self._by_year = by_year
+        self._grouped_by = grouped_by
         self._file_schema = StructType.fromDDL(f"{schema}, {MERGE_NO} int, deleted boolean")
         self._combine = combine
         self._commits = MarkerLog(spark, f"{folder}/_commits")
@@ -148,7 +152,9 @@ class MergedTable:
 
     def _compact(self, spared: int) -> None:
         """Make one folder of all but the ``spared`` oldest, sorted so that scans can skip keys."""
-        rows = self._one_per_key(self._stored(self._slots[spared:]).repartitionByRange(*self.key))
+        rows, group = self._stored(self._slots[spared:]), self._grouped_by
+        rows = rows.repartition(group) if group else rows.repartitionByRange(*self.key)
+        rows = self._one_per_key(rows)
         # A deletion must stay as long as there is an older folder in which it hides a row.
         rows = rows if spared else rows.where(~F.col("deleted"))
         self._commit([*self._slots[:spared], self._write(rows)])

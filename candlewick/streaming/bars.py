@@ -130,8 +130,8 @@ class Features(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = BarHistory(spark, folder)
-        self.result = self._table("features", schema_of(FEATURES), BAR_KEY)
+        self._history = BarHistory(spark, folder, looked_back_at=["close"])
+        self.result = self._table("features", schema_of(FEATURES), BAR_KEY, grouped_by="ticker")
 
     def update(self, batch: DataFrame) -> None:
         with self._history.taking_in(batch) as bars:

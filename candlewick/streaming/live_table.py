@@ -51,7 +51,13 @@ class LiveTable(ABC):
         return writer.foreachBatch(lambda batch, _: self.update(batch))
 
     def _table(
-        self, name: str, schema: str, key: list[str], combine: Transform | None = None
+        self,
+        name: str,
+        schema: str,
+        key: list[str],
+        combine: Transform | None = None,
+        grouped_by: str | None = None,
     ) -> MergedTable:
         """A table in the job's folder. Its key starts with the column that it is searched by."""
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, key, combine)
+        folder = f"{self.folder}/{name}"
+        return MergedTable(self.spark, folder, schema, key, combine, grouped_by=grouped_by)

@@ -4,11 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from candlewick.jobs.features import bar_features
+from candlewick.operators.bars import current_bars
 from candlewick.plans.sql import duckdb_sql
 from candlewick.schemas import DELIVERIES, SCORE_DELIVERIES
 from candlewick.sources.bar_history import BarHistory
 from candlewick.sources.merged_table import MergedTable
 from candlewick.sources.tables import read_table
+from candlewick.streaming.bars import Features
 from candlewick.streaming.predictions import ScoreOutcomes
 from tests.builders import Delivery, day, frame, random_feed, write_market
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -99,3 +102,25 @@ def test_tails_that_were_stored_without_a_count_still_serve(spark, tmp_path):
     assert_same_rows(bars.groupBy("ticker").count(), [("A", 30), ("B", 30)])
     tails = read_table(spark, f"{tmp_path}/tails")
     assert_same_rows(tails.select("ticker", "versions"), [("A", 30), ("B", 30)])
+
+
+def test_live_features_of_odd_rows_are_compacted_in_one_pass(spark, tmp_path, written_plans):
+    table = Features(spark, str(tmp_path))
+    for batch in (FEED + POLLED, [], ODD):
+        table.update(frame(spark, batch, DELIVERIES))
+    table.result.compact_if_due()
+    compaction = written_plans["features"]
+    assert "FileScan" in compaction and "InMemoryTableScan" not in compaction
+    assert compaction.count("Exchange") == 1 and "rangepartitioning" not in compaction
+    rebuilt = bar_features(current_bars(frame(spark, FEED + POLLED + ODD, DELIVERIES)))
+    assert_same_rows(table.read(), rebuilt)
+
+
+def test_live_features_read_a_batch_twice_and_carry_only_closes_of_older_bars(spark, tmp_path):
+    feed = random_feed(["A"], [day(number) for number in range(230)])
+    batch, read = counting_reads(frame(spark, feed, DELIVERIES))
+    Features(spark, str(tmp_path)).update(batch)
+    assert read.value <= 2 * len(feed)
+    tails = read_table(spark, f"{tmp_path}/tails")
+    filled = [f"size(array_compact(tail.{name})) AS {name}" for name in ("close", "open")]
+    assert_same_rows(tails.selectExpr(*filled), [(210, 11)])
