@@ -1,6 +1,6 @@
 """Build the feature table, and keep it up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.prices import open_price_folder
@@ -92,8 +92,8 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
     Every new delivery counts, however old or far ahead its timestamp is. Only the rows that new
     deliveries can reach are worked out, and only those that differ are written. The first refresh
     after a build takes in the whole feed, to set up ``<features_folder>_state`` for this. Without
-    a build it creates the table. If a refresh works out every row and changes a quarter of them,
-    it writes them all, which costs less than merging and compacting.
+    a build it creates the table. If a refresh takes in every bar anew and changes a quarter of the
+    rows, it writes them all, which costs less than merging and compacting.
 
     ``change`` is 'insert', 'delete', 'update', or 'averages' if nothing but the moving averages
     moved. The list is stored in ``<features_folder>_changes`` before it is merged, so a stop loses
@@ -113,7 +113,8 @@ def refresh(deliveries: DataFrame, features_folder: str) -> DataFrame:
         listed_in = f"{beside(features_folder, 'changes')}/refresh={table.merges + 1}"
         with setting(spark, _PARTITION_BY_ALL_KEYS, "false"):
             changes = replace_table(_changes(table, revised), listed_in)
-            rewrite = _repays_rewriting(table, revised, changes)
+            all_new = bars.where(~F.col("is_new")).isEmpty()
+            rewrite = all_new and _repays_rewriting(table, revised, changes)
         if rewrite:
             table.merge_covering(revised.where(is_complete()))
         else:
@@ -138,10 +139,11 @@ def _changes(table: MergedTable, revised: DataFrame) -> DataFrame:
     Years before the last are read only for the tickers that have a revision there.
     """
     dates = [F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")]
-    spans = broadcast_if_small(revised.groupBy("ticker").agg(*dates))
-    last_year = spans.agg(F.max(F.trunc("last_date", "year"))).first()[0]
+    newest, year = Observation(), F.max(F.trunc("last_date", "year")).alias("year")
+    spans = broadcast_if_small(revised.groupBy("ticker").agg(*dates).observe(newest, year))
+    last_year = newest.get["year"]
     is_recent = F.col("trade_date") >= last_year
-    late_tickers = matching(spans.where(F.col("first_date") < last_year), "ticker")
+    late_tickers = matching(spans.where(F.col("first_date") < last_year), "ticker", stored=True)
 
     def in_reach(rows: DataFrame) -> DataFrame:
         scanned = rows.where(is_recent).union(late_tickers(rows.where(~is_recent)))

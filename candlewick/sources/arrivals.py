@@ -31,7 +31,7 @@ def unseen_deliveries(deliveries: DataFrame, folder: str) -> Iterator[DataFrame]
 
     news = dated
     if seen.merges:
-        of_grown_days = matching(grown, "arrival_day")
+        of_grown_days = matching(grown, "arrival_day", stored=True)
         # The bound on row_id drops nothing of those days, but lets the scan skip most others.
         since = dated.where(F.col("row_id") >= grown.agg(F.min("first_row")).first()[0])
         news = of_grown_days(since).join(of_grown_days(seen.versions()), _DELIVERY, "left_anti")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from candlewick.jobs.features import bar_features
+from candlewick.jobs.features import bar_features, refresh
 from candlewick.operators.bars import current_bars
 from candlewick.plans.sql import duckdb_sql
 from candlewick.schemas import DELIVERIES, SCORE_DELIVERIES
@@ -124,3 +124,18 @@ def test_live_features_read_a_batch_twice_and_carry_only_closes_of_older_bars(sp
     tails = read_table(spark, f"{tmp_path}/tails")
     filled = [f"size(array_compact(tail.{name})) AS {name}" for name in ("close", "open")]
     assert_same_rows(tails.selectExpr(*filled), [(210, 11)])
+
+
+def test_a_refresh_with_odd_rows_counts_none_of_the_stored_tables(spark, tmp_path, monkeypatch):
+    folder, counted = f"{tmp_path}/features", []
+    refresh(frame(spark, FEED, DELIVERIES), folder)
+    feed = frame(spark, FEED * 2 + ODD, DELIVERIES)
+    count = type(feed).count
+    with monkeypatch.context() as patch:
+        patch.setattr(type(feed), "count", lambda rows: counted.append(rows.columns) or count(rows))
+        changes = refresh(feed, folder)
+    assert not [columns for columns in counted if "trade_date" in columns]
+    deleted = [("A", day(3)), ("A", day(4)), ("B", day(4)), ("B", day(5))]
+    assert_same_rows(changes.where("change = 'delete'").select("ticker", "trade_date"), deleted)
+    assert refresh(feed, folder).isEmpty()
+    assert_same_rows(read_table(spark, folder), bar_features(current_bars(feed)))
